@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from thumbcast.columns import quoted
 from thumbcast.functions.core import ColumnOrName, as_column, first_match
 from thumbcast.functions.text import strip
 
@@ -18,19 +19,27 @@ WHOLE_PART = r"\A([+-]?[0-9]+)(?:\.[0-9]*)?\z"
 Share = float | Fraction
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def finite_sql(name: str, fill: float | None = None) -> str:
+    """:func:`finite` as SQL text. For a wide table, text reaches the JVM in far fewer calls than column objects do."""
+    value, otherwise = f"double({quoted(name)})", "NULL" if fill is None else f"double('{float(fill)!r}')"
+    return f"if(abs({value}) < double('inf'), {value}, {otherwise})"
+
+
+def is_finite(name: str) -> Column:
     """True for an ordinary number, false for NaN and infinities, null for null."""
-    return F.abs(as_column(value).cast("double")) < math.inf
+    return F.expr(f"abs(double({quoted(name)})) < double('inf')")
 
 
 def finite(value: ColumnOrName) -> Column:
     """The value as a double, with NaN and infinities as null."""
-    return F.when(is_finite(value), as_column(value).cast("double"))
+    if isinstance(value, str):
+        return F.expr(finite_sql(value))
+    return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
 
 
-def finite_or(value: ColumnOrName, fill: float) -> Column:
-    """The value as a double, with ``fill`` for null, NaN and infinities."""
-    return F.when(is_finite(value), as_column(value).cast("double")).otherwise(float(fill))
+def finite_or(name: str, fill: float) -> Column:
+    """The column as a double, with ``fill`` for null, NaN and infinities."""
+    return F.expr(finite_sql(name, fill))
 
 
 def parse_double(text: ColumnOrName) -> Column:

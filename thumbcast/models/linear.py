@@ -35,7 +35,7 @@ class LinearModel(Model):
 
     def expression(self) -> Column:
         """The prediction as a plain column expression."""
-        inputs = self.preparation.inputs()
+        inputs = self.preparation.inputs
         return sum((inputs[name] * weight for name, weight in self.coefficients.items()), F.lit(self.intercept))
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
@@ -54,7 +54,7 @@ class LinearProblem:
 
     def __init__(self, train: DataFrame, preparation: Preparation, target: str):
         self.target = target
-        self.moments = compute_moments(train, {**preparation.inputs(), target: F.col(target).cast("double")})
+        self.moments = compute_moments(train, {**preparation.inputs, target: F.col(target).cast("double")})
         if not self.moments.n:
             raise ValueError("there are no training rows")
         numeric = self.moments.select(list(preparation.fills))
@@ -104,7 +104,7 @@ def fit_ridge(
 
     listed = [{"alpha": a, "bias": m.intercept, "weights": list(m.coefficients.values())} for a, m in models.items()]
     candidates = F.inline(nested_literal(listed, "array<struct<alpha double, bias double, weights array<double>>>"))
-    inputs = problem.preparation.inputs()
+    inputs = problem.preparation.inputs
     prepared = validation.select(target, *(value.alias(name) for name, value in inputs.items())).select("*", candidates)
     prediction = sum((F.col(name) * F.col("weights")[place] for place, name in enumerate(inputs)), F.col("bias"))
     scored = prepared.withColumn("prediction", prediction).groupBy("alpha").agg(*fit_metrics(target, "prediction"))

@@ -88,7 +88,7 @@ class NetworkModel(Model):
             return pd.Series(backprop.forward(weights, widths, inputs.to_numpy()))
 
         mean, scale = self.target_scaling
-        return df.withColumn(name, output(F.struct(*self.preparation.inputs().values())) * scale + mean)
+        return df.withColumn(name, output(F.struct(*self.preparation.inputs.values())) * scale + mean)
 
     def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
         content = io.BytesIO()
@@ -125,7 +125,7 @@ class NetworkTrainer:
         self._target_scaling = fit_scaling(train, targets)
         scaled = [(F.col(name) - mean) / scale for name, (mean, scale) in self._target_scaling.items()]
         placed = partition_for_training(train.select(key, "fold", *features, *targets), key, self.count)
-        rows = checkpoint(placed.select(F.array(*self.preparation.inputs().values(), *scaled, "fold")))
+        rows = checkpoint(placed.select(F.array(*self.preparation.inputs.values(), *scaled, "fold")))
 
         def to_matrix(partition: Iterable) -> Iterator[np.ndarray]:
             yield np.fromiter((row[0] for row in partition), np.dtype((np.float32, width)))

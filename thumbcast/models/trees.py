@@ -245,7 +245,7 @@ def _feature_vector(preparation: Preparation) -> Column:
             attributes["numeric"].append({"idx": place})
     described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}}
     metadata = {"ml_attr": {**described, "num_attrs": len(preparation.input_names)}}
-    return array_to_vector(F.array(*preparation.inputs().values())).alias("features", metadata=metadata)
+    return array_to_vector(F.array(*preparation.inputs.values())).alias("features", metadata=metadata)
 
 
 def _first_trees(ensemble: Boosted, count: int) -> Boosted:

@@ -72,7 +72,7 @@ def as_number(df: DataFrame, name: str, *, integer: bool = False) -> Column:
     """A text or numeric column as a finite double or a truncated long; null where it is neither."""
     if isinstance(df.schema[name].dataType, StringType):
         return parse_long(quoted(name)) if integer else parse_double(quoted(name))
-    return F.col(quoted(name)).try_cast("long") if integer else finite(quoted(name))
+    return F.col(quoted(name)).try_cast("long") if integer else finite(name)
 
 
 def coerce_numeric(

@@ -42,7 +42,7 @@ class Components:
 def fit_components(df: DataFrame, features: Sequence[str], fill: str | float = "median") -> Components:
     """Fill missing values, standardise and decompose."""
     preparation = Preparation.fit(df, features, fill=fill)
-    return Components.from_moments(preparation, compute_moments(df, preparation.inputs()))
+    return Components.from_moments(preparation, compute_moments(df, preparation.inputs))
 
 
 def pca_variance(spark: SparkSession, components: Components, levels: Sequence[int] = VARIANCE_LEVELS) -> DataFrame:
@@ -61,7 +61,7 @@ def pca_variance(spark: SparkSession, components: Components, levels: Sequence[i
 
 def pca_project(df: DataFrame, components: Components, count: int = 2) -> DataFrame:
     """Add each row's coordinates ``pc1``, ``pc2`` and so on."""
-    inputs = components.preparation.inputs().values()
+    inputs = components.preparation.inputs.values()
     return df.withColumns(
         {
             f"pc{number}": sum(value * weight for value, weight in zip(inputs, loadings))

@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbcast.functions.statistics import varies
-
 # Directions with less than this share of the largest variance are rounding noise from exactly dependent columns.
-RANK_TOLERANCE = 1e-13
+RANK_TOLERANCE = 1e-12
+
+_ORIGIN_ROWS = 101
 
 
 @dataclass(frozen=True)
@@ -52,21 +52,26 @@ class Moments:
 
 def compute_moments(df: DataFrame, columns: Mapping[str, Column]) -> Moments:
     """The moments of named expressions, which must be finite doubles on every row."""
-    width = len(columns)
-    rows = df.select(F.array(*columns.values()).alias("row")).select("row", F.posexplode("row").alias("place", "value"))
+    width, rows = len(columns), df.select(F.array(*columns.values()).alias("row"))
+    if not (leading := rows.take(_ORIGIN_ROWS)):
+        return Moments(list(columns), 0, np.zeros(width), np.zeros((width, width)))
+
+    # Measured from a typical value, plain sums of products keep their digits and are exactly 0 for a constant.
+    origin = np.quantile([entry.row for entry in leading], 0.5, axis=0, method="lower")
+    shifted = ", ".join(f"row[{place}] - double('{value!r}')" for place, value in enumerate(origin.tolist()))
+    products = ", ".join(f"sum(value * row[{other}])" for other in range(width))
     # One group per matrix row keeps the generated code linear in the number of columns.
-    matrix_rows = rows.groupBy("place").agg(
-        F.count("*").alias("n"),
-        F.when(varies("value"), F.avg("value")).otherwise(F.min("value")).alias("mean"),
-        varies("value").alias("varies"),
-        F.array(*(F.covar_pop("value", F.col("row")[other]) for other in range(width))).alias("covariances"),
+    matrix_rows = (
+        rows.selectExpr(f"array({shifted}) AS row")
+        .select("row", F.posexplode("row").alias("place", "value"))
+        .groupBy("place")
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.expr(f"array({products})").alias("products"))
     )
     found = sorted(matrix_rows.collect())
-    if not found:
-        return Moments(list(columns), 0, np.zeros(width), np.zeros((width, width)))
-    covariance, varying = np.array([row.covariances for row in found]), np.array([row.varies for row in found])
-    covariance = np.where(np.outer(varying, varying), (covariance + covariance.T) / 2, 0.0)
-    return Moments(list(columns), found[0].n, np.array([row.mean for row in found]), covariance)
+    n = found[0].n
+    offset = np.array([entry.total for entry in found]) / n
+    covariance = np.array([entry.products for entry in found]) / n - np.outer(offset, offset)
+    return Moments(list(columns), n, origin + offset, (covariance + covariance.T) / 2)
 
 
 def solve_smallest_norm(gram: np.ndarray, right_side: np.ndarray) -> np.ndarray:

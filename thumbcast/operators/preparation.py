@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbcast.columns import require_columns
-from thumbcast.functions.core import first_match
+from thumbcast.functions.core import nested_literal
 from thumbcast.functions.numbers import finite, finite_or
 from thumbcast.functions.statistics import varies
 from thumbcast.operators.quantiles import column_medians, stack_columns
@@ -119,6 +120,7 @@ class Preparation:
         indicators = [f"{name}={'missing' if level is None else level}" for name, level in levels]
         return [*self.fills, *indicators, *self.categories]
 
+    @cached_property
     def inputs(self) -> dict[str, Column]:
         """Every input as an expression that is a finite double on every row."""
         columns = []
@@ -126,8 +128,14 @@ class Preparation:
             value = finite_or(name, fill)
             columns.append((value - self.scaling[name][0]) / self.scaling[name][1] if name in self.scaling else value)
         for name, levels in self.indicators.items():
-            columns += [F.col(name).eqNullSafe(level).cast("double") for level in levels]
-        for name, levels in self.categories.items():
-            numbered = ((F.col(name).eqNullSafe(level), float(number)) for number, level in enumerate(levels))
-            columns.append(first_match(numbered, otherwise=float(len(levels))))
+            column = F.col(name)
+            columns += [column.eqNullSafe(level).cast("double") for level in levels]
+        columns += [_level_number(name, levels).cast("double") for name, levels in self.categories.items()]
         return dict(zip(self.input_names, columns, strict=True))
+
+
+def _level_number(name: str, levels: Sequence) -> Column:
+    """The value's place among the levels, of which only the last can be null; one past the end if it is not there."""
+    known = [str(level) for level in levels if level is not None]
+    place = F.array_position(nested_literal(known, "array<string>"), F.col(name).cast("string"))
+    return F.when(F.isnull(name), len(known)).when(place > 0, place - 1).otherwise(len(levels))

@@ -34,7 +34,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequen
         if name not in types:
             return F.lit(None).cast("long")
         fractional = isinstance(df.schema[name].dataType, FractionalType)
-        return F.count("*") - F.count(finite(quoted(name)) if fractional else F.col(quoted(name)))
+        return F.count("*") - F.count(finite(name) if fractional else F.col(quoted(name)))
 
     entries = [
         F.struct(

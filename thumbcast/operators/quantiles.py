@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thumbcast.columns import quoted
 from thumbcast.frames import SMALL_TABLE_ROWS, collect_if_small, local_frame
-from thumbcast.functions.core import ColumnOrName, all_of
-from thumbcast.functions.numbers import Share, ceil_share, exact, finite, floor_share, is_finite
+from thumbcast.functions.core import all_of
+from thumbcast.functions.numbers import Share, ceil_share, exact, finite, finite_sql, floor_share, is_finite
 from thumbcast.operators.ordering import GROUP_ROWS, ORDINAL, with_ordinal
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -54,7 +55,7 @@ class _Histogram:
 
 def exact_quantiles(
     df: DataFrame,
-    value: ColumnOrName,
+    value: str,
     probabilities: Mapping[str, Share],
     by: Sequence[str] = (),
     max_cells: int = SMALL_TABLE_ROWS,
@@ -91,7 +92,7 @@ def exact_quantiles(
 
 def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The long form ``(column_name, value)`` of numeric columns; values that are not finite are null."""
-    doubles = df.select(*keep, *(finite(name).alias(name) for name in columns))
+    doubles = df.selectExpr(*map(quoted, keep), *(f"{finite_sql(name)} AS {quoted(name)}" for name in columns))
     return doubles.unpivot(list(keep), list(columns), "column_name", "value")
 
 
@@ -101,7 +102,7 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {row.column_name: row["median"] for row in medians.collect()}
 
 
-def quantile_values(df: DataFrame, value: ColumnOrName, probabilities: Sequence[Share]) -> list[float]:
+def quantile_values(df: DataFrame, value: str, probabilities: Sequence[Share]) -> list[float]:
     """Exact quantiles of one column over the whole table; none if it has no finite value."""
     row = exact_quantiles(df, value, {f"q{place}": p for place, p in enumerate(probabilities)}).first()
     return list(row[1:]) if row else []

@@ -73,7 +73,7 @@ def rank_features(
     features = usable_features(BASE_FEATURES)
     rows = labelled_rows(spark, inputs, features)
     preparation = Preparation.fit(rows, features, fill=0)
-    moments = compute_moments(rows, {**preparation.inputs(), TARGET: F.col(TARGET)})
+    moments = compute_moments(rows, {**preparation.inputs, TARGET: F.col(TARGET)})
     first_component = components.Components.from_moments(preparation, moments.select(features)).loadings[0]
     importances = fit_forest(rows, preparation, TARGET, ROW, forest).importances()
     scores = {
