@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.odd_rows import write_tables_with_odd_rows
 from thumbcast.session import build_session
 
 
@@ -31,6 +32,12 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data(data, tmp_path_factory):
+    """A folder with the mid-sized tables plus hand-built odd rows."""
+    return write_tables_with_odd_rows(data, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def output(tmp_path):
     """An unused output folder."""

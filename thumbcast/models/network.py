@@ -10,6 +10,7 @@ import math
 import random
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -51,6 +52,11 @@ class Network:
     patience: int = 10
     seed: int = 42
 
+    @property
+    def cost(self) -> int:
+        """The weights between hidden layers, which decide how long an epoch takes."""
+        return sum(inputs * outputs for inputs, outputs in pairwise(self.units))
+
 
 def random_networks(count: int, max_epochs: int, patience: int, seed: int = 42) -> list[Network]:
     """Seeded draws from the search space; the learning rate is uniform on the log scale."""

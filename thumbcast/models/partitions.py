@@ -24,11 +24,17 @@ def partition_for_training(df: DataFrame, key: str, rows: int, at_least: int = 1
     return df.repartition(count, key).sortWithinPartitions(key)
 
 
-def run_concurrently(spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``fit`` applied to every item, with several in flight so that the cluster is not idle between iterations."""
+def run_concurrently(
+    spark: SparkSession,
+    fit: Callable[[Item], Result],
+    items: Iterable[Item],
+    cost: Callable[[Item], float] = lambda item: 0,
+) -> list[Result]:
+    """``fit`` of every item, in order. Several run at once, costliest first, so the cluster is not idle between jobs."""
+    queue = sorted(enumerate(items), key=lambda entry: -cost(entry[1]))
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
+        futures = {place: pool.submit(inheritable_thread_target(spark)(fit), item) for place, item in queue}
         try:
-            return [future.result() for future in futures]
+            return [futures[place].result() for place in range(len(queue))]
         finally:
             pool.shutdown(cancel_futures=True)

@@ -252,7 +252,7 @@ def _first_trees(ensemble: Boosted, count: int) -> Boosted:
     """An ensemble cut off after ``count`` trees. Only the JVM class offers the constructor that avoids a refit."""
     if count >= ensemble.getNumTrees:
         return ensemble
-    jvm, fitted = SparkSession.active()._jvm, ensemble._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (fitted.trees(), fitted.treeWeights()))
-    constructor = getattr(jvm, fitted.getClass().getName())
+    fitted = ensemble._java_obj
+    trees, weights = fitted.trees()[:count], fitted.treeWeights()[:count]
+    constructor = getattr(SparkSession.active()._jvm, fitted.getClass().getName())
     return type(ensemble)(constructor(fitted.uid(), trees, weights, fitted.numFeatures()))

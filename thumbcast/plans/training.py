@@ -17,7 +17,7 @@ from thumbcast.operators.features import has_votes, percentage_targets
 from thumbcast.operators.ordering import rank_by_score
 from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.selection import leaking_columns
-from thumbcast.operators.splits import SPLIT_70_15_15, TRAIN, VALIDATION, split_stratified
+from thumbcast.operators.splits import SPLIT_70_15_15, TRAIN, VALIDATION, rows_in, split_stratified
 from thumbcast.sources.runs import Folder
 from thumbcast.sources.tables import Inputs, load
 
