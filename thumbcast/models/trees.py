@@ -115,12 +115,16 @@ class TreeClassifier(Model):
     ensembles: dict[int, GBTClassificationModel]
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        scored, votes = df.select("*", _feature_vector(self.preparation)), []
+        return self.classify(df.select("*", _feature_vector(self.preparation)), name).drop("features")
+
+    def classify(self, assembled: DataFrame, name: str) -> DataFrame:
+        """Add the class of rows that already have their ``features`` vector."""
+        scored, votes = assembled, []
+        margin = vector_to_array(F.col("rawPrediction"))[1]
         for place, (label, ensemble) in enumerate(self.ensembles.items()):
-            scored = ensemble.transform(scored).withColumn(f"_margin{place}", vector_to_array(F.col("rawPrediction"))[1])
-            scored = scored.drop("rawPrediction", "probability", "prediction")
+            scored = ensemble.transform(scored).select(*scored.columns, margin.alias(f"_margin{place}"))
             votes.append(F.struct((-F.col(f"_margin{place}")).alias("doubt"), F.lit(label).alias("label")))
-        return scored.select(*df.columns, F.array_min(F.array(*votes))["label"].alias(name))
+        return scored.select(*assembled.columns, F.array_min(F.array(*votes))["label"].alias(name))
 
     def first_rounds(self, rounds: int) -> "TreeClassifier":
         """The classifier as it was after some rounds."""

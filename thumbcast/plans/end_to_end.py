@@ -11,6 +11,7 @@ from thumbcast.models.scoring import load_model
 from thumbcast.models.trees import Boosting, Examples, fit_boosted
 from thumbcast.operators import engagement
 from thumbcast.operators.cleaning import filter_eligible
+from thumbcast.operators.features import log_features
 from thumbcast.operators.ingestion import distinct_first
 from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.splits import TRAIN, rows_in, split_random
@@ -49,7 +50,7 @@ def raw_to_predictions(
         firsts = distinct_first(filter_eligible(engaged), "video_id", "row_index")
         least = metadata.groupBy("video_id").agg(F.min(F.struct("duration", "genre_id")).alias("line"))
         merged = engagement.feature_table(firsts, as_of).join(least.select("video_id", "line.*"), "video_id")
-        return split_random(merged, "video_id", seed=boosting.seed)
+        return split_random(log_features(merged, ["view_like_ratio"]), "video_id", seed=boosting.seed)
 
     def train(part: Folder) -> None:
         seen = rows_in(rows, TRAIN)

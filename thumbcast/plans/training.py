@@ -55,7 +55,8 @@ def train_and_validation(rows: DataFrame, preparation: Preparation, target: str
 def screen_features(run: Folder, table: DataFrame, candidates: Sequence[str]) -> list[str]:
     """The candidates that do not give the target away; the others are written as ``dropped_leaks``."""
     leaks = leaking_columns(table, candidates, TARGET)
-    run.write_records("dropped_leaks", [{"column_name": name, "reason": leaks[name]} for name in sorted(leaks)])
+    records = [{"column_name": name, "reason": leaks[name]} for name in sorted(leaks)]
+    run.write_records("dropped_leaks", records, header=["column_name", "reason"])
     return usable_features(name for name in candidates if name not in leaks)
 
 

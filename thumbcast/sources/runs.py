@@ -54,10 +54,10 @@ class Folder:
         self.figures |= observation.get
         return read_back(self.spark, [self.path(name)], df.drop(*by).schema, file_format)
 
-    def write_records(self, name: str, records: Sequence[Mapping[str, Any]]) -> None:
+    def write_records(self, name: str, records: Sequence[Mapping[str, Any]], header: Sequence[str] = ()) -> None:
         """Write a short list, such as one record per feature or per candidate, as the file ``<name>.csv``."""
         text = io.StringIO()
-        header = list(dict.fromkeys(field for record in records for field in record))
+        header = header or list(dict.fromkeys(field for record in records for field in record))
         writer = csv.DictWriter(text, header, lineterminator="\n")
         writer.writeheader()
         writer.writerows(records)
