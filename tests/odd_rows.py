@@ -67,7 +67,9 @@ def _numbered(key, rows, first=10**9):
 
 
 def _prediction(model, dataset, actual, predicted):
-    scales = {"actual_log": actual / 100, "predicted_log": predicted / 100, "actual_raw": actual, "predicted_raw": predicted}
+    scales = {
+        "actual_log": actual / 100, "predicted_log": predicted / 100, "actual_raw": actual, "predicted_raw": predicted
+    }
     return {"model_name": model, "dataset": dataset, **scales}
 
 
@@ -101,7 +103,10 @@ ODD_ROWS = {
                 {"video_id": "", "compound": 0.5},
                 *({"video_id": OTHER_KEY, "compound": score, "pos": score, "text": "x"} for score in (nan, inf, -inf)),
                 {"video_id": THIRD_KEY, "compound": 1.0, "text": " top "},
-                *({"video_id": KEY, "compound": 0.05 * (-1) ** place, "text": text} for place, text in enumerate(TEXTS)),
+                *(
+                    {"video_id": KEY, "compound": 0.05 * (-1) ** place, "text": text}
+                    for place, text in enumerate(TEXTS)
+                ),
                 {"video_id": KEY.upper(), "compound": -1.0},
             )
         ],
@@ -110,7 +115,11 @@ ODD_ROWS = {
         "fetch_id",
         [
             {"video_id": KEY, "fetched_at": LATE, "entries": [{"text": "ghastly"}]},
-            {"video_id": KEY, "fetched_at": LATE, "entries": [None, *({"cid": "", "text": text} for text in TEXTS * 5)]},
+            {
+                "video_id": KEY,
+                "fetched_at": LATE,
+                "entries": [None, *({"cid": "", "text": text} for text in TEXTS * 5)],
+            },
             {"video_id": KEY, "fetched_at": EARLY, "entries": [{"text": "splendid"}]},
             {"video_id": OTHER_KEY, "fetched_at": EARLY, "entries": [{"text": "splendid"}]},
             {"video_id": OTHER_KEY, "fetched_at": LATE},
@@ -123,7 +132,10 @@ ODD_ROWS = {
             {"video_id": key, "fetched_at": time, "payload": payload}
             for key, time, payload in (
                 (KEY, EARLY, '{"duration": -12.9, "genre": "", "upload_date": "2024-01-22T00:00:00+14:00"}'),
-                *((KEY, LATE, bad) for bad in ("{ }", "[]", "null", '{"duration": "1"', '{"genre": "a"} {}', "{'a': 1}")),
+                *(
+                    (KEY, LATE, bad)
+                    for bad in ("{ }", "[]", "null", '{"duration": "1"', '{"genre": "a"} {}', "{'a': 1}")
+                ),
                 (OTHER_KEY, LATE, '{"nested": {"duration": 5}, "Genre": "x", "upload_date": "2023-02-30"}'),
                 (THIRD_KEY, LATE, '{"duration": " 1e2 ", "genre": "a,\\"b\\"\\r\\n", "upload_date": "2023"}'),
             )
@@ -150,7 +162,10 @@ ODD_ROWS = {
             {},
             {"log_dislikes": nan, "avg_pos": inf, "duration": -inf, "channel_id": "", "genre_id": 99},
             {"log_dislikes": 1.0, "avg_compound": -1.0, "age": -3, "channel_id": "😀"},
-            *({"likes": up, "dislikes": down} for up, down in ((0, 0), (3, 2), (1, 4), (0, 5), (5, 0), (-1, 3), (4, -1))),
+            *(
+                {"likes": up, "dislikes": down}
+                for up, down in ((0, 0), (3, 2), (1, 4), (0, 5), (5, 0), (-1, 3), (4, -1))
+            ),
             *({"published_at": date} for date in DATES),
         ],
         first=-100,
@@ -161,7 +176,11 @@ ODD_ROWS = {
             _prediction("single", "train", 0.0, -3.0),
             _prediction("boosted", "train", 5.0, 1e12),
             *(_prediction("flat", dataset, 100.0, 70.0) for dataset in ("train", "validation") * 12),
-            *(_prediction("perfect", dataset, size, size) for dataset in ("train", "validation") for size in (-2.0, 500.0)),
+            *(
+                _prediction("perfect", dataset, size, size)
+                for dataset in ("train", "validation")
+                for size in (-2.0, 500.0)
+            ),
             {"model_name": "lopsided", "dataset": "test", "actual_class": 0, "predicted_class": 3},
             {"model_name": "lopsided", "dataset": "test", "actual_class": 5, "predicted_class": 0},
             {"model_name": "unusable", "dataset": "test", "actual_class": -1, "predicted_class": 0, "actual_log": nan},

@@ -82,14 +82,20 @@ def test_rare_and_unseen_levels_share_one_category(spark):
     def channels(*values):
         return local_frame(spark, [(value, 1.0) for value in values], "channel STRING, x DOUBLE")
 
-    fitted = preparation.Preparation.fit(channels("b", "b", "a", "a", None, None, "c"), ["x"], categories=["channel"], max_levels=3)
-    assert tuples(channels("a", "b", None, "c", "new").select(fitted.inputs["channel"])) == [(0,), (1,), (2,), (3,), (3,)]
+    fitted = preparation.Preparation.fit(
+        channels("b", "b", "a", "a", None, None, "c"), ["x"], categories=["channel"], max_levels=3
+    )
+    assert tuples(
+        channels("a", "b", None, "c", "new").select(fitted.inputs["channel"])
+    ) == [(0,), (1,), (2,), (3,), (3,)]
 
 
 def test_dictionaries_too_large_to_broadcast_encode_the_same(spark, monkeypatch):
     monkeypatch.setattr(encoding, "collect_if_small", lambda df: None)
     train = local_frame(spark, [("b",), (None,), ("a",)], "level STRING")
-    encoded = encoding.one_hot(train.union(local_frame(spark, [("new",)], "level STRING")), encoding.fit_one_hot(train, ["level"])[0])
+    encoded = encoding.one_hot(
+        train.union(local_frame(spark, [("new",)], "level STRING")), encoding.fit_one_hot(train, ["level"])[0]
+    )
     assert dict(encoded.collect()) == {"a": 0, "b": 1, None: 2, "new": None}
 
 
@@ -101,12 +107,18 @@ def test_equal_values_share_a_quantile_bin(spark):
 def test_profiles_of_distinct_and_missing_values(spark):
     df = local_frame(spark, [(0.0,), (-0.0,), (math.nan,), (None,)], "x DOUBLE")
     assert (distinct_counts(df, ["x"]), distinct_counts(df, ["x"], count_null=True)) == ({"x": 2}, {"x": 3})
-    assert tuples(null_profile(df, ["x", "y"])) == [("x", True, "double", 2, 4, 50.0), ("y", False, None, None, 4, None)]
+    assert tuples(null_profile(df, ["x", "y"])) == [
+        ("x", True, "double", 2, 4, 50.0), ("y", False, None, None, 4, None)
+    ]
 
 
 def test_the_work_list_takes_a_range_and_a_limit(spark):
-    videos = table(spark, "videos", *({"row_index": row, "video_id": letter * 11} for row, letter in enumerate("abacd", 1)))
-    assert tuples(ingestion.work_list(videos, start=2, end=5, limit=2)) == [("b" * 11, 2, "video_id"), ("a" * 11, 3, "video_id")]
+    videos = table(
+        spark, "videos", *({"row_index": row, "video_id": letter * 11} for row, letter in enumerate("abacd", 1))
+    )
+    assert tuples(ingestion.work_list(videos, start=2, end=5, limit=2)) == [
+        ("b" * 11, 2, "video_id"), ("a" * 11, 3, "video_id")
+    ]
 
 
 def test_metadata_is_joined_by_usual_names_and_repeats_multiply(spark):
@@ -129,4 +141,6 @@ def test_the_feature_table_offers_tiers_and_reports_leaks(spark, small_data, out
 
 def test_the_training_check_names_absent_columns(spark):
     with pytest.raises(ValueError, match="log_dislikes, likes"):
-        profiling.check_training_table(spark, {"training_videos": table(spark, "training_videos").drop("likes", "log_dislikes")})
+        profiling.check_training_table(
+            spark, {"training_videos": table(spark, "training_videos").drop("likes", "log_dislikes")}
+        )

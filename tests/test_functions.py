@@ -77,7 +77,9 @@ def test_key_rules_differ_in_strictness(spark, dialect, expected):
 
 
 def test_dates_ignore_the_session_time_zone(spark):
-    invalid = dict.fromkeys(["2021", "2021-02-30", "2021-02-03T25:00", "2021-02-03T07:05:60", "2021-02-03T", "junk", None])
+    invalid = dict.fromkeys(
+        ["2021", "2021-02-30", "2021-02-03T25:00", "2021-02-03T07:05:60", "2021-02-03T", "junk", None]
+    )
     iso = {
         "2021-02-03": micros(2021, 2, 3),
         "2021-02-03T07:05": micros(2021, 2, 3, 7, 5),
@@ -101,7 +103,18 @@ def test_age_counts_whole_days_toward_zero(spark):
 
 def test_members_keep_numbers_as_written_and_need_a_whole_object(spark):
     # The broken payloads are made up for the test.
-    broken = ["", "{}", "null", "[{}]", '{"a": 1', '{"a": 1},', '{"a": 1}, {"a": 2}', '{"a": NaN}', '{"a": "\\q"}', '{"a": 01}']
+    broken = [
+        "",
+        "{}",
+        "null",
+        "[{}]",
+        '{"a": 1',
+        '{"a": 1},',
+        '{"a": 1}, {"a": 2}',
+        '{"a": NaN}',
+        '{"a": "\\q"}',
+        '{"a": 01}',
+    ]
     cases = {
         **dict.fromkeys([*broken, '{"a": 1, "b": [1,,2]}', "<html>", None], []),
         '{"a": 1.50}': ["1.50"],
@@ -115,7 +128,9 @@ def test_members_keep_numbers_as_written_and_need_a_whole_object(spark):
 def test_normal_quantile_matches_the_standard_library(spark):
     probabilities = [1e-300, 1e-12, 1e-4, 0.074, 0.076, 0.5, 0.8, 0.999]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
-    assert evaluate(spark, normal_quantile(F.col("value")), probabilities, "DOUBLE") == pytest.approx(expected, rel=1e-13)
+    assert evaluate(
+        spark, normal_quantile(F.col("value")), probabilities, "DOUBLE"
+    ) == pytest.approx(expected, rel=1e-13)
 
 
 @pytest.mark.parametrize(("r", "n"), [(0.5, 3), (-0.9, 4), (0.3, 30), (0.001, 2_500), (0.035, 2_500), (0.3, 2_500)])

@@ -13,7 +13,9 @@ from thumbcast.plans import engagement, engagement_sql, text
 def stated_jobs():
     for name, job in available_jobs().items():
         statements = f"{job.__module__}_sql"
-        if importlib.util.find_spec(statements) and (sql := getattr(importlib.import_module(statements), name.upper(), None)):
+        if importlib.util.find_spec(statements) and (
+            sql := getattr(importlib.import_module(statements), name.upper(), None)
+        ):
             yield pytest.param(job, sql, id=name)
 
 

@@ -50,7 +50,9 @@ def test_the_baseline_is_least_squares_on_its_train_rows(spark, odd_data, labell
 def test_ridge_takes_the_penalty_that_validates_best(spark, odd_data, labelled, output):
     result = by_row(linear_models.train_ridge_model(spark, odd_data, output))
     train, y = (result.split == "train").to_numpy(), labelled.log_dislikes
-    fits = {alpha: solve(prepared(labelled, BASE_FEATURES, train, "mean"), y, train, alpha)[0] for alpha in RIDGE_PENALTIES}
+    fits = {
+        alpha: solve(prepared(labelled, BASE_FEATURES, train, "mean"), y, train, alpha)[0] for alpha in RIDGE_PENALTIES
+    }
     best = min(fits, key=lambda alpha: np.mean((y - fits[alpha])[result.split == "validation"] ** 2))
     assert set(result.alpha) == {best}
     assert result.predicted_log.to_numpy() == pytest.approx(fits[best], abs=1e-7)
@@ -81,7 +83,9 @@ def test_cross_validation_refits_its_preparation(spark, odd_data, labelled):
 
 def test_coefficients_are_ranked_by_size(spark, odd_data, labelled):
     features, everything = FEATURE_TIERS["tier2_tree"], np.full(len(labelled), True)
-    expected = dict(zip(features, solve(prepared(labelled, features, everything), labelled.log_dislikes, everything)[1]))
+    expected = dict(
+        zip(features, solve(prepared(labelled, features, everything), labelled.log_dislikes, everything)[1])
+    )
     rows = linear_models.coefficient_importance(spark, odd_data).orderBy("size_rank").collect()
     assert {row.feature: row.coefficient for row in rows} == pytest.approx(expected)
     assert [row.feature for row in rows] == sorted(expected, key=lambda name: -abs(expected[name]))
@@ -90,7 +94,9 @@ def test_coefficients_are_ranked_by_size(spark, odd_data, labelled):
 
 def test_dependent_features_share_their_weight(spark):
     rows = [(x + 1e9, 0.3 * x, 0.1, 2 * x + 1) for x in map(float, range(50))]
-    model = fit_linear(local_frame(spark, rows, "a DOUBLE, b DOUBLE, constant DOUBLE, y DOUBLE"), ["a", "b", "constant"], "y")
+    model = fit_linear(
+        local_frame(spark, rows, "a DOUBLE, b DOUBLE, constant DOUBLE, y DOUBLE"), ["a", "b", "constant"], "y"
+    )
     assert model.coefficients == pytest.approx({"a": np.std(range(50)), "b": np.std(range(50)), "constant": 0})
 
 
@@ -112,7 +118,9 @@ def test_shuffling_a_feature_raises_the_error_as_theory_says(spark, odd_data, la
 def test_a_saved_model_fills_and_aligns_another_table(spark, odd_data, labelled):
     x = labelled[list(serving.COUNTER_MODEL_FEATURES)]
     weights = np.linalg.lstsq(x.fillna(x.median()).assign(one=1), labelled.log_dislikes)[0]
-    counters = read_pandas(odd_data, "videos").set_index("row_index").sort_index()[["view_count", "likes", "comment_count"]]
+    counters = read_pandas(odd_data, "videos").set_index("row_index").sort_index()[
+        ["view_count", "likes", "comment_count"]
+    ]
     inputs = np.log1p(counters.where(counters >= 0)).add_prefix("log_").fillna(x.median()).assign(avg_compound=0, one=1)
     scores = serving.score_saved_model(spark, odd_data).toPandas().sort_values("row_index")
     assert scores.predicted_log.to_numpy() == pytest.approx((inputs @ weights).to_numpy())

@@ -35,7 +35,9 @@ def largest_task_share(df):
 
 def test_a_hot_group_is_numbered_across_tasks(spark):
     rows = [(key, [None, "hot", "hot", f"g{key % 7}"][key % 4], key * 37 % 11) for key in range(2_000)]
-    numbered = with_ordinal(local_frame(spark, rows, "key INT, name STRING, value INT"), [F.desc("value"), "key"], ["name"])
+    numbered = with_ordinal(
+        local_frame(spark, rows, "key INT, name STRING, value INT"), [F.desc("value"), "key"], ["name"]
+    )
 
     seen, totals, expected = Counter(), Counter(name for _, name, _ in rows), []
     for key, name, value in sorted(rows, key=lambda row: (-row[2], row[0])):
@@ -76,7 +78,9 @@ def test_quantiles_are_exact(spark, max_cells):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 500)
-    left, right = spark.range(6_000, numPartitions=16).withColumn("key", key), spark.range(300).selectExpr("id AS key", "-id AS v")
+    left, right = spark.range(6_000, numPartitions=16).withColumn("key", key), spark.range(300).selectExpr(
+        "id AS key", "-id AS v"
+    )
     assert_same_rows(skew_join(left, right, "key", how, hot_rows=100), left.join(right, "key", how))
 
 
@@ -92,9 +96,13 @@ def test_salting_spreads_a_hot_key_on_either_side(spark):
 
 @pytest.mark.parametrize("threshold", ["1000", "1"], ids=["cut per task", "numbered"])
 def test_top_rows_break_ties_by_key(spark, threshold):
-    df = local_frame(spark, [(1, "a", -5.0), (2, "a", 5.0), (3, "a", 1.0), (4, "b", None)], "key INT, name STRING, v DOUBLE")
+    df = local_frame(
+        spark, [(1, "a", -5.0), (2, "a", 5.0), (3, "a", 1.0), (4, "b", None)], "key INT, name STRING, v DOUBLE"
+    )
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
-        assert {row.key: row["rank"] for row in top_k(df, "v", 2, "key", ["name"], absolute=True).collect()} == {1: 1, 2: 2, 4: 1}
+        assert {
+            row.key: row["rank"] for row in top_k(df, "v", 2, "key", ["name"], absolute=True).collect()
+        } == {1: 1, 2: 2, 4: 1}
 
 
 def test_row_ranges_are_inclusive_and_checked(spark):
@@ -126,12 +134,16 @@ def test_a_sample_is_exact_even_and_repeatable(spark):
     ],
 )
 def test_split_sizes_are_exact(spark, rule, n, expected):
-    assert sizes(splits.split_random(spark.range(n), "id", rule), "split") == dict(zip(("train", "validation", "test"), expected))
+    assert sizes(splits.split_random(spark.range(n), "id", rule), "split") == dict(
+        zip(("train", "validation", "test"), expected)
+    )
 
 
 def test_a_random_split_ignores_storage_and_key_order(spark):
     def split(df):
-        return preparation.split_random_with_folds(spark, {"training_videos": df}).toPandas().set_index("row_no").sort_index()
+        return preparation.split_random_with_folds(
+            spark, {"training_videos": df}
+        ).toPandas().set_index("row_no").sort_index()
 
     rows = spark.range(1_003).toDF("row_no")
     result = split(rows)

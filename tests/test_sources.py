@@ -23,8 +23,17 @@ from thumbcast.workspace import shared_folder
 
 PAIRS = StructType().add("first", "string").add("number", "integer").add("last", "string")
 AWKWARD_TEXT = st.text(st.sampled_from(list("a,\"'\\#\r\n\t \x00\xa0😀")), max_size=6)
-AWKWARD_ROWS = st.lists(st.tuples(AWKWARD_TEXT | st.none(), st.integers(0, 99), AWKWARD_TEXT | st.none()), min_size=150, max_size=150)
-FEW_EXAMPLES = settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck), phases=["generate"])
+AWKWARD_ROWS = st.lists(
+    st.tuples(AWKWARD_TEXT | st.none(), st.integers(0, 99), AWKWARD_TEXT | st.none()), min_size=150, max_size=150
+)
+FEW_EXAMPLES = settings(
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+    phases=["generate"],
+)
 
 
 def write_files(folder, contents):
@@ -99,7 +108,9 @@ def test_csv_rows_without_a_position_are_numbered_in_file_order(spark, tmp_path)
 
 
 def test_a_column_that_a_shard_lacks_is_missing_in_all_its_rows(spark, tmp_path, output):
-    path = write_files(tmp_path / "in", {"a.csv": "video_id,duration\nk,0\nk, N/A \n", "b.csv": "video_id,genre\nk,x\n"})
+    path = write_files(
+        tmp_path / "in", {"a.csv": "video_id,duration\nk,0\nk, N/A \n", "b.csv": "video_id,genre\nk,x\n"}
+    )
     audit = shards.audit_metadata_shards(spark, {"metadata_shards": path}, output)
     assert sorted(map(tuple, audit.collect())) == [("a.csv", 2, 2, 1, 1), ("b.csv", 1, 0, 1, 0)]
     assert latest_run(spark, output).figures["missing_duration"] == 2
@@ -126,7 +137,9 @@ def test_combining_needs_shards_and_an_output_outside_them(spark, tmp_path):
 
 
 def test_stripping_warns_when_there_is_no_text(spark, tmp_path, caplog):
-    copy = shards.strip_comment_text(spark, {"scored_comments": write_files(tmp_path, {"a.csv": "pos,line_id\nNaN,1\n"})})
+    copy = shards.strip_comment_text(
+        spark, {"scored_comments": write_files(tmp_path, {"a.csv": "pos,line_id\nNaN,1\n"})}
+    )
     assert copy.columns == ["pos", "line_id"]
     assert "no text column" in caplog.text
 

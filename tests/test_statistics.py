@@ -36,12 +36,16 @@ def test_variance_inflation(spark, odd_data):
     x = read_pandas(odd_data, "training_videos")[list(BASE_FEATURES)].fillna(0)
     x /= np.linalg.norm(x, axis=0)
     expected = {name: 1 / np.linalg.lstsq(x.drop(columns=name), x[name])[1][0] for name in x}
-    assert {row.feature: row.vif for row in selection.variance_inflation(spark, odd_data).collect()} == pytest.approx(expected, rel=1e-9)
+    assert {
+        row.feature: row.vif for row in selection.variance_inflation(spark, odd_data).collect()
+    } == pytest.approx(expected, rel=1e-9)
 
 
 def test_dependent_and_empty_features_have_no_inflation_factor(spark):
     rows = [(float(a), 3.0 * a, None, float(a * a % 5)) for a in range(9)]
-    result = selecting.variance_inflation(local_frame(spark, rows, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE"), list("abcd"))
+    result = selecting.variance_inflation(
+        local_frame(spark, rows, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE"), list("abcd")
+    )
     assert [(row.vif is None, row.acceptable) for row in result.collect()] == [(True, False)] * 3 + [(False, True)]
 
 
@@ -51,7 +55,9 @@ def test_each_kind_of_leak_is_named(spark):
     leaks = selecting.leaking_columns(df, df.columns[1:], "y")
     assert leaks == {"a": "equal", "b": "target_is_log", "c": "column_is_log", "d": "correlated"}
     ranked = selecting.select_k_best(df, ["d", "a", "constant", "other"], "y", k=2).orderBy("f_rank").collect()
-    assert [(row.feature, row.selected) for row in ranked] == [("a", True), ("d", True), ("other", False), ("constant", False)]
+    assert [(row.feature, row.selected) for row in ranked] == [
+        ("a", True), ("d", True), ("other", False), ("constant", False)
+    ]
     assert (ranked[0].f_score, ranked[-1].f_score) == (math.inf, None)
 
 
@@ -114,8 +120,12 @@ def test_rolling_spread_is_seamless_across_blocks(spark, window):
 
 
 def test_charts_of_one_ungrouped_column(spark):
-    constant, spread = (local_frame(spark, [(x,) for x in xs], "x DOUBLE") for xs in ([3.0, 3.0], [1.0, 2.0, 3.0, 4.0, 99.0]))
-    assert sorted(map(tuple, distributions.histogram(constant, "x", bins=2).collect())) == [(0, 2.5, 0.5, 0, 0), (1, 3, 0.5, 2, 2)]
+    constant, spread = (
+        local_frame(spark, [(x,) for x in xs], "x DOUBLE") for xs in ([3.0, 3.0], [1.0, 2.0, 3.0, 4.0, 99.0])
+    )
+    assert sorted(map(tuple, distributions.histogram(constant, "x", bins=2).collect())) == [
+        (0, 2.5, 0.5, 0, 0), (1, 3, 0.5, 2, 2)
+    ]
     assert distributions.density_curve(constant, "x").isEmpty()
     assert distributions.density_curve(spread, "x", points=3).count() == 3
     assert tuple(distributions.box_stats(spread, "x").first()) == (5, 2, 3, 4, 1, 4, 1)
@@ -153,7 +163,9 @@ def test_synthetic_rows_lie_near_rare_ones(spark, odd_data, block_rows):
     real = read_pandas(odd_data, "training_videos").set_index("row_no")[[*numeric, "genre_id"]].dropna()
     q1, q3 = real.dislikes.quantile([0.25, 0.75])
     rare = real[real.dislikes > q3 + 1.5 * (q3 - q1)]
-    result = preparation.oversample_rare_dislikes(spark, odd_data, settings=Oversampling(block_rows=block_rows)).toPandas()
+    result = preparation.oversample_rare_dislikes(
+        spark, odd_data, settings=Oversampling(block_rows=block_rows)
+    ).toPandas()
     kept, made = result[result.origin == "real"], result[result.origin != "real"]
 
     assert np.array_equal(kept.set_index("row_no").loc[real.index, real.columns], real) and len(kept) == len(real)

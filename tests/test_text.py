@@ -54,14 +54,18 @@ def test_scoring_needs_no_shuffle_or_python(spark, small_data):
 
 
 def test_word_tables_too_large_to_inline_score_the_same(spark, odd_data):
-    df, lexicon, weights = texts(spark, TEXTS), load(spark, odd_data, "sentiment_lexicon"), load(spark, odd_data, "token_weights")
+    df, lexicon, weights = texts(spark, TEXTS), load(spark, odd_data, "sentiment_lexicon"), load(
+        spark, odd_data, "token_weights"
+    )
     assert_same_rows(*(score_sentiment(df, "text", load_lexicon(lexicon, limit)) for limit in (10, 10_000)))
     assert_same_rows(*(classify_text(df, "text", TokenWeightModel(weights, limit)) for limit in (10, 10_000)))
 
 
 def test_probabilities_stay_finite_and_ties_go_to_the_first_class(spark, output):
     weights = table(spark, "token_weights", ("up", -9.0, 0.0, 9.0))
-    comments = local_frame(spark, [(1, "kept", "up " * 5_000), (2, None, "unknown"), (3, None, " ")], "line_id INT, x STRING, Body STRING")
+    comments = local_frame(
+        spark, [(1, "kept", "up " * 5_000), (2, None, "unknown"), (3, None, " ")], "line_id INT, x STRING, Body STRING"
+    )
     result = text.classify_comments(spark, {"scored_comments": comments, "token_weights": weights}, output)
     assert [row[1:] for row in sorted(result.collect())] == [
         (0.0, 0.0, 1.0, "positive", 1.0),
@@ -86,7 +90,9 @@ def test_languages_agree_with_the_majority_of_words(spark, odd_data):
     videos, agreements = read_pandas(odd_data, "videos"), []
     for video in videos.itertuples():
         found = words(video.description)
-        assert (labels[video.row_index] is None) == (not found or video.description in ("NA", "N/A", "null", "None", "nan"))
+        assert (labels[video.row_index] is None) == (
+            not found or video.description in ("NA", "N/A", "null", "None", "nan")
+        )
         for lang, votes in Counter(uses[word].most_common(1)[0][0] for word in found if word in uses).most_common(1):
             if len(found) >= 10 and votes >= 0.6 * len(found):
                 agreements.append(labels[video.row_index] == lang)
@@ -109,7 +115,9 @@ def test_held_out_samples_get_their_own_language(spark, data):
 @pytest.mark.parametrize("broadcast_limit", [10_000, 0], ids=["broadcast", "joined"])
 def test_unseen_words_are_judged_by_their_letters_in_any_case(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(language, "SMALL_TABLE_ROWS", broadcast_limit)
-    samples = table(spark, "language_samples", (1, "en", "the weather they think with"), (2, "de", "schöne straße schlecht"))
+    samples = table(
+        spark, "language_samples", (1, "en", "the weather they think with"), (2, "de", "schöne straße schlecht")
+    )
     cases = {"thither": "en", "SCHÖNSTE": "de", "STRASSE": "de", "the " + "straße " * 2: "de", "日本": "en", "12 !": None}
     judged = language.detect_language(texts(spark, cases), "text", language.learn_profiles(samples))
     assert [row.desc_lang for row in sorted(judged.collect())] == list(cases.values())

@@ -18,7 +18,16 @@ from thumbcast.models.scoring import load_model
 from thumbcast.models.shapley import shapley_values
 from thumbcast.models.trees import Boosting, Examples, Forest
 from thumbcast.operators.preparation import Preparation
-from thumbcast.plans import collection_sql, end_to_end, engagement, engagement_sql, selection, serving, tree_models, tuning
+from thumbcast.plans import (
+    collection_sql,
+    end_to_end,
+    engagement,
+    engagement_sql,
+    selection,
+    serving,
+    tree_models,
+    tuning,
+)
 from thumbcast.plans.common_sql import strip
 from thumbcast.sources.runs import latest_run
 from thumbcast.sources.tables import load
@@ -119,10 +128,14 @@ def test_boosting_learns_and_never_sees_held_out_rows(spark, odd_data, output):
     first = tree_models.train_boosted_model(spark, odd_data, output, boosting=FEW_ROUNDS)
     assert held_out_r2(first.toPandas()) > 0.6
     metrics = read_records(spark, output, "metrics").set_index("split")
-    assert read_records(spark, output, "learning_curve").validation_rmse.iloc[-1] == pytest.approx(metrics.rmse_log["validation"])
+    assert read_records(spark, output, "learning_curve").validation_rmse.iloc[-1] == pytest.approx(
+        metrics.rmse_log["validation"]
+    )
 
     spoiled = load(spark, odd_data, "training_videos").join(first.select("row_no", "split"), "row_no")
-    spoiled = spoiled.withColumns({name: F.expr(f"if(split = 'train', {name}, 0)") for name in ("log_dislikes", "likes")})
+    spoiled = spoiled.withColumns(
+        {name: F.expr(f"if(split = 'train', {name}, 0)") for name in ("log_dislikes", "likes")}
+    )
     ranking = tree_models.tree_importance(spark, {"training_videos": spoiled}, boosting=FEW_ROUNDS)
     assert_same_rows(ranking, tree_models.tree_importance(spark, {}, model=latest_run(spark, output).path("model")))
     assert ranking.orderBy("gain_rank").first().feature in PUBLIC_COUNTERS
@@ -130,9 +143,13 @@ def test_boosting_learns_and_never_sees_held_out_rows(spark, odd_data, output):
 
 def test_early_stopping_saves_the_best_round(spark, small_data, output):
     settings = Boosting(trees=40, depth=2, learning_rate=0.8)
-    curve = tree_models.train_boosted_early_stopping(spark, small_data, output, boosting=settings, patience=2).toPandas()
+    curve = tree_models.train_boosted_early_stopping(
+        spark, small_data, output, boosting=settings, patience=2
+    ).toPandas()
     (best,) = curve[curve.is_best].itertuples()
-    assert best.validation_rmse == curve.validation_rmse.min() and list(curve.round_no) == list(range(1, best.round_no + 3))
+    assert best.validation_rmse == curve.validation_rmse.min() and list(curve.round_no) == list(
+        range(1, best.round_no + 3)
+    )
     run = latest_run(spark, output)
     assert load_model(spark, run.path("model")).ensemble.getNumTrees == best.round_no
     assert run.figures["metrics"]["validation"]["rmse"] == pytest.approx(best.validation_rmse)
@@ -146,7 +163,9 @@ def test_screened_boosting_drops_the_raw_target(spark, data, output):
 def test_forests_learn_each_target(spark, odd_data, output):
     logged = tree_models.train_forest_model(spark, odd_data, output, forest=SMALL_FOREST)
     assert held_out_r2(logged.toPandas()) > 0.6
-    reloaded = load_model(spark, latest_run(spark, output).path("model")).predict(load(spark, odd_data, "training_videos"))
+    reloaded = load_model(spark, latest_run(spark, output).path("model")).predict(
+        load(spark, odd_data, "training_videos")
+    )
     assert logged.join(reloaded, "row_no").where("predicted_log != prediction").isEmpty()
 
     shares = tree_models.train_forest_percentage(spark, odd_data, forest=SMALL_FOREST).toPandas()
@@ -154,7 +173,9 @@ def test_forests_learn_each_target(spark, odd_data, output):
 
     scales = tree_models.compare_forest_target_scales(spark, odd_data, forest=SMALL_FOREST).toPandas()
     for name in ("predicted_by_raw", "predicted_by_log"):
-        assert (scales.actual_raw - scales[name]).abs().mean() < (scales.actual_raw - scales.actual_raw.mean()).abs().mean()
+        assert (scales.actual_raw - scales[name]).abs().mean() < (
+            scales.actual_raw - scales.actual_raw.mean()
+        ).abs().mean()
 
 
 def test_features_are_ranked_and_tiered(spark, odd_data, output):
@@ -169,7 +190,9 @@ def test_the_best_family_is_saved(spark, odd_data, output):
     result = tree_models.compare_model_families(spark, odd_data, output, forest=SMALL_FOREST, boosting=FEW_ROUNDS)
     result = result.toPandas().set_index("model")
     assert list(result.index[result.is_best]) == [result.validation_rmse.idxmin()]
-    assert result.train_r2["mean"] == pytest.approx(0, abs=1e-9) and result.train_r2["linear"] > result.train_r2["ridge"]
+    assert result.train_r2["mean"] == pytest.approx(0, abs=1e-9) and result.train_r2["linear"] > result.train_r2[
+        "ridge"
+    ]
     assert (result.validation_r2.drop("mean") > 0.6).all()
     assert load_model(spark, latest_run(spark, output).path("model"))
 
@@ -209,7 +232,11 @@ def test_the_percentage_model_beats_the_median(spark, data):
 
 def test_the_classifier_learns_classes_from_channels(spark, small_data, output):
     mood = F.col("row_no") % 3
-    votes = {"likes": F.lit(100), "dislikes": F.pow(10, mood + 1).cast("long"), "channel_id": F.when(mood > 0, mood.cast("string"))}
+    votes = {
+        "likes": F.lit(100),
+        "dislikes": F.pow(10, mood + 1).cast("long"),
+        "channel_id": F.when(mood > 0, mood.cast("string")),
+    }
     table = load(spark, small_data, "training_videos").withColumns(votes)
     grid = {"trees": (1, 2), "depth": (1,)}
     result = tuning.train_approval_classifier(spark, {"training_videos": table}, output, grid=grid, folds=2).toPandas()
@@ -243,6 +270,8 @@ def test_the_whole_chain_restarts_and_its_model_serves_requests(spark, odd_data,
     assert estimates[texts.columns].to_numpy().tolist() == texts.to_numpy().tolist()
 
     explained = serving.explain_boosted_model(spark, odd_data, f"{output}-explained", model=model)
-    gaps = explained.groupBy("row_no").agg(F.abs(F.sum("contribution") + F.max("base_value") - F.max("predicted_log")).alias("gap"))
+    gaps = explained.groupBy("row_no").agg(
+        F.abs(F.sum("contribution") + F.max("base_value") - F.max("predicted_log")).alias("gap")
+    )
     assert gaps.agg(F.max("gap")).first()[0] < 1e-9
     assert read_records(spark, f"{output}-explained", "importances").feature[0] in SIZE_FEATURES

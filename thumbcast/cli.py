@@ -61,13 +61,19 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in available_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.add_argument("--inputs", metavar="FOLDER", help="the folder that holds the input tables")
-        command.add_argument("--table", metavar="NAME=PATH", type=_named_path, action="append", default=[], help="one input table")
+        command.add_argument(
+            "--table", metavar="NAME=PATH", type=_named_path, action="append", default=[], help="one input table"
+        )
         command.add_argument("--output", metavar="FOLDER", help="where to write; without it, a few rows are shown")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **_option(parameter))
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **_option(parameter)
+                )
     return parser
 
 

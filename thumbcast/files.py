@@ -19,7 +19,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies under it."""
-    inner, outer = (system.makeQualified(place).toString() for system, place in (_locate(spark, path), _locate(spark, folder)))
+    system, location = _locate(spark, path)
+    outer_system, outer_location = _locate(spark, folder)
+    inner, outer = system.makeQualified(location), outer_system.makeQualified(outer_location)
     return f"{inner}/".startswith(f"{outer}/")
 
 

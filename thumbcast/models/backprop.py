@@ -13,6 +13,7 @@ MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
 # Keeps the running moments of inactive units from decaying into slow subnormal numbers.
 _GRADIENT_FLOOR = 1e-15
+_SCORING_ROWS = 8192
 
 
 def layers(flat: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -40,6 +41,12 @@ def forward(flat: np.ndarray, widths: Sequence[int], x: np.ndarray) -> np.ndarra
     return (x @ weights + bias)[:, 0]
 
 
+def squared_error(flat: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray) -> float:
+    """The summed squared error, worked out in slices so that the activations stay small."""
+    slices = (slice(start, start + _SCORING_ROWS) for start in range(0, len(y), _SCORING_ROWS))
+    return sum(np.square(forward(flat, widths, x[rows]) - y[rows], dtype=float).sum() for rows in slices)
+
+
 def loss_gradient(
     flat: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray, dropout: float, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
@@ -55,7 +62,8 @@ def loss_gradient(
     error = activations[-1] @ network[-1][0] + network[-1][1] - y[:, None]
 
     slope = 2 * error / len(y)
-    for (weights, _), (weight_slope, bias_slope), active in reversed([*zip(network, layers(gradient, widths), activations)]):
+    stages = list(zip(network, layers(gradient, widths), activations))
+    for (weights, _), (weight_slope, bias_slope), active in reversed(stages):
         weight_slope[:], bias_slope[:] = active.T @ slope, slope.sum(axis=0)
         if active is not x:
             slope = (slope @ weights.T) * (active > 0) * boost

@@ -93,7 +93,11 @@ def fit_linear(
 
 
 def fit_ridge(
-    train: DataFrame, validation: DataFrame, features: Sequence[str], target: str, alphas: Sequence[float] = RIDGE_PENALTIES
+    train: DataFrame,
+    validation: DataFrame,
+    features: Sequence[str],
+    target: str,
+    alphas: Sequence[float] = RIDGE_PENALTIES,
 ) -> tuple[LinearModel, float, list[dict]]:
     """The mean-filled ridge model that does best on validation, its penalty, and every penalty's metrics.
 

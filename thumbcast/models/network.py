@@ -37,7 +37,6 @@ LEARNING_RATE_RANGE = (1e-5, 1e-2)
 BATCH_SIZES = (64, 128, 256, 512)
 
 _WEIGHTS_FILE = "weights.npy"
-_SCORING_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -104,7 +103,8 @@ class NetworkModel(Model):
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, preparation: Preparation, parameters: dict[str, Any]) -> Model:
-        return cls(preparation, weights=np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_WEIGHTS_FILE}"))), **parameters)
+        weights = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_WEIGHTS_FILE}")))
+        return cls(preparation, weights=weights, **parameters)
 
 
 @dataclass
@@ -187,10 +187,7 @@ class NetworkTrainer:
             for number, (state, steps) in shared.value.items():
                 target, fold = columns[number]
                 held, kept = matrix[matrix[:, -1] == fold], matrix[matrix[:, -1] != fold]
-                held_out_error = sum(
-                    np.square(backprop.forward(state[0], widths, rows[:, : widths[0]]) - rows[:, target], dtype=float).sum()
-                    for rows in np.array_split(held, len(held) // _SCORING_ROWS + 1)
-                )
+                held_out_error = backprop.squared_error(state[0], widths, held[:, : widths[0]], held[:, target])
                 draws = np.random.default_rng([seed, epoch, partition, fold])
                 state, steps, error = backprop.run_epoch(
                     state, steps, widths, kept[:, : widths[0]], kept[:, target], random=draws, **options

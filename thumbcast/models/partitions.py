@@ -30,7 +30,7 @@ def run_concurrently(
     items: Iterable[Item],
     cost: Callable[[Item], float] = lambda item: 0,
 ) -> list[Result]:
-    """``fit`` of every item, in order. Several run at once, costliest first, so the cluster is not idle between jobs."""
+    """``fit`` of every item, in order. Several run at once, costliest first, to keep the cluster busy."""
     queue = sorted(enumerate(items), key=lambda entry: -cost(entry[1]))
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         futures = {place: pool.submit(inheritable_thread_target(spark)(fit), item) for place, item in queue}

@@ -39,4 +39,5 @@ def align_to(df: DataFrame, model: Model) -> DataFrame:
 
 def score_batch(df: DataFrame, model: Model) -> DataFrame:
     """Add a log-dislike model's ``predicted_log`` and the ``predicted_dislikes`` it stands for."""
-    return model.predict(align_to(df, model), "predicted_log").withColumn("predicted_dislikes", F.expm1("predicted_log"))
+    predicted = model.predict(align_to(df, model), "predicted_log")
+    return predicted.withColumn("predicted_dislikes", F.expm1("predicted_log"))

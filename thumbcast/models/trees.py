@@ -74,6 +74,11 @@ class Examples:
         rows = placed.select(_feature_vector(preparation), F.col(target).cast("double").alias("label"))
         return cls(preparation, checkpoint(rows), count)
 
+    @classmethod
+    def median_filled(cls, train: DataFrame, features: Sequence[str], target: str, key: str) -> "Examples":
+        """Training rows with numeric features, whose missing values take these rows' medians."""
+        return cls.of(train, Preparation.fit(train, features), target, key)
+
     def for_training(self) -> DataFrame:
         """The rows, which must not be empty."""
         if not self.count:
@@ -146,7 +151,9 @@ class TreeClassifier(Model):
         return cls(preparation, dict(zip(classes, ensembles)))
 
 
-def fit_forest(train: DataFrame, preparation: Preparation, target: str, key: str, settings: Forest = Forest()) -> TreeModel:
+def fit_forest(
+    train: DataFrame, preparation: Preparation, target: str, key: str, settings: Forest = Forest()
+) -> TreeModel:
     """A seeded forest of regression trees, each grown on a bootstrap sample."""
     forest = RandomForestRegressor(
         numTrees=settings.trees,
@@ -157,7 +164,8 @@ def fit_forest(train: DataFrame, preparation: Preparation, target: str, key: str
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return TreeModel(preparation, forest.fit(Examples.of(train, preparation, target, key, _FOREST_PARTITIONS).for_training()))
+    examples = Examples.of(train, preparation, target, key, _FOREST_PARTITIONS)
+    return TreeModel(preparation, forest.fit(examples.for_training()))
 
 
 def fit_boosted(train: Examples, settings: Boosting = Boosting()) -> TreeModel:
@@ -171,13 +179,15 @@ def fit_boosted(train: Examples, settings: Boosting = Boosting()) -> TreeModel:
 def fit_classifier(train: Examples, settings: Boosting = Boosting()) -> TreeClassifier:
     """A boosted classifier for the integer classes that occur in the training rows."""
     rows = train.for_training()
-    classes = sorted(int(row["label"]) for row in collect_small(rows.select("label").distinct(), "classes", MAX_CLASSES))
+    labels = collect_small(rows.select("label").distinct(), "classes", MAX_CLASSES)
+    classes = sorted(int(row["label"]) for row in labels)
 
     def against_the_rest(label: int) -> GBTClassificationModel:
         booster = GBTClassifier(stepSize=settings.learning_rate, **_booster_options(settings))
         return booster.fit(rows.withColumn("label", (F.col("label") == label).cast("double")))
 
-    return TreeClassifier(train.preparation, dict(zip(classes, run_concurrently(rows.sparkSession, against_the_rest, classes))))
+    ensembles = run_concurrently(rows.sparkSession, against_the_rest, classes)
+    return TreeClassifier(train.preparation, dict(zip(classes, ensembles)))
 
 
 def loss_per_round(model: TreeModel, examples: Examples, loss: str = "squared") -> list[float]:

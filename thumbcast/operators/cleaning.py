@@ -41,7 +41,8 @@ DROP_PRESETS = {
 
 def conform_columns(df: DataFrame, roles: Mapping[str, str | None]) -> DataFrame:
     """One column per role, named after it: the given column or, for None, the one found by its usual names."""
-    return df.select(*(F.col(quoted(resolve_column(df.columns, role, name))).alias(role) for role, name in roles.items()))
+    found = {role: resolve_column(df.columns, role, given) for role, given in roles.items()}
+    return df.select(*(F.col(quoted(name)).alias(role) for role, name in found.items()))
 
 
 def drop_columns(df: DataFrame, preset: str) -> DataFrame:

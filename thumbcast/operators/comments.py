@@ -13,6 +13,7 @@ from thumbcast.functions.text import strip
 from thumbcast.operators.skew import skew_join
 
 NEUTRAL_SCORES = {"pos": 0.0, "neu": 1.0, "neg": 0.0, "compound": 0.0}
+POLARITIES = ("positive", "neutral", "negative", "unscored")
 POLARITY_THRESHOLD = 0.05
 
 
@@ -88,6 +89,7 @@ def polarity_label(compound: ColumnOrName) -> Column:
 
 def polarity_counts(comments: DataFrame, key: str = "video_id") -> DataFrame:
     """Per video, how many comments are positive, neutral, negative and unscored."""
-    labelled = with_key(comments, key).select(key, F.coalesce(polarity_label("compound"), F.lit("unscored")).alias("label"))
-    counts = (F.count_if(F.col("label") == name).alias(name) for name in ("positive", "neutral", "negative", "unscored"))
+    label = F.coalesce(polarity_label("compound"), F.lit("unscored"))
+    labelled = with_key(comments, key).select(key, label.alias("label"))
+    counts = (F.count_if(F.col("label") == name).alias(name) for name in POLARITIES)
     return labelled.groupBy(key).agg(*counts)

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,8 @@ class CrawlEnd:
 
 def crawl_ends(videos: DataFrame, comments: DataFrame, order_by: str = "line_id") -> dict[str, CrawlEnd]:
     """The ``first`` and the ``last`` end of the crawl."""
-    ids = comments.agg(F.min_by("video_id", order_by).alias("first"), F.max_by("video_id", order_by).alias("last")).first()
+    first, last = F.min_by("video_id", order_by), F.max_by("video_id", order_by)
+    ids = comments.agg(first.alias("first"), last.alias("last")).first()
     listed = with_key(videos).where(F.col("video_id").isin(*ids)).groupBy("video_id")
     found = dict(listed.agg(F.min_by(F.struct(*videos.columns), "row_index")).collect())
     for bound, video_id in ids.asDict().items():
@@ -62,9 +63,10 @@ def crawled_range(videos: DataFrame, comments: DataFrame, order_by: str = "line_
 def coverage_gaps(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """The given list rows, usually a :func:`crawled_range`, whose video has no comment."""
     gaps = skew_join(videos, with_key(comments).select("video_id").distinct(), "video_id", "left_anti")
-    return gaps.select(_file_line(), "video_id", shorten("title", SHORT_TITLE_LENGTH).alias("short_title"), "channel_title")
+    short_title = shorten("title", SHORT_TITLE_LENGTH).alias("short_title")
+    return gaps.select(_file_line(), "video_id", short_title, "channel_title")
 
 
-def _file_line():
+def _file_line() -> Column:
     """The row's line in the list file, whose first line is the header."""
     return (F.col("row_index") + 1).alias("file_line")

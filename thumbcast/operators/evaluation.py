@@ -115,7 +115,8 @@ def accuracy_within(predictions: DataFrame, series: Mapping[str, Sequence[float]
     Each row is placed among the thresholds by one binary search; only the counts per place are expanded.
     """
     descending = sorted({float(limit) for limits in series.values() for limit in limits}, reverse=True)
-    search = Bucketizer(splits=[-math.inf, *(-limit for limit in descending), math.inf], inputCol="slack", outputCol="met")
+    splits = [-math.inf, *(-limit for limit in descending), math.inf]
+    search = Bucketizer(splits=splits, inputCol="slack", outputCol="met")
     slack = prediction_errors(predictions).select(*by, (-F.col("abs_error")).alias("slack"))
     counts = search.transform(slack).groupBy(*by, "met").count()
 
@@ -182,6 +183,7 @@ def _group_quantiles(df: DataFrame, by: Sequence[str], wanted: Mapping[str, tupl
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
     probabilities = {name: p for name, (_, p) in wanted.items()}
     found = exact_quantiles(stack_columns(df, columns, keep=by), "value", probabilities, [*by, "column_name"])
-    return found.groupBy(*by).agg(
-        *(F.max(F.when(F.col("column_name") == column, F.col(name))).alias(name) for name, (column, _) in wanted.items())
+    picked = (
+        F.max(F.when(F.col("column_name") == column, F.col(name))).alias(name) for name, (column, _) in wanted.items()
     )
+    return found.groupBy(*by).agg(*picked)

@@ -41,7 +41,9 @@ def distinct_first(
     return firsts if limit is None else firsts.orderBy(position).limit(limit)
 
 
-def work_list(videos: DataFrame, start: int | None = None, end: int | None = None, limit: int | None = None) -> DataFrame:
+def work_list(
+    videos: DataFrame, start: int | None = None, end: int | None = None, limit: int | None = None
+) -> DataFrame:
     """Each valid key of the video list once, with the ``first_row`` that names it."""
     keys = infer_key(videos, "row_index", "url").withColumnRenamed("row_index", "first_row")
     return distinct_first(keys, "video_id", "first_row", start, end, limit)

@@ -49,10 +49,10 @@ def learn_profiles(samples: DataFrame, label: str = "lang", text: str = "text")
     if not sizes:
         raise ValueError("no language sample has both a label and a text with letters")
 
-    occurrences = words.select("lang", "count", F.explode(F.array_append(_runs("word"), F.col("word"))).alias("pattern"))
+    occurrences = words.withColumn("pattern", F.explode(F.array_append(_runs("word"), F.col("word"))))
     rates = [F.sum(F.when(F.col("lang") == lang, F.col("count")).otherwise(0)) / size for lang, size in sizes.items()]
     rated = occurrences.groupBy("pattern").agg(F.array(*rates).alias("rates"), sum(rates).alias("total"))
-    votes = F.array(*((_FULL_VOTE * F.col("rates")[place] / F.col("total")).cast("long") for place in range(len(sizes))))
+    votes = F.transform("rates", lambda rate: (_FULL_VOTE * rate / F.col("total")).cast("long"))
     patterns = checkpoint(rated.select("pattern", votes.alias("votes")))
     return LanguageProfiles(list(sizes), patterns, patterns.count())
 
@@ -83,7 +83,8 @@ def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles, name:
     counted = profiles.with_votes(runs, "run_votes").groupBy(*others)
     counted = counted.agg(F.array(*tallies).alias("tally"), F.count("shares").alias("voters"))
     winner = F.array_position("tally", F.array_max("tally")).cast("int")
-    return counted.select(*others, F.when(F.col("voters") > 0, F.get(F.lit(profiles.languages), winner - 1)).alias(name))
+    language = F.when(F.col("voters") > 0, F.get(F.lit(profiles.languages), winner - 1))
+    return counted.select(*others, language.alias(name))
 
 
 def _words(text: ColumnOrName) -> Column:

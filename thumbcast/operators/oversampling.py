@@ -21,6 +21,7 @@ from thumbcast.workspace import checkpoint
 
 REAL, INTERPOLATED, NOISE = "real", "interpolated", "noise"
 
+_LINK_SCHEMA = "seed_no long, neighbour_no long, distance double"
 _CURVE_BITS = 20
 _DISTANCE_SAMPLE = 512
 _SYNTHETIC_ROWS_PER_TASK = 1_000_000
@@ -97,7 +98,8 @@ def oversample_rare(
         return F.when(near, between).otherwise(F.greatest(noisy, F.lit(0.0)) if lowest >= 0 else noisy).alias(name)
 
     def inherited(name: str) -> Column:
-        return F.when(near & (position > 0.5), F.col("neighbour.values")[name]).otherwise(F.col("seed")[name]).alias(name)
+        own, other = F.col("seed")[name], F.col("neighbour.values")[name]
+        return F.when(near & (position > 0.5), other).otherwise(own).alias(name)
 
     synthetic = paired.select(
         F.col("seed")[key].alias(key),
@@ -126,9 +128,10 @@ def nearest_neighbours(points: DataFrame, count: int, settings: Oversampling) ->
         distances = np.linalg.norm(cloud[own] - cloud[other], axis=1)
         return pd.DataFrame({"seed_no": numbers[own], "neighbour_no": numbers[other], "distance": distances})
 
-    placed = with_ordinal(_along_curves(points, settings.curves if blocks > 1 else 1, settings.seed), ["z", "seed_no"], ["curve"])
-    blocked = placed.select("curve", whole_division((F.col(ORDINAL) - 1) * blocks, count).alias("block"), "seed_no", "point")
-    met = blocked.groupBy("curve", "block").applyInPandas(search_block, "seed_no long, neighbour_no long, distance double")
+    curves = _along_curves(points, settings.curves if blocks > 1 else 1, settings.seed)
+    block = whole_division((F.col(ORDINAL) - 1) * blocks, count).alias("block")
+    blocked = with_ordinal(curves, ["z", "seed_no"], by=["curve"]).select("curve", block, "seed_no", "point")
+    met = blocked.groupBy("curve", "block").applyInPandas(search_block, _LINK_SCHEMA)
     distinct = met.repartition("seed_no").groupBy("seed_no", "neighbour_no").agg(F.min("distance").alias("distance"))
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour_no"))), 1, k)
     return distinct.groupBy("seed_no").agg(nearest.alias("nearest")).select("seed_no", F.inline("nearest"))

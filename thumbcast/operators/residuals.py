@@ -1,5 +1,6 @@
 """Diagnostics that put every prediction's error in order or test its distribution."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,11 +38,13 @@ def rolling_error_std(
     def block_at(shift: int) -> Column:
         return whole_division(F.col(ORDINAL) + shift, block_rows)
 
-    blocks = with_ordinal(df, order_by, by).withColumn("_block", F.explode(F.sequence(block_at(-after), block_at(before))))
+    reached = F.explode(F.sequence(block_at(-after), block_at(before)))
+    blocks = with_ordinal(df, order_by, by).withColumn("_block", reached)
     frame = Window.partitionBy(*by, "_block").orderBy(ORDINAL).rowsBetween(-before, after)
     full = (F.col(ORDINAL) > before) & (F.col(ORDINAL) + after <= F.col(GROUP_ROWS))
     own_rows = blocks.withColumn("_std", F.stddev_samp(error).over(frame)).where(F.col("_block") == block_at(0))
-    spreads = checkpoint(own_rows.select(*df.columns, full.alias("full_window"), F.when(full, F.col("_std")).alias("_std")))
+    measured = own_rows.select(*df.columns, full.alias("full_window"), F.when(full, F.col("_std")).alias("_std"))
+    spreads = checkpoint(measured)
 
     typical = broadcast_if_small(spreads.groupBy(*by).agg(F.avg("_std").alias("_typical")))
     return join_groups(spreads, typical, by).select(
@@ -80,8 +83,9 @@ def qq_table(df: DataFrame, value: str, key: str, by: Sequence[str] = (), positi
     rank, n = F.col(ORDINAL), F.col(GROUP_ROWS)
     # Both rules are symmetric, and the lower half is where a probability keeps its digits.
     lower_rank = F.least(rank, n + 1 - rank)
+    extreme = -F.expm1(math.log(0.5) / n)
     rules = {
-        "filliben": F.when(lower_rank == 1, -F.expm1(F.log(F.lit(0.5)) / n)).otherwise((lower_rank - 0.3175) / (n + 0.365)),
+        "filliben": F.when(lower_rank == 1, extreme).otherwise((lower_rank - 0.3175) / (n + 0.365)),
         "uniform": lower_rank / (n + 1),
     }
     if positions not in rules:

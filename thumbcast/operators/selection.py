@@ -31,7 +31,8 @@ FEATURES_PER_TIER, TIERS = 5, 3
 def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple, tuple[int, float | None]]:
     """For each pair of columns, the number of rows where both are finite and Pearson's r over those rows."""
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    places = nested_literal([{"a": names.index(a), "b": names.index(b)} for a, b in pairs], "array<struct<a int, b int>>")
+    numbered = [{"a": names.index(a), "b": names.index(b)} for a, b in pairs]
+    places = nested_literal(numbered, "array<struct<a int, b int>>")
     rows = df.select(F.array(*map(finite, names)).alias("row")).select("row", F.inline(places))
     values = rows.select("a", "b", F.get("row", "a").alias("x"), F.get("row", "b").alias("y")).dropna()
     found = values.groupBy("a", "b").agg(F.count("*").alias("n"), pearson("x", "y").alias("r")).collect()
@@ -56,7 +57,8 @@ def target_correlations(df: DataFrame, features: Sequence[str], target: str) ->
         if r is None:
             return name, n, None, None, False, False, ranks[name]
         p = correlation_p_value(r, n)
-        return name, n, r, p if p >= SMALLEST_P_VALUE else 0.0, p < SIGNIFICANCE, abs(r) > STRONG_CORRELATION, ranks[name]
+        reported = p if p >= SMALLEST_P_VALUE else 0.0
+        return name, n, r, reported, p < SIGNIFICANCE, abs(r) > STRONG_CORRELATION, ranks[name]
 
     schema = "feature STRING, n BIGINT, r DOUBLE, p_value DOUBLE, significant BOOLEAN, strong BOOLEAN, abs_rank INT"
     return local_frame(df.sparkSession, map(describe, ranks), schema)
@@ -83,7 +85,9 @@ def variance_inflation(df: DataFrame, features: Sequence[str], *, intercept: boo
     return local_frame(df.sparkSession, rows, "feature STRING, vif DOUBLE, acceptable BOOLEAN")
 
 
-def detect_leakage(df: DataFrame, candidates: Sequence[str], target: str, threshold: float = LEAK_CORRELATION) -> DataFrame:
+def detect_leakage(
+    df: DataFrame, candidates: Sequence[str], target: str, threshold: float = LEAK_CORRELATION
+) -> DataFrame:
     """Per candidate, whether it must be ``dropped`` for giving the target away, and the ``reason``.
 
     Missing values count as 0. A column leaks if it equals the target, if one is the logarithm of the other, or if

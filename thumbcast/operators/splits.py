@@ -142,7 +142,8 @@ def _dealt_fold(folds: int) -> Column:
 
 
 def _contiguous_fold(folds: int) -> Column:
-    position, size, larger_folds = F.col(ORDINAL) - 1, whole_division(F.col(GROUP_ROWS), folds), F.col(GROUP_ROWS) % folds
+    position, rows = F.col(ORDINAL) - 1, F.col(GROUP_ROWS)
+    size, larger_folds = whole_division(rows, folds), rows % folds
     in_larger_fold = position < larger_folds * (size + 1)
     fold = F.when(in_larger_fold, whole_division(position, size + 1))
     return fold.otherwise(whole_division(position - larger_folds, F.greatest(size, F.lit(1)))).cast("int")

@@ -43,7 +43,8 @@ keyed AS (
     SELECT * FROM (SELECT *, {_url_key("cell")} AS video_id FROM cells) WHERE video_id IS NOT NULL
     QUALIFY place = min(place) OVER (PARTITION BY row_index)
 )
-SELECT video_id, min(row_index) AS first_row, arg_min(source_column, row_index) AS source_column FROM keyed GROUP BY 1"""
+SELECT video_id, min(row_index) AS first_row, arg_min(source_column, row_index) AS source_column
+FROM keyed GROUP BY 1"""
 
 
 def _count(member: str) -> str:
@@ -86,8 +87,10 @@ UNION ALL SELECT row_index, video_id, 'genre_missing' FROM looked_up WHERE fetch
 
 RESUME_METADATA_COLLECTION = f"""
 WITH kept AS (
-    SELECT row_index, video_id, duration, genre FROM metadata_shards WHERE video_id <> '' AND duration <> '' AND genre <> ''
-    QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY source_file DESC, video_id DESC, duration DESC, genre DESC) = 1
+    SELECT row_index, video_id, duration, genre FROM metadata_shards
+    WHERE video_id <> '' AND duration <> '' AND genre <> ''
+    QUALIFY row_number() OVER (PARTITION BY row_index
+        ORDER BY source_file DESC, video_id DESC, duration DESC, genre DESC) = 1
 ),
 fresh AS (SELECT * FROM ({COLLECT_VIDEO_METADATA}) ANTI JOIN kept USING (row_index))
 SELECT *, 'kept' AS origin FROM kept

@@ -36,7 +36,8 @@ def decimal_number(text: str) -> str:
 
 def day_first(text: str) -> str:
     """The time that the text spells as day/month/year hour:minute, or null."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d') THEN try_strptime({text}, '%d/%m/%Y %H:%M') END"
+    pattern = r"\d\d?/\d\d?/\d{4} \d\d?:\d\d"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_strptime({text}, '%d/%m/%Y %H:%M') END"
 
 
 def stacked(columns: Iterable[str], table: str = "training_videos", keep: str = "") -> str:

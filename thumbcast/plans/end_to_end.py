@@ -13,7 +13,6 @@ from thumbcast.operators import engagement
 from thumbcast.operators.cleaning import filter_eligible
 from thumbcast.operators.features import log_features
 from thumbcast.operators.ingestion import distinct_first
-from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.splits import TRAIN, rows_in, split_random
 from thumbcast.plans.engagement import load_profiles, video_sentiment
 from thumbcast.plans.shards import write_genre_dictionary
@@ -43,7 +42,9 @@ def raw_to_predictions(
         return engagement.engagement_table(videos, video_sentiment(spark, inputs), load_profiles(spark, inputs))
 
     def metadata_table() -> DataFrame:
-        return engagement.encode_metadata(checkpoint(engagement.clean_metadata(load(spark, inputs, "metadata_shards"))))[0]
+        cleaned = checkpoint(engagement.clean_metadata(load(spark, inputs, "metadata_shards")))
+        encoded, _ = engagement.encode_metadata(cleaned)
+        return encoded
 
     def feature_table() -> DataFrame:
         # Each side is cut to one row per video first, so repeats never multiply in the join.
@@ -53,8 +54,7 @@ def raw_to_predictions(
         return split_random(log_features(merged, ["view_like_ratio"]), "video_id", seed=boosting.seed)
 
     def train(part: Folder) -> None:
-        seen = rows_in(rows, TRAIN)
-        examples = Examples.of(seen, Preparation.fit(seen, ALL_FEATURES), TARGET, "video_id")
+        examples = Examples.median_filled(rows_in(rows, TRAIN), ALL_FEATURES, TARGET, "video_id")
         fit_boosted(examples, boosting).save(spark, part.path("model"))
         write_genre_dictionary(part, metadata.select("genre", "genre_id").distinct())
 

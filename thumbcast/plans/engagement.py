@@ -47,9 +47,11 @@ def build_engagement_table(
     videos = load(spark, inputs, "videos", [*engagement.VIDEO_COLUMNS, "description"], as_text=COUNTERS)
     rollup = video_sentiment(spark, inputs)
     ranges = plan_ranges(videos, "row_index", start, end, rows_per_part)
-    rollup, profiles = checkpoint(rollup) if len(ranges) > 1 else rollup, load_profiles(spark, inputs)
+    if len(ranges) > 1:
+        rollup = checkpoint(rollup)
+    profiles = load_profiles(spark, inputs)
     unreadable = {
-        f"{name}_unreadable": F.col(name).isNotNull() & as_number(videos, name, integer=True).isNull() for name in COUNTERS
+        f"{name}_unreadable": F.isnotnull(name) & as_number(videos, name, integer=True).isNull() for name in COUNTERS
     }
 
     def build(part: Folder, rows: RowRange) -> None:
@@ -99,7 +101,8 @@ def merge_video_metadata(
     """Write the model table with duration and genre id, once for each complete metadata line of a video."""
     videos = load(spark, inputs, "videos", engagement.VIDEO_COLUMNS)
     shards = load(spark, inputs, "metadata_shards", ["video_id", "duration", "genre"])
-    features = engagement.feature_table(engagement.counters_with_sentiment(videos, video_sentiment(spark, inputs)), as_of)
+    engaged = engagement.counters_with_sentiment(videos, video_sentiment(spark, inputs))
+    features = engagement.feature_table(engaged, as_of)
     with Run(spark, "merged-features", output) as run:
         metadata, _ = engagement.encode_metadata(checkpoint(engagement.clean_metadata(shards)))
         return run.write("features", engagement.join_metadata(checkpoint(features), metadata))
@@ -144,7 +147,8 @@ def comment_coverage_bounds(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def comment_coverage_gaps(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Write the videos between the crawl's first and last one that got no comments, so they can be fetched again."""
     lines = load(spark, inputs, "scored_comments", ["line_id", "video_id"])
-    crawled = coverage.crawled_range(load(spark, inputs, "videos", ["row_index", "video_id", "title", "channel_title"]), lines)
+    videos = load(spark, inputs, "videos", ["row_index", "video_id", "title", "channel_title"])
+    crawled = coverage.crawled_range(videos, lines)
     with Run(spark, "coverage-gaps", output) as run:
         gaps = run.write("gaps", coverage.coverage_gaps(crawled, lines))
         in_range, without = crawled.count(), run.figures["gaps_rows"]

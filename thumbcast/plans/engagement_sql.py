@@ -57,7 +57,8 @@ FROM ({BUILD_FEATURE_TABLE}) features JOIN ({COMBINE_METADATA_SHARDS}) metadata
 ENGINEER_RATE_FEATURES = """
 SELECT row_index, video_id, likes / nullif(view_count, 0) AS likes_per_view,
     comment_count / nullif(view_count, 0) AS comments_per_view,
-    (likes::DOUBLE + dislikes) / nullif(view_count, 0) AS engagement_rate, coalesce(length(title), 0)::INT AS title_length,
+    (likes::DOUBLE + dislikes) / nullif(view_count, 0) AS engagement_rate,
+        coalesce(length(title), 0)::INT AS title_length,
     CASE WHEN coalesce(dislikes, 0) >= 0 THEN ln(1 + coalesce(dislikes, 0)::DOUBLE) END AS log_dislikes
 FROM videos"""
 

@@ -52,7 +52,8 @@ def metrics_by_size(
     if len(names) != len(buckets):
         raise ValueError(f"{len(buckets)} buckets need as many names, not {len(names)}")
     metrics = evaluation.metrics_by_bucket(_predictions(spark, inputs), buckets, GROUP)
-    return metrics.withColumn("bucket", F.get(F.lit(list(names)), F.col("bucket") - 1)).withColumnRenamed("bucket", "size_class")
+    named = metrics.withColumn("bucket", F.get(F.lit(list(names)), F.col("bucket") - 1))
+    return named.withColumnRenamed("bucket", "size_class")
 
 
 def error_box_stats(spark: SparkSession, inputs: Inputs, *, buckets: Buckets = SIZE_RANGES) -> DataFrame:
@@ -60,8 +61,9 @@ def error_box_stats(spark: SparkSession, inputs: Inputs, *, buckets: Buckets = S
     percent = F.col("abs_pct_error")
     capped = F.when(percent > PERCENT_ERROR_CAP, PERCENT_ERROR_CAP).otherwise(percent)
     errors = _errors(spark, inputs).withColumns({"bucket": buckets.number("actual_raw"), "pct_error": capped})
-    values = errors.dropna(subset=["bucket"]).unpivot([*GROUP, "bucket"], ["abs_error", "pct_error"], "measure", "value")
-    return distributions.box_stats(values, "value", [*GROUP, "bucket", "measure"])
+    by = [*GROUP, "bucket"]
+    values = errors.dropna(subset=["bucket"]).unpivot(by, ["abs_error", "pct_error"], "measure", "value")
+    return distributions.box_stats(values, "value", [*by, "measure"])
 
 
 def tail_metrics(spark: SparkSession, inputs: Inputs, *, share: float = 0.1) -> DataFrame:
@@ -77,7 +79,8 @@ def calibration_line(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def largest_errors(spark: SparkSession, inputs: Inputs, *, k: int = 10) -> DataFrame:
     """The ``k`` predictions furthest from the truth."""
     worst = top_k(_errors(spark, inputs), "error_raw", k, KEY, GROUP, absolute=True)
-    return worst.select(*GROUP, F.col("rank").alias("error_rank"), KEY, "video_id", "actual_raw", "predicted_raw", "error_raw")
+    rank = F.col("rank").alias("error_rank")
+    return worst.select(*GROUP, rank, KEY, "video_id", "actual_raw", "predicted_raw", "error_raw")
 
 
 def prediction_error_ecdf(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -105,9 +108,8 @@ def residual_histograms(spark: SparkSession, inputs: Inputs, *, bins: int = 50)
 def residual_qq(spark: SparkSession, inputs: Inputs, *, positions: str = "filliben") -> DataFrame:
     """Ordered log residuals against normal quantiles, with the line through them and how well it fits."""
     values = _errors(spark, inputs).select(KEY, *GROUP, F.col("residual_log").alias("residual"))
-    return residuals.qq_table(values, "residual", KEY, GROUP, positions).select(
-        KEY, *GROUP, F.col("rank").alias("residual_rank"), "residual", "normal_quantile", "slope", "intercept", "r_squared"
-    )
+    points = residuals.qq_table(values, "residual", KEY, GROUP, positions).withColumnRenamed("rank", "residual_rank")
+    return points.select(KEY, *GROUP, "residual_rank", "residual", "normal_quantile", "slope", "intercept", "r_squared")
 
 
 def confusion_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -112,7 +112,8 @@ FROM (
     WINDOW around AS (
         PARTITION BY {_GROUP} ORDER BY predicted_raw, prediction_id ROWS BETWEEN 150 PRECEDING AND 149 FOLLOWING))"""
 
-_RESIDUALS = f"SELECT {_GROUP}, unnest(['raw', 'log']) AS scale, unnest([error_raw, residual_log]) AS value FROM {ERRORS}"
+_RESIDUALS = f"""
+SELECT {_GROUP}, unnest(['raw', 'log']) AS scale, unnest([error_raw, residual_log]) AS value FROM {ERRORS}"""
 
 RESIDUAL_HISTOGRAMS = histogram(_RESIDUALS, f"{_GROUP}, scale")
 
@@ -123,7 +124,8 @@ WITH moments AS (
     FROM ({_RESIDUALS}) GROUP BY {_GROUP}, scale
 ),
 terms AS (
-    SELECT *, sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1 AS w2,
+    SELECT *,
+        sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1 AS w2,
         g * sqrt((m + 1) * (m + 3) / (6 * (m - 2))) AS y,
         (b - 3 * (m - 1) / (m + 1)) / sqrt(24 * m * (m - 2) * (m - 3) / (pow(m + 1, 2) * (m + 3) * (m + 5))) AS x,
         6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9)) * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3))) AS root,
@@ -160,7 +162,8 @@ WITH counts AS (
 classes AS (
     SELECT {_GROUP}, class::VARCHAR AS label, if(correct = 0, 0, correct / predicted) AS precision_score,
         if(correct = 0, 0, correct / actual) AS recall_score,
-        if(correct = 0, 0, 2 / (1 / precision_score + 1 / recall_score)) AS f1_score, actual::BIGINT AS support, accuracy
+        if(correct = 0, 0, 2 / (1 / precision_score + 1 / recall_score)) AS f1_score, actual::BIGINT AS support,
+            accuracy
     FROM counts
 )
 SELECT * FROM classes

@@ -26,7 +26,14 @@ from thumbcast.operators.splits import (
     split_random,
 )
 from thumbcast.plans.preparation import dated, publication_order
-from thumbcast.plans.training import ROW, labelled_rows, save_and_reload, screen_features, write_metrics, write_predictions
+from thumbcast.plans.training import (
+    ROW,
+    labelled_rows,
+    save_and_reload,
+    screen_features,
+    write_metrics,
+    write_predictions,
+)
 from thumbcast.sources.runs import Run
 from thumbcast.sources.tables import Inputs, load
 
@@ -53,7 +60,8 @@ def train_ridge_model(
     table = dated(load(spark, inputs, "training_videos", [ROW, "published_at", TARGET, *BASE_FEATURES]))
     rows = drop_incomplete(split_chronological(table, publication_order()), [TARGET])
     with Run(spark, "ridge-model", output) as run:
-        model, alpha, sweep = linear.fit_ridge(rows_in(rows, TRAIN), rows_in(rows, VALIDATION), BASE_FEATURES, TARGET, alphas)
+        train, validation = rows_in(rows, TRAIN), rows_in(rows, VALIDATION)
+        model, alpha, sweep = linear.fit_ridge(train, validation, BASE_FEATURES, TARGET, alphas)
         run.write_records("penalties", sweep)
         run.report(alpha=alpha)
         predictions = write_predictions(run, model, rows)
@@ -76,11 +84,14 @@ def train_screened_ridge(
     rows = split_random(drop_incomplete(table, [TARGET]), ROW, SPLIT_80_20, seed, folds)
     with Run(spark, "screened-ridge", output) as run:
         features = screen_features(run, table, ["dislikes", *ALL_FEATURES])
-        fit = partial(linear.fit_linear, features=features, target=TARGET, alpha=alpha, indicators=["genre_id"], keep=keep)
+        fit = partial(
+            linear.fit_linear, features=features, target=TARGET, alpha=alpha, indicators=["genre_id"], keep=keep
+        )
         train = rows_in(rows, TRAIN)
         predictions = write_predictions(run, save_and_reload(run, fit(train)), rows)
         write_metrics(run, predictions)
-        run.report(cross_validation=_with_rmse_spread(cross_validate(train, folds, fit, fit_metrics(TARGET, "prediction"))))
+        scores = cross_validate(train, folds, fit, fit_metrics(TARGET, "prediction"))
+        run.report(cross_validation=_with_rmse_spread(scores))
         return predictions
 
 

@@ -29,7 +29,8 @@ def approval_targets(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def calendar_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each row's publication time with its hour, weekday and month."""
-    return features.calendar_features(load(spark, inputs, "training_videos", [ROW, "published_at"])).drop("published_at")
+    table = load(spark, inputs, "training_videos", [ROW, "published_at"])
+    return features.calendar_features(table).drop("published_at")
 
 
 def select_training_tier(spark: SparkSession, inputs: Inputs, *, tier: str = "tier2_tree") -> DataFrame:
@@ -57,7 +58,9 @@ def impute_features(
     return preparation.impute(rows, fills, count_as="filled")
 
 
-def standardize_features(spark: SparkSession, inputs: Inputs, output: str | None = None, *, tier: str = "tier2_tree") -> DataFrame:
+def standardize_features(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, tier: str = "tier2_tree"
+) -> DataFrame:
     """Centre and scale a tier's features by the first three quarters of the rows, and write each mean and scale."""
     names = cleaning.tier_features(tier)
     rows = _mark_train(load(spark, inputs, "training_videos", [ROW, *names]))
@@ -87,7 +90,8 @@ def one_hot_features(spark: SparkSession, inputs: Inputs, output: str | None = N
 
 def sample_training_rows(spark: SparkSession, inputs: Inputs, *, rows: int = 2_000, seed: int = 42) -> DataFrame:
     """A seeded sample of an exact size, for checks that are made by eye."""
-    return sample_n(load(spark, inputs, "training_videos", [ROW, "video_id", "dislikes", "view_count"]), rows, ROW, seed)
+    table = load(spark, inputs, "training_videos", [ROW, "video_id", "dislikes", "view_count"])
+    return sample_n(table, rows, ROW, seed)
 
 
 def split_random_with_folds(
@@ -121,7 +125,8 @@ def split_chronological(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def split_stratified(spark: SparkSession, inputs: Inputs, *, seed: int = 42) -> DataFrame:
     """A 70/15/15 split of the rows with votes that keeps the share of every decile of the dislike percentage."""
-    return split_by_decile(voted_rows(spark, inputs).select(ROW, F.col("percentage_dislikes").alias("pct")), "pct", seed)
+    rows = voted_rows(spark, inputs).select(ROW, F.col("percentage_dislikes").alias("pct"))
+    return split_by_decile(rows, "pct", seed)
 
 
 def missing_values_by_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -138,9 +143,10 @@ def oversample_rare_dislikes(
     rows = complete_rows(spark, inputs, ["dislikes", *ALL_FEATURES])
     numeric = [name for name in ALL_FEATURES if name != "genre_id"]
     real = F.col("origin") == REAL
+    counts = [F.count_if(real).alias("real_rows"), F.count_if(~real).alias("synthetic_rows")]
     with Run(spark, "oversampled", output) as run:
         table = oversample_rare(rows, ROW, "dislikes", numeric, ["genre_id"], settings)
-        return run.write("table", table, measures=[F.count_if(real).alias("real_rows"), F.count_if(~real).alias("synthetic_rows")])
+        return run.write("table", table, measures=counts)
 
 
 def dated(table: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ SELECT row_no, 100 * down / (up + down) AS percentage_dislikes, ln(1 + percentag
     100 * up / (up + down) AS likes_pct, if(up = 0, 0, (5 * up - 1) // (up + down))::INT AS approval_class,
     ['Very negative', 'Negative', 'Mixed', 'Positive', 'Very positive'][approval_class + 1] AS class_name
 FROM (SELECT row_no FROM training_videos) LEFT JOIN (
-    SELECT row_no, likes::HUGEINT AS up, dislikes::HUGEINT AS down FROM training_videos WHERE {HAS_VOTES}) USING (row_no)"""
+    SELECT row_no, likes::HUGEINT AS up, dislikes::HUGEINT AS down FROM training_videos
+    WHERE {HAS_VOTES}) USING (row_no)"""
 
 CALENDAR_FEATURES = f"""
 SELECT row_no, {day_first("published_at")} AS published_ts, hour(published_ts)::INT AS publish_hour,
@@ -25,7 +26,8 @@ _TRIMMED_COLUMNS = ("dislikes", "log_dislikes", *BASE_FEATURES)
 
 TRIM_EXTREME_DISLIKES = f"""
 SELECT row_no, {", ".join(_TRIMMED_COLUMNS)} FROM training_videos
-WHERE {each("isfinite({0}::DOUBLE)", _TRIMMED_COLUMNS, " AND ")} QUALIFY dislikes < quantile_cont(dislikes, 0.99) OVER ()"""
+WHERE {each("isfinite({0}::DOUBLE)", _TRIMMED_COLUMNS, " AND ")}
+QUALIFY dislikes < quantile_cont(dislikes, 0.99) OVER ()"""
 
 _MARKED = "SELECT *, row_number() OVER (ORDER BY row_no) <= 3 * count(*) OVER () // 4 AS is_train FROM training_videos"
 _MARKED_FINITE = f"SELECT row_no, is_train, {each(finite('{0}') + ' AS {0}', ALL_FEATURES)} FROM ({_MARKED})"
@@ -67,7 +69,8 @@ def _cut(train_end: str, validation_end: str) -> str:
 
 SPLIT_CHRONOLOGICAL = f"""
 SELECT row_no, time_rank, {_cut("75 * n // 100", "75 * n // 100 + n // 10")} AS split_sized,
-    {_cut("75 * n // 100", "85 * n // 100")} AS split_cumulative, {_cut("m - ceil(1764 * m / 10000)", "m")} AS split_tail
+    {_cut("75 * n // 100", "85 * n // 100")} AS split_cumulative,
+        {_cut("m - ceil(1764 * m / 10000)", "m")} AS split_tail
 FROM (
     SELECT row_no, row_number() OVER (ORDER BY {day_first("published_at")} NULLS LAST, row_no) AS time_rank,
         count(*) OVER () AS n, n - ceil(15 * n / 100) AS m

@@ -56,7 +56,9 @@ def infer_column_roles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return roles.select("table_name", "column_name", "levels", "role")
 
 
-def feature_percentiles(spark: SparkSession, inputs: Inputs, *, percentiles: Sequence[int] = profile.PERCENTILES) -> DataFrame:
+def feature_percentiles(
+    spark: SparkSession, inputs: Inputs, *, percentiles: Sequence[int] = profile.PERCENTILES
+) -> DataFrame:
     """Exact percentiles of both targets and every feature."""
     table = load(spark, inputs, "training_videos", NUMERIC_COLUMNS)
     return profile.percentile_table(table, NUMERIC_COLUMNS, percentiles).drop("n")
@@ -84,7 +86,8 @@ def dislike_size_buckets(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def feature_histograms(spark: SparkSession, inputs: Inputs, *, bins: int = 50) -> DataFrame:
     """Histograms of every feature on the ``raw`` scale and, with missing values as 0, on the ``log`` scale."""
     values = stack_columns(load(spark, inputs, "training_videos", ALL_FEATURES), ALL_FEATURES).toDF("feature", "raw")
-    scales = values.withColumn("log", F.log1p(F.coalesce("raw", F.lit(0.0)))).unpivot("feature", ["raw", "log"], "scale", "value")
+    both = values.withColumn("log", F.log1p(F.coalesce("raw", F.lit(0.0))))
+    scales = both.unpivot("feature", ["raw", "log"], "scale", "value")
     return distributions.histogram(scales, "value", ["feature", "scale"], bins)
 
 

@@ -4,7 +4,8 @@ from thumbcast.columns import ALL_FEATURES, COUNTERS, NUMERIC_COLUMNS
 from thumbcast.plans.common_sql import HAS_VOTES, each, histogram, stacked
 
 CHECK_TRAINING_TABLE = f"""
-SELECT column_name, true AS present, count(*) - count(value) AS missing_rows, 100 * missing_rows / count(*) AS missing_pct,
+SELECT column_name, true AS present, count(*) - count(value) AS missing_rows,
+    100 * missing_rows / count(*) AS missing_pct,
     count(value) AS value_count, avg(value) AS mean, median(value) AS median, stddev_samp(value) AS std,
     min(value) AS minimum, max(value) AS maximum
 FROM ({stacked(NUMERIC_COLUMNS)}) GROUP BY column_name

@@ -81,7 +81,9 @@ def rank_features(
         "forest": importances,
         "pca": dict(zip(features, abs(first_component).round(12).tolist())),
     }
-    ranking = [{**entry, "forest_importance": importances[entry["feature"]]} for entry in selection.fuse_rankings(scores)]
+    ranking = [
+        {**entry, "forest_importance": importances[entry["feature"]]} for entry in selection.fuse_rankings(scores)
+    ]
     with Run(spark, "feature-ranking", output) as run:
         run.write_records("ranking", ranking)
         tiers = range(1, selection.TIERS + 1)

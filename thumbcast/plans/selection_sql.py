@@ -34,14 +34,16 @@ GROUP BY column_name"""
 SELECT_K_BEST = f"""
 WITH labelled AS (SELECT * FROM training_videos WHERE isfinite(log_dislikes)),
 candidates AS (
-    SELECT column_name AS feature, coalesce(value, median(value) OVER (PARTITION BY column_name)) AS x, log_dislikes AS y
+    SELECT column_name AS feature, coalesce(value, median(value) OVER (PARTITION BY column_name)) AS x,
+        log_dislikes AS y
     FROM ({stacked(ALL_FEATURES, "labelled", "log_dislikes")})
     UNION ALL
     SELECT 'genre=' || coalesce(level::VARCHAR, 'missing'), (genre_id IS NOT DISTINCT FROM level)::INT, log_dislikes
     FROM (SELECT genre_id, log_dislikes, unnest((SELECT list(DISTINCT genre_id) FROM labelled)) AS level FROM labelled)
 ),
 scores AS (
-    SELECT feature, pow({_pearson("x", "y")}, 2) AS r2, CASE WHEN count(*) > 2 THEN r2 / (1 - r2) * (count(*) - 2) END AS f_score
+    SELECT feature, pow({_pearson("x", "y")}, 2) AS r2,
+        CASE WHEN count(*) > 2 THEN r2 / (1 - r2) * (count(*) - 2) END AS f_score
     FROM candidates GROUP BY feature
 )
 SELECT feature, f_score, (row_number() OVER (ORDER BY f_score DESC NULLS LAST, feature))::INT AS f_rank,

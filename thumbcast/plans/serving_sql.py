@@ -28,5 +28,6 @@ joined AS (
 )
 SELECT request_id, video_id, {", ".join(ALL_FEATURES)}
 FROM (
-    SELECT *, {each("CASE WHEN {0} > -1 THEN ln(1 + {0}::DOUBLE) END AS log_{0}", (*PUBLIC_COUNTERS, "view_like_ratio"))}
+    SELECT *,
+        {each("CASE WHEN {0} > -1 THEN ln(1 + {0}::DOUBLE) END AS log_{0}", (*PUBLIC_COUNTERS, "view_like_ratio"))}
     FROM joined)"""

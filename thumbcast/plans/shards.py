@@ -59,12 +59,16 @@ def filter_comment_shards(
         return run.write("comments", kept, "csv", by=[SHARD])
 
 
-def combine_comment_scores(spark: SparkSession, inputs: Inputs, output: str | None = None, *, file_format: str = "csv") -> DataFrame:
+def combine_comment_scores(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, file_format: str = "csv"
+) -> DataFrame:
     """Combine the comment shards into one table of scores, without comment ids, authors, votes or text."""
     return _combine_comments(spark, inputs, output, "scores_only", file_format)
 
 
-def combine_comment_texts(spark: SparkSession, inputs: Inputs, output: str | None = None, *, file_format: str = "csv") -> DataFrame:
+def combine_comment_texts(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, file_format: str = "csv"
+) -> DataFrame:
     """Combine the comment shards into one table of texts, without authors or scores, for another scorer."""
     return _combine_comments(spark, inputs, output, "text_only", file_format)
 
@@ -120,7 +124,9 @@ def write_genre_dictionary(folder: Folder, genres: DataFrame) -> None:
         folder.write_json("genres", {row["genre"]: row["genre_id"] for row in small.sort_by("genre_id").to_pylist()})
 
 
-def _combine_comments(spark: SparkSession, inputs: Inputs, output: str | None, preset: str, file_format: str) -> DataFrame:
+def _combine_comments(
+    spark: SparkSession, inputs: Inputs, output: str | None, preset: str, file_format: str
+) -> DataFrame:
     _check_outside(spark, inputs, "scored_comments", output)
     shards = load_shards(spark, inputs, "scored_comments")
     with Run(spark, "combined-comments", output) as run:
@@ -130,10 +136,9 @@ def _combine_comments(spark: SparkSession, inputs: Inputs, output: str | None, p
 
 def _as_metadata_lines(rows: DataFrame) -> DataFrame:
     """The declared metadata columns, null where no shard has them."""
-    rows = rows.withColumn("source_file", F.col(SHARD))
-    return rows.select(
-        *(f.name if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema_of("metadata_shards"))
-    )
+    schema = schema_of("metadata_shards")
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns({**absent, "source_file": F.col(SHARD)}).select(*schema.names)
 
 
 def _report_shards(run: Run, rows: DataFrame, skipped: dict[str, str]) -> None:

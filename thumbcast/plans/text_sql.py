@@ -71,7 +71,8 @@ SCORE_DESCRIPTIONS = f"""
 SELECT row_index, video_id, neg, if(text IS NULL, 1, neu) AS neu, pos, compound FROM ({sentiment_of(_DESCRIPTIONS)})"""
 
 _SOCIAL_TOKENS = f"""
-list_transform({words("text")}, lambda w: CASE WHEN w LIKE '@_%' THEN '@user' WHEN w LIKE 'http%' THEN 'http' ELSE w END)"""
+list_transform({words("text")},
+    lambda w: CASE WHEN w LIKE '@_%' THEN '@user' WHEN w LIKE 'http%' THEN 'http' ELSE w END)"""
 
 NORMALIZE_COMMENT_TEXT = f"""
 SELECT line_id, video_id, comment_index, coalesce(array_to_string({_SOCIAL_TOKENS}, ' '), '') AS text

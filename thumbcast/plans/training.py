@@ -69,8 +69,8 @@ def save_and_reload(run: Folder, model: Model, metrics: Mapping | None = None) -
 def write_predictions(run: Folder, model: Model, rows: DataFrame, keys: Sequence[str] = (ROW,)) -> DataFrame:
     """Write a log-dislike model's predictions for rows that have a ``split``."""
     predicted = model.predict(rows, "predicted_log")
-    raw = F.expm1("predicted_log").alias("predicted_raw")
-    return run.write("predictions", predicted.select(*keys, "split", F.col(TARGET).alias("actual_log"), "predicted_log", raw))
+    actual, raw = F.col(TARGET).alias("actual_log"), F.expm1("predicted_log").alias("predicted_raw")
+    return run.write("predictions", predicted.select(*keys, "split", actual, "predicted_log", raw))
 
 
 def write_metrics(run: Folder, predictions: DataFrame) -> dict[str, dict]:

@@ -62,7 +62,8 @@ def load_shards(
     elif kind == "parquet":
         source = spark.read.parquet(source)
     require_columns(source.columns, required, table)
-    return Shards(source.withColumn(SHARD, F.col("source_file") if "source_file" in source.columns else F.lit(table)), {})
+    shard = F.col("source_file") if "source_file" in source.columns else F.lit(table)
+    return Shards(source.withColumn(SHARD, shard), skipped={})
 
 
 def load(

@@ -1,5 +1,7 @@
 """Incremental jobs. Run one again with the same ``output`` and it continues with the files it has not yet seen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thumbcast.columns import PUBLIC_COUNTERS
@@ -19,17 +21,28 @@ ANSWERS_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP, predicted_log DOUBL
 
 
 def stream_description_scores(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score the descriptions of video list files as they arrive."""
-    videos = stream_table(spark, inputs, "videos", file_format, files_per_batch).select("row_index", "video_id", "description")
+    arriving = stream_table(spark, inputs, "videos", file_format, files_per_batch)
+    videos = arriving.select("row_index", "video_id", "description")
     lexicon = load_lexicon(load(spark, inputs, "sentiment_lexicon"))
     with Run(spark, "description-stream", output, resume=True) as run:
-        return incremental_enrich(videos, run, DESCRIPTION_SCORES_SCHEMA, lambda batch: score_descriptions(batch, lexicon))
+        return incremental_enrich(videos, run, DESCRIPTION_SCORES_SCHEMA, partial(score_descriptions, lexicon=lexicon))
 
 
 def stream_new_video_keys(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Queue each requested video that has no successful comment download, once."""
     requests = stream_table(spark, inputs, "score_requests", file_format, files_per_batch)
@@ -40,7 +53,12 @@ def stream_new_video_keys(
 
 
 def stream_sentiment_rollup(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every video's mean comment sentiment up to date as comment shards arrive."""
     comments = stream_table(spark, inputs, "scored_comments", file_format, files_per_batch)
@@ -65,7 +83,8 @@ def stream_request_predictions(
     counters = log_features(first_occurrences(ingest_statistics(requests), "request_id"), PUBLIC_COUNTERS)
     with Run(spark, "estimate-stream", output, resume=True) as run:
         if model is None:
-            trained = Folder(spark, run.path("default")).stage("training", lambda part: save_counter_model(part, inputs))
+            default = Folder(spark, run.path("default"))
+            trained = default.stage("training", partial(save_counter_model, inputs=inputs))
             model = trained.path("model")
         scored = score_batch(counters, load_model(spark, model))
         answers = scored.select("request_id", "requested_at", "predicted_log", "predicted_dislikes")
