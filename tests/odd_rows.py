@@ -67,10 +67,8 @@ def _numbered(key, rows, first=10**9):
 
 
 def _prediction(model, dataset, actual, predicted):
-    scales = {
-        "actual_log": actual / 100, "predicted_log": predicted / 100, "actual_raw": actual, "predicted_raw": predicted
-    }
-    return {"model_name": model, "dataset": dataset, **scales}
+    logs = {"actual_log": actual / 100, "predicted_log": predicted / 100}
+    return {"model_name": model, "dataset": dataset, "actual_raw": actual, "predicted_raw": predicted, **logs}
 
 
 _REQUESTS = _numbered(

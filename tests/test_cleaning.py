@@ -82,20 +82,17 @@ def test_rare_and_unseen_levels_share_one_category(spark):
     def channels(*values):
         return local_frame(spark, [(value, 1.0) for value in values], "channel STRING, x DOUBLE")
 
-    fitted = preparation.Preparation.fit(
-        channels("b", "b", "a", "a", None, None, "c"), ["x"], categories=["channel"], max_levels=3
-    )
-    assert tuples(
-        channels("a", "b", None, "c", "new").select(fitted.inputs["channel"])
-    ) == [(0,), (1,), (2,), (3,), (3,)]
+    train = channels("b", "b", "a", "a", None, None, "c")
+    fitted = preparation.Preparation.fit(train, ["x"], categories=["channel"], max_levels=3)
+    numbered = channels("a", "b", None, "c", "new").select(fitted.inputs["channel"])
+    assert tuples(numbered) == [(0,), (1,), (2,), (3,), (3,)]
 
 
 def test_dictionaries_too_large_to_broadcast_encode_the_same(spark, monkeypatch):
     monkeypatch.setattr(encoding, "collect_if_small", lambda df: None)
     train = local_frame(spark, [("b",), (None,), ("a",)], "level STRING")
-    encoded = encoding.one_hot(
-        train.union(local_frame(spark, [("new",)], "level STRING")), encoding.fit_one_hot(train, ["level"])[0]
-    )
+    levels, _ = encoding.fit_one_hot(train, ["level"])
+    encoded = encoding.one_hot(train.union(local_frame(spark, [("new",)], "level STRING")), levels)
     assert dict(encoded.collect()) == {"a": 0, "b": 1, None: 2, "new": None}
 
 

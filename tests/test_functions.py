@@ -128,9 +128,8 @@ def test_members_keep_numbers_as_written_and_need_a_whole_object(spark):
 def test_normal_quantile_matches_the_standard_library(spark):
     probabilities = [1e-300, 1e-12, 1e-4, 0.074, 0.076, 0.5, 0.8, 0.999]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
-    assert evaluate(
-        spark, normal_quantile(F.col("value")), probabilities, "DOUBLE"
-    ) == pytest.approx(expected, rel=1e-13)
+    found = evaluate(spark, normal_quantile(F.col("value")), probabilities, "DOUBLE")
+    assert found == pytest.approx(expected, rel=1e-13)
 
 
 @pytest.mark.parametrize(("r", "n"), [(0.5, 3), (-0.9, 4), (0.3, 30), (0.001, 2_500), (0.035, 2_500), (0.3, 2_500)])

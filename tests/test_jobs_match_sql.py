@@ -12,11 +12,10 @@ from thumbcast.plans import engagement, engagement_sql, text
 
 def stated_jobs():
     for name, job in available_jobs().items():
-        statements = f"{job.__module__}_sql"
-        if importlib.util.find_spec(statements) and (
-            sql := getattr(importlib.import_module(statements), name.upper(), None)
-        ):
-            yield pytest.param(job, sql, id=name)
+        module = f"{job.__module__}_sql"
+        statements = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
+        if name.upper() in statements:
+            yield pytest.param(job, statements[name.upper()], id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))

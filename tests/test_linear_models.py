@@ -83,9 +83,8 @@ def test_cross_validation_refits_its_preparation(spark, odd_data, labelled):
 
 def test_coefficients_are_ranked_by_size(spark, odd_data, labelled):
     features, everything = FEATURE_TIERS["tier2_tree"], np.full(len(labelled), True)
-    expected = dict(
-        zip(features, solve(prepared(labelled, features, everything), labelled.log_dislikes, everything)[1])
-    )
+    _, weights = solve(prepared(labelled, features, everything), labelled.log_dislikes, everything)
+    expected = dict(zip(features, weights))
     rows = linear_models.coefficient_importance(spark, odd_data).orderBy("size_rank").collect()
     assert {row.feature: row.coefficient for row in rows} == pytest.approx(expected)
     assert [row.feature for row in rows] == sorted(expected, key=lambda name: -abs(expected[name]))
@@ -118,9 +117,8 @@ def test_shuffling_a_feature_raises_the_error_as_theory_says(spark, odd_data, la
 def test_a_saved_model_fills_and_aligns_another_table(spark, odd_data, labelled):
     x = labelled[list(serving.COUNTER_MODEL_FEATURES)]
     weights = np.linalg.lstsq(x.fillna(x.median()).assign(one=1), labelled.log_dislikes)[0]
-    counters = read_pandas(odd_data, "videos").set_index("row_index").sort_index()[
-        ["view_count", "likes", "comment_count"]
-    ]
+    videos = read_pandas(odd_data, "videos").sort_values("row_index")
+    counters = videos[["view_count", "likes", "comment_count"]]
     inputs = np.log1p(counters.where(counters >= 0)).add_prefix("log_").fillna(x.median()).assign(avg_compound=0, one=1)
     scores = serving.score_saved_model(spark, odd_data).toPandas().sort_values("row_index")
     assert scores.predicted_log.to_numpy() == pytest.approx((inputs @ weights).to_numpy())

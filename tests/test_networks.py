@@ -36,9 +36,8 @@ def test_networks_averaged_over_partitions_learn_both_targets(spark, odd_data, o
     settings = Network(learning_rate=0.005, batch_size=32, max_epochs=12)
     predictions = networks.train_network_model(spark, odd_data, output, network=settings)
     test = predictions.where("split = 'test'").toPandas()
-    assert r_squared(test.actual_log, test.predicted_log) > 0.7 and r_squared(
-        test.actual_raw, test.predicted_by_raw
-    ) > 0.3
+    assert r_squared(test.actual_log, test.predicted_log) > 0.7
+    assert r_squared(test.actual_raw, test.predicted_by_raw) > 0.3
     assert read_records(spark, output, "losses").epoch.max() == 12
 
     saved = load_model(spark, latest_run(spark, output).path("log_dislikes_model"))

@@ -78,9 +78,8 @@ def test_quantiles_are_exact(spark, max_cells):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 500)
-    left, right = spark.range(6_000, numPartitions=16).withColumn("key", key), spark.range(300).selectExpr(
-        "id AS key", "-id AS v"
-    )
+    left = spark.range(6_000, numPartitions=16).withColumn("key", key)
+    right = spark.range(300).selectExpr("id AS key", "-id AS v")
     assert_same_rows(skew_join(left, right, "key", how, hot_rows=100), left.join(right, "key", how))
 
 
@@ -100,9 +99,8 @@ def test_top_rows_break_ties_by_key(spark, threshold):
         spark, [(1, "a", -5.0), (2, "a", 5.0), (3, "a", 1.0), (4, "b", None)], "key INT, name STRING, v DOUBLE"
     )
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
-        assert {
-            row.key: row["rank"] for row in top_k(df, "v", 2, "key", ["name"], absolute=True).collect()
-        } == {1: 1, 2: 2, 4: 1}
+        top = top_k(df, "v", 2, "key", ["name"], absolute=True)
+        assert {row.key: row["rank"] for row in top.collect()} == {1: 1, 2: 2, 4: 1}
 
 
 def test_row_ranges_are_inclusive_and_checked(spark):
@@ -134,16 +132,14 @@ def test_a_sample_is_exact_even_and_repeatable(spark):
     ],
 )
 def test_split_sizes_are_exact(spark, rule, n, expected):
-    assert sizes(splits.split_random(spark.range(n), "id", rule), "split") == dict(
-        zip(("train", "validation", "test"), expected)
-    )
+    found = sizes(splits.split_random(spark.range(n), "id", rule), "split")
+    assert (found["train"], found["validation"], found["test"]) == expected
 
 
 def test_a_random_split_ignores_storage_and_key_order(spark):
     def split(df):
-        return preparation.split_random_with_folds(
-            spark, {"training_videos": df}
-        ).toPandas().set_index("row_no").sort_index()
+        result = preparation.split_random_with_folds(spark, {"training_videos": df})
+        return result.toPandas().set_index("row_no").sort_index()
 
     rows = spark.range(1_003).toDF("row_no")
     result = split(rows)

@@ -87,12 +87,10 @@ def test_ranges_subtract():
 def test_an_unreadable_counter_is_logged_and_the_job_carries_on(spark, small_data, tmp_path, output):
     header = "video_id,channel_id,published_at,view_count,likes,dislikes,comment_count,description\n"
     Path(tmp_path, "list.csv").write_text(header + "a,c,,100,,,,\nb,c,,1,many,1,1,\n,c,,?,1,1,1,\n")
-    (row,) = engagement.build_engagement_table(
-        spark, {**paths(small_data), "videos": f"{tmp_path}/list.csv"}, output
-    ).collect()
-    assert (
-        row.like_dislike_score, row.ld_score_ohe, row.view_like_ratio, row.avg_neu, row.no_comments
-    ) == (0, -1, 100, 1, 1)
+    inputs = {**paths(small_data), "videos": f"{tmp_path}/list.csv"}
+    (row,) = engagement.build_engagement_table(spark, inputs, output).collect()
+    assert (row.like_dislike_score, row.ld_score_ohe, row.view_like_ratio) == (0, -1, 100)
+    assert (row.avg_neu, row.no_comments) == (1, 1)
 
     schema = "logged_at TIMESTAMP, row_index BIGINT, video_id STRING, reason STRING"
     errors = read_parts(latest_run(spark, output), "errors", schema, "csv").dropna().drop("logged_at")

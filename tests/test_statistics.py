@@ -13,6 +13,7 @@ from thumbcast.frames import local_frame
 from thumbcast.operators import components, distributions, residuals
 from thumbcast.operators import selection as selecting
 from thumbcast.operators.classification import classification_report
+from thumbcast.operators.evaluation import BOTH_SCALES, prediction_errors
 from thumbcast.operators.oversampling import Oversampling, oversample_rare
 from thumbcast.plans import evaluation, preparation, profiling, selection, shards
 
@@ -36,9 +37,8 @@ def test_variance_inflation(spark, odd_data):
     x = read_pandas(odd_data, "training_videos")[list(BASE_FEATURES)].fillna(0)
     x /= np.linalg.norm(x, axis=0)
     expected = {name: 1 / np.linalg.lstsq(x.drop(columns=name), x[name])[1][0] for name in x}
-    assert {
-        row.feature: row.vif for row in selection.variance_inflation(spark, odd_data).collect()
-    } == pytest.approx(expected, rel=1e-9)
+    found = {row.feature: row.vif for row in selection.variance_inflation(spark, odd_data).collect()}
+    assert found == pytest.approx(expected, rel=1e-9)
 
 
 def test_dependent_and_empty_features_have_no_inflation_factor(spark):
@@ -131,6 +131,12 @@ def test_charts_of_one_ungrouped_column(spark):
     assert tuple(distributions.box_stats(spread, "x").first()) == (5, 2, 3, 4, 1, 4, 1)
 
 
+def test_the_percent_error_at_a_zero_actual_is_a_choice(spark):
+    df = local_frame(spark, [(0.0, 1.0, 0.0, 2.0)], ", ".join(f"{name} DOUBLE" for name in BOTH_SCALES))
+    left_out, zero, huge = (prediction_errors(df, rule).first().pct_error for rule in ("null", "zero", "epsilon"))
+    assert left_out is None and zero == 0 and huge < -1e17
+
+
 def test_class_averages(spark):
     pairs = [(0, 0)] * 3 + [(0, 1), (1, 1), (1, 2)]
     report = classification_report(local_frame(spark, pairs, "actual_class INT, predicted_class INT"), range(5))
@@ -163,9 +169,8 @@ def test_synthetic_rows_lie_near_rare_ones(spark, odd_data, block_rows):
     real = read_pandas(odd_data, "training_videos").set_index("row_no")[[*numeric, "genre_id"]].dropna()
     q1, q3 = real.dislikes.quantile([0.25, 0.75])
     rare = real[real.dislikes > q3 + 1.5 * (q3 - q1)]
-    result = preparation.oversample_rare_dislikes(
-        spark, odd_data, settings=Oversampling(block_rows=block_rows)
-    ).toPandas()
+    settings = Oversampling(block_rows=block_rows)
+    result = preparation.oversample_rare_dislikes(spark, odd_data, settings=settings).toPandas()
     kept, made = result[result.origin == "real"], result[result.origin != "real"]
 
     assert np.array_equal(kept.set_index("row_no").loc[real.index, real.columns], real) and len(kept) == len(real)

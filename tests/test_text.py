@@ -54,9 +54,8 @@ def test_scoring_needs_no_shuffle_or_python(spark, small_data):
 
 
 def test_word_tables_too_large_to_inline_score_the_same(spark, odd_data):
-    df, lexicon, weights = texts(spark, TEXTS), load(spark, odd_data, "sentiment_lexicon"), load(
-        spark, odd_data, "token_weights"
-    )
+    df = texts(spark, TEXTS)
+    lexicon, weights = load(spark, odd_data, "sentiment_lexicon"), load(spark, odd_data, "token_weights")
     assert_same_rows(*(score_sentiment(df, "text", load_lexicon(lexicon, limit)) for limit in (10, 10_000)))
     assert_same_rows(*(classify_text(df, "text", TokenWeightModel(weights, limit)) for limit in (10, 10_000)))
 

@@ -128,9 +128,8 @@ def test_boosting_learns_and_never_sees_held_out_rows(spark, odd_data, output):
     first = tree_models.train_boosted_model(spark, odd_data, output, boosting=FEW_ROUNDS)
     assert held_out_r2(first.toPandas()) > 0.6
     metrics = read_records(spark, output, "metrics").set_index("split")
-    assert read_records(spark, output, "learning_curve").validation_rmse.iloc[-1] == pytest.approx(
-        metrics.rmse_log["validation"]
-    )
+    curve = read_records(spark, output, "learning_curve")
+    assert curve.validation_rmse.iloc[-1] == pytest.approx(metrics.rmse_log["validation"])
 
     spoiled = load(spark, odd_data, "training_videos").join(first.select("row_no", "split"), "row_no")
     spoiled = spoiled.withColumns(
@@ -142,14 +141,11 @@ def test_boosting_learns_and_never_sees_held_out_rows(spark, odd_data, output):
 
 
 def test_early_stopping_saves_the_best_round(spark, small_data, output):
-    settings = Boosting(trees=40, depth=2, learning_rate=0.8)
-    curve = tree_models.train_boosted_early_stopping(
-        spark, small_data, output, boosting=settings, patience=2
-    ).toPandas()
+    options = {"boosting": Boosting(trees=40, depth=2, learning_rate=0.8), "patience": 2}
+    curve = tree_models.train_boosted_early_stopping(spark, small_data, output, **options).toPandas()
     (best,) = curve[curve.is_best].itertuples()
-    assert best.validation_rmse == curve.validation_rmse.min() and list(curve.round_no) == list(
-        range(1, best.round_no + 3)
-    )
+    assert best.validation_rmse == curve.validation_rmse.min()
+    assert list(curve.round_no) == list(range(1, best.round_no + 3))
     run = latest_run(spark, output)
     assert load_model(spark, run.path("model")).ensemble.getNumTrees == best.round_no
     assert run.figures["metrics"]["validation"]["rmse"] == pytest.approx(best.validation_rmse)
@@ -163,19 +159,17 @@ def test_screened_boosting_drops_the_raw_target(spark, data, output):
 def test_forests_learn_each_target(spark, odd_data, output):
     logged = tree_models.train_forest_model(spark, odd_data, output, forest=SMALL_FOREST)
     assert held_out_r2(logged.toPandas()) > 0.6
-    reloaded = load_model(spark, latest_run(spark, output).path("model")).predict(
-        load(spark, odd_data, "training_videos")
-    )
+    saved = load_model(spark, latest_run(spark, output).path("model"))
+    reloaded = saved.predict(load(spark, odd_data, "training_videos"))
     assert logged.join(reloaded, "row_no").where("predicted_log != prediction").isEmpty()
 
     shares = tree_models.train_forest_percentage(spark, odd_data, forest=SMALL_FOREST).toPandas()
     assert held_out_r2(shares, "actual_log_pct", "predicted_log_pct") > 0.3
 
     scales = tree_models.compare_forest_target_scales(spark, odd_data, forest=SMALL_FOREST).toPandas()
+    baseline = (scales.actual_raw - scales.actual_raw.mean()).abs().mean()
     for name in ("predicted_by_raw", "predicted_by_log"):
-        assert (scales.actual_raw - scales[name]).abs().mean() < (
-            scales.actual_raw - scales.actual_raw.mean()
-        ).abs().mean()
+        assert (scales.actual_raw - scales[name]).abs().mean() < baseline
 
 
 def test_features_are_ranked_and_tiered(spark, odd_data, output):
@@ -190,9 +184,8 @@ def test_the_best_family_is_saved(spark, odd_data, output):
     result = tree_models.compare_model_families(spark, odd_data, output, forest=SMALL_FOREST, boosting=FEW_ROUNDS)
     result = result.toPandas().set_index("model")
     assert list(result.index[result.is_best]) == [result.validation_rmse.idxmin()]
-    assert result.train_r2["mean"] == pytest.approx(0, abs=1e-9) and result.train_r2["linear"] > result.train_r2[
-        "ridge"
-    ]
+    assert result.train_r2["mean"] == pytest.approx(0, abs=1e-9)
+    assert result.train_r2["linear"] > result.train_r2["ridge"]
     assert (result.validation_r2.drop("mean") > 0.6).all()
     assert load_model(spark, latest_run(spark, output).path("model"))
 

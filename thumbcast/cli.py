@@ -32,7 +32,7 @@ from thumbcast.plans import (
     tuning,
 )
 from thumbcast.session import build_session
-from thumbcast.sources.runs import Run, latest_run
+from thumbcast.sources.runs import Run
 from thumbcast.sources.schemas import TABLES
 from thumbcast.sources.tables import Inputs, locate
 from thumbcast.streaming import jobs as streams
@@ -96,10 +96,7 @@ def _run(spark: SparkSession, name: str, inputs: Inputs, output: str | None, opt
     if output is None:
         job(spark, inputs, **options).show()
     elif "output" in inspect.signature(job).parameters:
-        result = job(spark, inputs, output, **options)
-        run = latest_run(spark, output)
-        if not any(figure.endswith("_rows") for figure in run.figures) and not run.part_names():
-            run.write("result", result)
+        job(spark, inputs, output, **options)
     else:
         with Run(spark, name, output) as run:
             run.write("result", job(spark, inputs, **options))

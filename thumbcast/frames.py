@@ -50,9 +50,10 @@ def join_groups(df: DataFrame, per_group: DataFrame, by: Sequence[str], how: str
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has few splits. Large scans are left as they are."""
+    """Give every core a share of a scan of a few modest files, whose splits may be empty. Others stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, *keys) if narrow else scan
 
 
 @contextmanager

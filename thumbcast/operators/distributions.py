@@ -10,8 +10,8 @@ from thumbcast.frames import broadcast_if_small, join_groups, local_frame
 from thumbcast.functions.numbers import Buckets, finite, is_finite
 from thumbcast.operators.quantiles import QUARTILES, exact_quantiles
 
-# Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
-_KERNEL_REACH = 39
+# Beyond this many bandwidths a Gaussian kernel is under 1e-31 of its peak, far below the rounding of its sum.
+_KERNEL_REACH = 12
 
 
 def bucket_distribution(df: DataFrame, column: str, buckets: Buckets) -> DataFrame:

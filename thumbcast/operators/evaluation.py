@@ -5,7 +5,9 @@ and report per group of ``by``, such as model and data set.
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,8 @@ from thumbcast.functions.core import nested_literal
 from thumbcast.functions.numbers import Buckets, Share, floor_share
 from thumbcast.functions.statistics import fit_metrics, percent, varies
 from thumbcast.operators.ordering import GROUP_ROWS, ORDINAL, with_ordinal
-from thumbcast.operators.quantiles import exact_quantiles, stack_columns
+from thumbcast.operators.quantiles import exact_quantiles
+from thumbcast.operators.stacking import PLACE, stack_columns
 
 BOTH_SCALES = ("actual_log", "predicted_log", "actual_raw", "predicted_raw")
 OVERFIT_METRICS = ("r2_log", "r2_raw", "mae_raw", "rmse_raw", "mape_raw")
@@ -26,16 +29,23 @@ OVERFIT_METRICS = ("r2_log", "r2_raw", "mae_raw", "rmse_raw", "mape_raw")
 MINIMAL_GAP, SLIGHT_GAP = 0.05, 0.10
 
 
-def prediction_errors(predictions: DataFrame) -> DataFrame:
-    """Add the log residual and the raw error: signed, absolute and, for positive actuals, in percent."""
+def prediction_errors(predictions: DataFrame, at_zero: Literal["null", "zero", "epsilon"] = "null") -> DataFrame:
+    """Add the log residual and the raw error: signed, absolute and in percent.
+
+    Where the actual is not positive, the percent error is null, 0, or measured against a tiny ``epsilon``.
+    """
     error = F.col("actual_raw") - F.col("predicted_raw")
+    fallbacks = {"null": None, "zero": 0.0, "epsilon": 100 * error / sys.float_info.epsilon}
+    if at_zero not in fallbacks:
+        raise ValueError(f"unknown percent error {at_zero!r} at zero; choose from {', '.join(fallbacks)}")
+    relative = F.when(F.col("actual_raw") > 0, percent(error, F.col("actual_raw"))).otherwise(fallbacks[at_zero])
     return predictions.withColumns(
         {
             "residual_log": F.col("actual_log") - F.col("predicted_log"),
             "error_raw": error,
             "abs_error": F.abs(error),
-            "pct_error": F.when(F.col("actual_raw") > 0, percent(error, F.col("actual_raw"))),
-            "abs_pct_error": F.when(F.col("actual_raw") > 0, percent(F.abs(error), F.col("actual_raw"))),
+            "pct_error": relative,
+            "abs_pct_error": F.abs(relative),
         }
     )
 
@@ -182,8 +192,7 @@ def _group_quantiles(df: DataFrame, by: Sequence[str], wanted: Mapping[str, tupl
     """One row per group with the named ``(column, probability)`` quantiles, all found in the same passes."""
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
     probabilities = {name: p for name, (_, p) in wanted.items()}
-    found = exact_quantiles(stack_columns(df, columns, keep=by), "value", probabilities, [*by, "column_name"])
-    picked = (
-        F.max(F.when(F.col("column_name") == column, F.col(name))).alias(name) for name, (column, _) in wanted.items()
-    )
+    found = exact_quantiles(stack_columns(df, columns, keep=by), "value", probabilities, [*by, PLACE])
+    places = {name: columns.index(column) for name, (column, _) in wanted.items()}
+    picked = (F.max(F.when(F.col(PLACE) == place, F.col(name))).alias(name) for name, place in places.items())
     return found.groupBy(*by).agg(*picked)

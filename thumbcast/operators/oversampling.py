@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from thumbcast.functions.numbers import whole_division
 from thumbcast.operators.ordering import ORDINAL, shuffled_order, with_ordinal
-from thumbcast.operators.quantiles import quantile_values, stack_columns
+from thumbcast.operators.quantiles import quantile_values
+from thumbcast.operators.stacking import PLACE, stack_columns
 from thumbcast.workspace import checkpoint
 
 REAL, INTERPOLATED, NOISE = "real", "interpolated", "noise"
@@ -178,9 +179,10 @@ def _seeds_with_neighbours(points: DataFrame, values: DataFrame, count: int, set
 
 
 def _spreads(rare: DataFrame, columns: Sequence[str]) -> dict[str, _Spread]:
-    values = stack_columns(rare, columns).groupBy("column_name")
+    values = stack_columns(rare, columns).groupBy(PLACE)
+    # Single precision hides the last digits of the deviation, which depend on the order of addition.
     figures = values.agg(F.min("value"), F.max("value") - F.min("value"), F.stddev_samp("value").cast("float"))
-    return {name: _Spread(*spread) for name, *spread in figures.collect()}
+    return {columns[place]: _Spread(*spread) for place, *spread in figures.collect()}
 
 
 def _uniform(seed: int, purpose: str) -> Column:

@@ -11,7 +11,8 @@ from thumbcast.columns import require_columns
 from thumbcast.functions.core import nested_literal
 from thumbcast.functions.numbers import finite, finite_or
 from thumbcast.functions.statistics import varies
-from thumbcast.operators.quantiles import column_medians, stack_columns
+from thumbcast.operators.quantiles import column_medians
+from thumbcast.operators.stacking import PLACE, stack_columns
 
 MAX_LEVELS = 1_000
 
@@ -27,7 +28,8 @@ def fit_fills(train: DataFrame, columns: Sequence[str], strategy: str | float =
     if not isinstance(strategy, str):
         return dict.fromkeys(columns, float(strategy))
     if strategy == "mean":
-        learned = dict(stack_columns(train, columns).dropna().groupBy("column_name").avg("value").collect())
+        means = stack_columns(train, columns).dropna().groupBy(PLACE).avg("value")
+        learned = {columns[place]: mean for place, mean in means.collect()}
     elif strategy in ("median", "mixed"):
         wanted = [name for name in columns if strategy == "median" or "log" not in name]
         learned = column_medians(train, wanted) if wanted else {}
@@ -45,10 +47,12 @@ def impute(df: DataFrame, fills: Fills, count_as: str | None = None) -> DataFram
 
 def fit_scaling(train: DataFrame, columns: Sequence[str]) -> Scaling:
     """The mean and population standard deviation, or 1 if constant, of each column that has finite values."""
-    values = stack_columns(train, columns).dropna().groupBy("column_name")
+    values = stack_columns(train, columns).dropna().groupBy(PLACE)
     figures = values.agg(varies("value"), F.avg("value"), F.stddev_pop("value"), F.min("value")).collect()
-    learned = {name: (mean, spread or 1.0) if varied else (only, 1.0) for name, varied, mean, spread, only in figures}
-    return {name: learned[name] for name in columns if name in learned}
+    return {
+        columns[place]: (mean, spread or 1.0) if varied else (only, 1.0)
+        for place, varied, mean, spread, only in sorted(figures)
+    }
 
 
 def standardize(df: DataFrame, columns: Sequence[str], scaling: Scaling) -> DataFrame:

@@ -13,7 +13,8 @@ from thumbcast.functions.core import nested_literal
 from thumbcast.functions.numbers import exact, finite
 from thumbcast.functions.text import null_if_in, strip
 from thumbcast.operators.distributions import box_stats
-from thumbcast.operators.quantiles import exact_quantiles, stack_columns
+from thumbcast.operators.quantiles import exact_quantiles
+from thumbcast.operators.stacking import PLACE, name_places, stack_columns
 
 PERCENTILES = (0, 25, 50, 75, 90, 95, 99, 100)
 MISSING_SPELLINGS = ("", "na", "n/a", "none", "nan")
@@ -75,11 +76,11 @@ def distinct_counts(df: DataFrame, columns: Sequence[str], *, count_null: bool =
 
     def as_text(name: str) -> Column:
         fractional = isinstance(df.schema[name].dataType, FractionalType)
-        return (F.col(name) + 0 if fractional else F.col(name)).cast("string").alias(name)
+        return (F.col(name) + 0 if fractional else F.col(name)).cast("string")
 
-    values = df.select(*map(as_text, columns)).unpivot([], list(columns), "column_name", "value").distinct()
-    counts = dict(values.groupBy("column_name").agg(F.count("*" if count_null else "value")).collect())
-    return {name: counts.get(name, 0) for name in columns}
+    values = df.select(F.posexplode(F.array(*map(as_text, columns))).alias(PLACE, "value")).distinct()
+    counts = dict(values.groupBy(PLACE).agg(F.count("*" if count_null else "value")).collect())
+    return {name: counts.get(place, 0) for place, name in enumerate(columns)}
 
 
 def approximate_distinct_counts(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -133,7 +134,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     present = [name for name in columns if name in df.columns]
     numeric = [name for name in present if isinstance(df.schema[name].dataType, NumericType)]
     values = stack_columns(df, numeric)
-    described = values.groupBy("column_name").agg(
+    described = values.groupBy(PLACE).agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -141,11 +142,12 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("maximum"),
         F.try_divide(F.stddev_samp("value"), F.avg("value")).alias("variation"),
     )
+    medians = exact_quantiles(values, "value", {"median": 0.5}, [PLACE]).drop("n")
+    described = name_places(described.join(medians, PLACE, "left"), numeric)
     for name in (name for name in present if name not in numeric):
         counted = df.agg(F.lit(name).alias("column_name"), F.count(name).alias("value_count"))
         described = described.unionByName(counted, allowMissingColumns=True)
-    medians = exact_quantiles(values, "value", {"median": 0.5}, ["column_name"]).drop("n")
-    return _for_each_column(columns, described.join(medians, "column_name", "left")).fillna({"value_count": 0})
+    return _for_each_column(columns, described).fillna({"value_count": 0})
 
 
 def percentile_table(
@@ -159,26 +161,27 @@ def percentile_table(
     values = stack_columns(df, columns)
     if accuracy:
         estimates = F.percentile_approx("value", [p / 100 for p in percentiles], accuracy)
-        found = values.groupBy("column_name").agg(F.count("value").alias("n"), estimates.alias("values"))
+        found = values.groupBy(PLACE).agg(F.count("value").alias("n"), estimates.alias("values"))
     else:
         probabilities = {f"p{p}": exact(p) / 100 for p in percentiles}
-        found = exact_quantiles(values, "value", probabilities, ["column_name"])
+        found = exact_quantiles(values, "value", probabilities, [PLACE])
         found = found.withColumn("values", F.array(*probabilities))
-    listed = F.posexplode(nested_literal(list(percentiles), "array<int>")).alias("place", "p")
-    rows = _for_each_column(columns, found).fillna({"n": 0}).select("*", listed)
-    return rows.select("column_name", "p", "n", F.get("values", "place").alias("value"))
+    listed = F.posexplode(nested_literal(list(percentiles), "array<int>")).alias("step", "p")
+    rows = _for_each_column(columns, name_places(found, columns)).fillna({"n": 0}).select("*", listed)
+    return rows.select("column_name", "p", "n", F.get("values", "step").alias("value"))
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Per column with values: its quartiles and how many values lie over ``k`` interquartile ranges outside them."""
-    boxes = box_stats(stack_columns(df, columns), "value", ["column_name"], k).drop("whisker_low", "whisker_high")
-    return boxes.withColumn("outlier_pct", statistics.percent(F.col("outliers"), F.col("n")))
+    boxes = box_stats(stack_columns(df, columns), "value", [PLACE], k).drop("whisker_low", "whisker_high")
+    return name_places(boxes, columns).withColumn("outlier_pct", statistics.percent(F.col("outliers"), F.col("n")))
 
 
 def compare_target_shape(df: DataFrame, raw: str = "dislikes", logged: str = TARGET) -> DataFrame:
     """The shape of the raw and the logged target, a row each, and which of them is ``recommended`` for training."""
-    moments = stack_columns(df, [raw, logged]).groupBy("column_name")
-    moments = moments.agg(
+    targets = [raw, logged]
+    by_target = stack_columns(df, targets).groupBy(PLACE)
+    moments = by_target.agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.try_divide(F.stddev_samp("value"), F.avg("value")).alias("variation"),
@@ -187,7 +190,7 @@ def compare_target_shape(df: DataFrame, raw: str = "dislikes", logged: str = TAR
         statistics.corrected_skewness("value").alias("skewness_corrected"),
         statistics.corrected_kurtosis("value").alias("kurtosis_corrected"),
     )
-    shapes = _for_each_column([raw, logged], moments.join(iqr_outliers(df, [raw, logged]), "column_name"))
+    shapes = _for_each_column(targets, name_places(moments, targets).join(iqr_outliers(df, targets), "column_name"))
     shapes = shapes.fillna({"n": 0, "outliers": 0}).select(
         F.col("column_name").alias("target"), "n", "mean", "median", *moments.columns[2:], "outliers", "outlier_pct"
     )
@@ -198,7 +201,7 @@ def compare_target_shape(df: DataFrame, raw: str = "dislikes", logged: str = TAR
 
     choice = logged if abs(skew(logged, "skewness")) < abs(skew(raw, "skewness")) else raw
     strong = skew(logged, "skewness_corrected") < MILD_SKEW and skew(raw, "skewness_corrected") > SEVERE_SKEW
-    judged = [{**rows[target], "recommended": target == choice, "strong_case": strong} for target in (raw, logged)]
+    judged = [{**rows[target], "recommended": target == choice, "strong_case": strong} for target in targets]
     schema = shapes.schema.toNullable().add("recommended", "boolean").add("strong_case", "boolean")
     return local_frame(df.sparkSession, judged, schema)
 

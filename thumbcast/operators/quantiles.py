@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thumbcast.columns import quoted
 from thumbcast.frames import SMALL_TABLE_ROWS, collect_if_small, local_frame
 from thumbcast.functions.core import all_of
-from thumbcast.functions.numbers import Share, ceil_share, exact, finite, finite_sql, floor_share, is_finite
+from thumbcast.functions.numbers import Share, ceil_share, exact, finite, floor_share, is_finite
 from thumbcast.operators.ordering import GROUP_ROWS, ORDINAL, with_ordinal
+from thumbcast.operators.stacking import PLACE, stack_columns
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MAX_SUBDIVISIONS = 8192
@@ -90,16 +90,10 @@ def exact_quantiles(
     return local_frame(df.sparkSession, rows, _with_keys(values, by, results))
 
 
-def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The long form ``(column_name, value)`` of numeric columns; values that are not finite are null."""
-    doubles = df.selectExpr(*map(quoted, keep), *(f"{finite_sql(name)} AS {quoted(name)}" for name in columns))
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value")
-
-
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has finite values."""
-    medians = exact_quantiles(stack_columns(df, columns), "value", {"median": 0.5}, by=["column_name"])
-    return {row.column_name: row["median"] for row in medians.collect()}
+    medians = exact_quantiles(stack_columns(df, columns), "value", {"median": 0.5}, by=[PLACE])
+    return {columns[row[PLACE]]: row["median"] for row in medians.collect()}
 
 
 def quantile_values(df: DataFrame, value: str, probabilities: Sequence[Share]) -> list[float]:

@@ -33,16 +33,17 @@ def rolling_error_std(
     Each group is cut into blocks of consecutive rows, and a block also receives the rows that its windows reach into,
     so one huge group is shared among many tasks.
     """
+    if window < 2:
+        raise ValueError("a standard deviation needs a window of at least two rows")
     before, after, block_rows = window // 2, (window - 1) // 2, window * _WINDOWS_PER_BLOCK
 
     def block_at(shift: int) -> Column:
         return whole_division(F.col(ORDINAL) + shift, block_rows)
 
     reached = F.explode(F.sequence(block_at(-after), block_at(before)))
-    blocks = with_ordinal(df, order_by, by).withColumn("_block", reached)
-    frame = Window.partitionBy(*by, "_block").orderBy(ORDINAL).rowsBetween(-before, after)
+    blocks = with_ordinal(df, order_by, by).withColumn("_block", reached).repartition(*by, "_block")
+    own_rows = _with_window_std(blocks, error, [*by, "_block"], before, after).where(F.col("_block") == block_at(0))
     full = (F.col(ORDINAL) > before) & (F.col(ORDINAL) + after <= F.col(GROUP_ROWS))
-    own_rows = blocks.withColumn("_std", F.stddev_samp(error).over(frame)).where(F.col("_block") == block_at(0))
     measured = own_rows.select(*df.columns, full.alias("full_window"), F.when(full, F.col("_std")).alias("_std"))
     spreads = checkpoint(measured)
 
@@ -99,6 +100,30 @@ def qq_table(df: DataFrame, value: str, key: str, by: Sequence[str] = (), positi
     return join_groups(points, broadcast_if_small(lines), by)
 
 
+def _with_window_std(df: DataFrame, value: str, by: Sequence[str], before: int, after: int) -> DataFrame:
+    """Add ``_std`` at a constant cost per row, where a sliding frame would add up its whole window for each.
+
+    Cut into segments as long as the window, every window is the end of one segment and the start of the next. Running
+    moments of both parts are merged without subtraction, so a huge value spoils no window that does not hold it.
+    """
+    size = before + 1 + after
+    segment, along = Window.partitionBy(*by, "_segment"), Window.partitionBy(*by).orderBy(ORDINAL)
+
+    def running(order: Column) -> Column:
+        frame = segment.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(F.avg(value).over(frame).alias("mean"), F.var_pop(value).over(frame).alias("variance"))
+
+    parts = (
+        df.withColumn("_segment", whole_division(F.col(ORDINAL), size))
+        .withColumns({"_end": running(F.desc(ORDINAL)), "_start": running(F.asc(ORDINAL))})
+        .withColumns({"_end": F.lag("_end", before).over(along), "_start": F.lead("_start", after).over(along)})
+    )
+    start_rows = F.pmod(F.col(ORDINAL) - before, F.lit(size))
+    end_rows, gap = size - start_rows, F.col("_end.mean") - F.col("_start.mean")
+    within = end_rows * F.col("_end.variance") + start_rows * F.col("_start.variance")
+    return parts.withColumn("_std", F.sqrt((within + gap * gap * end_rows * start_rows / size) / (size - 1)))
+
+
 def _skewness_score(skewness: Column, n: Column) -> Column:
     """The normal score of a population skewness (D'Agostino, 1970)."""
     standardized = skewness * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))

@@ -15,7 +15,8 @@ from thumbcast.functions.numbers import finite, finite_or
 from thumbcast.functions.statistics import pearson, varies
 from thumbcast.operators.moments import compute_moments, solve_smallest_norm
 from thumbcast.operators.ordering import ORDINAL, rank_by_score, with_ordinal
-from thumbcast.operators.quantiles import column_medians, stack_columns
+from thumbcast.operators.quantiles import column_medians
+from thumbcast.operators.stacking import PLACE, name_places, stack_columns
 
 SIGNIFICANCE = 0.05
 STRONG_CORRELATION = 0.3
@@ -107,8 +108,8 @@ def detect_leakage(
             (F.abs(pearson(x, y)) >= threshold, "correlated"),
         ]
     )
-    judged = pairs.groupBy("column_name").agg(pearson(x, y).alias("r"), reason.alias("reason"))
-    return judged.withColumn("dropped", F.col("reason").isNotNull())
+    judged = pairs.groupBy(PLACE).agg(pearson(x, y).alias("r"), reason.alias("reason"))
+    return name_places(judged, candidates).withColumn("dropped", F.col("reason").isNotNull())
 
 
 def leaking_columns(df: DataFrame, candidates: Sequence[str], target: str) -> dict[str, str]:

@@ -1,9 +1,10 @@
 """The collection jobs' results in DuckDB SQL."""
 
-from thumbcast.plans.common_sql import KEY, SPACE, each, strip
+from thumbcast.plans.common_sql import KEY, SPACE, decimal_number, each, strip
 from thumbcast.plans.text_sql import entries_of, sentiment_of
 
 _KEY_COLUMNS = ("video_id", "title", "channel_id", "channel_title", "published_at", "description")
+_MEMBERS = ("title", "author_id", "views", "duration", "genre", "upload_date")
 
 
 def _found(text: str, pattern: str) -> str:
@@ -68,10 +69,22 @@ SELECT * REPLACE (replace({strip("coalesce(text, '')")}, chr(10), ' ') AS text)
 FROM ({LATEST_COMMENT_SCORES}) SEMI JOIN ({VIDEO_WORK_LIST}) USING (video_id)"""
 
 LATEST_METADATA = f"""
-SELECT video_id, true AS fetched, {each("body ->> '{0}' AS {0}", ("duration", "genre", "upload_date"))}
+SELECT video_id, true AS fetched, {each("body ->> '{0}' AS {0}", _MEMBERS)}
 FROM (SELECT *, TRY_CAST(payload AS JSON) AS body FROM metadata_fetches)
 WHERE json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 {_LATEST}"""
 
+UPLOAD_MICROSECONDS = r"""
+CASE WHEN regexp_full_match(upload_date, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?)?')
+        THEN epoch_us(TRY_CAST(upload_date AS TIMESTAMP))
+    WHEN regexp_full_match(upload_date, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        THEN epoch_us(TRY_CAST(upload_date AS TIMESTAMPTZ)) END"""
+
+LATEST_VIDEO_METADATA = f"""
+SELECT video_id, title, author_id, TRY_CAST(trunc({decimal_number("views")}) AS BIGINT) AS views,
+    TRY_CAST(trunc({decimal_number("duration")}) AS BIGINT) AS duration, genre,
+    make_timestamp({UPLOAD_MICROSECONDS}) AS upload_date
+FROM ({LATEST_METADATA})"""
+
 _LOOKED_UP = f"""
 SELECT * FROM (SELECT row_index, coalesce({", ".join(map(_strict_key, _KEY_COLUMNS))}) AS video_id FROM videos)
 LEFT JOIN ({LATEST_METADATA}) USING (video_id)"""

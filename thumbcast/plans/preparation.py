@@ -55,7 +55,7 @@ def impute_features(
     with Run(spark, "fills", output) as run:
         fills = preparation.fit_fills(rows.where("is_train"), ALL_FEATURES, strategy)
         run.write_json("fills", fills)
-    return preparation.impute(rows, fills, count_as="filled")
+        return run.write("features", preparation.impute(rows, fills, count_as="filled"))
 
 
 def standardize_features(
@@ -67,7 +67,7 @@ def standardize_features(
     with Run(spark, "scaling", output) as run:
         scaling = preparation.fit_scaling(rows.where("is_train"), names)
         run.write_records("scaling", preparation.scaling_records(scaling))
-    return preparation.standardize(rows, names, scaling)
+        return run.write("features", preparation.standardize(rows, names, scaling))
 
 
 def one_hot_features(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -79,13 +79,14 @@ def one_hot_features(spark: SparkSession, inputs: Inputs, output: str | None = N
     with Run(spark, "levels", output) as run:
         levels, width = encoding.fit_one_hot(rows.where("is_train"), ["genre_id", "channel_id"])
         levels = {name: run.write(f"{name}_levels", table) for name, table in levels.items()}
-    return encoding.one_hot(rows, levels).select(
-        ROW,
-        "is_train",
-        F.col("genre_id_position").alias("genre_position"),
-        F.col("channel_id_position").alias("channel_position"),
-        F.lit(width).cast("long").alias("width"),
-    )
+        encoded = encoding.one_hot(rows, levels).select(
+            ROW,
+            "is_train",
+            F.col("genre_id_position").alias("genre_position"),
+            F.col("channel_id_position").alias("channel_position"),
+            F.lit(width).cast("long").alias("width"),
+        )
+        return run.write("features", encoded)
 
 
 def sample_training_rows(spark: SparkSession, inputs: Inputs, *, rows: int = 2_000, seed: int = 42) -> DataFrame:

@@ -12,7 +12,7 @@ from thumbcast.functions.statistics import percent
 from thumbcast.operators import distributions, profile
 from thumbcast.operators.cleaning import tier_features, union_tagged
 from thumbcast.operators.features import percentage_targets
-from thumbcast.operators.quantiles import stack_columns
+from thumbcast.operators.stacking import PLACE, name_places, stack_columns
 from thumbcast.sources.runs import Run
 from thumbcast.sources.schemas import POSITIONS
 from thumbcast.sources.tables import Inputs, load
@@ -29,12 +29,9 @@ def check_training_table(
     """
     table = load(spark, inputs, "training_videos")
     require_columns(table.columns, [TARGET, *tier_features(tier)], "training_videos")
-    with Run(spark, "training-check", output) as run:
-        rows = table.count()
-        run.report(rows=rows, column_types=dict(table.dtypes))
-    present = F.col("column_name").isin(table.columns)
+    rows, present = table.count(), F.col("column_name").isin(table.columns)
     missing = F.when(present, rows - F.col("value_count"))
-    return profile.describe_numeric(table, [*NUMERIC_COLUMNS, "desc_lang"]).select(
+    checked = profile.describe_numeric(table, [*NUMERIC_COLUMNS, "desc_lang"]).select(
         "column_name",
         present.alias("present"),
         missing.alias("missing_rows"),
@@ -42,6 +39,9 @@ def check_training_table(
         F.when(present, F.col("value_count")).alias("value_count"),
         *("mean", "median", "std", "minimum", "maximum"),
     )
+    with Run(spark, "training-check", output) as run:
+        run.report(rows=rows, column_types=dict(table.dtypes))
+        return run.write("columns", checked)
 
 
 def analyze_target(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -85,10 +85,11 @@ def dislike_size_buckets(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, inputs: Inputs, *, bins: int = 50) -> DataFrame:
     """Histograms of every feature on the ``raw`` scale and, with missing values as 0, on the ``log`` scale."""
-    values = stack_columns(load(spark, inputs, "training_videos", ALL_FEATURES), ALL_FEATURES).toDF("feature", "raw")
-    both = values.withColumn("log", F.log1p(F.coalesce("raw", F.lit(0.0))))
-    scales = both.unpivot("feature", ["raw", "log"], "scale", "value")
-    return distributions.histogram(scales, "value", ["feature", "scale"], bins)
+    values = stack_columns(load(spark, inputs, "training_videos", ALL_FEATURES), ALL_FEATURES)
+    both_scales = F.posexplode(F.array("value", F.log1p(F.coalesce("value", F.lit(0.0))))).alias("scale", "value")
+    counted = distributions.histogram(values.select(PLACE, both_scales), "value", [PLACE, "scale"], bins)
+    scale = F.when(F.col("scale") == 0, "raw").otherwise("log")
+    return name_places(counted, ALL_FEATURES, "feature").withColumn("scale", scale)
 
 
 def percentage_density(spark: SparkSession, inputs: Inputs, *, points: int = 200) -> DataFrame:

@@ -48,7 +48,7 @@ def pca_projection(spark: SparkSession, inputs: Inputs, output: str | None = Non
         loadings = fitted.loading_records(3)
         run.write_records("loadings", loadings)
         run.report(leading_features={record["feature"]: record["pc1"] for record in loadings[:10]})
-    return components.pca_project(table, fitted).select(ROW, "pc1", "pc2")
+        return run.write("projection", components.pca_project(table, fitted).select(ROW, "pc1", "pc2"))
 
 
 def detect_leakage(spark: SparkSession, inputs: Inputs, *, threshold: float = selection.LEAK_CORRELATION) -> DataFrame:

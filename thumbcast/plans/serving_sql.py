@@ -1,15 +1,15 @@
 """The serving features in DuckDB SQL."""
 
 from thumbcast.columns import ALL_FEATURES, PUBLIC_COUNTERS, SCORES
-from thumbcast.plans.collection_sql import LATEST_COMMENT_SCORES, LATEST_METADATA, LOOSE_KEY, PARSE_STATISTICS
+from thumbcast.plans.collection_sql import (
+    LATEST_COMMENT_SCORES,
+    LATEST_METADATA,
+    LOOSE_KEY,
+    PARSE_STATISTICS,
+    UPLOAD_MICROSECONDS,
+)
 from thumbcast.plans.common_sql import decimal_number, each
 
-_UPLOADED = r"""
-CASE WHEN regexp_full_match(upload_date, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?)?')
-        THEN epoch_us(TRY_CAST(upload_date AS TIMESTAMP))
-    WHEN regexp_full_match(upload_date, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-        THEN epoch_us(TRY_CAST(upload_date AS TIMESTAMPTZ)) END"""
-
 SERVING_FEATURES = f"""
 WITH requests AS (SELECT DISTINCT request_id, requested_at, {LOOSE_KEY} AS video_id FROM score_requests),
 moods AS (
@@ -20,7 +20,7 @@ joined AS (
     SELECT * REPLACE (
             coalesce(TRY_CAST(trunc({decimal_number("duration")}) AS BIGINT), 0) AS duration,
             coalesce(genre_id, -1) AS genre_id),
-        coalesce((epoch_us(requested_at) - {_UPLOADED}) // 86400000000, 0) AS age,
+        coalesce((epoch_us(requested_at) - {UPLOAD_MICROSECONDS}) // 86400000000, 0) AS age,
         view_count / nullif(likes::DOUBLE + 1, 0) AS view_like_ratio,
         coalesce(sampled, 0) AS comment_sample_size, (sampled IS NULL)::INT AS no_comments
     FROM requests JOIN ({PARSE_STATISTICS}) USING (request_id) JOIN ({LATEST_METADATA}) USING (video_id)
