@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from thumbcast.cli import available_jobs, build_parser, main
-from thumbcast.models.trees import Boosting
+from thumbcast.models.boosting import Boosting
 from thumbcast.sources.runs import latest_run
 
 

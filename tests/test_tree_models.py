@@ -12,11 +12,12 @@ from tests.support import assert_same_rows, r_squared, read_records, run_sql
 from thumbcast import files
 from thumbcast.columns import LOG_COUNTERS, PUBLIC_COUNTERS
 from thumbcast.frames import local_frame
-from thumbcast.models import search, trees
+from thumbcast.models import boosting, search
+from thumbcast.models.boosting import Boosting
 from thumbcast.models.importance import tree_importance, tree_nodes
 from thumbcast.models.scoring import load_model
 from thumbcast.models.shapley import shapley_values
-from thumbcast.models.trees import Boosting, Examples, Forest
+from thumbcast.models.trees import Examples, Forest
 from thumbcast.operators.preparation import Preparation
 from thumbcast.plans import (
     collection_sql,
@@ -52,7 +53,7 @@ def planted(spark, tmp_path_factory):
     rows[0] = (0, 0.0, None, math.nan, math.inf, 1.0)
     df = local_frame(spark, rows, "key INT, y DOUBLE, a DOUBLE, b DOUBLE, c DOUBLE, constant DOUBLE")
     examples = Examples.of(df, Preparation.fit(df, df.columns[2:]), "y", "key")
-    model, path = trees.fit_boosted(examples, FEW_ROUNDS), str(tmp_path_factory.mktemp("planted") / "model")
+    model, path = boosting.fit_boosted(examples, FEW_ROUNDS), str(tmp_path_factory.mktemp("planted") / "model")
     model.save(spark, path)
     return df, examples, model, path
 
@@ -66,12 +67,24 @@ def test_a_shared_fit_scores_candidates_as_their_own_fits_would(planted):
     df, examples, model, _ = planted
     shorter = replace(FEW_ROUNDS, trees=2)
     reordered = Examples.of(df.orderBy(F.desc("a")).repartition(3), examples.preparation, "y", "key")
-    own_fits = (trees.fit_boosted(reordered, shorter), model)
+    own_fits = (boosting.fit_boosted(reordered, shorter), model)
     expected = [fit.predict(df).agg(F.avg(F.pow(F.col("y") - F.col("prediction"), 2))).first()[0] for fit in own_fits]
     trials = search.search([shorter, FEW_ROUNDS], [search.Fold(examples, examples)])
     assert [trial.loss for trial in trials] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("block_rounds", [1, 3])
+def test_each_tree_holds_the_mean_residuals_from_the_start_of_its_block(planted, block_rounds):
+    df, examples, _, _ = planted
+    settings = Boosting(depth=2, learning_rate=0.3, row_share=1.0, block_rounds=block_rounds)
+    booster, y = boosting.Booster(examples, settings), df.toPandas().y
+    so_far = [y * 0 + y.mean(), *(booster.after(rounds).predict(df).toPandas().prediction for rounds in range(1, 5))]
+    for done in range(4):
+        added = (so_far[done + 1] - so_far[done]) / settings.learning_rate
+        residuals = y - so_far[done - done % block_rounds]
+        assert list(added) == pytest.approx(list(residuals.groupby(added.round(9)).transform("mean")), abs=1e-6)
+
+
 def test_importance_finds_the_signal_and_ignores_a_constant(spark, planted):
     ranking = tree_importance(spark, planted[3])
     assert ranking[0]["feature"] == "a" and sum(entry["gain_share"] for entry in ranking) == pytest.approx(1)
@@ -112,8 +125,8 @@ def test_shapley_values_equal_the_sum_over_all_subsets(spark, planted, rows):
 
 
 def test_patience_ends_the_search_for_a_better_round():
-    assert trees.best_round([5, 3, 3, 4, 1], patience=2) == 2
-    assert trees.best_round([5, 3, 3, 4, 1], patience=3) == 5
+    assert boosting.best_round([5, 3, 3, 4, 1], patience=2) == 2
+    assert boosting.best_round([5, 3, 3, 4, 1], patience=3) == 5
 
 
 def test_candidates_are_distinct_repeatable_and_checked():

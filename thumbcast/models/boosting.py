@@ -1,0 +1,166 @@
+"""Gradient boosting in blocks of rounds, with MLlib growing the trees.
+
+Each round adds one tree, shrunk by the learning rate. Since that moves the residuals only a little, the trees of
+several consecutive rounds are grown together, each on its own sample, from the residuals at the start of their block.
+They then share every pass over the table, whereas ``GBTRegressor`` makes a pass for each level of each tree. Unlike
+it, this loop can also be continued, which early stopping with patience needs.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from thumbcast.models.trees import SPLIT_CANDIDATES, Examples, TreeModel
+from thumbcast.operators.quantiles import quantile_values
+from thumbcast.workspace import checkpoint
+
+PATIENCE = 50
+MAX_BLOCK_ROUNDS = 50
+
+
+@dataclass(frozen=True, order=True)
+class Boosting:
+    """Settings of a boosted model, which ``min_leaf_rows`` and ``min_gain`` regularise.
+
+    A ``block_rounds`` of 1 refreshes the residuals after every tree; 0 chooses the block from the learning rate.
+    """
+
+    trees: int = 200
+    depth: int = 6
+    learning_rate: float = 0.1
+    row_share: float = 0.8
+    column_share: float = 0.8
+    min_leaf_rows: int = 1
+    min_gain: float = 0.0
+    loss: Literal["squared", "absolute", "logistic"] = "squared"
+    block_rounds: int = 0
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if self.loss not in ("squared", "absolute", "logistic"):
+            raise ValueError(f"unknown loss {self.loss!r}; choose squared, absolute or logistic")
+        if self.trees < 1 or self.block_rounds < 0 or not 0 < self.learning_rate <= 1:
+            raise ValueError("boosting needs at least one tree and a learning rate above 0 and at most 1")
+
+    @property
+    def block(self) -> int:
+        """The rounds grown together: at most one full step in all, or half of one if their trees see the same rows."""
+        step = 1.0 if self.row_share < 1 else 0.5
+        return self.block_rounds or max(1, min(int(step / self.learning_rate), MAX_BLOCK_ROUNDS))
+
+
+EARLY_STOPPING = Boosting(trees=1000, learning_rate=0.05)
+
+
+class Booster:
+    """A boosted model in the making. Its rows and their predictions so far are checkpointed between blocks."""
+
+    def __init__(self, train: Examples, settings: Boosting):
+        self._preparation, self._settings = train.preparation, settings
+        self._base = _best_constant(train, settings.loss)
+        self._rows = train.rows.withColumn("so_far", F.lit(self._base))
+        self._trees = []
+
+    def after(self, rounds: int) -> TreeModel:
+        """The model as of a round, growing as many more blocks as that takes."""
+        while len(self._trees) < rounds:
+            self._grow_block()
+        # Only the JVM class can be built from given trees.
+        gateway = self._rows.sparkSession.sparkContext._gateway
+        regression = gateway.jvm.org.apache.spark.ml.regression
+        trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+        weights = gateway.new_array(gateway.jvm.double, rounds)
+        for place, tree in enumerate(self._trees[:rounds]):
+            trees[place], weights[place] = tree, float(self._settings.learning_rate)
+        ensemble = regression.GBTRegressionModel("boosted", trees, weights, len(self._preparation.input_names))
+        return TreeModel(self._preparation, GBTRegressionModel(ensemble), self._base)
+
+    def _grow_block(self) -> None:
+        settings = self._settings
+        if self._trees:
+            self._rows = checkpoint(self._rows)
+        learner = RandomForestRegressor(
+            labelCol="descent",
+            numTrees=settings.block,
+            maxDepth=settings.depth,
+            bootstrap=False,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.column_share)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=settings.min_gain,
+            maxBins=SPLIT_CANDIDATES,
+            seed=hash((settings.seed, len(self._trees))) % 2**31,
+        )
+        block = learner.fit(self._rows.withColumn("descent", self._descent()))
+        self._trees += block._java_obj.trees()
+        # The block predicts the mean of its trees.
+        advanced = f"so_far + {settings.block * settings.learning_rate!r}D * prediction AS so_far"
+        self._rows = block.transform(self._rows).selectExpr("features", "label", advanced)
+
+    def _descent(self) -> Column:
+        """The negative gradient of the loss, scaled so that adding all of it is about one full step."""
+        if self._settings.loss == "squared":
+            return F.expr("label - so_far")
+        if self._settings.loss == "logistic":
+            return F.expr("4 * (label - 1 / (1 + exp(-so_far)))")
+        typical = self._rows.selectExpr("float(pow(avg(sqrt(abs(label - so_far))), 2))").first()[0]
+        return typical * F.expr("sign(label - so_far)")
+
+
+def fit_boosted(train: Examples, settings: Boosting = Boosting()) -> TreeModel:
+    """Gradient-boosted trees. With the logistic loss, labels are 0 or 1 and predictions are log odds."""
+    return Booster(train, settings).after(settings.trees)
+
+
+def loss_per_round(model: TreeModel, examples: Examples, loss: str = "squared") -> list[float]:
+    """The mean squared or absolute error of a boosted model after each of its rounds, from one pass."""
+    return list(
+        model.ensemble.evaluateEachIteration(examples.rows.withColumn("label", F.col("label") - model.base), loss)
+    )
+
+
+def learning_curve(model: TreeModel, train: Examples, validation: Examples) -> list[dict]:
+    """The train and validation RMSE after each round."""
+    losses = zip(loss_per_round(model, train), loss_per_round(model, validation))
+    return [
+        {"round_no": number, "train_rmse": math.sqrt(seen), "validation_rmse": math.sqrt(unseen)}
+        for number, (seen, unseen) in enumerate(losses, start=1)
+    ]
+
+
+def best_round(losses: Sequence[float], patience: int) -> int:
+    """The round, from 1, with the lowest loss before ``patience`` rounds in a row fail to beat it."""
+    best = 0
+    for current, loss in enumerate(losses):
+        if current - best > patience:
+            break
+        if loss < losses[best]:
+            best = current
+    return best + 1
+
+
+def fit_early_stopping(
+    train: Examples, validation: Examples, settings: Boosting = EARLY_STOPPING, patience: int = PATIENCE
+) -> tuple[TreeModel, list[dict]]:
+    """The boosted model as of its best validation round, and the learning curve up to where patience ran out."""
+    if not validation.count:
+        raise ValueError("early stopping needs validation rows")
+    booster, rounds, best = Booster(train, settings), 0, 1
+    while rounds < (rounds := min(best + patience, settings.trees)):
+        longest = booster.after(rounds)
+        best = best_round(loss_per_round(longest, validation), patience)
+    curve = [{**point, "is_best": point["round_no"] == best} for point in learning_curve(longest, train, validation)]
+    return booster.after(best), curve
+
+
+def _best_constant(train: Examples, loss: str) -> float:
+    """The constant with the least loss. Single precision hides the order of addition, so that fits repeat exactly."""
+    if loss == "absolute":
+        return quantile_values(train.for_training(), "label", [0.5])[0]
+    mean = train.for_training().selectExpr("float(avg(label))").first()[0]
+    return mean if loss == "squared" else math.log((mean * train.count + 0.5) / ((1 - mean) * train.count + 0.5))

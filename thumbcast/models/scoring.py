@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from thumbcast import files
 from thumbcast.models.base import DESCRIPTION_FILE, Model
+from thumbcast.models.classifier import TreeClassifier
 from thumbcast.models.linear import LinearModel
 from thumbcast.models.network import NetworkModel
-from thumbcast.models.trees import TreeClassifier, TreeModel
+from thumbcast.models.trees import TreeModel
 from thumbcast.operators.cleaning import align_features
 from thumbcast.operators.preparation import Preparation
 

@@ -1,46 +1,25 @@
-"""Random forests and gradient-boosted trees, trained by MLlib."""
+"""Ensembles of regression trees grown by MLlib: their training rows, the fitted model, and random forests."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Any, Literal, TypeVar
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbcast.frames import collect_small
 from thumbcast.models.base import Model
-from thumbcast.models.partitions import partition_for_training, run_concurrently
+from thumbcast.models.partitions import partition_for_training
 from thumbcast.operators.preparation import Preparation
 from thumbcast.workspace import checkpoint
 
 SPLIT_CANDIDATES = 64
 MAX_TREE_LEVELS = SPLIT_CANDIDATES - 1
-MAX_CLASSES = 100
 TREES_FOLDER = "trees"
 
 # A forest grows all its trees at once, so even a small table gives several tasks enough to do.
-_FOREST_PARTITIONS = 8
-
-Boosted = TypeVar("Boosted", GBTRegressionModel, GBTClassificationModel)
-
-
-@dataclass(frozen=True, order=True)
-class Boosting:
-    """Settings of a boosted model. ``min_leaf_rows`` and ``min_gain`` regularise it; MLlib has no leaf penalties."""
-
-    trees: int = 200
-    depth: int = 6
-    learning_rate: float = 0.1
-    row_share: float = 0.8
-    column_share: float = 0.8
-    min_leaf_rows: int = 1
-    min_gain: float = 0.0
-    loss: Literal["squared", "absolute"] = "squared"
-    seed: int = 42
+_FOREST_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -54,10 +33,6 @@ class Forest:
     seed: int = 42
 
 
-EARLY_STOPPING = Boosting(trees=1000, learning_rate=0.05)
-PATIENCE = 50
-
-
 @dataclass(frozen=True)
 class Examples:
     """Prepared rows ``(features, label)``, checkpointed so that any number of fits can read them."""
@@ -71,7 +46,7 @@ class Examples:
         """Assemble the rows of a table whose ``key`` is unique and whose ``target`` is finite."""
         count = df.count()
         placed = partition_for_training(df.select(key, target, *preparation.features), key, count, partitions)
-        rows = placed.select(_feature_vector(preparation), F.col(target).cast("double").alias("label"))
+        rows = placed.select(feature_vector(preparation), F.col(target).cast("double").alias("label"))
         return cls(preparation, checkpoint(rows), count)
 
     @classmethod
@@ -88,14 +63,21 @@ class Examples:
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A regression forest or boosted ensemble."""
+    """A constant ``base`` plus the output of a forest or of boosted trees."""
 
     kind = "trees"
     ensemble: GBTRegressionModel | RandomForestRegressionModel
+    base: float = 0.0
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        scored = self.ensemble.transform(df.drop(name).select("*", _feature_vector(self.preparation)))
-        return scored.drop("features").withColumnRenamed("prediction", name)
+        return self.predict_assembled(
+            df.drop(name).select("*", feature_vector(self.preparation)), name
+        ).drop("features")
+
+    def predict_assembled(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction to rows that already have their ``features`` vector."""
+        scored = self.ensemble.setPredictionCol("_trees").transform(rows)
+        return scored.withColumn(name, F.col("_trees") + self.base).drop("_trees")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the variance reduction, as MLlib measures it."""
@@ -104,51 +86,12 @@ class TreeModel(Model):
     def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
         self.ensemble.save(f"{path}/{TREES_FOLDER}")
         boosted, weights = isinstance(self.ensemble, GBTRegressionModel), self.ensemble.treeWeights
-        return {"boosted": boosted, "tree_weights": weights if boosted else [1 / len(weights)] * len(weights)}
+        return {"boosted": boosted, "base": self.base, "tree_weight": weights[0] if boosted else 1 / len(weights)}
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, preparation: Preparation, parameters: dict[str, Any]) -> Model:
         ensemble_type = GBTRegressionModel if parameters["boosted"] else RandomForestRegressionModel
-        return cls(preparation, ensemble_type.load(f"{path}/{TREES_FOLDER}"))
-
-
-@dataclass(frozen=True)
-class TreeClassifier(Model):
-    """One boosted ensemble per class against the rest; the largest margin wins, the smaller class on ties."""
-
-    kind = "classifier"
-    ensembles: dict[int, GBTClassificationModel]
-
-    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        return self.classify(df.select("*", _feature_vector(self.preparation)), name).drop("features")
-
-    def classify(self, assembled: DataFrame, name: str) -> DataFrame:
-        """Add the class of rows that already have their ``features`` vector."""
-        scored, votes = assembled, []
-        margin = vector_to_array(F.col("rawPrediction"))[1]
-        for place, (label, ensemble) in enumerate(self.ensembles.items()):
-            scored = ensemble.transform(scored).select(*scored.columns, margin.alias(f"_margin{place}"))
-            votes.append(F.struct((-F.col(f"_margin{place}")).alias("doubt"), F.lit(label).alias("label")))
-        return scored.select(*assembled.columns, F.array_min(F.array(*votes))["label"].alias(name))
-
-    def first_rounds(self, rounds: int) -> "TreeClassifier":
-        """The classifier as it was after some rounds."""
-        return replace(self, ensembles={label: _first_trees(model, rounds) for label, model in self.ensembles.items()})
-
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the variance reduction, averaged over the classes."""
-        shares = sum(model.featureImportances.toArray() for model in self.ensembles.values())
-        return dict(zip(self.preparation.input_names, (shares / (shares.sum() or 1)).tolist()))
-
-    def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
-        run_concurrently(spark, lambda label: self.ensembles[label].save(f"{path}/class-{label}"), self.ensembles)
-        return {"classes": list(self.ensembles)}
-
-    @classmethod
-    def restore(cls, spark: SparkSession, path: str, preparation: Preparation, parameters: dict[str, Any]) -> Model:
-        classes = parameters["classes"]
-        ensembles = run_concurrently(spark, lambda label: GBTClassificationModel.load(f"{path}/class-{label}"), classes)
-        return cls(preparation, dict(zip(classes, ensembles)))
+        return cls(preparation, ensemble_type.load(f"{path}/{TREES_FOLDER}"), parameters["base"])
 
 
 def fit_forest(
@@ -168,88 +111,7 @@ def fit_forest(
     return TreeModel(preparation, forest.fit(examples.for_training()))
 
 
-def fit_boosted(train: Examples, settings: Boosting = Boosting()) -> TreeModel:
-    """Gradient-boosted regression trees. The first tree is the starting estimate; the rate shrinks the later ones."""
-    # MLlib fits each tree to twice the residual, the gradient of the squared loss, which doubles its step.
-    step = settings.learning_rate / 2 if settings.loss == "squared" else settings.learning_rate
-    booster = GBTRegressor(lossType=settings.loss, stepSize=step, **_booster_options(settings))
-    return TreeModel(train.preparation, booster.fit(train.for_training()))
-
-
-def fit_classifier(train: Examples, settings: Boosting = Boosting()) -> TreeClassifier:
-    """A boosted classifier for the integer classes that occur in the training rows."""
-    rows = train.for_training()
-    labels = collect_small(rows.select("label").distinct(), "classes", MAX_CLASSES)
-    classes = sorted(int(row["label"]) for row in labels)
-
-    def against_the_rest(label: int) -> GBTClassificationModel:
-        booster = GBTClassifier(stepSize=settings.learning_rate, **_booster_options(settings))
-        return booster.fit(rows.withColumn("label", (F.col("label") == label).cast("double")))
-
-    ensembles = run_concurrently(rows.sparkSession, against_the_rest, classes)
-    return TreeClassifier(train.preparation, dict(zip(classes, ensembles)))
-
-
-def loss_per_round(model: TreeModel, examples: Examples, loss: str = "squared") -> list[float]:
-    """The mean loss of a boosted model after each of its rounds, from one pass over the examples."""
-    return list(model.ensemble.evaluateEachIteration(examples.rows, loss))
-
-
-def learning_curve(model: TreeModel, train: Examples, validation: Examples) -> list[dict]:
-    """The train and validation RMSE after each round."""
-    losses = zip(loss_per_round(model, train), loss_per_round(model, validation))
-    return [
-        {"round_no": number, "train_rmse": math.sqrt(seen), "validation_rmse": math.sqrt(unseen)}
-        for number, (seen, unseen) in enumerate(losses, start=1)
-    ]
-
-
-def best_round(losses: Sequence[float], patience: int) -> int:
-    """The round, from 1, with the lowest loss before ``patience`` rounds in a row fail to beat it."""
-    best = 0
-    for current, loss in enumerate(losses):
-        if current - best > patience:
-            break
-        if loss < losses[best]:
-            best = current
-    return best + 1
-
-
-def fit_early_stopping(
-    train: Examples, validation: Examples, settings: Boosting = EARLY_STOPPING, patience: int = PATIENCE
-) -> tuple[TreeModel, list[dict]]:
-    """The boosted model as of its best validation round, and the learning curve up to where patience ran out.
-
-    MLlib can neither wait out a bad round nor continue a fit. So a short fit is tried first, and a longer one, whose
-    first rounds are the same, only if the error was still falling.
-    """
-    if not validation.count:
-        raise ValueError("early stopping needs validation rows")
-    horizon = min(4 * patience, settings.trees)
-    while True:
-        model = fit_boosted(train, replace(settings, trees=horizon))
-        curve = learning_curve(model, train, validation)
-        best = best_round([point["validation_rmse"] for point in curve], patience)
-        if best + patience <= horizon or horizon == settings.trees:
-            curve = [{**point, "is_best": point["round_no"] == best} for point in curve[: best + patience]]
-            return replace(model, ensemble=_first_trees(model.ensemble, best)), curve
-        horizon = min(math.ceil(2.25 * horizon), settings.trees)
-
-
-def _booster_options(settings: Boosting) -> dict[str, Any]:
-    return {
-        "maxIter": settings.trees,
-        "maxDepth": settings.depth,
-        "subsamplingRate": settings.row_share,
-        "featureSubsetStrategy": str(float(settings.column_share)),
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "minInfoGain": settings.min_gain,
-        "maxBins": SPLIT_CANDIDATES,
-        "seed": settings.seed,
-    }
-
-
-def _feature_vector(preparation: Preparation) -> Column:
+def feature_vector(preparation: Preparation) -> Column:
     """The column ``features``, with the metadata that tells MLlib which inputs are unordered categories."""
     attributes = {"numeric": [], "nominal": []}
     for place, name in enumerate(preparation.input_names):
@@ -260,13 +122,3 @@ def _feature_vector(preparation: Preparation) -> Column:
     described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}}
     metadata = {"ml_attr": {**described, "num_attrs": len(preparation.input_names)}}
     return array_to_vector(F.array(*preparation.inputs.values())).alias("features", metadata=metadata)
-
-
-def _first_trees(ensemble: Boosted, count: int) -> Boosted:
-    """An ensemble cut off after ``count`` trees. Only the JVM class offers the constructor that avoids a refit."""
-    if count >= ensemble.getNumTrees:
-        return ensemble
-    fitted = ensemble._java_obj
-    trees, weights = fitted.trees()[:count], fitted.treeWeights()[:count]
-    constructor = getattr(SparkSession.active()._jvm, fitted.getClass().getName())
-    return type(ensemble)(constructor(fitted.uid(), trees, weights, fitted.numFeatures()))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from thumbcast.columns import ALL_FEATURES, TARGET
 from thumbcast.frames import spread
+from thumbcast.models.boosting import Boosting, fit_boosted
 from thumbcast.models.scoring import load_model
-from thumbcast.models.trees import Boosting, Examples, fit_boosted
+from thumbcast.models.trees import Examples
 from thumbcast.operators import engagement
 from thumbcast.operators.cleaning import filter_eligible
 from thumbcast.operators.features import log_features
