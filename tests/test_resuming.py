@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
-from thumbcast.plans import collection, collection_sql, engagement, engagement_sql, text, text_sql
+from thumbcast.plans import collection, collection_sql, engagement, engagement_sql, shards, text, text_sql
 from thumbcast.sources import runs
 from thumbcast.sources.ranges import RowRange, read_parts
 from thumbcast.sources.runs import latest_run
@@ -64,6 +64,16 @@ def test_a_video_listed_again_in_a_later_range_is_collected_once(spark, small_da
     assert latest_run(spark, output).figures["errors_rows"] == failed.num_rows
 
 
+def test_the_finished_shards_of_a_resumed_run_feed_the_next_job(spark, small_data, output, monkeypatch):
+    stop_after_writes(monkeypatch, 1)
+    with pytest.raises(Stopped):
+        collection.collect_video_metadata(spark, small_data, output)
+    collected = collection.collect_video_metadata(spark, small_data, output, resume=True, rows_per_shard=30)
+    lines = shards.read_mixed_shards(spark, {"metadata_shards": latest_run(spark, output).parts_path("metadata")})
+    assert lines.count() == collected.count()
+    assert {row.source_file for row in lines.collect()} == {"metadata_1-30", "metadata_31-60"}
+
+
 def test_appended_ranges_equal_one_run_and_a_new_run_replaces_them(spark, small_data, output):
     text.score_descriptions(spark, small_data, output, start=20, end=30)
     appended = text.score_descriptions(spark, small_data, output, append=True)

@@ -99,7 +99,7 @@ def test_shards_are_matched_by_name_and_bad_ones_skipped(spark, tmp_path):
 
 
 def test_csv_rows_without_a_position_are_numbered_in_file_order(spark, tmp_path):
-    write_files(tmp_path / "scored_comments", {"2.csv": "video_id\nc\na\nlong\n", "1.csv": "video_id\nz\ny\n"})
+    write_files(tmp_path / "scored_comments", {"2.csv": "video_id\nc\na\nlong\n", "1.csv": "video_id,a.b\nz,\ny,\n"})
     lines = load(spark, str(tmp_path), "scored_comments", ["line_id", "video_id", "source_file"])
     assert [row[1:] for row in sorted(lines.collect())] == [
         *((key, "1.csv") for key in ("z", "y")),

@@ -14,6 +14,8 @@ from thumbcast.operators.features import log_features
 from thumbcast.plans import collection, collection_sql, engagement_sql, serving, text_sql
 from thumbcast.sources.runs import Folder, latest_run
 from thumbcast.sources.schemas import TABLES
+from thumbcast.sources.sinks import write_table
+from thumbcast.sources.tables import load
 from thumbcast.streaming import jobs
 
 NEW_KEYS = f"""
@@ -60,6 +62,14 @@ def test_a_stream_equals_one_pass(spark, odd_data, output, monkeypatch, job, tab
     assert_same_rows(run_with_a_crash(spark, job, table, odd_data, output, monkeypatch), run_sql(sql, odd_data))
 
 
+def test_csv_shards_stream_one_file_at_a_time(spark, small_data, output):
+    write_table(load(spark, small_data, "scored_comments").repartition(2), f"{output}-inbox", "csv")
+    inputs = {"scored_comments": f"{output}-inbox"}
+    rollup = jobs.stream_sentiment_rollup(spark, inputs, output, file_format="csv", files_per_batch=1)
+    assert_same_rows(rollup, run_sql(engagement_sql.VIDEO_SENTIMENT, small_data))
+    assert latest_run(spark, output).figures["batches"] == 2
+
+
 def test_each_request_is_answered_once(spark, odd_data, output, monkeypatch):
     answers = run_with_a_crash(spark, jobs.stream_request_predictions, "score_requests", odd_data, output, monkeypatch)
     model = load_model(spark, serving.save_counter_model(Folder(spark, f"{output}-batch"), odd_data))

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thumbcast.models.trees import SPLIT_CANDIDATES, Examples, TreeModel
+from thumbcast.models.trees import SPLIT_CANDIDATES, Examples, TreeGrower, TreeModel
 from thumbcast.operators.quantiles import quantile_values
 from thumbcast.workspace import checkpoint
 
@@ -64,43 +64,33 @@ class Booster:
         self._preparation, self._settings = train.preparation, settings
         self._base = _best_constant(train, settings.loss)
         self._rows = train.rows.withColumn("so_far", F.lit(self._base))
-        self._trees = []
+        self._grower = TreeGrower(
+            RandomForestRegressor(
+                labelCol="descent",
+                numTrees=settings.block,
+                maxDepth=settings.depth,
+                bootstrap=False,
+                subsamplingRate=settings.row_share,
+                featureSubsetStrategy=str(float(settings.column_share)),
+                minInstancesPerNode=settings.min_leaf_rows,
+                minInfoGain=settings.min_gain,
+                maxBins=SPLIT_CANDIDATES,
+            )
+        )
 
     def after(self, rounds: int) -> TreeModel:
         """The model as of a round, growing as many more blocks as that takes."""
-        while len(self._trees) < rounds:
+        while len(self._grower) < rounds:
             self._grow_block()
-        # Only the JVM class can be built from given trees.
-        gateway = self._rows.sparkSession.sparkContext._gateway
-        regression = gateway.jvm.org.apache.spark.ml.regression
-        trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
-        weights = gateway.new_array(gateway.jvm.double, rounds)
-        for place, tree in enumerate(self._trees[:rounds]):
-            trees[place], weights[place] = tree, float(self._settings.learning_rate)
-        ensemble = regression.GBTRegressionModel("boosted", trees, weights, len(self._preparation.input_names))
-        return TreeModel(self._preparation, GBTRegressionModel(ensemble), self._base)
+        return TreeModel(self._preparation, self._grower.ensemble(rounds, self._settings.learning_rate), self._base)
 
     def _grow_block(self) -> None:
-        settings = self._settings
-        if self._trees:
+        settings, grown = self._settings, len(self._grower)
+        if grown:
             self._rows = checkpoint(self._rows)
-        learner = RandomForestRegressor(
-            labelCol="descent",
-            numTrees=settings.block,
-            maxDepth=settings.depth,
-            bootstrap=False,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.column_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=settings.min_gain,
-            maxBins=SPLIT_CANDIDATES,
-            seed=hash((settings.seed, len(self._trees))) % 2**31,
-        )
-        block = learner.fit(self._rows.withColumn("descent", self._descent()))
-        self._trees += block._java_obj.trees()
-        # The block predicts the mean of its trees.
+        fitted = self._grower.grow(self._rows.withColumn("descent", self._descent()), hash((settings.seed, grown)))
         advanced = f"so_far + {settings.block * settings.learning_rate!r}D * prediction AS so_far"
-        self._rows = block.transform(self._rows).selectExpr("features", "label", advanced)
+        self._rows = fitted.selectExpr("features", "label", advanced)
 
     def _descent(self) -> Column:
         """The negative gradient of the loss, scaled so that adding all of it is about one full step."""

@@ -94,6 +94,37 @@ class TreeModel(Model):
         return cls(preparation, ensemble_type.load(f"{path}/{TREES_FOLDER}"), parameters["base"])
 
 
+class TreeGrower:
+    """Gathers the trees of successive forest fits, and joins them into one weighted ensemble.
+
+    It keeps MLlib's JVM objects as they are: only those can be assembled from given trees, and wrapping each fit as
+    a Python model would cost some two thousand calls into the JVM.
+    """
+
+    def __init__(self, learner: RandomForestRegressor):
+        # The Python estimator is kept too, because it releases its JVM object when it is discarded.
+        self._learner, self._jvm_learner, self._trees = learner, learner._to_java(), []
+
+    def __len__(self) -> int:
+        return len(self._trees)
+
+    def grow(self, rows: DataFrame, seed: int) -> DataFrame:
+        """Fit more trees, and return the rows with the mean ``prediction`` of these trees alone."""
+        forest = self._jvm_learner.setSeed(seed % 2**31).fit(rows._jdf)
+        self._trees += forest.trees()
+        return DataFrame(forest.transform(rows._jdf), rows.sparkSession)
+
+    def ensemble(self, count: int, weight: float) -> GBTRegressionModel:
+        """The sum of the first ``count`` trees, each times ``weight``."""
+        gateway = SparkSession.active().sparkContext._gateway
+        regression = gateway.jvm.org.apache.spark.ml.regression
+        trees = gateway.new_array(regression.DecisionTreeRegressionModel, count)
+        weights = gateway.new_array(gateway.jvm.double, count)
+        gateway.jvm.java.util.Arrays.fill(weights, float(weight))
+        trees[:] = self._trees[:count]
+        return GBTRegressionModel(regression.GBTRegressionModel("boosted", trees, weights, trees[0].numFeatures()))
+
+
 def fit_forest(
     train: DataFrame, preparation: Preparation, target: str, key: str, settings: Forest = Forest()
 ) -> TreeModel:

@@ -13,6 +13,7 @@ from thumbcast.functions.payloads import statistics_counters, text_members
 from thumbcast.operators.cleaning import error_log
 from thumbcast.operators.ordering import latest_per_key, row_range
 from thumbcast.operators.skew import skew_join
+from thumbcast.workspace import checkpoint
 
 COMMENTS_PER_VIDEO = 50
 METADATA_FIELDS = ("duration", "genre")
@@ -79,7 +80,7 @@ def latest_metadata(fetches: DataFrame, fields: Sequence[str] = METADATA_FIELDS)
 def ingest_metadata(videos: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every list row with its key, its fields from :func:`latest_metadata` and the ``problems`` met, if any."""
     fields = metadata.drop("video_id").columns
-    keyed = infer_key(videos, "row_index", "strict")
+    keyed = checkpoint(infer_key(videos, "row_index", "strict"))
     joined = skew_join(keyed, metadata.withColumn("fetched", F.lit(True)), "video_id", "left")
     problems = (
         F.when(F.col("video_id").isNull(), F.array(F.lit("no_key")))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thumbcast.columns import quoted
 from thumbcast.frames import broadcast_if_small
 from thumbcast.functions.core import ColumnOrName, all_of, as_column
 from thumbcast.workspace import checkpoint
@@ -28,6 +29,7 @@ def with_ordinal(df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[s
     runs = rows.groupBy(F.col("_task").alias("_run"), *(F.col(name).alias(key) for name, key in zip(by, keys))).agg(
         F.max("_id").alias("_last_id"), F.count("*").alias("_length")
     )
+    # The constant last key lets one window specification serve grouped and ungrouped tables alike.
     group = Window.partitionBy(*keys, F.col("_run").isNotNull())
     offsets = runs.select(
         "_run",
@@ -36,9 +38,8 @@ def with_ordinal(df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[s
         F.sum("_length").over(group).alias(GROUP_ROWS),
     )
     same_group = all_of(F.col(name).eqNullSafe(F.col(key)) for name, key in zip(by, keys))
-    return rows.join(broadcast_if_small(offsets), (F.col("_task") == F.col("_run")) & same_group).select(
-        *df.columns, (F.col("_id") + F.col("_offset")).alias(ORDINAL), GROUP_ROWS
-    )
+    placed = rows.join(broadcast_if_small(offsets), (F.col("_task") == F.col("_run")) & same_group)
+    return placed.select(*map(quoted, df.columns), (F.col("_id") + F.col("_offset")).alias(ORDINAL), GROUP_ROWS)
 
 
 def shuffled_order(key: str, seed: int | Column) -> list[Column]:

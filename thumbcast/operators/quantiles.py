@@ -63,7 +63,8 @@ def exact_quantiles(
     """One row per group that has finite values: ``by``, their number ``n`` and a column per named probability.
 
     Quantiles are interpolated linearly at position ``p * (n - 1)``. If the groups need more than ``max_cells``
-    cells, the values go through a distributed sort instead.
+    cells, the values go through a distributed sort instead. ``df`` is read several times, so checkpoint it first
+    if it is costly or could come out differently.
     """
     values = df.where(is_finite(value)).select(*by, finite(value).alias("_value"))
     first_pass = collect_if_small(_count_cells(values, by, _magnitude("_value")), max_cells)

@@ -32,7 +32,7 @@ SHARD = "shard"
 FILE_ORDER = "file_order"
 
 # Left at its default, the second escape character would swallow NUL characters next to quotes.
-_READ_OPTIONS = {**DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True, "recursiveFileLookup": True}
+READ_OPTIONS = {**DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True, "recursiveFileLookup": True}
 _NULL_MARK = "\x00absent\x00"
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -116,7 +116,7 @@ def scan_written(spark: SparkSession, paths: Sequence[str], schema: StructType)
 
 def _scan_text(spark: SparkSession, paths: Sequence[str], names: Sequence[str], **options) -> DataFrame:
     schema = reduce(lambda struct, name: struct.add(name, StringType()), names, StructType())
-    return spark.read.schema(schema).options(**_READ_OPTIONS, **options).csv(list(paths))
+    return spark.read.schema(schema).options(**READ_OPTIONS, **options).csv(list(paths))
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

@@ -93,6 +93,10 @@ class Folder:
         """The finished parts, in the order of their names."""
         return [self.part(name) for name in self.part_names()]
 
+    def parts_path(self, name: str) -> str:
+        """A glob of the output ``name`` in every finished part, which another job can take as its input."""
+        return self.path("{" + ",".join(part.root.rpartition("/")[2] for part in self.parts()) + "}/" + name)
+
     def stage(self, name: str, work: Callable[["Folder"], Any]) -> "Folder":
         """The part ``name``, which ``work`` fills only if an earlier attempt did not finish it."""
         if not self.part(name):

@@ -11,13 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from thumbcast.sources.delimited import READ_OPTIONS
 from thumbcast.sources.keyed import KeyedTable
 from thumbcast.sources.ranges import read_parts
 from thumbcast.sources.runs import Folder
 from thumbcast.sources.schemas import schema_of
 from thumbcast.sources.tables import Inputs, locate
 
-STREAM_FORMATS = ("parquet", "json")
+# A stream cannot look at headers first, so a CSV file whose header is not the declared one is an error.
+STREAM_FORMATS = {"parquet": {}, "json": {}, "csv": {**READ_OPTIONS, "header": True, "enforceSchema": False}}
 
 # Spark would otherwise ignore a file whose modification time lies a week before the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
@@ -32,7 +34,7 @@ def stream_table(
     reader = spark.readStream.schema(schema_of(table)).options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(locate(spark, inputs, table), file_format)
+    return reader.load(locate(spark, inputs, table), file_format, **STREAM_FORMATS[file_format])
 
 
 def first_occurrences(stream: DataFrame, key: str) -> DataFrame:
