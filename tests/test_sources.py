@@ -107,6 +107,12 @@ def test_csv_rows_without_a_position_are_numbered_in_file_order(spark, tmp_path)
     ]
 
 
+def test_usual_names_are_resolved_in_any_format(spark):
+    given = local_frame(spark, [("k", "5", "x")], "ID STRING, Duration_Seconds STRING, GENRE STRING")
+    loaded = load(spark, {"metadata_shards": given}, "metadata_shards", ["video_id", "duration", "genre"])
+    assert loaded.first().asDict() == {"video_id": "k", "duration": "5", "genre": "x"}
+
+
 def test_a_column_that_a_shard_lacks_is_missing_in_all_its_rows(spark, tmp_path, output):
     path = write_files(
         tmp_path / "in", {"a.csv": "video_id,duration\nk,0\nk, N/A \n", "b.csv": "video_id,genre\nk,x\n"}

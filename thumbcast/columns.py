@@ -91,7 +91,8 @@ def find_column(available: Sequence[str], role: str, *, guess: bool = False) ->
 
 def resolve_column(available: Sequence[str], role: str, given: str | None = None) -> str:
     """The ``given`` column, or else the best guess for ``role``; an error if there is none."""
-    found = given or find_column(available, role, guess=True)
+    renamed_on_loading = given and given not in available and find_column([given], role)
+    found = given if given and not renamed_on_loading else find_column(available, role, guess=True)
     if found not in available:
         raise ValueError(f"no {given or role} column among: {', '.join(available)}")
     return found

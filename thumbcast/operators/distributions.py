@@ -79,7 +79,7 @@ def density_curve(df: DataFrame, value: str, by: Sequence[str] = (), points: int
 def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Per group: exact quartiles, the whiskers within ``k`` interquartile ranges, and the number of values beyond."""
     values = _finite_values(df, value, by)
-    quartiles = exact_quantiles(values, "_value", QUARTILES, by)
+    quartiles = broadcast_if_small(exact_quantiles(values, "_value", QUARTILES, by))
     reach = k * (F.col("q3") - F.col("q1"))
     too_low, too_high = F.col("_value") < F.col("q1") - reach, F.col("_value") > F.col("q3") + reach
     return (

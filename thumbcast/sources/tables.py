@@ -46,43 +46,43 @@ def format_of(spark: SparkSession, path: str) -> str:
     return next(kind for kind, suffixes in _FORMAT_SUFFIXES.items() if name.endswith(suffixes))
 
 
-def load_shards(
-    spark: SparkSession, inputs: Inputs, table: str, *, required: Sequence[str] = (), as_text: Sequence[str] = ()
-) -> Shards:
-    """A table with each row's ``shard``: its CSV file or, in other formats, its ``source_file`` column.
+def load(
+    spark: SparkSession, inputs: Inputs, table: str, columns: Sequence[str] = (), *, as_text: Sequence[str] = ()
+) -> DataFrame:
+    """A table, or the chosen columns of it, under their declared names. Absent columns are an error that names them.
 
     CSV columns named in ``as_text`` are left unconverted, for callers that report unreadable values themselves.
     """
-    source = locate(spark, inputs, table)
+    rows, position = _read(spark, inputs, table, (), as_text).rows, POSITIONS.get(table)
+    needs_position = position and position not in rows.columns and (position in columns or not columns)
+    if needs_position and FILE_ORDER in rows.columns:
+        rows = with_ordinal(rows, [FILE_ORDER]).withColumnRenamed(ORDINAL, position).drop(GROUP_ROWS)
+    if table in SHARDED_TABLES and "source_file" not in rows.columns:
+        rows = rows.withColumnRenamed(SHARD, "source_file")
+    require_columns(rows.columns, columns, table)
+    return rows.select(*dict.fromkeys(columns)) if columns else rows.drop(SHARD, FILE_ORDER)
+
+
+def load_shards(spark: SparkSession, inputs: Inputs, table: str, *, required: Sequence[str] = ()) -> Shards:
+    """A table's own columns with each row's ``shard``: its CSV file or, in other formats, its ``source_file``."""
+    shards = _read(spark, inputs, table, required, ())
+    return Shards(shards.rows.drop(FILE_ORDER), shards.skipped)
+
+
+def _read(spark: SparkSession, inputs: Inputs, table: str, required: Sequence[str], as_text: Sequence[str]) -> Shards:
+    source, declared = locate(spark, inputs, table), schema_of(table)
     kind = None if isinstance(source, DataFrame) else format_of(spark, source)
     if kind == "csv":
-        return _load_csv(spark, source, table, required, as_text)
+        schema = StructType([StructField(f.name, StringType()) if f.name in as_text else f for f in declared])
+        na_values = NULL_TOKENS if table in _HAVE_NULL_TOKENS else ()
+        return scan_shards(spark, source, schema, required=required, na_values=na_values)
+
     if kind == "json":
-        source = spark.read.schema(schema_of(table)).json(source, recursiveFileLookup=True)
+        source = spark.read.schema(declared).json(source, recursiveFileLookup=True)
     elif kind == "parquet":
         source = spark.read.parquet(source)
-    require_columns(source.columns, required, table)
-    shard = F.col("source_file") if "source_file" in source.columns else F.lit(table)
-    return Shards(source.withColumn(SHARD, shard), skipped={})
-
-
-def load(
-    spark: SparkSession, inputs: Inputs, table: str, columns: Sequence[str] = (), *, as_text: Sequence[str] = ()
-) -> DataFrame:
-    """A table, or the chosen columns of it. Absent columns are an error that names them."""
-    rows = load_shards(spark, inputs, table, as_text=as_text).rows
-    if "source_file" not in rows.columns and table in SHARDED_TABLES:
-        rows = rows.withColumnRenamed(SHARD, "source_file")
-    require_columns(rows.columns, columns, table)
-    return rows.select(*dict.fromkeys(columns)) if columns else rows.drop(SHARD)
-
-
-def _load_csv(spark: SparkSession, path: str, table: str, required: Sequence[str], as_text: Sequence[str]) -> Shards:
-    declared = schema_of(table) if table in TABLES else StructType()
-    schema = StructType([StructField(f.name, StringType()) if f.name in as_text else f for f in declared])
-    na_values = NULL_TOKENS if table in _HAVE_NULL_TOKENS else ()
-    shards = scan_shards(spark, path, schema, required=required, na_values=na_values)
-    rows, position = shards.rows, POSITIONS.get(table)
-    if position and position not in rows.columns:
-        rows = with_ordinal(rows, [FILE_ORDER]).withColumnRenamed(ORDINAL, position).drop(GROUP_ROWS)
-    return Shards(rows.drop(FILE_ORDER), shards.skipped)
+    found = {find_column(source.columns, name): name for name in declared.names if name not in source.columns}
+    rows = source.withColumnsRenamed({other: name for other, name in found.items() if other})
+    require_columns(rows.columns, required, table)
+    shard = F.col("source_file") if "source_file" in rows.columns else F.lit(table)
+    return Shards(rows.withColumn(SHARD, shard), skipped={})
