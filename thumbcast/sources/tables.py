@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from thumbcast import files
-from thumbcast.columns import require_columns
+from thumbcast.columns import find_column, require_columns
 from thumbcast.functions.text import NULL_TOKENS
 from thumbcast.operators.ordering import GROUP_ROWS, ORDINAL, with_ordinal
 from thumbcast.sources.delimited import CSV_SUFFIXES, FILE_ORDER, SHARD, Shards, scan_shards
-from thumbcast.sources.schemas import POSITIONS, SHARDED_TABLES, TABLES, schema_of
+from thumbcast.sources.schemas import POSITIONS, SHARDED_TABLES, schema_of
 
 Inputs = str | Mapping[str, str | DataFrame]
 
