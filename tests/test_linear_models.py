@@ -4,12 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import read_pandas, read_records
+from tests.support import r_squared, read_pandas, read_records
 from thumbcast.columns import ALL_FEATURES, BASE_FEATURES, FEATURE_TIERS
 from thumbcast.frames import local_frame
 from thumbcast.models.linear import RIDGE_PENALTIES, fit_linear
 from thumbcast.models.scoring import load_model, read_description
-from thumbcast.plans import linear_models, serving
+from thumbcast.plans import engagement, linear_models, selection, serving
 from thumbcast.sources.runs import latest_run
 
 
@@ -124,6 +124,18 @@ def test_a_saved_model_fills_and_aligns_another_table(spark, odd_data, labelled)
     assert scores.predicted_log.to_numpy() == pytest.approx((inputs @ weights).to_numpy())
 
 
+def test_the_built_feature_tables_serve_as_training_input(spark, data, output):
+    with_language = engagement.build_feature_table(spark, data, tier="tier3_linear")
+    result = linear_models.train_linear_model(spark, {"training_videos": with_language}, output, tier="tier3_linear")
+    test = result.where("split = 'test'").toPandas()
+    assert r_squared(test.actual_log, test.predicted_log) > 0.5
+    assert "desc_lang=en" in set(read_records(spark, output, "coefficients").feature)
+    assert serving.score_saved_model(spark, data, model=latest_run(spark, output).path("model")).count() == 500
+
+    merged = {"training_videos": engagement.merge_video_metadata(spark, data)}
+    assert selection.target_correlations(spark, merged).dropna().count() == len(ALL_FEATURES)
+
+
 def test_a_missing_model_fails_clearly(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot load a model"):
         load_model(spark, str(tmp_path))

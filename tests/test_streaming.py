@@ -11,16 +11,12 @@ from thumbcast import files
 from thumbcast.columns import PUBLIC_COUNTERS
 from thumbcast.models.scoring import load_model, score_batch
 from thumbcast.operators.features import log_features
-from thumbcast.plans import collection, collection_sql, engagement_sql, serving, text_sql
+from thumbcast.plans import collection, engagement_sql, serving, text_sql
 from thumbcast.sources.runs import Folder, latest_run
 from thumbcast.sources.schemas import TABLES
 from thumbcast.sources.sinks import write_table
 from thumbcast.sources.tables import load
-from thumbcast.streaming import jobs
-
-NEW_KEYS = f"""
-SELECT {collection_sql.LOOSE_KEY} AS video_id FROM score_requests WHERE video_id IS NOT NULL
-EXCEPT SELECT video_id FROM comment_fetches WHERE fetch_error IS NULL"""
+from thumbcast.streaming import jobs, jobs_sql
 
 
 def run_with_a_crash(spark, job, table, data, output, monkeypatch):
@@ -53,7 +49,7 @@ def run_with_a_crash(spark, job, table, data, output, monkeypatch):
     ("job", "table", "sql"),
     [
         (jobs.stream_description_scores, "videos", text_sql.SCORE_DESCRIPTIONS),
-        (jobs.stream_new_video_keys, "score_requests", NEW_KEYS),
+        (jobs.stream_new_video_keys, "score_requests", jobs_sql.REQUESTED_WITHOUT_DOWNLOAD),
         (jobs.stream_sentiment_rollup, "scored_comments", engagement_sql.VIDEO_SENTIMENT),
     ],
     ids=["descriptions", "keys", "rollup"],

@@ -19,17 +19,7 @@ from thumbcast.models.scoring import load_model
 from thumbcast.models.shapley import shapley_values
 from thumbcast.models.trees import Examples, Forest
 from thumbcast.operators.preparation import Preparation
-from thumbcast.plans import (
-    collection_sql,
-    end_to_end,
-    engagement,
-    engagement_sql,
-    selection,
-    serving,
-    tree_models,
-    tuning,
-)
-from thumbcast.plans.common_sql import strip
+from thumbcast.plans import end_to_end, engagement, engagement_sql, selection, serving, serving_sql, tree_models, tuning
 from thumbcast.sources.runs import latest_run
 from thumbcast.sources.tables import load
 
@@ -268,11 +258,8 @@ def test_the_whole_chain_restarts_and_its_model_serves_requests(spark, odd_data,
     estimates = serving.predict_requested_videos(spark, odd_data, model=model).toPandas()
     viewed = estimates[estimates.view_count > 0]
     assert np.corrcoef(viewed.predicted_log, np.log1p(viewed.view_count))[0, 1] > 0.6
-    extremes = f"""
-        SELECT video_id, first({strip("text")} ORDER BY round(compound, 12), comment_index) AS most_negative_text,
-            first({strip("text")} ORDER BY round(compound, 12) DESC, comment_index) AS most_positive_text
-        FROM ({collection_sql.LATEST_COMMENT_SCORES}) GROUP BY video_id"""
-    texts = run_sql(extremes, odd_data).to_pandas().set_index("video_id").reindex(estimates.video_id).fillna("")
+    extremes = run_sql(serving_sql.EXTREME_COMMENTS, odd_data).to_pandas()
+    texts = extremes.set_index("video_id").reindex(estimates.video_id).fillna("")
     assert estimates[texts.columns].to_numpy().tolist() == texts.to_numpy().tolist()
 
     explained = serving.explain_boosted_model(spark, odd_data, f"{output}-explained", model=model)

@@ -57,6 +57,7 @@ TARGET_DERIVED = (
 
 # The usual header names for each column, best first. Case is ignored.
 USUAL_NAMES = {
+    "row_no": ("row_no", "row_index"),
     "video_id": ("video_id", "video id", "videoid", "videoid_str", "video.id", "id"),
     "duration": ("duration", "video_duration", "length", "duration_seconds", "duration_sec"),
     "genre_id": ("genre_id", "genreid", "genre id", "genre", "category_id", "categoryid"),

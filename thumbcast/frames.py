@@ -1,7 +1,6 @@
 """Moving small tables in and out of Spark, always behind a check of their size."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +53,3 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
     return scan.repartition(cores, *keys) if narrow else scan
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a ``with`` block."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()

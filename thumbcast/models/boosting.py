@@ -22,6 +22,8 @@ from thumbcast.workspace import checkpoint
 PATIENCE = 50
 MAX_BLOCK_ROUNDS = 50
 
+_BLOCKS_PER_CHECKPOINT = 3
+
 
 @dataclass(frozen=True, order=True)
 class Boosting:
@@ -58,7 +60,7 @@ EARLY_STOPPING = Boosting(trees=1000, learning_rate=0.05)
 
 
 class Booster:
-    """A boosted model in the making. Its rows and their predictions so far are checkpointed between blocks."""
+    """A boosted model in the making. Its rows and their predictions so far are checkpointed every few blocks."""
 
     def __init__(self, train: Examples, settings: Boosting):
         self._preparation, self._settings = train.preparation, settings
@@ -86,7 +88,7 @@ class Booster:
 
     def _grow_block(self) -> None:
         settings, grown = self._settings, len(self._grower)
-        if grown:
+        if grown and grown % (settings.block * _BLOCKS_PER_CHECKPOINT) == 0:
             self._rows = checkpoint(self._rows)
         fitted = self._grower.grow(self._rows.withColumn("descent", self._descent()), hash((settings.seed, grown)))
         advanced = f"so_far + {settings.block * settings.learning_rate!r}D * prediction AS so_far"

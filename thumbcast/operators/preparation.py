@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from thumbcast.columns import require_columns
 from thumbcast.functions.core import nested_literal
@@ -93,18 +94,19 @@ class Preparation:
     def fit(
         cls,
         train: DataFrame,
-        numeric: Sequence[str],
+        features: Sequence[str],
         *,
         fill: str | float = "median",
         indicators: Sequence[str] = (),
         categories: Sequence[str] = (),
         max_levels: int = MAX_LEVELS,
     ) -> "Preparation":
-        """Learn fills and levels from the training rows."""
-        require_columns(train.columns, [*numeric, *indicators, *categories], "the training table")
+        """Learn fills and levels from the training rows. A feature that is text becomes indicators."""
+        require_columns(train.columns, [*features, *indicators, *categories], "the training table")
+        texts = [name for name in features if isinstance(train.schema[name].dataType, StringType)]
         return cls(
-            fit_fills(train, numeric, fill),
-            indicators={name: frequent_levels(train, name, max_levels) for name in indicators},
+            fit_fills(train, [name for name in features if name not in texts], fill),
+            indicators={name: frequent_levels(train, name, max_levels) for name in (*indicators, *texts)},
             categories={name: frequent_levels(train, name, max_levels) for name in categories},
         )
 
@@ -132,7 +134,7 @@ class Preparation:
             value = finite_or(name, fill)
             columns.append((value - self.scaling[name][0]) / self.scaling[name][1] if name in self.scaling else value)
         for name, levels in self.indicators.items():
-            column = F.col(name)
+            column = F.col(name).cast("string") if any(isinstance(level, str) for level in levels) else F.col(name)
             columns += [column.eqNullSafe(level).cast("double") for level in levels]
         columns += [_level_number(name, levels).cast("double") for name, levels in self.categories.items()]
         return dict(zip(self.input_names, columns, strict=True))

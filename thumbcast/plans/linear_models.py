@@ -31,6 +31,7 @@ from thumbcast.plans.training import (
     labelled_rows,
     save_and_reload,
     screen_features,
+    training_table,
     write_metrics,
     write_predictions,
 )
@@ -57,7 +58,7 @@ def train_ridge_model(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, alphas: Sequence[float] = linear.RIDGE_PENALTIES
 ) -> DataFrame:
     """Fit ridge regression on the oldest videos, choose its penalty on later ones, and test it on the newest."""
-    table = dated(load(spark, inputs, "training_videos", [ROW, "published_at", TARGET, *BASE_FEATURES]))
+    table = dated(training_table(spark, inputs, [ROW, "published_at", TARGET, *BASE_FEATURES]))
     rows = drop_incomplete(split_chronological(table, publication_order()), [TARGET])
     with Run(spark, "ridge-model", output) as run:
         train, validation = rows_in(rows, TRAIN), rows_in(rows, VALIDATION)
@@ -80,7 +81,7 @@ def train_screened_ridge(
     seed: int = 42,
 ) -> DataFrame:
     """Drop leaking columns, add genre indicators, keep the best inputs and fit ridge regression as one saved model."""
-    table = load(spark, inputs, "training_videos", [ROW, *NUMERIC_COLUMNS])
+    table = training_table(spark, inputs, [ROW, *NUMERIC_COLUMNS])
     rows = split_random(drop_incomplete(table, [TARGET]), ROW, SPLIT_80_20, seed, folds)
     with Run(spark, "screened-ridge", output) as run:
         features = screen_features(run, table, ["dislikes", *ALL_FEATURES])

@@ -9,7 +9,7 @@ from thumbcast.operators import cleaning, encoding, features, preparation, split
 from thumbcast.operators.ordering import ORDINAL, sample_n, with_ordinal
 from thumbcast.operators.oversampling import REAL, Oversampling, oversample_rare
 from thumbcast.operators.profile import null_profile
-from thumbcast.plans.training import ROW, complete_rows, split_by_decile, voted_rows
+from thumbcast.plans.training import ROW, complete_rows, split_by_decile, training_table, voted_rows
 from thumbcast.sources.runs import Run
 from thumbcast.sources.tables import Inputs, load
 
@@ -23,13 +23,13 @@ CHRONOLOGICAL_RULES = {
 
 def approval_targets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The other things a model can predict: the dislike percentage, its logarithm and five approval classes."""
-    votes = load(spark, inputs, "training_videos", [ROW, "likes", "dislikes"])
+    votes = training_table(spark, inputs, [ROW, "likes", "dislikes"])
     return features.approval_bins(features.percentage_targets(votes)).drop("likes", "dislikes")
 
 
 def calendar_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each row's publication time with its hour, weekday and month."""
-    table = load(spark, inputs, "training_videos", [ROW, "published_at"])
+    table = training_table(spark, inputs, [ROW, "published_at"])
     return features.calendar_features(table).drop("published_at")
 
 
@@ -51,7 +51,7 @@ def impute_features(
 
     ``strategy`` is ``mixed`` (0 for logarithms, otherwise the median), ``median``, ``mean`` or a constant.
     """
-    rows = _mark_train(load(spark, inputs, "training_videos", [ROW, *ALL_FEATURES]))
+    rows = _mark_train(training_table(spark, inputs, [ROW, *ALL_FEATURES]))
     with Run(spark, "fills", output) as run:
         fills = preparation.fit_fills(rows.where("is_train"), ALL_FEATURES, strategy)
         run.write_json("fills", fills)
@@ -63,7 +63,7 @@ def standardize_features(
 ) -> DataFrame:
     """Centre and scale a tier's features by the first three quarters of the rows, and write each mean and scale."""
     names = cleaning.tier_features(tier)
-    rows = _mark_train(load(spark, inputs, "training_videos", [ROW, *names]))
+    rows = _mark_train(training_table(spark, inputs, [ROW, *names]))
     with Run(spark, "scaling", output) as run:
         scaling = preparation.fit_scaling(rows.where("is_train"), names)
         run.write_records("scaling", preparation.scaling_records(scaling))
@@ -75,7 +75,7 @@ def one_hot_features(spark: SparkSession, inputs: Inputs, output: str | None = N
 
     The levels are written, so that other tables can be encoded the same way.
     """
-    rows = _mark_train(load(spark, inputs, "training_videos", [ROW, "genre_id", "channel_id"]))
+    rows = _mark_train(training_table(spark, inputs, [ROW, "genre_id", "channel_id"]))
     with Run(spark, "levels", output) as run:
         levels, width = encoding.fit_one_hot(rows.where("is_train"), ["genre_id", "channel_id"])
         levels = {name: run.write(f"{name}_levels", table) for name, table in levels.items()}
@@ -91,7 +91,7 @@ def one_hot_features(spark: SparkSession, inputs: Inputs, output: str | None = N
 
 def sample_training_rows(spark: SparkSession, inputs: Inputs, *, rows: int = 2_000, seed: int = 42) -> DataFrame:
     """A seeded sample of an exact size, for checks that are made by eye."""
-    table = load(spark, inputs, "training_videos", [ROW, "video_id", "dislikes", "view_count"])
+    table = training_table(spark, inputs, [ROW, "video_id", "dislikes", "view_count"])
     return sample_n(table, rows, ROW, seed)
 
 
@@ -114,12 +114,12 @@ def split_random_with_folds(
     if stages not in rules:
         raise ValueError(f"unknown stages {stages!r}; choose from {', '.join(rules)}")
     rule = rules[stages](first_share, second_share)
-    return splits.split_random(load(spark, inputs, "training_videos", [ROW]), ROW, rule, seed, folds)
+    return splits.split_random(training_table(spark, inputs, [ROW]), ROW, rule, seed, folds)
 
 
 def split_chronological(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each row's rank by publication time, undated rows last, and its set under three rules for the cut points."""
-    ranked = with_ordinal(dated(load(spark, inputs, "training_videos", [ROW, "published_at"])), publication_order())
+    ranked = with_ordinal(dated(training_table(spark, inputs, [ROW, "published_at"])), publication_order())
     labels = (rule.label().alias(name) for name, rule in CHRONOLOGICAL_RULES.items())
     return ranked.select(ROW, F.col(ORDINAL).alias("time_rank"), *labels)
 
@@ -132,7 +132,7 @@ def split_stratified(spark: SparkSession, inputs: Inputs, *, seed: int = 42) ->
 
 def missing_values_by_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Missing values per column in each set of the chronological split, which shows gaps that grow over time."""
-    table = dated(load(spark, inputs, "training_videos", [ROW, "published_at", *NUMERIC_COLUMNS]))
+    table = dated(training_table(spark, inputs, [ROW, "published_at", *NUMERIC_COLUMNS]))
     profile = null_profile(splits.split_chronological(table, publication_order()), NUMERIC_COLUMNS, ["split"])
     return profile.drop("present", "data_type")
 

@@ -13,6 +13,7 @@ from thumbcast.operators import distributions, profile
 from thumbcast.operators.cleaning import tier_features, union_tagged
 from thumbcast.operators.features import percentage_targets
 from thumbcast.operators.stacking import PLACE, name_places, stack_columns
+from thumbcast.plans.training import training_table
 from thumbcast.sources.runs import Run
 from thumbcast.sources.schemas import POSITIONS
 from thumbcast.sources.tables import Inputs, load
@@ -46,7 +47,7 @@ def check_training_table(
 
 def analyze_target(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The shape of raw and log dislikes side by side, and which is the better one to train on."""
-    return profile.compare_target_shape(load(spark, inputs, "training_videos", ["dislikes", TARGET]))
+    return profile.compare_target_shape(training_table(spark, inputs, ["dislikes", TARGET]))
 
 
 def infer_column_roles(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -60,24 +61,24 @@ def feature_percentiles(
     spark: SparkSession, inputs: Inputs, *, percentiles: Sequence[int] = profile.PERCENTILES
 ) -> DataFrame:
     """Exact percentiles of both targets and every feature."""
-    table = load(spark, inputs, "training_videos", NUMERIC_COLUMNS)
+    table = training_table(spark, inputs, NUMERIC_COLUMNS)
     return profile.percentile_table(table, NUMERIC_COLUMNS, percentiles).drop("n")
 
 
 def approx_feature_quantiles(spark: SparkSession, inputs: Inputs, *, accuracy: int = 10_000) -> DataFrame:
     """The inner percentiles of every numeric column from one pass, each within ``n / accuracy`` ranks."""
-    table = load(spark, inputs, "training_videos", NUMERIC_COLUMNS)
+    table = training_table(spark, inputs, NUMERIC_COLUMNS)
     return profile.percentile_table(table, NUMERIC_COLUMNS, profile.PERCENTILES[1:-1], accuracy=accuracy)
 
 
 def feature_outliers(spark: SparkSession, inputs: Inputs, *, k: float = 1.5) -> DataFrame:
     """Every numeric column's quartiles and its share of values over ``k`` interquartile ranges outside them."""
-    return profile.iqr_outliers(load(spark, inputs, "training_videos", NUMERIC_COLUMNS), NUMERIC_COLUMNS, k)
+    return profile.iqr_outliers(training_table(spark, inputs, NUMERIC_COLUMNS), NUMERIC_COLUMNS, k)
 
 
 def dislike_size_buckets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Videos per dislike size bucket, under the ``left``-closed and the ``right``-closed scheme."""
-    table = load(spark, inputs, "training_videos", ["dislikes"])
+    table = training_table(spark, inputs, ["dislikes"])
     schemes = {"left": SIZE_CLASSES, "right": SIZE_RANGES}
     counts = {name: distributions.bucket_distribution(table, "dislikes", buckets) for name, buckets in schemes.items()}
     return union_tagged(counts, "scheme").select("scheme", "bucket", F.col("rows").alias("video_count"), "share_pct")
@@ -85,7 +86,7 @@ def dislike_size_buckets(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, inputs: Inputs, *, bins: int = 50) -> DataFrame:
     """Histograms of every feature on the ``raw`` scale and, with missing values as 0, on the ``log`` scale."""
-    values = stack_columns(load(spark, inputs, "training_videos", ALL_FEATURES), ALL_FEATURES)
+    values = stack_columns(training_table(spark, inputs, ALL_FEATURES), ALL_FEATURES)
     both_scales = F.posexplode(F.array("value", F.log1p(F.coalesce("value", F.lit(0.0))))).alias("scale", "value")
     counted = distributions.histogram(values.select(PLACE, both_scales), "value", [PLACE, "scale"], bins)
     scale = F.when(F.col("scale") == 0, "raw").otherwise("log")
@@ -94,7 +95,7 @@ def feature_histograms(spark: SparkSession, inputs: Inputs, *, bins: int = 50) -
 
 def percentage_density(spark: SparkSession, inputs: Inputs, *, points: int = 200) -> DataFrame:
     """Smooth density curves of the dislike percentage and of its logarithm."""
-    votes = spread(load(spark, inputs, "training_videos", ["row_no", "likes", "dislikes"]), "row_no")
+    votes = spread(training_table(spark, inputs, ["row_no", "likes", "dislikes"]), "row_no")
     measures = percentage_targets(votes).select("percentage_dislikes", "log_percentage_dislikes")
     values = measures.toDF("percentage", "log_percentage").unpivot([], None, "measure", "value")
     curves = distributions.density_curve(values, "value", ["measure"], points)

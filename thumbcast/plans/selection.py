@@ -9,9 +9,9 @@ from thumbcast.models.trees import Forest, fit_forest
 from thumbcast.operators import components, selection
 from thumbcast.operators.moments import compute_moments
 from thumbcast.operators.preparation import Preparation
-from thumbcast.plans.training import ROW, labelled_rows
+from thumbcast.plans.training import ROW, labelled_rows, training_table
 from thumbcast.sources.runs import Run
-from thumbcast.sources.tables import Inputs, load
+from thumbcast.sources.tables import Inputs
 
 RANKING_SCHEMA = """
     feature STRING, correlation_rank INT, pca_rank INT, forest_importance DOUBLE, forest_rank INT,
@@ -20,7 +20,7 @@ RANKING_SCHEMA = """
 
 def correlation_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The correlation of every pair of numeric training columns, each over the rows where both are present."""
-    return selection.correlation_matrix(load(spark, inputs, "training_videos", NUMERIC_COLUMNS), NUMERIC_COLUMNS)
+    return selection.correlation_matrix(training_table(spark, inputs, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def target_correlations(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -30,19 +30,19 @@ def target_correlations(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def variance_inflation(spark: SparkSession, inputs: Inputs, *, intercept: bool = False) -> DataFrame:
     """How far each base feature is explained by the others; a factor of 10 or more marks a redundant one."""
-    table = load(spark, inputs, "training_videos", BASE_FEATURES)
+    table = training_table(spark, inputs, BASE_FEATURES)
     return selection.variance_inflation(table, BASE_FEATURES, intercept=intercept)
 
 
 def pca_variance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The variance that each principal component of the base features explains, with missing values as 0."""
-    table = load(spark, inputs, "training_videos", BASE_FEATURES)
+    table = training_table(spark, inputs, BASE_FEATURES)
     return components.pca_variance(spark, components.fit_components(table, BASE_FEATURES, fill=0))
 
 
 def pca_projection(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Every training row on the first two principal components; the loadings of the first three are written."""
-    table = load(spark, inputs, "training_videos", [ROW, *ALL_FEATURES])
+    table = training_table(spark, inputs, [ROW, *ALL_FEATURES])
     with Run(spark, "components", output) as run:
         fitted = components.fit_components(table, ALL_FEATURES)
         loadings = fitted.loading_records(3)
@@ -53,7 +53,7 @@ def pca_projection(spark: SparkSession, inputs: Inputs, output: str | None = Non
 
 def detect_leakage(spark: SparkSession, inputs: Inputs, *, threshold: float = selection.LEAK_CORRELATION) -> DataFrame:
     """The numeric columns that give log dislikes away and so must not be features."""
-    table = load(spark, inputs, "training_videos", NUMERIC_COLUMNS)
+    table = training_table(spark, inputs, NUMERIC_COLUMNS)
     return selection.detect_leakage(table, ["dislikes", *ALL_FEATURES], TARGET, threshold)
 
 

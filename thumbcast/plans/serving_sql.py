@@ -1,4 +1,4 @@
-"""The serving features in DuckDB SQL."""
+"""The serving features and extreme comments in DuckDB SQL."""
 
 from thumbcast.columns import ALL_FEATURES, PUBLIC_COUNTERS, SCORES
 from thumbcast.plans.collection_sql import (
@@ -8,7 +8,7 @@ from thumbcast.plans.collection_sql import (
     PARSE_STATISTICS,
     UPLOAD_MICROSECONDS,
 )
-from thumbcast.plans.common_sql import decimal_number, each
+from thumbcast.plans.common_sql import decimal_number, each, strip
 
 SERVING_FEATURES = f"""
 WITH requests AS (SELECT DISTINCT request_id, requested_at, {LOOSE_KEY} AS video_id FROM score_requests),
@@ -31,3 +31,8 @@ FROM (
     SELECT *,
         {each("CASE WHEN {0} > -1 THEN ln(1 + {0}::DOUBLE) END AS log_{0}", (*PUBLIC_COUNTERS, "view_like_ratio"))}
     FROM joined)"""
+
+EXTREME_COMMENTS = f"""
+SELECT video_id, first({strip("text")} ORDER BY round(compound, 12), comment_index) AS most_negative_text,
+    first({strip("text")} ORDER BY round(compound, 12) DESC, comment_index) AS most_positive_text
+FROM ({LATEST_COMMENT_SCORES}) GROUP BY video_id"""

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbcast.columns import TARGET, usable_features
+from thumbcast.columns import TARGET, require_columns, usable_features
 from thumbcast.functions.statistics import fit_metrics
 from thumbcast.models.base import Model
 from thumbcast.models.scoring import load_model
@@ -13,7 +13,7 @@ from thumbcast.models.trees import Examples
 from thumbcast.operators.cleaning import drop_incomplete
 from thumbcast.operators.encoding import quantile_bins
 from thumbcast.operators.evaluation import regression_metrics
-from thumbcast.operators.features import has_votes, percentage_targets
+from thumbcast.operators.features import has_votes, log_features, percentage_targets
 from thumbcast.operators.ordering import rank_by_score
 from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.selection import leaking_columns
@@ -24,19 +24,28 @@ from thumbcast.sources.tables import Inputs, load
 ROW = "row_no"
 
 
+def training_table(spark: SparkSession, inputs: Inputs, columns: Sequence[str]) -> DataFrame:
+    """Columns of the training table. An absent ``log_`` column is derived if the table has the plain one."""
+    table = load(spark, inputs, "training_videos")
+    plain = (name.removeprefix("log_") for name in columns if name not in table.columns)
+    table = log_features(table, [name for name in plain if name in table.columns])
+    require_columns(table.columns, columns, "training_videos")
+    return table.select(*dict.fromkeys(columns))
+
+
 def labelled_rows(spark: SparkSession, inputs: Inputs, features: Sequence[str]) -> DataFrame:
     """The training rows with a finite target."""
-    return drop_incomplete(load(spark, inputs, "training_videos", [ROW, TARGET, *features]), [TARGET])
+    return drop_incomplete(training_table(spark, inputs, [ROW, TARGET, *features]), [TARGET])
 
 
 def complete_rows(spark: SparkSession, inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     """The training rows that are finite in all the columns."""
-    return drop_incomplete(load(spark, inputs, "training_videos", [ROW, *columns]))
+    return drop_incomplete(training_table(spark, inputs, [ROW, *columns]))
 
 
 def voted_rows(spark: SparkSession, inputs: Inputs, features: Sequence[str] = ()) -> DataFrame:
     """The training rows that have votes, with their dislike percentage and its logarithm."""
-    table = load(spark, inputs, "training_videos", [ROW, "likes", "dislikes", *features])
+    table = training_table(spark, inputs, [ROW, "likes", "dislikes", *features])
     return percentage_targets(table.where(has_votes()))
 
 
