@@ -17,12 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return str(system.makeQualified(location))
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies under it."""
-    system, location = _locate(spark, path)
-    outer_system, outer_location = _locate(spark, folder)
-    inner, outer = system.makeQualified(location), outer_system.makeQualified(outer_location)
-    return f"{inner}/".startswith(f"{outer}/")
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,28 +1,34 @@
 """The shared folder in which jobs keep what must outlive any one executor."""
 
-import tempfile
+import io
+import os
 import threading
 import uuid
+import weakref
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thumbcast import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "THUMBCAST_LOCAL_FOLDER"
 
-_choosing_folder = threading.Lock()
+_preparing = threading.RLock()
+_supplied_contexts = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one disk, may leave the setting out and use a temporary folder.
+    Only a local session, whose executors share one disk, may leave the setting out. It then works in the folder
+    that ``THUMBCAST_LOCAL_FOLDER`` names, or else in its warehouse.
     """
     context = spark.sparkContext
-    with _choosing_folder:
+    with _preparing:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="thumbcast-"))
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
         return context.getCheckpointDir()
 
 
@@ -35,3 +41,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, fixing its rows, their order and their partitions."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint the table is compressed, is read by column and tells the planner its size.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package. One that was submitted as an archive has reached them already."""
+    package = Path(__file__).parent
+    with _preparing:
+        if spark.sparkContext in _supplied_contexts or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{fresh_folder(spark, package.name)}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
