@@ -153,7 +153,8 @@ def _meeting_pairs(partition: pa.Table, max_distance: int) -> pa.Table:
             chosen, masks = prints[spare == unused + flips], _masks(0, free_bits, flips)
             variants.append((chosen[:, None] ^ masks).ravel())
             owners.append(np.repeat(chosen, len(masks)))
-    variants, owners = np.concatenate(variants), np.concatenate(owners)
+    # All variants here have the same leading bits, whatever those of their fingerprints are.
+    variants, owners = np.concatenate(variants) & (1 << free_bits) - 1, np.concatenate(owners)
 
     shared = pd.Index(variants).duplicated(keep=False)
     met = pd.DataFrame({"variant": variants[shared], "a": owners[shared]})
