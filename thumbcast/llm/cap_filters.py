@@ -18,7 +18,8 @@ BLOCKS = 3
 FILTERS_PER_CODE = 2
 
 _MAX_CODES = 64
-_TRIAL_PAIRS = 4096
+_TRIAL_CODES = 32
+_TRIAL_PAIRS = 512
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,12 @@ def design_filters(dimension: int, threshold: float, recall: float, words: int,
         second = threshold * first + math.sqrt(1 - threshold**2) * sideways
 
     while words > 1:
-        trial = CapFilters(dimension, words, _cap_height(dimension, FILTERS_PER_CODE / words**BLOCKS), 1, seed)
+        height = _cap_height(dimension, FILTERS_PER_CODE / words**BLOCKS)
+        trial = CapFilters(dimension, words, height, _TRIAL_CODES, seed)
         passed = [filters * _TRIAL_PAIRS + rows for rows, filters in (trial.decode(first), trial.decode(second))]
-        share = len(np.unique(np.intersect1d(*passed) % _TRIAL_PAIRS)) / (_TRIAL_PAIRS + 1)
+        filters, pairs = np.divmod(np.intersect1d(*passed), _TRIAL_PAIRS)
+        meetings = len(np.unique(filters // words**BLOCKS * _TRIAL_PAIRS + pairs))
+        share = meetings / (_TRIAL_CODES * _TRIAL_PAIRS + 1)
         if share and (codes := math.ceil(math.log1p(-recall) / math.log1p(-share))) <= _MAX_CODES:
             return replace(trial, codes=codes)
         words //= 2
