@@ -15,13 +15,11 @@ _TYPE = r"[A-Za-z&][\w.&<>\[\]?]*+"
 _TARGET = re.compile(
     rf"""
       <(?P<element>{_NAME})>(?=[^<>]*+</)
-    | (?<![\w.-]) -*+ (?:
-          (?:name|key)=["'](?P<entry>{_NAME})["'] \s++ value=
-        | (?:define|setenv|putenv|put|set|setProperty|setdefault) \( \s*+ ["'](?P<argument>{_NAME})["'] \s*+ , \s*+
-        | (?:set|with)_?(?P<property>{_NAME}) \( \s*+
-        | (?P<name>{_NAME}) ["']?+ \]?+ [ \t]*+
-          (?: :[ \t]*+{_TYPE}[ \t]++=(?=[ \t]) | := | => | =(?![=~]) | :(?!:|//) ) [ \t]*+
-    )
+    | \b (?:name|key)=["'](?P<entry>{_NAME})["'] \s++ value=
+    | \b (?:define|setenv|putenv|put|set|setProperty|setdefault) \( \s*+ ["'](?P<argument>{_NAME})["'] \s*+ , \s*+
+    | \b (?:set|with) (?P<property>\w++) \( \s*+
+    | (?<![\w.-]) [.-]*+ (?P<name>{_NAME}) ["']?+ \]?+ [ \t]*+
+      (?: :[ \t]*+{_TYPE}[ \t]++=(?=[ \t]) | := | => | =(?![=~]) | :(?!:|//) ) [ \t]*+
     """,
     re.VERBOSE | re.ASCII,
 )
