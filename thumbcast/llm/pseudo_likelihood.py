@@ -117,7 +117,9 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> LanguageModel:
     counts = materialize(counts, "word-counts")
     n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = counts.where(F.length("word") <= MAX_WORD_LENGTH).orderBy(F.desc("n"), "word")
-    frequent = frequent.limit(shape.n_ids - _FIRST_WORD).toArrow()
+    frequent = frequent.limit(shape.n_ids - _FIRST_WORD).withColumn("ending", F.reverse("word")).toArrow()
+    # Words that end alike turn up in like places, so they get ids with the same leading digits.
+    frequent = frequent.sort_by("ending").take(shape.digit_ranks(np.arange(len(frequent)) + _FIRST_WORD))
 
     by_id = np.zeros(shape.n_ids, np.int64)
     by_id[_FIRST_WORD : _FIRST_WORD + len(frequent)] = frequent["n"].to_numpy()

@@ -42,6 +42,10 @@ class NetworkShape:
         dense = [(self.hidden, inputs), (self.hidden, 1), (outputs, self.hidden), (outputs, 1)]
         return [(self.n_ids, self.embedding), *dense]
 
+    def digit_ranks(self, ids: np.ndarray) -> np.ndarray:
+        """The position of each id when they are sorted by their first digit, then their second, and so on."""
+        return np.argsort(np.lexsort(np.unravel_index(ids, self.radices[::-1])))
+
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random embeddings and hidden weights, and zeros for the rest, as one vector."""
         scales = (0.3, math.sqrt(2 / self.layers[1][1]), 0, 0, 0)
