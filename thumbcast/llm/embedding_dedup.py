@@ -13,7 +13,7 @@ from thumbcast.frames import collect_small
 from thumbcast.llm.batches import Batches, map_batches, pack_lists, runs_of, unpack_lists
 from thumbcast.llm.cap_filters import CapFilters, design_filters, unit_rows
 from thumbcast.llm.graph import connected_components, spanning_stars
-from thumbcast.llm.rows import join_salted
+from thumbcast.llm.rows import join_salted, spread_out
 from thumbcast.workspace import materialize
 
 _DECODE_ROWS = 2048
@@ -87,7 +87,7 @@ def _usable_vector(embeddings: DataFrame, name: str) -> Column:
 
 def _tiles(distinct: DataFrame, designs: Mapping[int, CapFilters], tile_rows: int) -> DataFrame:
     """Each vector once per tile of each filter that it shares, with its ``earlier`` filters, sorted by tile."""
-    vectors = distinct.select("vertex", "vector").repartition("vertex")
+    vectors = spread_out(distinct.select("vertex", "vector"), "vertex")
     decoded = map_batches(vectors, partial(_decode, designs=designs), "vertex long, filters array<long>")
     passed = materialize(decoded, "passed-filters").select("vertex", F.explode("filters").alias("filter"))
     sizes = passed.groupBy("filter").count().where(F.col("count") > 1)

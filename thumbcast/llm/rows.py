@@ -18,6 +18,11 @@ def join_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -
     return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
 
 
+def spread_out(df: DataFrame, key: str) -> DataFrame:
+    """Deal short rows that each bring much work over all shuffle partitions, which Spark would otherwise merge."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def with_row_key(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Every row as a struct ``row`` beside a short ``key`` that only its exact repeats share.
 

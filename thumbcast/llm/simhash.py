@@ -20,7 +20,7 @@ from xxhash import xxh64_digest
 from thumbcast.functions.core import ColumnOrName, nested_literal
 from thumbcast.llm.batches import map_texts
 from thumbcast.llm.graph import EDGES, connected_components, spanning_stars
-from thumbcast.llm.rows import join_salted
+from thumbcast.llm.rows import join_salted, spread_out
 from thumbcast.workspace import materialize, ship_package
 
 BITS = 64
@@ -112,7 +112,7 @@ def _partitioned_variants(distinct: DataFrame, radius: int, max_variants: int) -
 
     A partition that would hold over ``max_variants`` is split on further bits, until at the last it is one variant.
     """
-    rows = distinct.repartition("vertex")
+    rows = spread_out(distinct, "vertex")
     rows = rows.select("vertex", F.lit(0).cast("long").alias("flipped"), F.lit(radius).alias("spare"))
     settled = []
     for before, bits in pairwise((0, *_PREFIX_BITS)):
