@@ -22,16 +22,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def table_folder(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def data():
     """The folder of mid-sized test tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return table_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data():
     """The folder of the smallest test tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return table_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    """The folder of the largest test tables."""
+    return table_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

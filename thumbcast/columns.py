@@ -1,5 +1,6 @@
 """The column vocabulary: counters, scores, feature sets and the other names that inputs give to them."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 TARGET = "log_dislikes"
@@ -68,8 +69,12 @@ USUAL_NAMES = {
     "target": (TARGET, "dislikes"),
 }
 
-# Words that mark a column when it has none of the usual names.
-NAME_FRAGMENTS = {"video_id": ("video", "id"), "text": ("text",), "target": ("dislike",)}
+# Patterns that mark a column when it has none of the usual names, best first.
+NAME_PATTERNS = {
+    "video_id": ("video.*id|id.*video",),
+    "text": ("text", "(comment|body)(?!s?_?(id|index|count))"),
+    "target": ("dislike",),
+}
 
 
 def derives_from_target(name: str) -> bool:
@@ -85,8 +90,8 @@ def usable_features(names: Iterable[str]) -> list[str]:
 def find_column(available: Sequence[str], role: str, *, guess: bool = False) -> str | None:
     """The column that plays ``role``: by its usual names or, with ``guess``, by the words in its name."""
     matches = [name for usual in USUAL_NAMES.get(role, (role,)) for name in available if name.lower() == usual.lower()]
-    if guess and role in NAME_FRAGMENTS:
-        matches += [name for name in available if all(word in name.lower() for word in NAME_FRAGMENTS[role])]
+    for pattern in NAME_PATTERNS.get(role, ()) if guess else ():
+        matches += [name for name in available if re.search(pattern, name.lower())]
     return matches[0] if matches else None
 
 

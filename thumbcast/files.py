@@ -54,6 +54,12 @@ def find_file(spark: SparkSession, pattern: str, suffixes: tuple[str, ...]) -> s
     return None
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files at or under a path or glob."""
+    system, location = _locate(spark, pattern)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or ())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, source)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from thumbcast import files
 from thumbcast.columns import COUNTERS, resolve_column
-from thumbcast.frames import collect_if_small
-from thumbcast.operators.cleaning import drop_columns
+from thumbcast.frames import local_frame
+from thumbcast.operators.cleaning import DROP_PRESETS, drop_columns
 from thumbcast.operators.comments import filter_by_keys
 from thumbcast.operators.engagement import VIDEO_IDENTIFIERS, clean_metadata, encode_metadata
 from thumbcast.operators.profile import approximate_distinct_counts, missing_by_shard
-from thumbcast.sources.delimited import SHARD, scan_csv, scan_headerless
+from thumbcast.sources.delimited import SHARD, Shards, scan_csv, scan_headerless, shard_folder
 from thumbcast.sources.runs import Folder, Run
 from thumbcast.sources.schemas import schema_of
 from thumbcast.sources.tables import Inputs, load, load_shards, locate
@@ -48,15 +48,20 @@ def filter_comment_shards(
     comment_id_column: str | None = None,
     video_id_column: str | None = None,
 ) -> DataFrame:
-    """Write each comment shard again, as CSV, with only the comments of listed videos."""
+    """Write each comment shard again, as CSV, with only the comments of listed videos.
+
+    A shard that keeps no comment still gets its output, with only a header, and a count of 0.
+    """
     _check_outside(spark, inputs, "scored_comments", output)
     shards, videos = load_shards(spark, inputs, "scored_comments"), load(spark, inputs, "videos")
     comment_key = resolve_column(shards.rows.columns, "video_id", comment_id_column)
     video_key = resolve_column(videos.columns, "video_id", video_id_column)
     with Run(spark, "filtered-comments", output) as run:
         kept = checkpoint(filter_by_keys(shards.rows, videos, comment_key, video_key))
-        _report_shards(run, kept, shards.skipped)
-        return run.write("comments", kept, "csv", by=[SHARD])
+        written = run.write("comments", kept, "csv", by=[SHARD])
+        for (emptied,) in _count_per_shard(run, shards, kept).where("rows = 0").select(SHARD).toLocalIterator():
+            run.write_records(f"comments/{shard_folder(emptied or '')}/part-empty", [], written.columns)
+        return written
 
 
 def combine_comment_scores(
@@ -80,7 +85,6 @@ def strip_comment_text(spark: SparkSession, inputs: Inputs, output: str | None =
     if "text" not in shards.rows.columns:
         log.warning("the comments have no text column, so the copy keeps every column")
     with Run(spark, "comments-without-text", output) as run:
-        run.report(skipped_files=shards.skipped)
         return run.write("comments", drop_columns(shards.rows.drop(SHARD), "no_text"), "csv")
 
 
@@ -92,7 +96,7 @@ def combine_metadata_shards(spark: SparkSession, inputs: Inputs, output: str | N
         cleaned = checkpoint(clean_metadata(_as_metadata_lines(shards.rows)))
         metadata, genres = encode_metadata(cleaned)
         write_genre_dictionary(run, genres)
-        run.report(rows_before_dropping=cleaned.count(), skipped_files=shards.skipped)
+        run.report(rows_before_dropping=cleaned.count())
         return run.write("metadata", metadata.select(*METADATA_COLUMNS))
 
 
@@ -116,22 +120,19 @@ def approx_distinct_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def write_genre_dictionary(folder: Folder, genres: DataFrame) -> None:
-    """Write the dictionary as CSV and as JSON: one object if it is small enough to be read whole, else JSON lines."""
+    """Write the dictionary as CSV and as JSON lines."""
     folder.write("genres", genres, "csv")
-    if (small := collect_if_small(genres)) is None:
-        folder.write("genres.json", genres, "json")
-    else:
-        folder.write_json("genres", {row["genre"]: row["genre_id"] for row in small.sort_by("genre_id").to_pylist()})
+    folder.write("genres.json", genres, "json")
 
 
 def _combine_comments(
     spark: SparkSession, inputs: Inputs, output: str | None, preset: str, file_format: str
 ) -> DataFrame:
     _check_outside(spark, inputs, "scored_comments", output)
-    shards = load_shards(spark, inputs, "scored_comments")
+    shards = load_shards(spark, inputs, "scored_comments", without=[*DROP_PRESETS[preset], "source_file"])
     with Run(spark, "combined-comments", output) as run:
-        _report_shards(run, shards.rows, shards.skipped)
-        return run.write("comments", drop_columns(shards.rows, preset).drop(SHARD, "source_file"), file_format)
+        _count_per_shard(run, shards, shards.rows)
+        return run.write("comments", shards.rows.drop(SHARD), file_format)
 
 
 def _as_metadata_lines(rows: DataFrame) -> DataFrame:
@@ -141,9 +142,12 @@ def _as_metadata_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**absent, "source_file": F.col(SHARD)}).select(*schema.names)
 
 
-def _report_shards(run: Run, rows: DataFrame, skipped: dict[str, str]) -> None:
-    run.write("shards", rows.groupBy(SHARD).agg(F.count("*").alias("rows")), "csv")
-    run.report(skipped_files=skipped)
+def _count_per_shard(run: Run, shards: Shards, kept: DataFrame) -> DataFrame:
+    """Write how many rows of every input shard are ``kept``, also where that is none."""
+    listed = local_frame(run.spark, [(name,) for name in shards.names], f"{SHARD} STRING")
+    every_shard = (listed if shards.names else shards.rows).select(SHARD, F.lit(0).alias("rows"))
+    counts = kept.select(SHARD, F.lit(1).alias("rows")).union(every_shard)
+    return run.write("shards", counts.groupBy(SHARD).agg(F.sum("rows").alias("rows")), "csv")
 
 
 def _check_outside(spark: SparkSession, inputs: Inputs, table: str, output: str | None) -> None:

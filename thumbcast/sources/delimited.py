@@ -1,33 +1,35 @@
-"""Reading CSV files character for character, with columns matched by name.
+"""Reading CSV files character for character, with columns matched by name and every loss reported.
 
 A plain multi-file read lines columns up by position and so silently swaps reordered ones. Files are therefore first
-grouped by their header, and each group is scanned with its own columns.
+grouped by their header, and each group is scanned with its own columns. The files are parsed once, into Parquet in
+the shared folder, which any number of later passes read by column and in as many tasks as they like.
+
+A file whose fields may hold line breaks can only be parsed from its start, by one task. Where none does, set
+``spark.thumbcast.csv.multiLine`` to false, and large files are split among tasks.
 """
 
-import csv
-import logging
 import re
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from thumbcast import files
 from thumbcast.columns import find_column, quoted
+from thumbcast.functions.core import first_match
 from thumbcast.functions.numbers import parse_double, parse_long
 from thumbcast.functions.text import NULL_TOKENS, extract, null_if_in
-
-log = logging.getLogger(__name__)
+from thumbcast.sources import problems
+from thumbcast.sources.headers import Layout, group_by_header
+from thumbcast.workspace import materialize
 
 # Quotes are doubled, a backslash is an ordinary character and padding is kept.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+MULTI_LINE_SETTING = "spark.thumbcast.csv.multiLine"
 SHARD = "shard"
 FILE_ORDER = "file_order"
 
@@ -35,45 +37,56 @@ FILE_ORDER = "file_order"
 READ_OPTIONS = {**DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True, "recursiveFileLookup": True}
 _NULL_MARK = "\x00absent\x00"
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    line_ending: str
+_DAMAGE, _MALFORMED = "_damage", "_malformed"
 
 
 @dataclass(frozen=True)
 class Shards:
-    """The rows of the readable files, and the reason for skipping each of the others.
+    """The rows of the readable files, the reason for skipping each of the others, and the names of all shards.
 
     Besides the files' own columns, ``rows`` has ``shard``, the name of the file or of its ``shard=<name>`` folder,
     and ``file_order``, which sorts rows by file name and then by position in the file.
     """
 
     rows: DataFrame
-    skipped: dict[str, str]
+    skipped: dict[str, str] = field(default_factory=dict)
+    names: Sequence[str] = ()
 
 
 def scan_shards(
-    spark: SparkSession, path: str, schema: StructType, *, required: Sequence[str] = (), na_values: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    required: Sequence[str] = (),
+    na_values: Sequence[str] = (),
+    wanted: Callable[[str], bool] = lambda name: True,
 ) -> Shards:
-    """Read every CSV file at or under ``path``; a column that a file lacks is null in its rows.
+    """Read the ``wanted`` columns of every CSV file at or under ``path``; one that a file lacks is null in its rows.
 
-    Columns of ``schema`` are found by their usual names and typed; other columns stay text. A file that is empty,
-    is not UTF-8 or lacks a ``required`` column is logged and skipped.
+    Columns of ``schema`` are found by their usual names and typed; other columns stay text. A file without a readable
+    header or a ``required`` column is skipped. A row is kept but counted as damaged if it has the wrong number of
+    fields, a quote that swallowed the lines after it, or bytes that are not UTF-8, which read as U+FFFD. Skipped files
+    and damaged rows are logged, and listed in the report of the job's run.
     """
-    layouts, skipped = _group_by_header(spark, path)
-    scans = []
+    layouts, unreadable = group_by_header(spark, path)
+    skipped, scans, names = dict.fromkeys(unreadable, "has no readable header"), [], set()
     for layout, paths in layouts.items():
         if absent := [name for name in required if not find_column(layout.header, name)]:
             skipped |= dict.fromkeys(paths, f"lacks the columns: {', '.join(absent)}")
         else:
             scans.append(_scan_layout(spark, layout, paths, schema, na_values))
-    for file, reason in skipped.items():
-        log.warning("skipping %s: it %s", file, reason)
+            names.update(map(_shard_of, paths))
+    problems.note_skipped(skipped)
     if not scans:
         raise ValueError(f"no usable CSV file at {path}: {_describe(skipped)}")
-    return Shards(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans), skipped)
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+    kept = [name for name in rows.columns if wanted(name) or name in (SHARD, FILE_ORDER, _DAMAGE)]
+    rows = materialize(rows.select(*map(quoted, kept)), "parsed-csv")
+    damage = rows.where(F.col(_DAMAGE).isNotNull()).groupBy(f"{FILE_ORDER}.file", _DAMAGE).count()
+    problems.note_damaged((unquote(file), reason, count) for file, reason, count in sorted(damage.collect()))
+    return Shards(rows.drop(_DAMAGE), skipped, sorted(names))
 
 
 def scan_csv(
@@ -85,7 +98,7 @@ def scan_csv(
 ) -> DataFrame:
     """Read chosen columns of one table whose files must all be readable and have those columns."""
     columns = columns or schema.names
-    shards = scan_shards(spark, path, schema, required=columns, na_values=na_values)
+    shards = scan_shards(spark, path, schema, required=columns, na_values=na_values, wanted=set(columns).__contains__)
     if shards.skipped:
         raise ValueError(f"cannot read all of {path}: {_describe(shards.skipped)}")
     return shards.rows.select(*map(quoted, columns))
@@ -103,20 +116,30 @@ def scan_headerless(
     def cell(name: str, data_type: DataType) -> Column:
         return parse_double(name) if isinstance(data_type, DoubleType) else _typed(F.col(name), data_type)
 
-    lines = _scan_text(spark, [path], schema.names, header=False, lineSep=line_ending)
+    lines = _scan_text(spark, [path], schema.names, header=False, lineSep=line_ending, multiLine=_multi_line(spark))
     records = lines.where(~F.col(key).eqNullSafe(key))
-    return records.select(*(cell(field.name, field.dataType).alias(field.name) for field in schema))
+    return records.select(*(cell(column.name, column.dataType).alias(column.name) for column in schema))
 
 
 def scan_written(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read back CSV that this library wrote, in which an empty string is quoted and so differs from null."""
     fields = _scan_text(spark, paths, schema.names, header=True, lineSep="\n", nullValue=_NULL_MARK)
-    return fields.select(*(F.col(quoted(field.name)).cast(field.dataType) for field in schema))
+    return fields.select(*(F.col(quoted(column.name)).cast(column.dataType) for column in schema))
+
+
+def shard_folder(name: str) -> str:
+    """The sub-folder in which a table written by shard keeps the rows of this one."""
+    escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", name)
+    return f"{SHARD}={escaped or _UNNAMED_PARTITION}"
+
+
+def _multi_line(spark: SparkSession) -> bool:
+    return spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
 
 
 def _scan_text(spark: SparkSession, paths: Sequence[str], names: Sequence[str], **options) -> DataFrame:
     schema = reduce(lambda struct, name: struct.add(name, StringType()), names, StructType())
-    return spark.read.schema(schema).options(**READ_OPTIONS, **options).csv(list(paths))
+    return spark.read.schema(schema).options(**READ_OPTIONS | options).csv(list(paths))
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
@@ -125,60 +148,46 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _group_by_header(spark: SparkSession, path: str) -> tuple[dict[_Layout, list[str]], dict[str, str]]:
-    """Check every file and take its first line, in one distributed pass that returns a row per file."""
-    if not files.find_file(spark, path, CSV_SUFFIXES):
-        raise FileNotFoundError(f"no CSV file at {path}")
-    name_filter = "*{" + ",".join(CSV_SUFFIXES) + "}"
-    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_filter, ignoreCorruptFiles=True).text(
-        path, lineSep="\n"
-    )
-    valid = F.is_valid_utf8("value")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    per_file = lines.select("_metadata.file_path", "value", place.alias("place")).groupBy("file_path")
-    checked = per_file.agg(
-        F.try_validate_utf8(F.min_by("value", "place")).alias("first_line"),
-        F.array_min(F.collect_set(valid)).alias("readable"),
-    )
-
-    found = {urlsplit(row.file_path).path: row for row in checked.collect()}
-    layouts, skipped = defaultdict(list), {}
-    for uri in sorted(lines.inputFiles()):
-        row = found.get(urlsplit(uri).path)
-        if row and not row.readable:
-            skipped[unquote(uri)] = "is not UTF-8 text"
-        elif not row or not (header := _parse_header(row.first_line)):
-            skipped[unquote(uri)] = "has no readable header"
-        else:
-            layouts[_Layout(header, "\r\n" if row.first_line.endswith("\r") else "\n")].append(unquote(uri))
-    return layouts, skipped
-
-
-def _parse_header(line: str) -> tuple[str, ...]:
-    try:
-        return tuple(next(csv.reader([line.encode().decode("utf-8-sig")], strict=True), ()))
-    except csv.Error:
-        return ()
-
-
 def _scan_layout(
-    spark: SparkSession, layout: _Layout, paths: Sequence[str], schema: StructType, na_values: Sequence[str]
+    spark: SparkSession, layout: Layout, paths: Sequence[str], schema: StructType, na_values: Sequence[str]
 ) -> DataFrame:
     positions = [f"_c{position}" for position in range(len(layout.header))]
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    fields = _scan_text(spark, literal_paths, positions, header=True, lineSep=layout.line_ending)
+    options = {"lineSep": layout.line_ending, "multiLine": _multi_line(spark), "columnNameOfCorruptRecord": _MALFORMED}
+    fields = _scan_text(spark, literal_paths, [*positions, _MALFORMED], header=True, **options)
 
-    declared = {find_column(layout.header, field.name): field for field in reversed(schema.fields)}
+    declared = {find_column(layout.header, column.name): column for column in reversed(schema.fields)}
     columns = {}
     for position, name in zip(positions, layout.header):
         value = null_if_in(position, na_values)
         if name in declared:
             name, value = declared[name].name, _typed(value, declared[name].dataType)
         columns.setdefault(name.lower() or position, value.alias(name or position))
-    file = F.col("_metadata.file_path")
+    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     columns[SHARD] = _shard_name(file).alias(SHARD)
-    order = F.struct(file.alias("file"), F.monotonically_increasing_id().alias("line"))
-    return fields.select(*columns.values(), order.alias(FILE_ORDER))
+    order = F.struct(file.alias("file"), block.alias("block"), F.monotonically_increasing_id().alias("line"))
+    return fields.select(*columns.values(), order.alias(FILE_ORDER), _damage(positions).alias(_DAMAGE))
+
+
+def _damage(positions: Sequence[str]) -> Column:
+    """Why a row cannot be trusted, or null.
+
+    A quote that is never closed leaves a field that holds a line with a whole record's commas. That field either
+    keeps its opening quote, having ended at some later one, or runs to the line break at the end of the file.
+    """
+
+    def swallows_lines(value: Column) -> Column:
+        holds_record = value.rlike(rf"\n(?:[^,\n]*+,){{{len(positions) - 1}}}")
+        return (value.startswith('"') | value.endswith("\n")) & holds_record
+
+    values = list(map(F.col, positions))
+    return first_match(
+        [
+            (reduce(or_, map(swallows_lines, values)), "unclosed_quote"),
+            (F.col(_MALFORMED).isNotNull(), "wrong_field_count"),
+            (reduce(or_, (value.contains("\N{REPLACEMENT CHARACTER}") for value in values)), "not_utf8"),
+        ]
+    )
 
 
 def _shard_name(uri: Column) -> Column:
@@ -191,5 +200,13 @@ def _shard_name(uri: Column) -> Column:
     return F.when(folder == _UNNAMED_PARTITION, "").otherwise(F.coalesce(folder, file))
 
 
+def _shard_of(path: str) -> str:
+    """``_shard_name`` for a file that may have no rows."""
+    *_, folder, file = path.split("/")
+    if not folder.startswith(f"{SHARD}="):
+        return file
+    return "" if folder == shard_folder("") else unquote(folder.removeprefix(f"{SHARD}="))
+
+
 def _describe(skipped: dict[str, str]) -> str:
     return "; ".join(f"{file} {reason}" for file, reason in list(skipped.items())[:5])

@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast import files
+from thumbcast.sources import problems
 from thumbcast.sources.sinks import read_back, write_table
 from thumbcast.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
+MARKERS_PER_DIGEST = 64
+
 
 class Folder:
     """A folder of output tables. ``figures`` gathers their row counts and whatever else is worth reporting."""
@@ -82,16 +85,27 @@ class Folder:
         """The finished part of that name, if there is one."""
         if not files.exists(self.spark, marker_path := self.path(f"_finished/{name}")):
             return None
-        marker = files.read_json(self.spark, marker_path)
-        return Folder(self.spark, self.path(marker["folder"]), marker["figures"])
+        return self._marked(files.read_json(self.spark, marker_path))
 
     def part_names(self) -> list[str]:
         """The names of the finished parts, in order."""
         return files.list_names(self.spark, self.path("_finished"))
 
     def parts(self) -> list["Folder"]:
-        """The finished parts, in the order of their names."""
-        return [self.part(name) for name in self.part_names()]
+        """The finished parts, in the order of their names. Only markers newer than the last digest are opened."""
+        digests = files.list_names(self.spark, self.path("_digests"))
+        known = files.read_json(self.spark, self.path(f"_digests/{digests[-1]}")) if digests else {}
+        return [self._marked(known[name]) if name in known else self.part(name) for name in self.part_names()]
+
+    def digest_markers(self) -> None:
+        """Copy all markers into one file if many have gathered, so that a long stream's history stays quick to read."""
+        digested = int(max(files.list_names(self.spark, self.path("_digests")), default=0))
+        if len(names := self.part_names()) - digested >= MARKERS_PER_DIGEST:
+            markers = [{"folder": part.root.rpartition("/")[2], "figures": part.figures} for part in self.parts()]
+            draft = self.path(f"_digest.{uuid.uuid4().hex[:8]}")
+            files.write_json(self.spark, draft, dict(zip(names, markers)))
+            files.make_folder(self.spark, self.path("_digests"))
+            files.rename(self.spark, draft, self.path(f"_digests/{len(names):09d}"))
 
     def parts_path(self, name: str) -> str:
         """A glob of the output ``name`` in every finished part, which another job can take as its input."""
@@ -110,10 +124,14 @@ class Folder:
         """A stage that consists of one table, read back."""
         return self.spark.read.parquet(self.stage(name, lambda part: part.write(name, build())).path(name))
 
+    def _marked(self, marker: Mapping[str, Any]) -> "Folder":
+        return Folder(self.spark, self.path(marker["folder"]), marker["figures"])
+
 
 class Run(Folder):
     """One execution of a job. Leaving its ``with`` block logs the figures and writes them as ``report-<n>.json``.
 
+    The report also lists the input files that were skipped or damaged since the run before it ended.
     Without ``output`` the run goes to a fresh folder under ``spark.checkpoint.dir``. With ``resume`` it continues the
     newest run in ``output``, if there is one.
     """
@@ -129,6 +147,7 @@ class Run(Folder):
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        self.figures |= problems.take()
         if error is None:
             self.write_json(f"report-{len(_numbers(self.spark, self.root, 'report')) + 1}", self.figures)
             log.info("%s wrote %s: %s", self.job, self.root, self.figures)

@@ -4,7 +4,8 @@
 or else a mapping from table name to a path, a glob or a DataFrame.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from thumbcast import files
 from thumbcast.columns import find_column, require_columns
 from thumbcast.functions.text import NULL_TOKENS
 from thumbcast.operators.ordering import GROUP_ROWS, ORDINAL, with_ordinal
-from thumbcast.sources.delimited import CSV_SUFFIXES, FILE_ORDER, SHARD, Shards, scan_shards
+from thumbcast.sources.delimited import FILE_ORDER, SHARD, Shards, scan_shards
+from thumbcast.sources.headers import CSV_SUFFIXES
 from thumbcast.sources.schemas import POSITIONS, SHARDED_TABLES, schema_of
 
 Inputs = str | Mapping[str, str | DataFrame]
@@ -37,6 +39,13 @@ def locate(spark: SparkSession, inputs: Inputs, table: str) -> str | DataFrame:
     raise FileNotFoundError(f"{inputs} holds no table {table}")
 
 
+def stored_bytes(spark: SparkSession, inputs: Inputs, *tables: str) -> int:
+    """The size of the files behind these tables."""
+    sources = [locate(spark, inputs, table) for table in tables]
+    paths = [path for source in sources for path in ([source] if isinstance(source, str) else source.inputFiles())]
+    return sum(files.total_size(spark, path) for path in paths)
+
+
 def format_of(spark: SparkSession, path: str) -> str:
     """``parquet``, ``csv`` or ``json``, going by the path's own name or that of a file under it."""
     known = sum(_FORMAT_SUFFIXES.values(), ())
@@ -53,7 +62,8 @@ def load(
 
     CSV columns named in ``as_text`` are left unconverted, for callers that report unreadable values themselves.
     """
-    rows, position = _read(spark, inputs, table, (), as_text).rows, POSITIONS.get(table)
+    rows = _read(spark, inputs, table, (), as_text, lambda name: not columns or name in columns).rows
+    position = POSITIONS.get(table)
     needs_position = position and position not in rows.columns and (position in columns or not columns)
     if needs_position and FILE_ORDER in rows.columns:
         rows = with_ordinal(rows, [FILE_ORDER]).withColumnRenamed(ORDINAL, position).drop(GROUP_ROWS)
@@ -63,19 +73,28 @@ def load(
     return rows.select(*dict.fromkeys(columns)) if columns else rows.drop(SHARD, FILE_ORDER)
 
 
-def load_shards(spark: SparkSession, inputs: Inputs, table: str, *, required: Sequence[str] = ()) -> Shards:
+def load_shards(
+    spark: SparkSession, inputs: Inputs, table: str, *, required: Sequence[str] = (), without: Sequence[str] = ()
+) -> Shards:
     """A table's own columns with each row's ``shard``: its CSV file or, in other formats, its ``source_file``."""
-    shards = _read(spark, inputs, table, required, ())
-    return Shards(shards.rows.drop(FILE_ORDER), shards.skipped)
-
-
-def _read(spark: SparkSession, inputs: Inputs, table: str, required: Sequence[str], as_text: Sequence[str]) -> Shards:
+    shards = _read(spark, inputs, table, required, (), lambda name: name not in without)
+    return replace(shards, rows=shards.rows.drop(FILE_ORDER, *without))
+
+
+def _read(
+    spark: SparkSession,
+    inputs: Inputs,
+    table: str,
+    required: Sequence[str],
+    as_text: Sequence[str],
+    wanted: Callable[[str], bool],
+) -> Shards:
     source, declared = locate(spark, inputs, table), schema_of(table)
     kind = None if isinstance(source, DataFrame) else format_of(spark, source)
     if kind == "csv":
         schema = StructType([StructField(f.name, StringType()) if f.name in as_text else f for f in declared])
         na_values = NULL_TOKENS if table in _HAVE_NULL_TOKENS else ()
-        return scan_shards(spark, source, schema, required=required, na_values=na_values)
+        return scan_shards(spark, source, schema, required=required, na_values=na_values, wanted=wanted)
 
     if kind == "json":
         source = spark.read.schema(declared).json(source, recursiveFileLookup=True)
@@ -85,4 +104,4 @@ def _read(spark: SparkSession, inputs: Inputs, table: str, required: Sequence[st
     rows = source.withColumnsRenamed({other: name for other, name in found.items() if other})
     require_columns(rows.columns, required, table)
     shard = F.col("source_file") if "source_file" in rows.columns else F.lit(table)
-    return Shards(rows.withColumn(SHARD, shard), skipped={})
+    return Shards(rows.withColumn(SHARD, shard))

@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _preparing:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 
