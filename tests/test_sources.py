@@ -10,10 +10,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, table
-from thumbcast.frames import local_frame
-from thumbcast.plans import shards
-from thumbcast.sources.delimited import scan_csv, scan_headerless, scan_shards
+from tests.support import assert_same_rows, physical_plan, session_settings, table
+from thumbcast import files
+from thumbcast.frames import broadcast_if_small, local_frame
+from thumbcast.plans import engagement, shards
+from thumbcast.sources import problems, runs
+from thumbcast.sources.delimited import MULTI_LINE_SETTING, scan_csv, scan_headerless, scan_shards
 from thumbcast.sources.keyed import KeyedTable
 from thumbcast.sources.runs import Folder, Run, latest_run
 from thumbcast.sources.schemas import schema_of
@@ -85,6 +87,7 @@ def test_shards_are_matched_by_name_and_bad_ones_skipped(spark, tmp_path):
         "no_id.csv": "duration,genre\n8,z\n",
         "empty.csv": "",
         "latin.csv": b"video_id,genre\nk4,ok\nk5,caf\xe9\n",
+        "wide.csv": "video_id\nk8\n".encode("utf-16"),
         "not_gzip.csv.gz": "video_id\nk6\n",
         "notes.txt": "video_id\nk7\n",
     }
@@ -93,9 +96,11 @@ def test_shards_are_matched_by_name_and_bad_ones_skipped(spark, tmp_path):
         ("a+b 100%.csv", "k1", " 5 ", "x", 1),
         ("b.csv.gz", "k2", "6", "y", 2),
         ("c.csv", "k3", "7", None, 3),
+        ("latin.csv", "k4", None, "ok", None),
+        ("latin.csv", "k5", None, "caf\N{REPLACEMENT CHARACTER}", None),
     ]
     skipped = scan_shards(spark, path, schema_of("metadata_shards"), required=["video_id"]).skipped
-    assert {Path(file).name for file in skipped} == {"no_id.csv", "empty.csv", "latin.csv", "not_gzip.csv.gz"}
+    assert {Path(file).name for file in skipped} == {"no_id.csv", "empty.csv", "wide.csv", "not_gzip.csv.gz"}
 
 
 def test_csv_rows_without_a_position_are_numbered_in_file_order(spark, tmp_path):
@@ -135,6 +140,79 @@ def test_filtering_writes_one_output_per_shard(spark, tmp_path, output):
         shards.filter_comment_shards(spark, inputs, comment_id_column="key")
 
 
+def test_a_shard_that_keeps_nothing_has_an_output_and_a_count(spark, tmp_path, output):
+    contents = {"kept.csv": "video_id\nk1\n", "emptied #1.csv": "video_id\nk2\n", "bare.csv": "video_id\n"}
+    videos = table(spark, "videos", {"video_id": "k1"})
+    inputs = {"scored_comments": write_files(tmp_path / "in", contents), "videos": videos}
+    for folder in (output, f"{output}-again"):
+        assert shards.filter_comment_shards(spark, inputs, folder).collect() == [("k1",)]
+        run = latest_run(spark, folder)
+        counts = dict(spark.read.csv(run.path("shards"), header=True).collect())
+        assert counts == {"kept.csv": "1", "emptied #1.csv": "0", "bare.csv": "0"}
+        assert len(list(Path(run.path("comments")).glob("shard=*/*.csv"))) == 3
+        inputs["scored_comments"] = run.path("comments")
+
+
+def test_a_job_reports_skipped_files_and_damaged_rows_and_keeps_the_rest(spark, tmp_path, output):
+    header, line = b"video_id,text,pos,neu,neg,compound\n", b"k,fine,1,0,0,1\n"
+    contents = {
+        "sound.csv": header + b'k,"two\nlines, ""quoted""\n",1,0,0,1\n',
+        "latin.csv": header + line * 500 + b"k,caf\xe9,1,0,0,1\n" + line * 500,
+        "unclosed.csv": header + b'other,"oops,1,0,0,1\n' + line * 2,
+        "unclosed_last.csv": b'video_id,text\nother,"oops\nk,lost\n',
+        "short.csv": header + b"other,cut\n",
+        "empty.csv": b"",
+    }
+    videos = table(spark, "videos", {"video_id": "k"})
+    inputs = {"scored_comments": write_files(tmp_path / "in", contents), "videos": videos}
+    problems.take()
+    assert engagement.build_feature_table(spark, inputs, output).first().comment_sample_size == 1002
+    figures = latest_run(spark, output).figures
+    assert [Path(file).name for file in figures["skipped_files"]] == ["empty.csv"]
+    assert {Path(file).name: damage for file, damage in figures["damaged_files"].items()} == {
+        "latin.csv": {"not_utf8": 1},
+        "unclosed.csv": {"unclosed_quote": 1},
+        "unclosed_last.csv": {"unclosed_quote": 1},
+        "short.csv": {"wrong_field_count": 1},
+    }
+
+
+def test_files_without_line_breaks_in_fields_are_split_and_parsed_once(spark, tmp_path):
+    path = write_files(tmp_path, {"big.csv": "video_id\n" + "".join(f"k{number}\n" for number in range(3000))})
+    with session_settings(spark, {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = scan_shards(spark, path, schema_of("videos")).rows
+        numbered = load(spark, {"videos": path}, "videos", ["row_index", "video_id"]).collect()
+    assert rows.select("file_order.block").distinct().count() > 1 and "csv" not in physical_plan(rows).split()
+    assert sorted(numbered) == [(number + 1, f"k{number}") for number in range(3000)]
+
+
+def test_a_table_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path, mode="replace")
+    write_table(spark.read.parquet(path).where("id > 0"), path, mode="replace")
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), path, mode="replace")
+    write_table(spark.range(7, 8), path, mode="append")
+    assert sorted(spark.read.parquet(path).collect()) == [(1,), (2,), (7,)]
+    assert len(list(tmp_path.glob("_table.before-*"))) == 1
+
+
+def test_a_digest_stands_in_for_the_markers_that_it_covers(spark, output, monkeypatch):
+    monkeypatch.setattr(runs, "MARKERS_PER_DIGEST", 3)
+    folder, opened, read_json = Folder(spark, output), [], files.read_json
+    for number in range(7):
+        with folder.new_part(f"batch-{number}", number=number):
+            folder.digest_markers()
+    monkeypatch.setattr(files, "read_json", lambda spark, path: opened.append(path) or read_json(spark, path))
+    assert [part.figures["number"] for part in folder.parts()] == list(range(7)) and len(opened) == 2
+
+
+def test_a_table_with_long_values_is_not_broadcast(spark):
+    short, long = (local_frame(spark, [(None,), ("x" * length,)], "genre STRING") for length in (10, 10_000))
+    assert broadcast_if_small(long) is long and broadcast_if_small(short) is not short
+    assert_same_rows(broadcast_if_small(short), short)
+
+
 def test_combining_needs_shards_and_an_output_outside_them(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         shards.combine_comment_scores(spark, {"scored_comments": str(tmp_path)})

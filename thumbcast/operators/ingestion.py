@@ -11,7 +11,7 @@ from thumbcast.functions.core import all_of
 from thumbcast.functions.keys import extract_key
 from thumbcast.functions.payloads import statistics_counters, text_members
 from thumbcast.operators.cleaning import error_log
-from thumbcast.operators.ordering import latest_per_key, row_range
+from thumbcast.operators.ordering import GROUP_ROWS, ORDINAL, latest_per_key, row_range, with_ordinal
 from thumbcast.operators.skew import skew_join
 from thumbcast.workspace import checkpoint
 
@@ -39,7 +39,9 @@ def distinct_first(
     rest = [name for name in df.columns if name not in (key, position)]
     keyed = row_range(df, position, start, end).groupBy(key).agg(F.min(F.struct(position, *rest)).alias("first"))
     firsts = keyed.where(F.col(key).isNotNull()).select(key, "first.*")
-    return firsts if limit is None else firsts.orderBy(position).limit(limit)
+    if limit is None:
+        return firsts
+    return with_ordinal(firsts, [position]).where(F.col(ORDINAL) <= limit).drop(ORDINAL, GROUP_ROWS)
 
 
 def work_list(

@@ -13,9 +13,9 @@ from thumbcast.operators.cleaning import as_number, filter_eligible, quarantine,
 from thumbcast.operators.features import rate_features
 from thumbcast.operators.language import LanguageProfiles, detect_language, learn_profiles
 from thumbcast.operators.profile import missing_shares
-from thumbcast.sources.ranges import ROWS_PER_PART, RowRange, plan_ranges, read_parts, work_through
+from thumbcast.sources.ranges import RowRange, plan_ranges, read_parts, work_through
 from thumbcast.sources.runs import Folder, Run
-from thumbcast.sources.tables import Inputs, load
+from thumbcast.sources.tables import Inputs, load, stored_bytes
 from thumbcast.workspace import checkpoint
 
 
@@ -37,7 +37,7 @@ def build_engagement_table(
     start: int | None = None,
     end: int | None = None,
     resume: bool = False,
-    rows_per_part: int = ROWS_PER_PART,
+    rows_per_part: int | None = None,
 ) -> DataFrame:
     """Write every list row with its counters, approval ratios and class, language and mean comment sentiment.
 
@@ -46,7 +46,7 @@ def build_engagement_table(
     """
     videos = load(spark, inputs, "videos", [*engagement.VIDEO_COLUMNS, "description"], as_text=COUNTERS)
     rollup = video_sentiment(spark, inputs)
-    ranges = plan_ranges(videos, "row_index", start, end, rows_per_part)
+    ranges = plan_ranges(videos, "row_index", start, end, stored_bytes(spark, inputs, "videos"), rows_per_part)
     if len(ranges) > 1:
         rollup = checkpoint(rollup)
     profiles = load_profiles(spark, inputs)

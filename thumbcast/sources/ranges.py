@@ -12,7 +12,8 @@ from thumbcast.operators.ordering import check_range
 from thumbcast.sources.runs import Folder
 from thumbcast.sources.sinks import read_back
 
-ROWS_PER_PART = 1_000_000_000
+# A part gives every core a couple of tasks, so a stop loses minutes of work on a cluster of any size.
+PART_BYTES_PER_CORE = 256 << 20
 
 
 @dataclass(frozen=True, order=True)
@@ -38,9 +39,16 @@ class RowRange:
 
 
 def plan_ranges(
-    df: DataFrame, position: str, start: int | None, end: int | None, rows_per_part: int, *, clip: bool = False
+    df: DataFrame,
+    position: str,
+    start: int | None,
+    end: int | None,
+    input_bytes: int,
+    rows_per_part: int | None = None,
+    *,
+    clip: bool = False,
 ) -> list[RowRange]:
-    """Divide the wanted rows, by default all, into ranges of about ``rows_per_part`` rows.
+    """Divide the wanted rows, by default all, into ranges sized by the job's ``input_bytes`` or by ``rows_per_part``.
 
     A bound beyond the list's last row is an error unless ``clip`` is set.
     """
@@ -50,7 +58,9 @@ def plan_ranges(
         check_range(start, end, last or 0)
     if not rows:
         return []
-    width = math.ceil((last - first + 1) / math.ceil(rows / rows_per_part))
+    part_bytes = PART_BYTES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    parts = math.ceil(rows / rows_per_part if rows_per_part else max(input_bytes, 1) / part_bytes)
+    width = math.ceil((last - first + 1) / parts)
     first, last = max(first, start or first), min(last, end or last)
     return [RowRange(low, min(low + width - 1, last)) for low in range(first, last + 1, width)]
 

@@ -1,10 +1,13 @@
 """Writing tables so that they read back exactly."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from thumbcast import files
 from thumbcast.sources.delimited import DIALECT, scan_written
 
 _MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -12,16 +15,33 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": {"header": True, **DIALECT, **_MICROSECO
 
 
 def write_table(
-    df: DataFrame, path: str, file_format: str = "parquet", *, append: bool = False, by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    *,
+    mode: Literal["create", "append", "replace"] = "create",
+    by: Sequence[str] = (),
 ) -> None:
-    """Write a new table, or add to one, with a sub-folder for each value of the ``by`` columns.
+    """Write a new table, add to one or replace one, with a sub-folder for each value of the ``by`` columns.
 
-    Nothing is ever overwritten in place. To replace a table, start a new :class:`thumbcast.sources.runs.Run`.
+    A replacement is written beside the table and takes its place only once it is complete, so it may be computed from
+    the table itself, and a failure leaves the table whole. Nothing is deleted: the earlier version stays beside it
+    as ``_<name>.before-<time>``, which Spark's readers pass over.
     """
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(_WRITE_OPTIONS)}")
+    if mode not in ("create", "append", "replace"):
+        raise ValueError(f"unknown mode {mode!r}; choose create, append or replace")
+    spark = df.sparkSession
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*by)
-    writer.save(path, mode="append" if append else "errorifexists")
+    if mode != "replace" or not files.exists(spark, path):
+        writer.save(path, mode="append" if mode == "append" else "errorifexists")
+        return
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+    writer.save(draft := f"{parent}/_{name}.draft-{moment}")
+    files.rename(spark, path, f"{parent}/_{name}.before-{moment}")
+    files.rename(spark, draft, path)
 
 
 def read_back(spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:

@@ -63,6 +63,7 @@ def incremental_enrich(
                 part.write("table", transform(batch))
 
     _run_until_caught_up(stream, folder, "append", append)
+    folder.digest_markers()
     folder.report(table_rows=sum(part.figures["table_rows"] for part in folder.parts()))
     return read_parts(folder, "table", schema)
 

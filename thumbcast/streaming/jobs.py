@@ -16,6 +16,7 @@ from thumbcast.plans.text import DESCRIPTION_SCORES_SCHEMA
 from thumbcast.sources.runs import Folder, Run
 from thumbcast.sources.tables import Inputs, load
 from thumbcast.streaming.incremental import first_occurrences, incremental_enrich, incremental_upsert, stream_table
+from thumbcast.workspace import materialize
 
 ANSWERS_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP, predicted_log DOUBLE, predicted_dislikes DOUBLE"
 
@@ -48,6 +49,7 @@ def stream_new_video_keys(
     requests = stream_table(spark, inputs, "score_requests", file_format, files_per_batch)
     new_keys = first_occurrences(requests.select(loose_key("url").alias("video_id")).dropna(), "video_id")
     downloaded = successful_fetches(load(spark, inputs, "comment_fetches")).select("video_id").distinct()
+    downloaded = materialize(downloaded, "downloaded-keys")
     with Run(spark, "download-queue", output, resume=True) as run:
         return incremental_enrich(new_keys.join(downloaded, "video_id", "left_anti"), run, "video_id STRING")
 
