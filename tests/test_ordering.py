@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, session_settings
 from thumbcast.frames import local_frame
 from thumbcast.operators import splits
-from thumbcast.operators.ordering import row_range, sample_n, top_k, with_ordinal
+from thumbcast.operators.ordering import row_range, sample_n, top_k, with_ordinal, with_running_totals
 from thumbcast.operators.quantiles import exact_quantiles
 from thumbcast.operators.skew import skew_join
 from thumbcast.plans import preparation
@@ -93,6 +93,25 @@ def test_salting_spreads_a_hot_key_on_either_side(spark):
         assert_same_rows(salted, left.join(right, "key"))
 
 
+def test_a_key_is_salted_by_the_product_of_its_sides_even_within_one_partition(spark):
+    rows = spark.range(300, numPartitions=1)
+    left, right = (rows.selectExpr(f"id AS {name}", "if(id < 200, 0, id) AS key") for name in "ab")
+    salted = skew_join(left, right, "key", "inner", many_to_many=True, hot_rows=500)
+    assert largest_task_share(salted) < 0.35
+    assert salted.count() == salted.distinct().count() == 200 * 200 + 100
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task_share(skew_join(left, right.select("key").distinct(), "key", "left", hot_rows=10)) < 0.35
+
+
+def test_running_totals_of_a_hot_group_span_tasks(spark):
+    rows = [(key, [None, "hot", "hot", f"g{key % 7}"][key % 4], key % 5 or None) for key in range(400)]
+    df = local_frame(spark, rows, "key INT, name STRING, v BIGINT")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = {row.key: row.v_before for row in with_running_totals(df, ["v"], ["key"], ["name"]).collect()}
+    assert found == {key: sum(v or 0 for _, other, v in rows[:key] if other == name) or None for key, name, _ in rows}
+
+
 @pytest.mark.parametrize("threshold", ["1000", "1"], ids=["cut per task", "numbered"])
 def test_top_rows_break_ties_by_key(spark, threshold):
     df = local_frame(

@@ -3,12 +3,16 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
+
+from thumbcast.columns import quoted
 
 SMALL_TABLE_ROWS = 200_000
+SMALL_ROW_BYTES = 512
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str | StructType) -> DataFrame:
@@ -33,9 +37,19 @@ def collect_small(df: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS) ->
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it is small; otherwise unchanged, so that joins shuffle it."""
-    table = collect_if_small(df, max_rows)
-    return df if table is None else F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+    """``df`` marked for broadcast if its rows are few and short; otherwise unchanged, so that joins shuffle it.
+
+    Long values are blanked on the executors, so the check itself never fetches more than it would accept.
+    """
+    unbounded = [field.name for field in df.schema if not isinstance(field.dataType, NumericType)]
+    values = {name: F.col(quoted(name)) for name in unbounded}
+    lengths = (F.zeroifnull(F.octet_length(value.cast("string"))) for value in values.values())
+    short = sum(lengths, F.lit(0)) <= SMALL_ROW_BYTES
+    guarded = df.withColumns({"_short": short} | {name: F.when(short, value) for name, value in values.items()})
+    table = collect_if_small(guarded, max_rows)
+    if table is None or pc.all(table["_short"]).as_py() is False:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(table.drop_columns("_short"), df.schema))
 
 
 def join_groups(df: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:

@@ -24,6 +24,7 @@ from thumbcast.functions.core import all_of, first_match
 from thumbcast.functions.numbers import finite, is_finite, parse_double, parse_long
 from thumbcast.functions.text import has_content, null_if_in, strip
 from thumbcast.operators.quantiles import quantile_values
+from thumbcast.operators.skew import look_up
 
 log = logging.getLogger(__name__)
 
@@ -85,15 +86,19 @@ def coerce_numeric(
 
 
 def clean_category(df: DataFrame, column: str) -> DataFrame:
-    """Strip a category, decode its HTML character references once, and null the spellings of a missing value."""
+    """Strip a category, decode its HTML character references once, and null the spellings of a missing value.
+
+    Only the distinct values that hold a reference are sent to Python.
+    """
 
     @F.pandas_udf(StringType())
     def unescape(values: pd.Series) -> pd.Series:
-        return values.map({value: html.unescape(value) for value in values.dropna().unique()}).astype(object)
+        return values.map(html.unescape)
 
-    stripped = strip(column)
-    decoded = F.coalesce(unescape(F.when(stripped.contains("&"), stripped)), stripped)
-    return df.withColumn(column, decoded).withColumn(column, null_if_in(column, MISSING_CATEGORIES))
+    stripped = df.withColumn(column, strip(column))
+    escaped = stripped.where(F.col(column).contains("&")).select(column).distinct()
+    decoded = look_up(stripped, escaped.withColumn("_decoded", unescape(column)), column)
+    return decoded.withColumn(column, null_if_in(F.coalesce("_decoded", column), MISSING_CATEGORIES)).drop("_decoded")
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbcast.columns import quoted
-from thumbcast.frames import broadcast_if_small
+from thumbcast.frames import broadcast_if_small, join_groups
 from thumbcast.functions.core import ColumnOrName, all_of, as_column
 from thumbcast.workspace import checkpoint
 
@@ -42,6 +42,30 @@ def with_ordinal(df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[s
     return placed.select(*map(quoted, df.columns), (F.col("_id") + F.col("_offset")).alias(ORDINAL), GROUP_ROWS)
 
 
+def with_running_totals(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``<column>_before``, the sum over the earlier rows of the same ``by`` group; null if they hold no value.
+
+    ``order_by`` must be unique within a group. As in :func:`with_ordinal`, a large group is cut into runs that
+    different tasks add up, and each run starts from the sums of the runs before it.
+    """
+    rows = checkpoint(df.repartitionByRange(*by, *order_by).withColumn("_task", F.spark_partition_id()))
+    earlier_rows = Window.partitionBy(*by, "_task").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumns({f"{name}_before": F.sum(name).over(earlier_rows) for name in columns})
+
+    runs = rows.groupBy(*by, "_task").agg(*(F.sum(name).alias(name) for name in columns))
+    earlier_runs = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.sum(name).over(earlier_runs).alias(name) for name in columns))
+    offsets = runs.select(*by, "_task", carried.alias("_carried"), F.count("*").over(earlier_runs).alias("_runs"))
+    # Only a task's first group can have begun in an earlier one, so this keeps at most one row per task.
+    offsets = broadcast_if_small(offsets.where(F.col("_runs") > 0).drop("_runs"))
+
+    def total(name: str) -> Column:
+        own, earlier = F.col(f"{name}_before"), F.col("_carried")[name]
+        return F.coalesce(earlier + own, earlier, own).alias(f"{name}_before")
+
+    return join_groups(within, offsets, [*by, "_task"], "left").select(*map(quoted, df.columns), *map(total, columns))
+
+
 def shuffled_order(key: str, seed: int | Column) -> list[Column]:
     """A random order that depends only on the seed and each row's unique key, not on how the table is stored."""
     return [F.xxhash64(F.lit(seed), key), F.col(key)]

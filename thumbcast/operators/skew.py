@@ -2,9 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thumbcast.columns import quoted
+from thumbcast.frames import broadcast_if_small
+
 HOT_KEY_ROWS = 500_000
 MAX_SALTED_KEYS = 1_000
 MAX_SALTS = 4_096
@@ -19,34 +22,70 @@ def skew_join(
 
     A key with ``hot_rows`` left rows or more is salted: its left rows are divided among the salts and its right rows
     are repeated for each. Other keys are joined as they are. The right side should be aggregated to few rows per
-    key; if it cannot be, ``many_to_many`` also salts its hot keys, which only an inner join allows.
+    key. If it cannot be, ``many_to_many``, which only an inner join allows, judges each key by the product of its two
+    sides and cuts it into tiles of about ``hot_rows`` joined rows.
     """
     if how not in (("inner",) if many_to_many else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"cannot salt a {how!r} join")
-    left, right, salts = _salt(left, right, key, "_left_salt", hot_rows)
-    if many_to_many:
-        right, left, more_salts = _salt(right, left, key, "_right_salt", hot_rows)
-        salts += more_salts
+    left, right, salts = (_tile if many_to_many else _salt)(left, right, key, hot_rows)
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
-def _salt(
-    divided: DataFrame, repeated: DataFrame, key: str, salt: str, hot_rows: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
+def look_up(df: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    """A left join that broadcasts a small dictionary and otherwise salts the frequent keys."""
+    small = broadcast_if_small(dictionary)
+    joined = skew_join(df, dictionary, key, "left") if small is dictionary else df.join(small, key, "left")
+    return joined.select(*map(quoted, df.columns), *dictionary.drop(key).columns)
+
+
+def _salt(divided: DataFrame, repeated: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
     """Add a salt column to both sides if ``divided`` has hot keys. The sample only shapes the plan, not the result."""
-    fingerprint = F.xxhash64(F.col(key).try_cast(divided.schema[key].dataType))
+    fingerprint = _fingerprint(divided, key)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sampled = divided.select(fingerprint.alias("fingerprint")).sample(fraction, seed=0)
-    sizes = sampled.groupBy("fingerprint").agg((F.count("*") / fraction).alias("rows"))
+    sampled = divided.select(fingerprint).sample(fraction, seed=0)
+    sizes = sampled.groupBy("_fingerprint").agg((F.count("*") / fraction).alias("rows"))
     hot = sizes.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).take(MAX_SALTED_KEYS)
     if not hot:
         return divided, repeated, []
 
-    is_hot = fingerprint.isin([row.fingerprint for row in hot])
+    is_hot = fingerprint.isin([row["_fingerprint"] for row in hot])
     salts = F.when(is_hot, min(MAX_SALTS, 2 * math.ceil(hot[0].rows / hot_rows))).otherwise(1)
-    # The input partition tells exact copies apart, and unlike a random number it is the same when a task is retried.
-    return (
-        divided.withColumn(salt, F.spark_partition_id() % salts),
-        repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [salt],
-    )
+    divided = divided.withColumn("_salt", _one_salt(divided, salts))
+    return divided, repeated.withColumn("_salt", _every_salt(salts)), ["_salt"]
+
+
+def _tile(left: DataFrame, right: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Give both sides a row and a column in each hot key's grid of tiles, which are as square as its sides allow."""
+    fingerprint = _fingerprint(left, key)
+    left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows")
+    sizes = left.groupBy(fingerprint).agg(F.count("*").alias("left_rows"))
+    sizes = sizes.join(right.groupBy(fingerprint).agg(F.count("*").alias("right_rows")), "_fingerprint")
+    tiles = F.ceil(left_rows * right_rows / hot_rows)
+    rows = F.least(F.ceil(F.sqrt(tiles * left_rows / right_rows)), tiles)
+    grids = sizes.where(tiles > 1).select("_fingerprint", rows.alias("_rows"), F.ceil(tiles / rows).alias("_columns"))
+    grids = broadcast_if_small(grids)
+    if grids.isEmpty():
+        return left, right, []
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def place(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.select("*", fingerprint).join(grids, "_fingerprint", "left").fillna(1, ["_rows", "_columns"])
+        placed = sized.withColumn(own, _one_salt(side, F.col(own))).withColumn(other, _every_salt(F.col(other)))
+        # Without the hint a small side would be broadcast, and the other's partitions would make all the rows.
+        return placed.drop("_fingerprint").hint("merge").repartition(partitions, key, "_rows", "_columns")
+
+    return place(left, "_rows", "_columns"), place(right, "_columns", "_rows"), ["_rows", "_columns"]
+
+
+def _fingerprint(df: DataFrame, key: str) -> Column:
+    return F.xxhash64(F.col(key).try_cast(df.schema[key].dataType)).alias("_fingerprint")
+
+
+def _one_salt(df: DataFrame, salts: Column) -> Column:
+    """A hash of the row, and of its partition to tell exact copies apart. A retried task gets the same."""
+    values = [quoted(column.name) for column in df.schema if "map<" not in column.dataType.simpleString()]
+    return F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts)).otherwise(0).cast("long")
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
