@@ -6,16 +6,22 @@ only on the number of columns.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thumbcast.functions.numbers import finite_sql
+
 # Directions with less than this share of the largest variance are rounding noise from exactly dependent columns.
 RANK_TOLERANCE = 1e-12
 
 _ORIGIN_ROWS = 101
 
+# A spread under this share of the sum of squares is what rounding leaves of a constant.
+_CANCELLATION = 1e-12
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -74,6 +80,41 @@ def compute_moments(df: DataFrame, columns: Mapping[str, Column]) -> Moments:
     return Moments(list(columns), n, origin + offset, (covariance + covariance.T) / 2)
 
 
+def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], tuple[int, float | None]]:
+    """For every ordered pair of columns, the number of rows where both are finite and Pearson's r over those rows.
+
+    A missing value is null and so drops out of exactly the sums that involve it. r is None where a column is constant.
+    """
+    columns, width = list(dict.fromkeys(columns)), len(set(columns))
+    rows = df.selectExpr(f"array({', '.join(map(finite_sql, columns))}) AS row")
+    leading = np.array([entry.row for entry in rows.take(_ORIGIN_ROWS)], float).reshape(-1, width)
+    known = (values[np.isfinite(values)] for values in leading.T)
+    origin = [float(np.quantile(values, 0.5, method="lower")) if len(values) else 0.0 for values in known]
+
+    sums = np.zeros((width, 4, width))
+    for place, *figures in masked_sums(rows, origin).collect():
+        sums[place] = np.nan_to_num(np.array(figures, float))
+    n, totals, squares, products = sums.swapaxes(0, 1)
+    with np.errstate(all="ignore"):
+        spreads = squares - totals * totals / n
+        lengths = np.sqrt(np.where(spreads > _CANCELLATION * squares, spreads, np.nan))
+        r = ((products + products.T) / 2 - totals * totals.T / n) / (lengths * lengths.T)
+    r = np.where(np.abs(r) > 1 - 1e-14, np.sign(r), r)
+    return {
+        (columns[a], columns[b]): (int(n[a, b]), None if np.isnan(r[a, b]) else float(r[a, b]))
+        for a, b in product(range(width), repeat=2)
+    }
+
+
+def masked_sums(rows: DataFrame, origin: Sequence[float]) -> DataFrame:
+    """Per column, over the rows that have it: every column's count, sum, sum of squares and sum of products with it."""
+    shifted = ", ".join(f"row[{place}] - double('{value!r}')" for place, value in enumerate(origin))
+    values = rows.selectExpr(f"array({shifted}) AS row").select("row", F.posexplode("row").alias("place", "value"))
+    terms = ("count(row[{0}])", "sum(row[{0}])", "sum(row[{0}] * row[{0}])", "sum(value * row[{0}])")
+    per_term = (F.expr(f"array({', '.join(map(term.format, range(len(origin))))})") for term in terms)
+    return values.where(F.col("value").isNotNull()).groupBy("place").agg(*per_term)
+
+
 def solve_smallest_norm(gram: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     """The shortest solution of normal equations, which is the only one unless the columns are dependent."""
     solution = np.linalg.pinv(gram, RANK_TOLERANCE, hermitian=True) @ right_side

@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbcast.frames import local_frame
-from thumbcast.functions.core import first_match, nested_literal
+from thumbcast.functions.core import first_match
 from thumbcast.functions.distributions import correlation_p_value
-from thumbcast.functions.numbers import finite, finite_or
+from thumbcast.functions.numbers import finite_or
 from thumbcast.functions.statistics import pearson, varies
-from thumbcast.operators.moments import compute_moments, solve_smallest_norm
+from thumbcast.operators.moments import compute_moments, pairwise_correlations, solve_smallest_norm
 from thumbcast.operators.ordering import ORDINAL, rank_by_score, with_ordinal
 from thumbcast.operators.quantiles import column_medians
 from thumbcast.operators.stacking import PLACE, name_places, stack_columns
@@ -29,28 +28,16 @@ VOTING_RULES = {"correlation": (15, 1.0), "forest": (15, 1.2), "pca": (10, 0.8)}
 FEATURES_PER_TIER, TIERS = 5, 3
 
 
-def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple, tuple[int, float | None]]:
-    """For each pair of columns, the number of rows where both are finite and Pearson's r over those rows."""
-    names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    numbered = [{"a": names.index(a), "b": names.index(b)} for a, b in pairs]
-    places = nested_literal(numbered, "array<struct<a int, b int>>")
-    rows = df.select(F.array(*map(finite, names)).alias("row")).select("row", F.inline(places))
-    values = rows.select("a", "b", F.get("row", "a").alias("x"), F.get("row", "b").alias("y")).dropna()
-    found = values.groupBy("a", "b").agg(F.count("*").alias("n"), pearson("x", "y").alias("r")).collect()
-    return dict.fromkeys(pairs, (0, None)) | {(names[row.a], names[row.b]): (row.n, row.r) for row in found}
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` for every ordered pair of columns, each over the rows where both are finite."""
-    half = pairwise_correlations(df, list(combinations_with_replacement(columns, 2)))
-    rows = [(a, b, *(half.get((a, b)) or half[b, a])) for a, b in product(columns, repeat=2)]
+    rows = [(*pair, n, r) for pair, (n, r) in pairwise_correlations(df, columns).items()]
     return local_frame(df.sparkSession, rows, "column_a STRING, column_b STRING, n BIGINT, r DOUBLE")
 
 
 def target_correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Each feature's correlation with the target, its two-sided p-value, and its rank by magnitude."""
-    found = pairwise_correlations(df, [(name, target) for name in features])
-    correlations = {name: r if n > 2 else None for (name, _), (n, r) in found.items()}
+    found = pairwise_correlations(df, [*features, target])
+    correlations = {name: found[name, target][1] if found[name, target][0] > 2 else None for name in features}
     ranks = rank_by_score({name: r and abs(r) for name, r in correlations.items()})
 
     def describe(name: str) -> tuple:
@@ -129,8 +116,8 @@ def select_k_best(
     n, mean, variance = (F.lit(figure).cast("double") for figure in overall)
     medians = column_medians(df, features)
     filled = df.select(target, *(finite_or(name, medians.get(name, 0)).alias(name) for name in features))
-    found = pairwise_correlations(filled, [(name, target) for name in features])
-    scores = [(name, r and r * r) for (name, _), (_, r) in found.items()]
+    found = pairwise_correlations(filled, [*features, target])
+    scores = [(name, (r := found[name, target][1]) and r * r) for name in features]
     explained = local_frame(df.sparkSession, scores, "feature STRING, r2 DOUBLE")
 
     for column, label in (categories or {}).items():
