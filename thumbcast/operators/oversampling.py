@@ -18,25 +18,28 @@ from thumbcast.functions.numbers import whole_division
 from thumbcast.operators.ordering import ORDINAL, shuffled_order, with_ordinal
 from thumbcast.operators.quantiles import quantile_values
 from thumbcast.operators.stacking import PLACE, stack_columns
-from thumbcast.workspace import checkpoint
+from thumbcast.workspace import checkpoint, ship_package
 
 REAL, INTERPOLATED, NOISE = "real", "interpolated", "noise"
 
 _LINK_SCHEMA = "seed_no long, neighbour_no long, distance double"
 _CURVE_BITS = 20
-_DISTANCE_SAMPLE = 512
 _SYNTHETIC_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class Oversampling:
-    """``neighbours`` nearest rows to choose from, ``noise`` in standard deviations, and the search's effort."""
+    """``neighbours`` nearest rows to choose from, ``noise`` in standard deviations, and the search's effort.
+
+    A seed's median distance is measured to about ``distance_partners`` others, drawn for it from all rare rows.
+    """
 
     neighbours: int = 5
     noise: float = 0.02
     fence: float = 1.5
     curves: int = 8
     block_rows: int = 2048
+    distance_partners: int = 1024
     seed: int = 42
 
 
@@ -120,15 +123,13 @@ def nearest_neighbours(points: DataFrame, count: int, settings: Oversampling) ->
     def search_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("seed_no")
         numbers, cloud = block["seed_no"].to_numpy(), np.stack(block["point"])
-        cloud = cloud - cloud.mean(axis=0)
-        lengths = np.square(cloud).sum(axis=1)
-        squared = lengths[:, None] + lengths - 2 * cloud @ cloud.T
-        np.fill_diagonal(squared, np.inf)
+        squared = _squared_distances(cloud)
         kept = min(k, len(block) - 1)
         own, other = np.repeat(np.arange(len(block)), kept), np.argpartition(squared, kept, axis=1)[:, :kept].ravel()
         distances = np.linalg.norm(cloud[own] - cloud[other], axis=1)
         return pd.DataFrame({"seed_no": numbers[own], "neighbour_no": numbers[other], "distance": distances})
 
+    ship_package(points.sparkSession)
     curves = _along_curves(points, settings.curves if blocks > 1 else 1, settings.seed)
     block = whole_division((F.col(ORDINAL) - 1) * blocks, count).alias("block")
     blocked = with_ordinal(curves, ["z", "seed_no"], by=["curve"]).select("curve", block, "seed_no", "point")
@@ -138,6 +139,33 @@ def nearest_neighbours(points: DataFrame, count: int, settings: Oversampling) ->
     return distinct.groupBy("seed_no").agg(nearest.alias("nearest")).select("seed_no", F.inline("nearest"))
 
 
+def median_distances(points: DataFrame, count: int, partners: int) -> DataFrame:
+    """Each of ``count`` points' ``median_distance`` to at most ``partners`` others, or to all if there are no more.
+
+    Points are numbered in random order, so dealing them into groups draws each one's partners from all the rest.
+    """
+    if partners < 2:
+        raise ValueError("a median distance needs at least two partners")
+
+    def measure(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("seed_no")
+        to_others = np.sort(_squared_distances(np.stack(group["point"])), axis=1)[:, :-1]
+        return group[["seed_no"]].assign(median_distance=np.median(np.sqrt(to_others.clip(0)), axis=1))
+
+    ship_package(points.sparkSession)
+    groups = points.withColumn("group", F.col("seed_no") % math.ceil(count / (partners + 1))).groupBy("group")
+    return groups.applyInPandas(measure, "seed_no long, median_distance double")
+
+
+def _squared_distances(cloud: np.ndarray) -> np.ndarray:
+    """Between the points of one bounded block, with infinity from a point to itself."""
+    centred = cloud - cloud.mean(axis=0)
+    lengths = np.square(centred).sum(axis=1)
+    squared = lengths[:, None] + lengths - 2 * centred @ centred.T
+    np.fill_diagonal(squared, np.inf)
+    return squared
+
+
 def _along_curves(points: DataFrame, curves: int, seed: int) -> DataFrame:
     """Each point once per ``curve``, with its position ``z`` on it: the interleaved bits of its coordinates."""
     bits = _CURVE_BITS
@@ -159,18 +187,8 @@ def _along_curves(points: DataFrame, curves: int, seed: int) -> DataFrame:
 
 def _seeds_with_neighbours(points: DataFrame, values: DataFrame, count: int, settings: Oversampling) -> DataFrame:
     """Per rare row, its ``seed`` values and its ``neighbours``' values, each marked ``near`` or not."""
-    # Seeds are numbered in random order, so the first ones are a fair sample to measure median distances against.
-    sample = np.array([row.point for row in points.where(F.col("seed_no") <= _DISTANCE_SAMPLE).collect()])
-
-    @F.pandas_udf("double")
-    def median_distance(numbers: pd.Series, batch: pd.Series) -> pd.Series:
-        cloud = np.stack(batch)
-        squared = np.square(cloud).sum(axis=1)[:, None] + np.square(sample).sum(axis=1) - 2 * cloud @ sample.T
-        distances = np.sqrt(np.sort(squared, axis=1).clip(0))
-        in_sample = numbers.to_numpy() <= len(sample)
-        return pd.Series(np.where(in_sample, np.median(distances[:, 1:], axis=1), np.median(distances, axis=1)))
-
-    reach = points.select("seed_no", (median_distance("seed_no", "point") / 2).alias("reach"))
+    medians = median_distances(points, count, settings.distance_partners)
+    reach = medians.select("seed_no", (F.col("median_distance") / 2).alias("reach"))
     links = nearest_neighbours(points, count, settings).join(reach, "seed_no")
     links = links.join(values.withColumnRenamed("seed_no", "neighbour_no"), "neighbour_no")
     neighbour = F.struct("neighbour_no", (F.col("distance") <= F.col("reach")).alias("near"), "values")
