@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import physical_plan
+from thumbcast.models.partitions import partition_for_training
 from thumbcast.operators import ingestion
+from thumbcast.operators.moments import masked_sums
 from thumbcast.plans import collection, engagement, evaluation, preparation, serving
 from thumbcast.sources.tables import load
 
@@ -34,3 +36,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_data):
 @pytest.mark.parametrize("job", [preparation.split_chronological, evaluation.residual_qq, serving.serving_features])
 def test_no_table_is_gathered_in_one_task_or_joined_to_all_rows(spark, small_data, job):
     assert not re.search("SinglePartition|NestedLoop|Cartesian", physical_plan(job(spark, small_data)))
+
+
+def test_correlations_make_a_row_per_column_and_not_per_pair(spark):
+    sums = masked_sums(spark.range(9).selectExpr("array(double(id), 1D, 2D, NULL) AS row"), [0.0] * 4)
+    assert physical_plan(sums).count("Generate") == 1 and sums.count() == 3
+
+
+@pytest.mark.parametrize("rows", [10, 2_500, 2_501, 100_000])
+def test_iterative_fits_use_several_tasks_at_every_size(spark, rows):
+    assert partition_for_training(spark.range(rows), "id", rows).rdd.getNumPartitions() > 1

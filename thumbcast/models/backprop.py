@@ -76,17 +76,17 @@ def run_epoch(
     widths: Sequence[int],
     x: np.ndarray,
     y: np.ndarray,
+    order: np.ndarray,
     *,
     learning_rate: float,
     batch_size: int,
     dropout: float,
     random: np.random.Generator,
 ) -> tuple[np.ndarray, float, float]:
-    """One shuffled pass after ``steps`` earlier steps: the new state, the new step count and the summed loss."""
+    """One pass over the rows in ``order`` after ``steps`` steps: the new state and step count, and the summed loss."""
     state, total = state.copy(), 0.0
     flat, mean, square = state
-    order = random.permutation(len(y))
-    for start in range(0, len(y), batch_size):
+    for start in range(0, len(order), batch_size):
         batch = order[start : start + batch_size]
         loss, gradient = loss_gradient(flat, widths, x[batch], y[batch], dropout, random)
         steps, total = steps + 1, total + loss * len(batch)

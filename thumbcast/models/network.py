@@ -1,8 +1,8 @@
 """Regression networks trained in parallel on all partitions, for which MLlib has no estimator.
 
-Each epoch is one Spark job. Every partition starts from the same broadcast weights and makes one pass over its own
-rows; the results are averaged by row count in a tree reduction (McDonald, Hall and Mann, 2010). Tasks keep nothing
-between epochs, so a lost executor costs only its share of the current one.
+Each epoch is one Spark job, on a table of any size. Every one of several partitions starts from the same broadcast
+weights and makes one pass over its own rows; the results are averaged by row count in a tree reduction (McDonald, Hall
+and Mann, 2010). Tasks keep nothing between epochs, so a lost executor costs only its share of the current one.
 """
 
 import io
@@ -15,8 +15,9 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast import files
@@ -120,6 +121,7 @@ class NetworkFit:
 class NetworkTrainer:
     """Training rows, held on the executors as one matrix per partition for the length of a ``with`` block.
 
+    A matrix is ordered by fold, so that holding a fold out copies nothing.
     The table needs a unique ``key``, finite ``targets`` and an integer column ``fold``.
     """
 
@@ -131,13 +133,18 @@ class NetworkTrainer:
         self._target_scaling = fit_scaling(train, targets)
         scaled = [(F.col(name) - mean) / scale for name, (mean, scale) in self._target_scaling.items()]
         placed = partition_for_training(train.select(key, "fold", *features, *targets), key, self.count)
-        rows = checkpoint(placed.select(F.array(*self.preparation.inputs.values(), *scaled, "fold")))
+        rows = placed.select(F.array(*self.preparation.inputs.values(), *scaled, "fold").cast("array<float>"))
+        width = len(features) + len(targets) + 1
 
-        def to_matrix(partition: Iterable) -> Iterator[np.ndarray]:
-            yield np.fromiter((row[0] for row in partition), np.dtype((np.float32, width)))
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"block": [batch[0].flatten().to_numpy().tobytes()]})
 
-        width = len(features) + len(targets) + 1
-        self._matrices = rows.rdd.mapPartitions(to_matrix)
+        def to_matrix(blocks: Iterable[Row]) -> Iterator[np.ndarray]:
+            matrix = np.frombuffer(b"".join(row.block for row in blocks), np.float32).reshape(-1, width)
+            yield matrix[np.argsort(matrix[:, -1], kind="stable")]
+
+        self._matrices = checkpoint(rows.mapInArrow(to_blocks, "block binary")).rdd.mapPartitions(to_matrix)
 
     def __enter__(self) -> "NetworkTrainer":
         self._matrices.cache()
@@ -186,13 +193,13 @@ class NetworkTrainer:
             (matrix,), results = matrices, {}
             for number, (state, steps) in shared.value.items():
                 target, fold = columns[number]
-                held, kept = matrix[matrix[:, -1] == fold], matrix[matrix[:, -1] != fold]
-                held_out_error = backprop.squared_error(state[0], widths, held[:, : widths[0]], held[:, target])
+                x, y = matrix[:, : widths[0]], matrix[:, target]
+                first, last = np.searchsorted(matrix[:, -1], [fold, fold + 1]).tolist()
+                held_out_error = backprop.squared_error(state[0], widths, x[first:last], y[first:last])
                 draws = np.random.default_rng([seed, epoch, partition, fold])
-                state, steps, error = backprop.run_epoch(
-                    state, steps, widths, kept[:, : widths[0]], kept[:, target], random=draws, **options
-                )
-                results[number] = (state * len(kept), steps * len(kept), error, len(kept), held_out_error, len(held))
+                kept = draws.permutation(np.r_[:first, last : len(y)])
+                state, steps, error = backprop.run_epoch(state, steps, widths, x, y, kept, random=draws, **options)
+                results[number] = (state * len(kept), steps * len(kept), error, len(kept), held_out_error, last - first)
             yield results
 
         def add(a: dict[int, tuple], b: dict[int, tuple]) -> dict[int, tuple]:

@@ -9,16 +9,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_FITS = 8
+MIN_PARTITIONS = 2
 MAX_PARTITION_ROWS = 1_000_000
 
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
 
-def partition_for_training(df: DataFrame, key: str, rows: int, at_least: int = 1) -> DataFrame:
+def partition_for_training(df: DataFrame, key: str, rows: int, at_least: int = MIN_PARTITIONS) -> DataFrame:
     """Place rows by their unique key alone, so that a seeded fit is the same however the table was stored.
 
     Every iteration pays for each task, so the number of partitions grows with the square root of ``rows`` until
-    partitions reach their largest size.
+    partitions reach their largest size. There are always several, so a fit works the same way on any table.
     """
     count = max(at_least, math.ceil(math.sqrt(rows) / 50), math.ceil(rows / MAX_PARTITION_ROWS))
     return df.repartition(count, key).sortWithinPartitions(key)
