@@ -78,18 +78,19 @@ def test_constant_columns_scale_by_one_and_empty_ones_give_null(spark):
     assert set(tuples(preparation.standardize(df, df.columns, scaling))) == {(0.0, None)}
 
 
-def test_rare_and_unseen_levels_share_one_category(spark):
+def test_every_training_level_has_its_own_category_and_unseen_ones_share_one(spark):
     def channels(*values):
         return local_frame(spark, [(value, 1.0) for value in values], "channel STRING, x DOUBLE")
 
     train = channels("b", "b", "a", "a", None, None, "c")
-    fitted = preparation.Preparation.fit(train, ["x"], categories=["channel"], max_levels=3)
-    numbered = channels("a", "b", None, "c", "new").select(fitted.inputs["channel"])
-    assert tuples(numbered) == [(0,), (1,), (2,), (3,), (3,)]
+    fitted = preparation.Preparation.fit(train, ["x"], categories=["channel"])
+    numbered = channels("a", "b", None, "c", "new", "other").select(fitted.inputs["channel"])
+    assert tuples(numbered) == [(0,), (1,), (3,), (2,), (4,), (4,)]
+    assert len(preparation.Preparation.fit(spark.range(1500), [], indicators=["id"]).input_names) == 1500
 
 
 def test_dictionaries_too_large_to_broadcast_encode_the_same(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "collect_if_small", lambda df: None)
+    monkeypatch.setattr("thumbcast.frames.collect_if_small", lambda df, max_rows: None)
     train = local_frame(spark, [("b",), (None,), ("a",)], "level STRING")
     levels, _ = encoding.fit_one_hot(train, ["level"])
     encoded = encoding.one_hot(train.union(local_frame(spark, [("new",)], "level STRING")), levels)

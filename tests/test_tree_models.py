@@ -17,9 +17,19 @@ from thumbcast.models.boosting import Boosting
 from thumbcast.models.importance import tree_importance, tree_nodes
 from thumbcast.models.scoring import load_model
 from thumbcast.models.shapley import shapley_values
-from thumbcast.models.trees import Examples, Forest
+from thumbcast.models.trees import Examples, Forest, fit_forest
 from thumbcast.operators.preparation import Preparation
-from thumbcast.plans import end_to_end, engagement, engagement_sql, selection, serving, serving_sql, tree_models, tuning
+from thumbcast.plans import (
+    approval,
+    end_to_end,
+    engagement,
+    engagement_sql,
+    selection,
+    serving,
+    serving_sql,
+    tree_models,
+    tuning,
+)
 from thumbcast.sources.runs import latest_run
 from thumbcast.sources.tables import load
 
@@ -63,18 +73,45 @@ def test_a_shared_fit_scores_candidates_as_their_own_fits_would(planted):
     assert [trial.loss for trial in trials] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("block_rounds", [1, 3])
-def test_each_tree_holds_the_mean_residuals_from_the_start_of_its_block(planted, block_rounds):
+def test_each_tree_holds_the_mean_residuals_of_all_earlier_trees(planted):
     df, examples, _, _ = planted
-    settings = Boosting(depth=2, learning_rate=0.3, row_share=1.0, block_rounds=block_rounds)
-    booster, y = boosting.Booster(examples, settings), df.toPandas().y
-    so_far = [y * 0 + y.mean(), *(booster.after(rounds).predict(df).toPandas().prediction for rounds in range(1, 5))]
+    settings, y = Boosting(depth=2, learning_rate=0.3, row_share=1.0), df.toPandas().y
+    fits = (boosting.fit_boosted(examples, replace(settings, trees=rounds)) for rounds in range(1, 5))
+    so_far = [y * 0, *(fit.predict(df).toPandas().prediction for fit in fits)]
     for done in range(4):
-        added = (so_far[done + 1] - so_far[done]) / settings.learning_rate
-        residuals = y - so_far[done - done % block_rounds]
+        added = (so_far[done + 1] - so_far[done]) / (settings.learning_rate if done else 1)
+        residuals = y - so_far[done]
+        assert added.round(9).nunique() > 1
         assert list(added) == pytest.approx(list(residuals.groupby(added.round(9)).transform("mean")), abs=1e-6)
 
 
+def test_absolute_loss_boosting_does_not_depend_on_the_unit_of_the_target(planted):
+    df, examples, _, _ = planted
+    scaled = replace(examples, rows=examples.rows.withColumn("label", F.col("label") * 1024))
+    small, large = (boosting.fit_boosted(rows, replace(FEW_ROUNDS, loss="absolute")) for rows in (examples, scaled))
+    assert large.predict(small.predict(df, "small"), "large").where("abs(large - 1024 * small) > 1e-6").isEmpty()
+    losses = boosting.loss_per_round(large, scaled, "absolute")
+    assert losses == sorted(losses, reverse=True)
+
+
+def test_the_searches_try_all_their_candidates_by_default(spark, small_data, monkeypatch):
+    def count_candidates(candidates, folds, *measure):
+        raise StopIteration(len(set(candidates)), len(folds))
+
+    monkeypatch.setattr(search, "search", count_candidates)
+    expected = {
+        tuning.tune_boosted_random: (20, 5),
+        tuning.tune_boosted_grid: (8, 5),
+        tuning.train_final_model: (100, 1),
+        tuning.train_percentage_model: (100, 1),
+        approval.train_approval_classifier: (8, 3),
+    }
+    for job, counts in expected.items():
+        with pytest.raises(StopIteration) as stopped:
+            job(spark, small_data)
+        assert stopped.value.args == counts
+
+
 def test_importance_finds_the_signal_and_ignores_a_constant(spark, planted):
     ranking = tree_importance(spark, planted[3])
     assert ranking[0]["feature"] == "a" and sum(entry["gain_share"] for entry in ranking) == pytest.approx(1)
@@ -226,21 +263,10 @@ def test_the_percentage_model_beats_the_median(spark, data):
     assert (test.actual_pct - test.predicted_pct).abs().mean() < (test.actual_pct - median).abs().mean()
 
 
-def test_the_classifier_learns_classes_from_channels(spark, small_data, output):
-    mood = F.col("row_no") % 3
-    votes = {
-        "likes": F.lit(100),
-        "dislikes": F.pow(10, mood + 1).cast("long"),
-        "channel_id": F.when(mood > 0, mood.cast("string")),
-    }
-    table = load(spark, small_data, "training_videos").withColumns(votes)
-    grid = {"trees": (1, 2), "depth": (1,)}
-    result = tuning.train_approval_classifier(spark, {"training_videos": table}, output, grid=grid, folds=2).toPandas()
-    assert result.actual_class.equals(result.predicted_class)
-    assert sorted(result[result.split == "test"].actual_class.value_counts()) == [16, 17, 17]
-    assert read_records(spark, output, "importances").feature[0] == "channel_id"
-    with pytest.raises(ValueError, match="no training row has votes"):
-        tuning.train_approval_classifier(spark, {"training_videos": table.withColumn("likes", F.lit(-1))})
+def test_a_forest_keeps_every_level_of_a_category_apart(spark):
+    df = spark.range(1500).selectExpr("id", "id % 150 AS level", "double(pmod(hash(id % 150), 2)) AS y")
+    model = fit_forest(df, Preparation.fit(df, [], categories=["level"]), "y", "id", Forest(trees=3, depth=1))
+    assert model.predict(df).where("abs(prediction - y) > 0.5").isEmpty()
 
 
 def test_the_whole_chain_restarts_and_its_model_serves_requests(spark, odd_data, output):

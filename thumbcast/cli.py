@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from thumbcast.plans import (
+    approval,
     collection,
     end_to_end,
     engagement,
@@ -39,7 +40,7 @@ from thumbcast.streaming import jobs as streams
 
 _JOB_MODULES = (
     *(collection, shards, text, engagement, profiling, preparation, selection),
-    *(linear_models, tree_models, tuning, networks, serving, evaluation, end_to_end, streams),
+    *(linear_models, tree_models, tuning, approval, networks, serving, evaluation, end_to_end, streams),
 )
 
 

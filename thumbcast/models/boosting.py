@@ -1,35 +1,32 @@
-"""Gradient boosting in blocks of rounds, with MLlib growing the trees.
+"""Gradient-boosted regression trees on MLlib, with learning curves and early stopping.
 
-Each round adds one tree, shrunk by the learning rate. Since that moves the residuals only a little, the trees of
-several consecutive rounds are grown together, each on its own sample, from the residuals at the start of their block.
-They then share every pass over the table, whereas ``GBTRegressor`` makes a pass for each level of each tree. Unlike
-it, this loop can also be continued, which early stopping with patience needs.
+Every round fits one tree to the gradient of the loss after all earlier trees. As MLlib defines boosting, the first
+tree takes the place of a constant starting value: it is fitted to the target itself and is not shrunk.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal
+from dataclasses import dataclass, replace
+from typing import Any, Literal
 
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from thumbcast.models.trees import SPLIT_CANDIDATES, Examples, TreeGrower, TreeModel
+from thumbcast.models.trees import Examples, TreeModel, split_candidates
+from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.quantiles import quantile_values
-from thumbcast.workspace import checkpoint
 
 PATIENCE = 50
-MAX_BLOCK_ROUNDS = 50
 
-_BLOCKS_PER_CHECKPOINT = 3
+_HORIZON_GROWTH = 3
 
 
 @dataclass(frozen=True, order=True)
 class Boosting:
-    """Settings of a boosted model, which ``min_leaf_rows`` and ``min_gain`` regularise.
+    """Settings of a boosted model.
 
-    A ``block_rounds`` of 1 refreshes the residuals after every tree; 0 chooses the block from the learning rate.
+    Two of them regularise it: ``min_leaf_rows``, and ``min_gain``, by which a split must lower the variance of the
+    gradient among its node's rows.
     """
 
     trees: int = 200
@@ -39,81 +36,49 @@ class Boosting:
     column_share: float = 0.8
     min_leaf_rows: int = 1
     min_gain: float = 0.0
-    loss: Literal["squared", "absolute", "logistic"] = "squared"
-    block_rounds: int = 0
+    loss: Literal["squared", "absolute"] = "squared"
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.loss not in ("squared", "absolute", "logistic"):
-            raise ValueError(f"unknown loss {self.loss!r}; choose squared, absolute or logistic")
-        if self.trees < 1 or self.block_rounds < 0 or not 0 < self.learning_rate <= 1:
+        if self.loss not in ("squared", "absolute"):
+            raise ValueError(f"unknown loss {self.loss!r}; choose squared or absolute")
+        if self.trees < 1 or not 0 < self.learning_rate <= 1:
             raise ValueError("boosting needs at least one tree and a learning rate above 0 and at most 1")
 
-    @property
-    def block(self) -> int:
-        """The rounds grown together: at most one full step in all, or half of one if their trees see the same rows."""
-        step = 1.0 if self.row_share < 1 else 0.5
-        return self.block_rounds or max(1, min(int(step / self.learning_rate), MAX_BLOCK_ROUNDS))
+    def estimator_parameters(self, preparation: Preparation) -> dict[str, Any]:
+        """The settings under the names that MLlib's boosted regressor and classifier share."""
+        return {
+            "maxIter": self.trees,
+            "maxDepth": self.depth,
+            "stepSize": self.learning_rate,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.column_share)),
+            "minInstancesPerNode": self.min_leaf_rows,
+            "minInfoGain": self.min_gain,
+            "maxBins": split_candidates(preparation),
+            "seed": self.seed,
+        }
 
 
 EARLY_STOPPING = Boosting(trees=1000, learning_rate=0.05)
 
 
-class Booster:
-    """A boosted model in the making. Its rows and their predictions so far are checkpointed every few blocks."""
-
-    def __init__(self, train: Examples, settings: Boosting):
-        self._preparation, self._settings = train.preparation, settings
-        self._base = _best_constant(train, settings.loss)
-        self._rows = train.rows.withColumn("so_far", F.lit(self._base))
-        self._grower = TreeGrower(
-            RandomForestRegressor(
-                labelCol="descent",
-                numTrees=settings.block,
-                maxDepth=settings.depth,
-                bootstrap=False,
-                subsamplingRate=settings.row_share,
-                featureSubsetStrategy=str(float(settings.column_share)),
-                minInstancesPerNode=settings.min_leaf_rows,
-                minInfoGain=settings.min_gain,
-                maxBins=SPLIT_CANDIDATES,
-            )
-        )
-
-    def after(self, rounds: int) -> TreeModel:
-        """The model as of a round, growing as many more blocks as that takes."""
-        while len(self._grower) < rounds:
-            self._grow_block()
-        return TreeModel(self._preparation, self._grower.ensemble(rounds, self._settings.learning_rate), self._base)
-
-    def _grow_block(self) -> None:
-        settings, grown = self._settings, len(self._grower)
-        if grown and grown % (settings.block * _BLOCKS_PER_CHECKPOINT) == 0:
-            self._rows = checkpoint(self._rows)
-        fitted = self._grower.grow(self._rows.withColumn("descent", self._descent()), hash((settings.seed, grown)))
-        advanced = f"so_far + {settings.block * settings.learning_rate!r}D * prediction AS so_far"
-        self._rows = fitted.selectExpr("features", "label", advanced)
-
-    def _descent(self) -> Column:
-        """The negative gradient of the loss, scaled so that adding all of it is about one full step."""
-        if self._settings.loss == "squared":
-            return F.expr("label - so_far")
-        if self._settings.loss == "logistic":
-            return F.expr("4 * (label - 1 / (1 + exp(-so_far)))")
-        typical = self._rows.selectExpr("float(pow(avg(sqrt(abs(label - so_far))), 2))").first()[0]
-        return typical * F.expr("sign(label - so_far)")
-
-
 def fit_boosted(train: Examples, settings: Boosting = Boosting()) -> TreeModel:
-    """Gradient-boosted trees. With the logistic loss, labels are 0 or 1 and predictions are log odds."""
-    return Booster(train, settings).after(settings.trees)
+    """Gradient-boosted trees with the squared or the absolute loss."""
+    estimator = GBTRegressor(lossType=settings.loss, **settings.estimator_parameters(train.preparation))
+    if settings.loss == "squared":
+        # MLlib fits twice the residuals, so half the step adds the learning rate's share of them.
+        return TreeModel(train.preparation, estimator.setStepSize(settings.learning_rate / 2).fit(train.for_training()))
+    # This gradient is only a sign, so steps are measured in the target's own typical deviation.
+    unit = _mean_absolute_deviation(train)
+    ensemble = estimator.fit(train.rows.withColumn("label", F.col("label") / unit))
+    return TreeModel(train.preparation, ensemble, unit)
 
 
 def loss_per_round(model: TreeModel, examples: Examples, loss: str = "squared") -> list[float]:
     """The mean squared or absolute error of a boosted model after each of its rounds, from one pass."""
-    return list(
-        model.ensemble.evaluateEachIteration(examples.rows.withColumn("label", F.col("label") - model.base), loss)
-    )
+    losses = model.ensemble.evaluateEachIteration(examples.rows.withColumn("label", F.col("label") / model.unit), loss)
+    return [value * model.unit ** (2 if loss == "squared" else 1) for value in losses]
 
 
 def learning_curve(model: TreeModel, train: Examples, validation: Examples) -> list[dict]:
@@ -139,20 +104,25 @@ def best_round(losses: Sequence[float], patience: int) -> int:
 def fit_early_stopping(
     train: Examples, validation: Examples, settings: Boosting = EARLY_STOPPING, patience: int = PATIENCE
 ) -> tuple[TreeModel, list[dict]]:
-    """The boosted model as of its best validation round, and the learning curve up to where patience ran out."""
+    """The boosted model as of its best validation round, and the learning curve up to where patience ran out.
+
+    MLlib can neither continue nor shorten a fit, but a seeded fit begins with the trees of every shorter one. So ever
+    longer models are fitted until one shows where patience runs out, and the best round is then fitted by itself.
+    """
     if not validation.count:
         raise ValueError("early stopping needs validation rows")
-    booster, rounds, best = Booster(train, settings), 0, 1
-    while rounds < (rounds := min(best + patience, settings.trees)):
-        longest = booster.after(rounds)
+    rounds, last = 0, 1
+    while rounds < last:
+        rounds = min(_HORIZON_GROWTH * max(rounds, patience, 1), settings.trees)
+        longest = fit_boosted(train, replace(settings, trees=rounds))
         best = best_round(loss_per_round(longest, validation), patience)
-    curve = [{**point, "is_best": point["round_no"] == best} for point in learning_curve(longest, train, validation)]
-    return booster.after(best), curve
+        last = min(best + patience, settings.trees)
+    curve = learning_curve(longest, train, validation)[:last]
+    model = longest if best == rounds else fit_boosted(train, replace(settings, trees=best))
+    return model, [{**point, "is_best": point["round_no"] == best} for point in curve]
 
 
-def _best_constant(train: Examples, loss: str) -> float:
-    """The constant with the least loss. Single precision hides the order of addition, so that fits repeat exactly."""
-    if loss == "absolute":
-        return quantile_values(train.for_training(), "label", [0.5])[0]
-    mean = train.for_training().selectExpr("float(avg(label))").first()[0]
-    return mean if loss == "squared" else math.log((mean * train.count + 0.5) / ((1 - mean) * train.count + 0.5))
+def _mean_absolute_deviation(train: Examples) -> float:
+    """Around the median, or 1 if that is 0. Single precision hides the order of addition, so fits repeat exactly."""
+    (median,) = quantile_values(train.for_training(), "label", [0.5])
+    return train.rows.agg(F.avg(F.abs(F.col("label") - median)).cast("float")).first()[0] or 1.0

@@ -1,74 +1,97 @@
-"""A boosted classifier for any number of classes: one model of the log odds per class against the rest."""
+"""A boosted classifier for any number of classes: one MLlib model per class against the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast.frames import collect_small
 from thumbcast.models.base import Model
-from thumbcast.models.boosting import Booster, Boosting
+from thumbcast.models.boosting import Boosting
 from thumbcast.models.partitions import run_concurrently
-from thumbcast.models.trees import Examples, TreeModel, feature_vector
+from thumbcast.models.trees import Examples, feature_vector
+from thumbcast.operators.class_rates import MAX_CLASSES, ClassRates
 from thumbcast.operators.preparation import Preparation
 
-MAX_CLASSES = 100
+PerClass = Mapping[int, GBTClassificationModel]
 
 
 @dataclass(frozen=True)
 class TreeClassifier(Model):
-    """Predicts the class with the highest odds, the smaller one on ties."""
+    """Predicts the class with the highest odds from numeric features and the class ``rates`` of one category."""
 
     kind = "classifier"
-    odds: dict[int, TreeModel]
+    rates: ClassRates
+    per_class: PerClass
 
-    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        return self.predict_assembled(df.select("*", feature_vector(self.preparation)), name).drop("features")
+    @property
+    def features(self) -> list[str]:
+        return [*(name for name in self.preparation.features if name not in self.rates.names), self.rates.column]
 
-    def predict_assembled(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the class to rows that already have their ``features`` vector."""
-        scored, votes = rows, []
-        for place, (label, model) in enumerate(self.odds.items()):
-            scored = model.predict_assembled(scored, f"_odds{place}")
-            votes.append(F.struct((-F.col(f"_odds{place}")).alias("doubt"), F.lit(label).alias("label")))
-        return scored.select(*rows.columns, F.array_min(F.array(*votes))["label"].alias(name))
+    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        assembled = self.rates.encode(df).select("*", feature_vector(self.preparation))
+        return with_likeliest_class(assembled, self.per_class, name).drop("features", *self.rates.names)
 
     def importances(self) -> dict[str, float]:
-        """Each input's share of the variance reduction, averaged over the classes."""
-        per_class = [model.importances() for model in self.odds.values()]
-        whole = sum(sum(shares.values()) for shares in per_class) or 1.0
-        return {name: sum(shares[name] for shares in per_class) / whole for name in self.preparation.input_names}
+        """Each feature's share of the gain, averaged over the classes."""
+        gains = dict.fromkeys(self.features, 0.0)
+        for model in self.per_class.values():
+            for name, gain in zip(self.preparation.input_names, model.featureImportances.toArray().tolist()):
+                gains[self.rates.column if name in self.rates.names else name] += gain
+        whole = sum(gains.values()) or 1.0
+        return {name: gain / whole for name, gain in gains.items()}
 
     def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
-        def save(label: int) -> tuple[str, dict]:
-            return str(label), self.odds[label]._save_parameters(spark, f"{path}/class-{label}")
-
-        return dict(run_concurrently(spark, save, self.odds))
+        self.rates.counts.write.parquet(f"{path}/class-counts")
+        run_concurrently(spark, lambda label: self.per_class[label].save(f"{path}/class-{label}"), self.per_class)
+        return {"category": self.rates.column, "class_shares": list(self.rates.overall.items())}
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, preparation: Preparation, parameters: dict[str, Any]) -> Model:
-        def load(label: str) -> tuple[int, Model]:
-            return int(label), TreeModel.restore(spark, f"{path}/class-{label}", preparation, parameters[label])
+        shares = dict(parameters["class_shares"])
+        rates = ClassRates(parameters["category"], shares, spark.read.parquet(f"{path}/class-counts"))
+        models = run_concurrently(spark, lambda label: GBTClassificationModel.load(f"{path}/class-{label}"), shares)
+        return cls(preparation, rates, dict(zip(shares, models)))
 
-        return cls(preparation, dict(run_concurrently(spark, load, parameters)))
 
+def class_examples(
+    train: DataFrame, numeric: Preparation, category: str, label: str, key: str
+) -> tuple[Examples, ClassRates]:
+    """Training examples whose inputs are the ``numeric`` ones and the category's out-of-fold class rates."""
+    rates = ClassRates.fit(train, category, label, key)
+    preparation = replace(numeric, fills=numeric.fills | dict(zip(rates.names, rates.overall.values())))
+    return Examples.of(rates.encode_out_of_fold(train, key), preparation, label, key), rates
 
-def classifiers_after(train: Examples, settings: Boosting, rounds: Sequence[int]) -> list[TreeClassifier]:
-    """From one fit, the classifier of the integer classes in the training rows as of each number of rounds."""
+
+def fit_per_class(train: Examples, settings: Boosting) -> PerClass:
+    """For each integer class in the rows, boosted trees with the logistic loss that tell it from the others."""
     labels = collect_small(train.for_training().select("label").distinct(), "classes", MAX_CLASSES)
     classes = sorted(int(row["label"]) for row in labels)
 
-    def against_the_rest(label: int) -> list[TreeModel]:
+    def against_the_rest(label: int) -> GBTClassificationModel:
+        estimator = GBTClassifier(predictionCol="", **settings.estimator_parameters(train.preparation))
         members = train.rows.withColumn("label", (F.col("label") == label).cast("double"))
-        booster = Booster(replace(train, rows=members), replace(settings, loss="logistic"))
-        return [booster.after(count) for count in rounds]
+        return estimator.setRawPredictionCol("_margins").setProbabilityCol("").fit(members)
+
+    return dict(zip(classes, run_concurrently(train.rows.sparkSession, against_the_rest, classes)))
+
 
-    per_class = run_concurrently(train.rows.sparkSession, against_the_rest, classes)
-    return [TreeClassifier(train.preparation, dict(zip(classes, models))) for models in zip(*per_class)]
+def with_likeliest_class(rows: DataFrame, per_class: PerClass, name: str) -> DataFrame:
+    """Add the class with the highest odds, the smaller on ties, to rows that have their ``features`` vector."""
+    scored, votes = rows, []
+    for place, (label, model) in enumerate(per_class.items()):
+        scored = model.transform(scored).withColumnRenamed("_margins", f"_margins{place}")
+        votes.append(F.struct(vector_to_array(f"_margins{place}")[0].alias("against"), F.lit(label).alias("label")))
+    return scored.select(*rows.columns, F.array_min(F.array(*votes))["label"].alias(name))
 
 
-def fit_classifier(train: Examples, settings: Boosting = Boosting()) -> TreeClassifier:
-    """A boosted classifier of the integer classes in the training rows."""
-    return classifiers_after(train, settings, [settings.trees])[0]
+def fit_classifier(
+    train: DataFrame, features: Sequence[str], category: str, label: str, key: str, settings: Boosting = Boosting()
+) -> TreeClassifier:
+    """A boosted classifier of the integer ``label``. Missing numbers take the training rows' medians."""
+    examples, rates = class_examples(train, Preparation.fit(train, features), category, label, key)
+    return TreeClassifier(examples.preparation, rates, fit_per_class(examples, settings))

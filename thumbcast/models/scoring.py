@@ -40,5 +40,7 @@ def align_to(df: DataFrame, model: Model) -> DataFrame:
 
 def score_batch(df: DataFrame, model: Model) -> DataFrame:
     """Add a log-dislike model's ``predicted_log`` and the ``predicted_dislikes`` it stands for."""
+    if isinstance(model, TreeClassifier):
+        raise ValueError("a classifier predicts approval classes, not dislikes; use evaluate_saved_classifier")
     predicted = model.predict(align_to(df, model), "predicted_log")
     return predicted.withColumn("predicted_dislikes", F.expm1("predicted_log"))

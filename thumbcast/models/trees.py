@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast.models.base import Model
-from thumbcast.models.partitions import partition_for_training
+from thumbcast.models.partitions import MIN_PARTITIONS, partition_for_training
 from thumbcast.operators.preparation import Preparation
 from thumbcast.workspace import checkpoint
 
 SPLIT_CANDIDATES = 64
-MAX_TREE_LEVELS = SPLIT_CANDIDATES - 1
 TREES_FOLDER = "trees"
 
 # A forest grows all its trees at once, so even a small table gives several tasks enough to do.
@@ -28,8 +27,8 @@ class Forest:
 
     trees: int = 100
     depth: int = 12
-    column_share: float = 1 / 3
-    min_leaf_rows: int = 5
+    column_share: float = 1.0
+    min_leaf_rows: int = 1
     seed: int = 42
 
 
@@ -42,11 +41,19 @@ class Examples:
     count: int
 
     @classmethod
-    def of(cls, df: DataFrame, preparation: Preparation, target: str, key: str, partitions: int = 1) -> "Examples":
+    def of(
+        cls,
+        df: DataFrame,
+        preparation: Preparation,
+        target: str,
+        key: str,
+        partitions: int = MIN_PARTITIONS,
+        keep: Sequence[str] = (),
+    ) -> "Examples":
         """Assemble the rows of a table whose ``key`` is unique and whose ``target`` is finite."""
         count = df.count()
-        placed = partition_for_training(df.select(key, target, *preparation.features), key, count, partitions)
-        rows = placed.select(feature_vector(preparation), F.col(target).cast("double").alias("label"))
+        placed = partition_for_training(df.select(key, target, *keep, *preparation.features), key, count, partitions)
+        rows = placed.select(feature_vector(preparation), F.col(target).cast("double").alias("label"), *keep)
         return cls(preparation, checkpoint(rows), count)
 
     @classmethod
@@ -63,21 +70,16 @@ class Examples:
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A constant ``base`` plus the output of a forest or of boosted trees."""
+    """A forest or boosted trees, whose output counts in multiples of ``unit``."""
 
     kind = "trees"
     ensemble: GBTRegressionModel | RandomForestRegressionModel
-    base: float = 0.0
+    unit: float = 1.0
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        return self.predict_assembled(
-            df.drop(name).select("*", feature_vector(self.preparation)), name
-        ).drop("features")
-
-    def predict_assembled(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the prediction to rows that already have their ``features`` vector."""
-        scored = self.ensemble.setPredictionCol("_trees").transform(rows)
-        return scored.withColumn(name, F.col("_trees") + self.base).drop("_trees")
+        assembled = df.drop(name).select("*", feature_vector(self.preparation))
+        scored = self.ensemble.setPredictionCol("_trees").transform(assembled)
+        return scored.withColumn(name, F.col("_trees") * self.unit).drop("features", "_trees")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the variance reduction, as MLlib measures it."""
@@ -86,43 +88,13 @@ class TreeModel(Model):
     def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
         self.ensemble.save(f"{path}/{TREES_FOLDER}")
         boosted, weights = isinstance(self.ensemble, GBTRegressionModel), self.ensemble.treeWeights
-        return {"boosted": boosted, "base": self.base, "tree_weight": weights[0] if boosted else 1 / len(weights)}
+        factor = self.unit if boosted else self.unit / len(weights)
+        return {"boosted": boosted, "unit": self.unit, "tree_weights": [weight * factor for weight in weights]}
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, preparation: Preparation, parameters: dict[str, Any]) -> Model:
         ensemble_type = GBTRegressionModel if parameters["boosted"] else RandomForestRegressionModel
-        return cls(preparation, ensemble_type.load(f"{path}/{TREES_FOLDER}"), parameters["base"])
-
-
-class TreeGrower:
-    """Gathers the trees of successive forest fits, and joins them into one weighted ensemble.
-
-    It keeps MLlib's JVM objects as they are: only those can be assembled from given trees, and wrapping each fit as
-    a Python model would cost some two thousand calls into the JVM.
-    """
-
-    def __init__(self, learner: RandomForestRegressor):
-        # The Python estimator is kept too, because it releases its JVM object when it is discarded.
-        self._learner, self._jvm_learner, self._trees = learner, learner._to_java(), []
-
-    def __len__(self) -> int:
-        return len(self._trees)
-
-    def grow(self, rows: DataFrame, seed: int) -> DataFrame:
-        """Fit more trees, and return the rows with the mean ``prediction`` of these trees alone."""
-        forest = self._jvm_learner.setSeed(seed % 2**31).fit(rows._jdf)
-        self._trees += forest.trees()
-        return DataFrame(forest.transform(rows._jdf), rows.sparkSession)
-
-    def ensemble(self, count: int, weight: float) -> GBTRegressionModel:
-        """The sum of the first ``count`` trees, each times ``weight``."""
-        gateway = SparkSession.active().sparkContext._gateway
-        regression = gateway.jvm.org.apache.spark.ml.regression
-        trees = gateway.new_array(regression.DecisionTreeRegressionModel, count)
-        weights = gateway.new_array(gateway.jvm.double, count)
-        gateway.jvm.java.util.Arrays.fill(weights, float(weight))
-        trees[:] = self._trees[:count]
-        return GBTRegressionModel(regression.GBTRegressionModel("boosted", trees, weights, trees[0].numFeatures()))
+        return cls(preparation, ensemble_type.load(f"{path}/{TREES_FOLDER}"), parameters["unit"])
 
 
 def fit_forest(
@@ -134,7 +106,7 @@ def fit_forest(
         maxDepth=settings.depth,
         featureSubsetStrategy=str(float(settings.column_share)),
         minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=SPLIT_CANDIDATES,
+        maxBins=split_candidates(preparation),
         cacheNodeIds=True,
         seed=settings.seed,
     )
@@ -142,6 +114,11 @@ def fit_forest(
     return TreeModel(preparation, forest.fit(examples.for_training()))
 
 
+def split_candidates(preparation: Preparation) -> int:
+    """The bins per input, of which an unordered category needs one for each level and one for unseen ones."""
+    return max([SPLIT_CANDIDATES, *(len(levels) + 1 for levels in preparation.categories.values())])
+
+
 def feature_vector(preparation: Preparation) -> Column:
     """The column ``features``, with the metadata that tells MLlib which inputs are unordered categories."""
     attributes = {"numeric": [], "nominal": []}

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from thumbcast.columns import require_columns
+from thumbcast.frames import collect_small
 from thumbcast.functions.core import nested_literal
 from thumbcast.functions.numbers import finite, finite_or
 from thumbcast.functions.statistics import varies
 from thumbcast.operators.quantiles import column_medians
 from thumbcast.operators.stacking import PLACE, stack_columns
 
-MAX_LEVELS = 1_000
-
 Fills = dict[str, float]
 Scaling = dict[str, tuple[float, float]]
 
@@ -70,10 +69,13 @@ def scaling_records(scaling: Scaling) -> list[dict]:
     return [{"feature": name, "mean": mean, "scale": scale} for name, (mean, scale) in scaling.items()]
 
 
-def frequent_levels(train: DataFrame, column: str, limit: int) -> list:
-    """The column's levels in ascending order, null last. If there are over ``limit``, the most frequent ones."""
-    counts = train.groupBy(column).count().orderBy(F.desc("count"), F.col(column).asc_nulls_last()).take(limit)
-    return sorted((row[0] for row in counts), key=lambda level: (level is None, level))
+def all_levels(train: DataFrame, column: str) -> list:
+    """Every level of the column in ascending order, null last.
+
+    A column with too many levels to list in a model is an error; ``class_rates`` and ``one_hot`` encode any number.
+    """
+    levels = collect_small(train.select(column).distinct(), f"levels of {column}")
+    return sorted((row[column] for row in levels), key=lambda level: (level is None, level))
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ class Preparation:
 
     Each column in ``fills`` is a numeric input, standardised if it is in ``scaling``. Each level of a column in
     ``indicators`` is a 0/1 input. A column in ``categories`` is one input that numbers its levels, for trees to
-    split as an unordered category. Levels that are not listed, being unseen or rare, are pooled as one.
+    split as an unordered category. Levels that were not seen in training are pooled as one.
     """
 
     fills: Fills
@@ -99,15 +101,14 @@ class Preparation:
         fill: str | float = "median",
         indicators: Sequence[str] = (),
         categories: Sequence[str] = (),
-        max_levels: int = MAX_LEVELS,
     ) -> "Preparation":
         """Learn fills and levels from the training rows. A feature that is text becomes indicators."""
         require_columns(train.columns, [*features, *indicators, *categories], "the training table")
         texts = [name for name in features if isinstance(train.schema[name].dataType, StringType)]
         return cls(
             fit_fills(train, [name for name in features if name not in texts], fill),
-            indicators={name: frequent_levels(train, name, max_levels) for name in (*indicators, *texts)},
-            categories={name: frequent_levels(train, name, max_levels) for name in categories},
+            indicators={name: all_levels(train, name) for name in (*indicators, *texts)},
+            categories={name: all_levels(train, name) for name in categories},
         )
 
     def standardized_on(self, train: DataFrame) -> "Preparation":

@@ -9,6 +9,7 @@ from thumbcast.columns import TARGET, require_columns, usable_features
 from thumbcast.functions.statistics import fit_metrics
 from thumbcast.models.base import Model
 from thumbcast.models.scoring import load_model
+from thumbcast.models.search import Trial, best_trial
 from thumbcast.models.trees import Examples
 from thumbcast.operators.cleaning import drop_incomplete
 from thumbcast.operators.encoding import quantile_bins
@@ -69,6 +70,14 @@ def screen_features(run: Folder, table: DataFrame, candidates: Sequence[str]) ->
     return usable_features(name for name in candidates if name not in leaks)
 
 
+def record_trials(run: Folder, trials: Sequence[Trial]) -> Trial:
+    """Write every candidate's settings and losses, and report and return the best."""
+    best = best_trial(trials)
+    run.write_records("candidates", [trial.record() for trial in trials])
+    run.report(chosen=best.record())
+    return best
+
+
 def save_and_reload(run: Folder, model: Model, metrics: Mapping | None = None) -> Model:
     """Save the run's model and return the saved copy, so that results come from what will be deployed."""
     model.save(run.spark, run.path("model"), metrics)
