@@ -16,6 +16,8 @@ NEUTRAL_SCORES = {"pos": 0.0, "neu": 1.0, "neg": 0.0, "compound": 0.0}
 POLARITIES = ("positive", "neutral", "negative", "unscored")
 POLARITY_THRESHOLD = 0.05
 
+_ROUNDING_NOISE = 1e-12
+
 
 def with_key(df: DataFrame, key: str = "video_id") -> DataFrame:
     """The rows whose key is neither null nor empty."""
@@ -93,3 +95,23 @@ def polarity_counts(comments: DataFrame, key: str = "video_id") -> DataFrame:
     labelled = with_key(comments, key).select(key, label.alias("label"))
     counts = (F.count_if(F.col("label") == name).alias(name) for name in POLARITIES)
     return labelled.groupBy(key).agg(*counts)
+
+
+def attach_scorer_comparison(videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """Add what each video's comments score by their stored ``compound`` and by ``classify_text``, and the agreement.
+
+    ``agreement`` is the share of the comments with both verdicts in which the two are the same. Ids match once
+    stripped. A video without comments has counts of 0 and no means.
+    """
+    key, classified = strip("video_id").alias("_key"), F.col("sentiment_pred_score").isNotNull()
+    agrees = F.when(classified, polarity_label("compound") == F.col("sentiment_pred"))
+    compound = F.avg(finite("compound"))
+    rollup = comments.groupBy(key).agg(
+        F.count("*").alias("comment_rows"),
+        F.when(F.abs(compound) <= _ROUNDING_NOISE, 0.0).otherwise(compound).alias("comment_compound"),
+        F.count_if(classified).alias("classified_rows"),
+        *(F.avg(f"sentiment_{label}").alias(f"model_{label}") for label in ("negative", "neutral", "positive")),
+        F.avg(agrees.cast("int")).alias("agreement"),
+    )
+    joined = skew_join(videos.select("*", key), rollup, "_key", "left")
+    return joined.drop("_key").fillna({"comment_rows": 0, "classified_rows": 0})

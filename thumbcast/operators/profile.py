@@ -127,7 +127,7 @@ def infer_column_roles(
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: the count, mean, exact median, sample deviation, range and variation of its finite values.
+    """Per column: its ``rows``, and the count, mean, median, deviation, range and variation of its finite values.
 
     A column that is not numeric has only a count of its values, and an absent one has a count of 0.
     """
@@ -135,6 +135,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numeric = [name for name in present if isinstance(df.schema[name].dataType, NumericType)]
     values = stack_columns(df, numeric)
     described = values.groupBy(PLACE).agg(
+        F.count("*").alias("rows"),
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -145,9 +146,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     medians = exact_quantiles(values, "value", {"median": 0.5}, [PLACE]).drop("n")
     described = name_places(described.join(medians, PLACE, "left"), numeric)
     for name in (name for name in present if name not in numeric):
-        counted = df.agg(F.lit(name).alias("column_name"), F.count(name).alias("value_count"))
-        described = described.unionByName(counted, allowMissingColumns=True)
-    return _for_each_column(columns, described).fillna({"value_count": 0})
+        counted = df.agg(F.count("*").alias("rows"), F.count(name).alias("value_count"))
+        described = described.unionByName(counted.withColumn("column_name", F.lit(name)), allowMissingColumns=True)
+    return _for_each_column(columns, described).fillna({"rows": 0, "value_count": 0})
 
 
 def percentile_table(

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbcast.frames import broadcast_if_small, join_groups
 from thumbcast.functions.numbers import SIZE_CLASS_NAMES, SIZE_CLASSES, SIZE_RANGES, Buckets
-from thumbcast.operators import classification, distributions, evaluation, residuals
+from thumbcast.operators import classification, distributions, evaluation, intervals, residuals
 from thumbcast.operators.cleaning import drop_incomplete
 from thumbcast.operators.features import APPROVAL_CLASSES
 from thumbcast.operators.ordering import top_k
@@ -76,6 +77,25 @@ def calibration_line(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return evaluation.calibration_line(_predictions(spark, inputs), GROUP)
 
 
+def calibrate_prediction_intervals(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, level: float = 0.8
+) -> DataFrame:
+    """Write an interval around every test prediction, from its model's validation errors, and how often they hold.
+
+    A ``coverage`` near ``level`` shows that the validation errors are a fair guide to new videos.
+    """
+    predictions, by = load(spark, inputs, "past_predictions"), ["model_name"]
+    offsets = intervals.residual_offsets(predictions.where(F.col("dataset") == "validation"), level, by)
+    bounded = intervals.with_intervals(predictions.where(F.col("dataset") == "test"), offsets, by)
+    coverage = broadcast_if_small(bounded.groupBy(*by).agg(F.avg(F.col("covered").cast("int")).alias("coverage")))
+    with Run(spark, "prediction-intervals", output) as run:
+        per_model = offsets.unionByName(coverage, allowMissingColumns=True).groupBy(*by)
+        figures = (F.max(name).alias(name) for name in ("calibration_rows", "low", "high", "coverage"))
+        run.write("calibration", per_model.agg(F.lit(level).alias("level"), *figures), "csv")
+        columns = ("predicted_log", "calibration_rows", "lower_dislikes", "upper_dislikes", "covered", "coverage")
+        return run.write("intervals", join_groups(bounded, coverage, by).select(KEY, *by, "video_id", *columns))
+
+
 def largest_errors(spark: SparkSession, inputs: Inputs, *, k: int = 10) -> DataFrame:
     """The ``k`` predictions furthest from the truth."""
     worst = top_k(_errors(spark, inputs), "error_raw", k, KEY, GROUP, absolute=True)

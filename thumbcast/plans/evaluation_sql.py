@@ -172,3 +172,19 @@ UNION ALL SELECT {_GROUP}, 'macro', {each("avg({0})", _SCORES)}, sum(support)::B
 UNION ALL SELECT {_GROUP}, 'weighted', {each("sum({0} * support) / sum(support)", _SCORES)}, sum(support)::BIGINT,
         min(accuracy)
     FROM classes GROUP BY {_GROUP}"""
+
+CALIBRATE_PREDICTION_INTERVALS = """
+WITH residuals AS (
+    SELECT *, CASE WHEN isfinite(actual_log) THEN actual_log - predicted_log END AS residual
+    FROM past_predictions WHERE isfinite(predicted_log)
+),
+offsets AS (
+    SELECT model_name, count(residual) AS n, quantile_cont(residual, 0.1) AS low, quantile_cont(residual, 0.9) AS high
+    FROM residuals WHERE dataset = 'validation' GROUP BY model_name
+)
+SELECT *, avg(covered::INT) OVER (PARTITION BY model_name) AS coverage
+FROM (
+    SELECT prediction_id, model_name, video_id, predicted_log, coalesce(n, 0) AS calibration_rows,
+        exp(predicted_log + low) - 1 AS lower_dislikes, exp(predicted_log + high) - 1 AS upper_dislikes,
+        residual BETWEEN low - 1e-9 AND high + 1e-9 AS covered
+    FROM residuals LEFT JOIN offsets USING (model_name) WHERE dataset = 'test')"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thumbcast.columns import ALL_FEATURES, BASE_FEATURES, NUMERIC_COLUMNS, TARGET
 from thumbcast.functions.dates import day_first_timestamp
 from thumbcast.operators import cleaning, encoding, features, preparation, splits
+from thumbcast.operators.channels import CHANNEL_FEATURES, channel_features
 from thumbcast.operators.ordering import ORDINAL, sample_n, with_ordinal
 from thumbcast.operators.oversampling import REAL, Oversampling, oversample_rare
 from thumbcast.operators.profile import null_profile
@@ -33,6 +34,13 @@ def calendar_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return features.calendar_features(table).drop("published_at")
 
 
+def build_channel_features(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Write the training table with what each video's channel had gathered in votes before it was published."""
+    with Run(spark, "channel-features", output) as run:
+        written = run.write("training_videos", channel_features(load(spark, inputs, "training_videos")))
+        return written.select(ROW, "video_id", "channel_id", *CHANNEL_FEATURES)
+
+
 def select_training_tier(spark: SparkSession, inputs: Inputs, *, tier: str = "tier2_tree") -> DataFrame:
     """The training table cut down to its identifiers, its targets and one named set of features."""
     return cleaning.select_feature_set(load(spark, inputs, "training_videos"), tier)

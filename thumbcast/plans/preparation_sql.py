@@ -81,3 +81,13 @@ WITH divided AS MATERIALIZED (SELECT * FROM training_videos JOIN ({SPLIT_CHRONOL
 SELECT split_sized AS split, column_name, count(*) - count(value) AS missing_rows, count(*) AS total_rows,
     100 * missing_rows / total_rows AS missing_pct
 FROM ({stacked(NUMERIC_COLUMNS, "divided", "split_sized")}) GROUP BY split_sized, column_name"""
+
+BUILD_CHANNEL_FEATURES = f"""
+WITH timed AS (SELECT *, {day_first("published_at")} AS published FROM training_videos)
+SELECT own.row_no, own.video_id, own.channel_id, count(past.row_no) AS channel_videos,
+    avg(past.dislikes) AS channel_avg_dislikes, avg(ln(1 + past.dislikes::DOUBLE)) AS channel_avg_log_dislikes,
+    sum(past.likes::DOUBLE) FILTER (past.likes >= 0)
+        / nullif(sum(past.likes::DOUBLE + past.dislikes) FILTER (past.likes >= 0), 0) AS channel_reputation
+FROM timed AS own LEFT JOIN (SELECT * FROM timed WHERE channel_id != '' AND dislikes >= 0) AS past
+    ON own.channel_id = past.channel_id AND past.published < own.published
+GROUP BY ALL"""

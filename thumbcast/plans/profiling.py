@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast.columns import ALL_FEATURES, NUMERIC_COLUMNS, TARGET, require_columns
-from thumbcast.frames import spread
+from thumbcast.frames import broadcast_if_small, spread
 from thumbcast.functions.numbers import SIZE_CLASSES, SIZE_RANGES
 from thumbcast.functions.statistics import percent
-from thumbcast.operators import distributions, profile
+from thumbcast.operators import distributions, profile, residuals
 from thumbcast.operators.cleaning import tier_features, union_tagged
 from thumbcast.operators.features import percentage_targets
 from thumbcast.operators.stacking import PLACE, name_places, stack_columns
@@ -30,7 +30,7 @@ def check_training_table(
     """
     table = load(spark, inputs, "training_videos")
     require_columns(table.columns, [TARGET, *tier_features(tier)], "training_videos")
-    rows, present = table.count(), F.col("column_name").isin(table.columns)
+    rows, present = F.col("rows"), F.col("column_name").isin(table.columns)
     missing = F.when(present, rows - F.col("value_count"))
     checked = profile.describe_numeric(table, [*NUMERIC_COLUMNS, "desc_lang"]).select(
         "column_name",
@@ -41,8 +41,9 @@ def check_training_table(
         *("mean", "median", "std", "minimum", "maximum"),
     )
     with Run(spark, "training-check", output) as run:
-        run.report(rows=rows, column_types=dict(table.dtypes))
-        return run.write("columns", checked)
+        run.report(column_types=dict(table.dtypes))
+        table_rows = F.max(F.col("missing_rows") + F.col("value_count"))
+        return run.write("columns", checked, measures=[table_rows.alias("rows")])
 
 
 def analyze_target(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -50,6 +51,17 @@ def analyze_target(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return profile.compare_target_shape(training_table(spark, inputs, ["dislikes", TARGET]))
 
 
+def target_normality(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Raw and log dislikes in order against normal quantiles, and whether each could be normal, judged on all rows."""
+    targets = ["dislikes", TARGET]
+    values = stack_columns(training_table(spark, inputs, ["row_no", *targets]), targets, keep=["row_no"])
+    values = values.dropna(subset=["value"])
+    tests = residuals.normality_test(values, "value", [PLACE]).select(PLACE, "k2", "p_value", "is_normal")
+    points = residuals.qq_table(values.select(PLACE, "row_no", "value"), "value", "row_no", [PLACE])
+    named = name_places(points.join(broadcast_if_small(tests), PLACE), targets, "target")
+    return named.withColumnsRenamed({"value": "target_value", "rank": "value_rank"})
+
+
 def infer_column_roles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For the training table and the video list, each column's distinct values and its use in a model."""
     tables = {name: load(spark, inputs, name).drop(POSITIONS[name]) for name in ("training_videos", "videos")}
@@ -93,10 +105,20 @@ def feature_histograms(spark: SparkSession, inputs: Inputs, *, bins: int = 50) -
     return name_places(counted, ALL_FEATURES, "feature").withColumn("scale", scale)
 
 
+def percentage_histograms(spark: SparkSession, inputs: Inputs, *, bins: int = 50) -> DataFrame:
+    """Videos per equal-width bin of the dislike percentage and of its logarithm."""
+    values = _percentages(training_table(spark, inputs, ["likes", "dislikes"]))
+    counted = distributions.histogram(values, "value", ["measure"], bins)
+    return counted.withColumnRenamed("value_count", "video_count").drop("density")
+
+
 def percentage_density(spark: SparkSession, inputs: Inputs, *, points: int = 200) -> DataFrame:
     """Smooth density curves of the dislike percentage and of its logarithm."""
-    votes = spread(training_table(spark, inputs, ["row_no", "likes", "dislikes"]), "row_no")
-    measures = percentage_targets(votes).select("percentage_dislikes", "log_percentage_dislikes")
-    values = measures.toDF("percentage", "log_percentage").unpivot([], None, "measure", "value")
+    values = _percentages(spread(training_table(spark, inputs, ["row_no", "likes", "dislikes"]), "row_no"))
     curves = distributions.density_curve(values, "value", ["measure"], points)
     return curves.withColumn("density", F.when(F.col("density") < NEGLIGIBLE_DENSITY, 0.0).otherwise(F.col("density")))
+
+
+def _percentages(votes: DataFrame) -> DataFrame:
+    measures = percentage_targets(votes).select("percentage_dislikes", "log_percentage_dislikes")
+    return measures.toDF("percentage", "log_percentage").unpivot([], None, "measure", "value")

@@ -86,11 +86,15 @@ FROM ({stacked(ALL_FEATURES)})""",
     "feature, scale",
 )
 
+_PERCENTAGES = f"""
+SELECT unnest(['percentage', 'log_percentage']) AS measure, unnest([share, ln(1 + share)]) AS value
+FROM (SELECT 100 * dislikes::DOUBLE / (likes::DOUBLE + dislikes) AS share FROM training_videos WHERE {HAS_VOTES})"""
+
+PERCENTAGE_HISTOGRAMS = f"""
+SELECT measure, bin, bin_low, bin_width, value_count AS video_count FROM ({histogram(_PERCENTAGES, "measure")})"""
+
 PERCENTAGE_DENSITY = f"""
-WITH measured AS (
-    SELECT unnest(['percentage', 'log_percentage']) AS measure, unnest([share, ln(1 + share)]) AS value
-    FROM (SELECT 100 * dislikes::DOUBLE / (likes::DOUBLE + dislikes) AS share FROM training_videos WHERE {HAS_VOTES})
-),
+WITH measured AS ({_PERCENTAGES}),
 curves AS (
     SELECT measure, min(value) AS lo, max(value) AS hi, stddev_samp(value) * pow(count(*), -0.2) AS bandwidth,
         unnest(range(200))::INT AS grid_point

@@ -8,7 +8,7 @@ from thumbcast.plans.collection_sql import (
     PARSE_STATISTICS,
     UPLOAD_MICROSECONDS,
 )
-from thumbcast.plans.common_sql import decimal_number, each, strip
+from thumbcast.plans.common_sql import decimal_number, each, stacked, strip
 
 SERVING_FEATURES = f"""
 WITH requests AS (SELECT DISTINCT request_id, requested_at, {LOOSE_KEY} AS video_id FROM score_requests),
@@ -36,3 +36,28 @@ EXTREME_COMMENTS = f"""
 SELECT video_id, first({strip("text")} ORDER BY round(compound, 12), comment_index) AS most_negative_text,
     first({strip("text")} ORDER BY round(compound, 12) DESC, comment_index) AS most_positive_text
 FROM ({LATEST_COMMENT_SCORES}) GROUP BY video_id"""
+
+MONITOR_FEATURE_DRIFT = f"""
+WITH served AS MATERIALIZED ({SERVING_FEATURES}),
+sides AS (
+    {stacked(ALL_FEATURES, keep="true AS trained")} UNION ALL {stacked(ALL_FEATURES, "served", "false AS trained")}
+),
+totals AS (
+    SELECT column_name AS feature, count(value) FILTER (trained) AS training_values,
+        count(value) FILTER (NOT trained) AS served_values,
+        100 * avg((value IS NULL)::INT) FILTER (trained) AS training_missing_pct,
+        100 * avg((value IS NULL)::INT) FILTER (NOT trained) AS served_missing_pct,
+        avg(value) FILTER (trained) AS training_mean, avg(value) FILTER (NOT trained) AS served_mean
+    FROM sides GROUP BY feature
+),
+steps AS (
+    SELECT feature, round(value, 8) AS x,
+        count_if(trained) / nullif(max(training_values), 0)
+            - count_if(NOT trained) / nullif(max(served_values), 0) AS step
+    FROM sides JOIN totals ON feature = column_name WHERE value IS NOT NULL GROUP BY feature, x
+),
+distances AS (
+    SELECT feature, if(feature = 'genre_id', sum(abs(step)) / 2, max(abs(gap))) AS distance
+    FROM (SELECT *, sum(step) OVER (PARTITION BY feature ORDER BY x) AS gap FROM steps) GROUP BY feature
+)
+SELECT *, coalesce(distance - 0.1 > 1e-9, false) AS drifted FROM totals LEFT JOIN distances USING (feature)"""

@@ -28,6 +28,7 @@ TABLES = {
     "sentiment_lexicon": "token STRING, kind STRING, valence DOUBLE",
     "token_weights": "token STRING, w_negative DOUBLE, w_neutral DOUBLE, w_positive DOUBLE",
     "language_samples": "sample_id BIGINT, lang STRING, text STRING",
+    "sentiment_model": "model_id BIGINT, labels ARRAY<STRING>, max_tokens INT, network BINARY, tokenizer STRING",
 }
 
 # The column that holds a row's position in its table. CSV input may leave it out and is then numbered in file order.
