@@ -94,9 +94,9 @@ def toxicity_scores(
     docs = read_table(spark, inputs)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
     model = fit_toxicity(docs, read_table(spark, inputs, "labels").where(~held_out), settings)
-    predicted = (F.col("score") >= 0.5).cast("int")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scores = score_toxicity(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "vote", "evidence")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "vote", "evidence")
 
 
 def document_quality(spark: SparkSession, inputs: Inputs, *, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -32,7 +32,7 @@ class _Commit:
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Each document's ``doc_id``, ``source``, ``lang``, ``tokenizer`` version and the ``n_tokens`` of its whole text."""
+    """Each document's ``doc_id``, ``source``, ``lang``, ``tokenizer`` version and ``n_tokens`` in its whole text."""
     version, n_tokens = F.lit(tokenizer.version), token_count("text", tokenizer)
     return docs.select("doc_id", "source", "lang", version.alias("tokenizer"), n_tokens.alias("n_tokens"))
 
