@@ -8,9 +8,11 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +46,11 @@ _JOB_MODULES = (
 )
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take ``(spark, inputs)`` and return a table."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "inputs"]
@@ -56,18 +58,21 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="thumbcast", description="Estimate video dislikes on Apache Spark.")
+def build_parser(
+    modules: Sequence[ModuleType] = _JOB_MODULES, known: Collection[str] = TABLES
+) -> argparse.ArgumentParser:
+    """The parser for all jobs of ``modules``, which read the ``known`` tables."""
+    parser = argparse.ArgumentParser(prog="thumbcast", description="Run one job on Apache Spark.")
+    named_path = partial(_named_path, known)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         command.add_argument("--inputs", metavar="FOLDER", help="the folder that holds the input tables")
         command.add_argument(
-            "--table", metavar="NAME=PATH", type=_named_path, action="append", default=[], help="one input table"
+            "--table", metavar="NAME=PATH", type=named_path, action="append", default=[], help="one input table"
         )
         command.add_argument("--output", metavar="FOLDER", help="where to write; without it, a few rows are shown")
         for parameter in inspect.signature(job).parameters.values():
@@ -78,44 +83,47 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    known: Collection[str] = TABLES,
+) -> None:
     """Run the job that the command line names."""
-    parser = build_parser()
+    parser = build_parser(modules, known)
     options = vars(parser.parse_args(arguments))
     name, folder, tables, output = (options.pop(option) for option in ("job", "inputs", "table", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("thumbcast").setLevel(logging.INFO)
     spark = build_session()
     try:
-        _run(spark, name, _inputs(spark, folder, dict(tables)), output, options)
+        _run(spark, available_jobs(modules)[name], _inputs(spark, folder, dict(tables), known), output, options)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"{name}: {error}\n")
 
 
-def _run(spark: SparkSession, name: str, inputs: Inputs, output: str | None, options: dict[str, Any]) -> None:
-    job = available_jobs()[name]
+def _run(spark: SparkSession, job: Callable, inputs: Inputs, output: str | None, options: dict[str, Any]) -> None:
     if output is None:
         job(spark, inputs, **options).show()
     elif "output" in inspect.signature(job).parameters:
         job(spark, inputs, output, **options)
     else:
-        with Run(spark, name, output) as run:
+        with Run(spark, job.__name__, output) as run:
             run.write("result", job(spark, inputs, **options))
 
 
-def _inputs(spark: SparkSession, folder: str | None, tables: dict[str, str]) -> Inputs:
+def _inputs(spark: SparkSession, folder: str | None, tables: dict[str, str], known: Collection[str]) -> Inputs:
     if folder and not tables:
         return folder
-    for table in TABLES if folder else ():
+    for table in known if folder else ():
         with suppress(FileNotFoundError):
             tables.setdefault(table, locate(spark, folder, table))
     return tables
 
 
-def _named_path(value: str) -> tuple[str, str]:
+def _named_path(known: Collection[str], value: str) -> tuple[str, str]:
     name, _, path = value.partition("=")
-    if name not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH with a name among {', '.join(TABLES)}")
+    if name not in known or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with a name among {', '.join(known)}")
     return name, path
 
 
