@@ -5,8 +5,9 @@ random text above it. Fixed chunks catch documents whose good and bad parts aver
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import compress, islice, pairwise
 from math import log2
 
 import numpy as np
@@ -125,13 +126,13 @@ def _band(length: Column, rules: QualityRules) -> tuple[Column, Column]:
 
 def _measure(text: ColumnOrName, rules: QualityRules) -> Column:
     def measure(texts: pa.Array) -> list[tuple]:
-        compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
+        shrink = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
         return [
             (
                 *_word_statistics(content),
                 len(content),
-                len(compress(content)),
-                [len(compress(chunk)) for chunk in _chunks(content, rules.chunk_bytes)],
+                len(shrink(content)),
+                [len(shrink(chunk)) for chunk in _chunks(content, rules.chunk_bytes)],
             )
             for content in texts.cast(pa.large_binary()).to_pylist()
         ]
@@ -158,9 +159,14 @@ def _word_statistics(content: bytes) -> tuple[int, ...]:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(islice(words, skip, None) for skip in range(WINDOW_WORDS))))
-    seen = Counter(windows)
-    if len(seen) == len(windows):
+    """Only windows whose hashes collide are compared word by word, so a long text never holds all its windows."""
+
+    def windows() -> Iterator[tuple[bytes, ...]]:
+        return zip(*(islice(words, skip, None) for skip in range(WINDOW_WORDS)))
+
+    _, kinds, counts = np.unique(np.fromiter(map(hash, windows()), np.int64), return_inverse=True, return_counts=True)
+    if not (suspect := counts[kinds] > 1).any():
         return 0
-    starts = np.flatnonzero([seen[window] > 1 for window in windows])
-    return WINDOW_WORDS + int(np.minimum(np.diff(starts), WINDOW_WORDS).sum())
+    seen = Counter(compress(windows(), suspect))
+    starts = np.flatnonzero(suspect)[[seen[window] > 1 for window in compress(windows(), suspect)]]
+    return int(np.minimum(np.diff(starts, prepend=-WINDOW_WORDS), WINDOW_WORDS).sum())
