@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_DOCUMENTS, documents
 from thumbcast.llm import queries
 from thumbcast.llm.pseudo_likelihood import RARE, LanguageModel, Training, fit_and_score, score_documents
+from thumbcast.llm.tables import read_table
 from thumbcast.llm.window_network import NetworkShape, WindowNetwork, lay_out
 
 TINY = NetworkShape(radius=2, embedding=3, hidden=5, radices=(4, 3, 2))
@@ -91,7 +92,7 @@ def test_odd_documents_get_a_score_each(spark, odd_docs, no_docs):
 
 
 def test_context_beats_word_counts_on_held_out_documents(spark, data):
-    docs = queries.read_table(spark, data)
+    docs = read_table(spark, data)
     fitted, _ = fit_and_score(docs.where("crc32(text) % 5 != 0"))
     scores = score_documents(docs.where("crc32(text) % 5 = 0"), fitted).toPandas()
     assert (scores.log_likelihood - scores.unigram_log_likelihood).sum() > 0.1 * scores.n_tokens.sum()

@@ -1,8 +1,4 @@
-"""The corpus operators bound to their Parquet tables, with production settings.
-
-``documents`` holds doc_id, text, lang, source and n_chars; ``embeddings`` vec_id and embedding; ``labels`` doc_id and
-toxic. ``inputs`` is the folder that holds them, or a mapping from table name to a path or a DataFrame.
-"""
+"""The corpus operators bound to their tables, with production settings."""
 
 from collections.abc import Sequence
 from itertools import cycle
@@ -19,11 +15,12 @@ from thumbcast.llm.pseudo_likelihood import Training, fit_and_score
 from thumbcast.llm.quality import QualityRules, assess_quality
 from thumbcast.llm.secrets import BASE_KINDS, scan_secrets
 from thumbcast.llm.simhash import simhash_groups
+from thumbcast.llm.tables import read_table
 from thumbcast.llm.token_ledger import TokenLedger
 from thumbcast.llm.token_records import read_token_records, write_token_records
 from thumbcast.llm.tokenizer import TokenizerFile, token_count
 from thumbcast.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
-from thumbcast.sources.tables import Inputs, locate
+from thumbcast.sources.tables import Inputs
 from thumbcast.workspace import fresh_folder, materialize
 
 # The standard mix: sources in code point order weigh 5, 2, 1 and so on again, and share one and a half times the
@@ -35,12 +32,6 @@ MIX_MAX_EPOCHS = 2
 HELD_OUT_FOLDS = 5
 
 
-def read_table(spark: SparkSession, inputs: Inputs, table: str = "documents") -> DataFrame:
-    """One of the corpus tables."""
-    source = locate(spark, inputs, table)
-    return source if isinstance(source, DataFrame) else spark.read.parquet(source)
-
-
 def export_token_records(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, tokenizer: str | None = None
 ) -> DataFrame:
