@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from thumbcast.llm.mixing import mix_sources, source_sizes
 from thumbcast.llm.quality import keep_quality
-from thumbcast.llm.queries import packed_sequences, read_table, standard_targets, word_count
+from thumbcast.llm.queries import packed_sequences, standard_targets, word_count
 from thumbcast.llm.rows import fetch_rows, with_row_key
 from thumbcast.llm.secrets import redact_secrets
 from thumbcast.llm.simhash import simhash_groups
+from thumbcast.llm.tables import read_table
 from thumbcast.workspace import materialize
 
 
