@@ -4,21 +4,25 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from thumbcast.functions.core import ColumnOrName
-from thumbcast.llm.batches import map_texts, pack_lists, slices_by_weight
+from thumbcast.llm.batches import map_texts, pack_lists
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHE_BYTES = 48 << 20
+# A worker's cache of words: its size, what an entry costs besides its ids, and the most bytes of ids worth keeping.
+_CACHE_BYTES = 192 << 20
+_ENTRY_BYTES = 140
+_LONGEST_ENTRY = 128
+
 _CALL_BYTES = 2048
 
 
@@ -74,35 +78,47 @@ class _Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_words = _encodes_words_apart(self._tokenizer)
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_words:
             return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.int32()))
-        words, first_words = _cut_after_words(texts)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known = len(self._words)
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
-        ids = word_ids.take(coded.indices[known:])
-
-        # Frequent words turn up early, so a full cache gives up its latest ones.
-        keep = len(word_ids)
-        while coded.dictionary[:keep].nbytes + word_ids[:keep].nbytes > _CACHE_BYTES:
-            keep = keep * 9 // 10
-        self._words, self._word_ids = coded.dictionary[:keep], word_ids[:keep]
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        sizes = pc.binary_length(words).to_numpy()
-        parts = (self._ids(words[part].to_pylist()) for part in slices_by_weight(sizes, _CALL_BYTES))
-        ids = np.concatenate([np.empty(0, np.int32), *parts])
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), side="right")
-        return pack_lists(np.diff(ends, prepend=0), ids)
-
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        apart = isinstance(text, list)
-        (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized=apart, add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
+        content, offsets = _bytes_and_offsets(texts)
+        cuts = _word_ends(content)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        words = _pieces(content, bounds).dictionary_encode()
+        ids = self._recall(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Frequent words turn up early, so a full cache gives up its latest ones."""
+        spelled = words.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, spelled, repeat(b"")), object, len(words))
+        sizes = np.fromiter(map(len, packed), np.int64, len(words))
+        new = np.flatnonzero(sizes == 0)
+        packed[new] = np.fromiter(self._encode_words(words.take(new)), object, len(new))
+        sizes[new] = list(map(len, packed[new]))
+
+        short = new[sizes[new] <= _LONGEST_ENTRY]
+        self._known.update(zip(spelled[short], packed[short]))
+        self._known_bytes += int(sizes[short].sum()) + _ENTRY_BYTES * len(short)
+        while self._known_bytes > _CACHE_BYTES:
+            self._known_bytes -= len(self._known.popitem()[1]) + _ENTRY_BYTES
+        return pack_lists(sizes // 4, np.frombuffer(b"".join(packed), np.int32))
+
+    def _encode_words(self, words: pa.Array) -> list[bytes]:
+        """Words are encoded in runs wherever the tokenizer would cut between them anyway, which saves most calls."""
+        content, offsets = _bytes_and_offsets(words)
+        apart = ~_word_ends(content)[offsets] | (np.diff(offsets // _CALL_BYTES, prepend=0) > 0)
+        runs = _pieces(content, offsets[apart]).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.int32)
+        ends, packed = 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right"), ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=2)
@@ -124,20 +140,26 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before every space or line feed that ends a word, and each text's first piece."""
+def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _pieces(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer(bounds.astype(np.int64))
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(content))
+
 
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    """For every offset in UTF-8 text, whether white space follows a visible character, or punctuation a letter."""
+    before, after = content[:-1], content[1:]
     # Printable ASCII and U+00C0 to U+07FF hold no white space. After other characters a piece simply goes on.
-    visible = (content > 0x20) & (content < 0x7F)
-    visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
-    cut = np.zeros(len(content) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((content[1:] == ord(" ")) | (content[1:] == ord("\n")))
-    cut[offsets] = True
-    bounds = np.flatnonzero(cut).astype(np.int64)
-    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
-    return pieces, np.searchsorted(bounds, offsets)
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+    punctuation = (after >= ord("!")) & (after <= ord("/"))
+    ends = np.zeros(len(content) + 1, bool)
+    ends[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n"))) | letter & punctuation
+    return ends
