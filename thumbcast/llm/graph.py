@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
 
+import random
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -48,33 +50,34 @@ def _labels(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``label``, some vertex of its component, for the vertices that have an edge."""
     merges = []
     for seed in count():
-        edges = materialize(edges.where(F.col("a") != F.col("b")), "edges")
+        stars = map_batches(edges.where(F.col("a") != F.col("b")), partial(_stars, seed=seed), f"{EDGES}, rank long")
+        edges = materialize(stars, "stars")
         if edges.isEmpty():
             break
-        edges = materialize(map_batches(edges, _thin_out, EDGES), "stars")
-        merges.append(materialize(_lowest_neighbours(edges, seed), "merges"))
+        offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), "b", "rank")
+        merges.append(materialize(offers.groupBy("vertex").agg(F.min_by("b", "rank").alias("label")), "merges"))
         for end, other in ("ab", "ba"):
             edges = edges.join(merges[-1], F.col(end) == F.col("vertex")).select(F.col("label").alias(end), other)
 
-    labels = merges.pop() if merges else edges.toDF("vertex", "label")
+    labels = merges.pop() if merges else edges.drop("rank").toDF("vertex", "label")
     for earlier in reversed(merges):
         followed = earlier.join(labels.toDF("label", "later"), "label", "left")
         labels = followed.select("vertex", F.coalesce("later", "label").alias("label"))
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("vertex")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(a, b).alias("lower"))
-    return offers.groupBy("vertex").agg(F.min_by("lower.vertex", "lower.rank").alias("label"))
+def _stars(batches: Batches, seed: int) -> Batches:
+    """A map-side combiner: replaces a bounded number of edges at a time by stars around their lowest-ranked vertices.
 
-
-def _thin_out(batches: Batches) -> Batches:
-    """A map-side combiner: replaces a bounded number of edges at a time by stars over the same vertices."""
+    A rank is the vertex times a random odd number modulo 2**64, from which the vertex can be recovered.
+    """
+    factor = random.Random(seed).getrandbits(64) | 1
+    to_rank, to_vertex = np.array([factor, pow(factor, -1, 2**64)], np.uint64).view(np.int64)
 
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         edges = pa.Table.from_batches(held)
-        return pa.record_batch(list(spanning_stars(edges["a"].to_numpy(), edges["b"].to_numpy())), ["a", "b"])
+        leaves, centres = spanning_stars(edges["a"].to_numpy() * to_rank, edges["b"].to_numpy() * to_rank)
+        return pa.record_batch({"a": leaves * to_vertex, "b": centres * to_vertex, "rank": centres})
 
     held = []
     for batch in batches:
