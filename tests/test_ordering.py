@@ -94,7 +94,7 @@ def test_salting_spreads_a_hot_key_on_either_side(spark):
 
 
 def test_a_key_is_salted_by_the_product_of_its_sides_even_within_one_partition(spark):
-    rows = spark.range(300, numPartitions=1)
+    rows = spark.range(2_400, numPartitions=8).where("id < 300")
     left, right = (rows.selectExpr(f"id AS {name}", "if(id < 200, 0, id) AS key") for name in "ab")
     salted = skew_join(left, right, "key", "inner", many_to_many=True, hot_rows=500)
     assert largest_task_share(salted) < 0.35

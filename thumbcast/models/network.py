@@ -133,8 +133,8 @@ class NetworkTrainer:
         self._target_scaling = fit_scaling(train, targets)
         scaled = [(F.col(name) - mean) / scale for name, (mean, scale) in self._target_scaling.items()]
         placed = partition_for_training(train.select(key, "fold", *features, *targets), key, self.count)
-        rows = placed.select(F.array(*self.preparation.inputs.values(), *scaled, "fold").cast("array<float>"))
-        width = len(features) + len(targets) + 1
+        values = F.array(*self.preparation.inputs.values(), *scaled, "fold").cast("array<float>")
+        rows, width = placed.select(values.alias("values")), len(features) + len(targets) + 1
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
