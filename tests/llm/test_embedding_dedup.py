@@ -41,9 +41,9 @@ def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     assert expected and set(zip(*(found.tolist() for found in filters.decode(units)))) == expected
 
 
-@pytest.mark.parametrize("dimension", [2, 3, 16, 64, 200])
-def test_pairs_at_the_threshold_share_a_filter_in_any_dimension(dimension):
-    random, filters = np.random.default_rng(5), design_filters(dimension, 0.95, 0.9999, 256, seed=42)
+@pytest.mark.parametrize(("dimension", "n_vectors"), [(2, 10), (3, 10), (16, 10), (64, 10), (64, 10**8), (200, 10)])
+def test_pairs_at_the_threshold_share_a_filter_in_any_dimension(dimension, n_vectors):
+    random, filters = np.random.default_rng(5), design_filters(dimension, n_vectors, 0.95, 0.9999, seed=42)
     units = unit_rows(random.normal(size=(1000, dimension)))
 
     def share_meeting(others):

@@ -15,9 +15,11 @@ import numpy as np
 from thumbcast.llm.batches import concat_ranges, starts_of
 
 BLOCKS = 3
-FILTERS_PER_CODE = 2
+PASSES_PER_CODE = 2
 
-_MAX_CODES = 64
+_FEWEST_WORDS, _MOST_WORDS = 256, 4096
+_FILTERS_PER_VECTOR = 16
+_MAX_CODES = 160
 _TRIAL_CODES = 32
 _TRIAL_PAIRS = 512
 
@@ -49,11 +51,12 @@ class CapFilters:
         return _directions(self.dimension, self.words, self.codes, self.seed)
 
 
-def design_filters(dimension: int, threshold: float, recall: float, words: int, seed: int) -> CapFilters:
+def design_filters(dimension: int, n_vectors: int, threshold: float, recall: float, seed: int) -> CapFilters:
     """Filters that two vectors at cosine ``threshold`` share with probability ``recall``.
 
     The rotations are random, so that probability is the same for all data and is measured on simulated pairs.
-    Where codes of ``words`` words are too fine for the dimension or threshold, coarser ones are taken.
+    A code has many more filters than there are vectors, so that few meet by chance; where that is too fine for the
+    dimension or threshold, coarser codes are taken.
     """
     random = np.random.default_rng([seed, dimension])
     first = unit_rows(random.standard_normal((_TRIAL_PAIRS, dimension)))
@@ -63,8 +66,9 @@ def design_filters(dimension: int, threshold: float, recall: float, words: int,
         sideways = unit_rows(noise - first * (noise * first).sum(axis=1, keepdims=True))
         second = threshold * first + math.sqrt(1 - threshold**2) * sideways
 
+    words = min(max(_FEWEST_WORDS, math.ceil((_FILTERS_PER_VECTOR * n_vectors) ** (1 / BLOCKS))), _MOST_WORDS)
     while words > 1:
-        height = _cap_height(dimension, FILTERS_PER_CODE / words**BLOCKS)
+        height = _cap_height(dimension, PASSES_PER_CODE / words**BLOCKS)
         trial = CapFilters(dimension, words, height, _TRIAL_CODES, seed)
         passed = [filters * _TRIAL_PAIRS + rows for rows, filters in (trial.decode(first), trial.decode(second))]
         filters, pairs = np.divmod(np.intersect1d(*passed), _TRIAL_PAIRS)

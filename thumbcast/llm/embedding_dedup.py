@@ -16,8 +16,8 @@ from thumbcast.llm.graph import connected_components, spanning_stars
 from thumbcast.llm.rows import join_salted, spread_out
 from thumbcast.workspace import materialize
 
-_DECODE_ROWS = 2048
-_FILTER_BITS = 42
+_DECODE_ROWS = 1024
+_FILTER_BITS = 44
 _FINDINGS = ("vertex", "n_links", "neighbour")
 
 
@@ -26,7 +26,6 @@ def embedding_groups(
     *,
     threshold: float = 0.95,
     recall: float = 0.9999,
-    code_words: int = 256,
     tile_rows: int = 1024,
     seed: int = 42,
     id_column: str = "vec_id",
@@ -36,8 +35,7 @@ def embedding_groups(
 
     Two rows link if they share a filter and their cosine, in double precision, is at least ``threshold``. A pair
     exactly at the threshold is found with probability ``recall``, nearer ones more surely, and equal vectors always.
-    Unrelated vectors meet with a probability of about ``200 / code_words**3``, so raise ``code_words``, up to 4,096,
-    for billions of rows.
+    That holds at every size, since a larger table gets finer filters and as many more of them as the recall needs.
 
     Equal vectors are compared once. A crowded filter is cut into tiles of about ``tile_rows`` by ``tile_rows``, which
     return link counts and spanning stars, never pairs. A pair is counted in the first filter that it shares.
@@ -46,8 +44,8 @@ def embedding_groups(
     different lengths. Repeated rows link to each other, and each gets a result row. A row with a null id links too,
     but names no component and is not kept. An empty table gives an empty result, and other columns are ignored.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1 and 1 <= code_words <= 4096 and tile_rows > 0):
-        raise ValueError("threshold and recall must lie between 0 and 1, and code_words between 1 and 4,096")
+    if not (0 < threshold <= 1 and 0 < recall < 1 and tile_rows > 0):
+        raise ValueError("threshold and recall must lie between 0 and 1, and a tile needs a row")
     vector = _usable_vector(embeddings, vector_column)
     rows = embeddings.select(F.col(id_column).alias("vec_id"), vector.alias("vector"))
     # Rows find their distinct vector again by this 128-bit digest, so that vectors are shuffled only once.
@@ -56,8 +54,8 @@ def embedding_groups(
     distinct = distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
     distinct = materialize(distinct.withColumn("vertex", F.monotonically_increasing_id()), "distinct-vectors")
 
-    lengths = collect_small(distinct.select(F.size("vector").alias("length")).distinct(), "vector lengths")
-    designs = {row["length"]: design_filters(row["length"], threshold, recall, code_words, seed) for row in lengths}
+    lengths = collect_small(distinct.groupBy(F.size("vector").alias("length")).count(), "vector lengths")
+    designs = {row["length"]: design_filters(row["length"], row["count"], threshold, recall, seed) for row in lengths}
     verify = partial(_verify_tiles, threshold=threshold)
     findings = map_batches(_tiles(distinct, designs, tile_rows), verify, "vertex long, n_links long, neighbour long")
     findings = materialize(findings, "verified-tiles")
