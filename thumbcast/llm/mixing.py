@@ -100,7 +100,8 @@ def mix_sources(
     drawn = drawn.withColumn("slot", (block * F.col("stride") + F.col("shift")) % F.col("blocks"))
 
     n_shards = max(1, math.ceil(sum(blocks) / shard_blocks))
-    dealt = drawn.join(deal_blocks(spark, blocks, n_shards, seed), ["source_index", "slot"])
+    # The blocks grow from a single row, so without the hint Spark takes them for a tiny table and broadcasts them.
+    dealt = drawn.join(deal_blocks(spark, blocks, n_shards, seed).hint("merge"), ["source_index", "slot"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_index", "start"), "source_index")
     position = F.row_number().over(shuffled) - 1
     return dealt.select("doc_id", "source", "epoch", "taken", "shard", position.alias("position"))
