@@ -23,12 +23,16 @@ _FOREST_PARTITIONS = 4
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a random forest. The depth limit, at most 30, is what bounds the model's size on a large table."""
+    """Settings of a random forest. The depth limit, at most 30, is what bounds the model's size on a large table.
+
+    A task spends ``memory_mb`` on the statistics of the nodes that one pass splits; more of it means fewer passes.
+    """
 
     trees: int = 100
     depth: int = 12
     column_share: float = 1.0
     min_leaf_rows: int = 1
+    memory_mb: int = 64
     seed: int = 42
 
 
@@ -107,6 +111,7 @@ def fit_forest(
         featureSubsetStrategy=str(float(settings.column_share)),
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=split_candidates(preparation),
+        maxMemoryInMB=settings.memory_mb,
         cacheNodeIds=True,
         seed=settings.seed,
     )
