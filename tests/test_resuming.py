@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
+from thumbcast import files
 from thumbcast.plans import collection, collection_sql, engagement, engagement_sql, shards, text, text_sql
 from thumbcast.sources import runs
-from thumbcast.sources.ranges import RowRange, read_parts
+from thumbcast.sources.ranges import PART_BYTES_PER_CORE, RowRange, read_parts
 from thumbcast.sources.runs import latest_run
 from thumbcast.sources.schemas import TABLES
 from thumbcast.sources.tables import load
@@ -52,6 +53,18 @@ def test_resuming_neither_loses_nor_repeats_rows(spark, small_data, output, monk
     assert latest_run(spark, output).part_names() == ["rows-1-17", "rows-18-50"]
 
 
+def test_a_stopped_run_over_large_files_keeps_its_finished_parts_by_default(spark, small_data, output, monkeypatch):
+    part_bytes = PART_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(files, "total_size", lambda spark, path: 3 * part_bytes)
+    stop_after_writes(monkeypatch, 3)
+    with pytest.raises(Stopped):
+        text.score_descriptions(spark, small_data, output)
+    finished = runs.Folder(spark, f"{output}/run-00001").parts()
+    resumed = text.score_descriptions(spark, small_data, output, append=True)
+    assert_same_rows(resumed, run_sql(text_sql.SCORE_DESCRIPTIONS, small_data))
+    assert [part.root for part in latest_run(spark, output).parts()][:-1] == [part.root for part in finished] != []
+
+
 def test_a_video_listed_again_in_a_later_range_is_collected_once(spark, small_data, output):
     videos = load(spark, small_data, "videos")
     inputs = {**paths(small_data), "videos": videos.union(videos.withColumn("row_index", F.col("row_index") + 50))}

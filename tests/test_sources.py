@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, physical_plan, session_settings, table
 from thumbcast import files
-from thumbcast.frames import broadcast_if_small, local_frame
+from thumbcast.frames import SMALL_TABLE_ROWS, broadcast_if_small, local_frame
 from thumbcast.plans import engagement, shards
 from thumbcast.sources import problems, runs
 from thumbcast.sources.delimited import MULTI_LINE_SETTING, scan_csv, scan_headerless, scan_shards
@@ -213,6 +213,13 @@ def test_a_table_with_long_values_is_not_broadcast(spark):
     assert_same_rows(broadcast_if_small(short), short)
 
 
+@pytest.mark.parametrize("size", [3, SMALL_TABLE_ROWS + 1])
+def test_the_genre_dictionary_has_one_format_at_every_size(spark, output, size):
+    genres = spark.range(size).selectExpr("string(id) AS genre", "id AS genre_id")
+    shards.write_genre_dictionary(Folder(spark, output), genres)
+    assert spark.read.json(f"{output}/genres.json", genres.schema).dropna().count() == size
+
+
 def test_combining_needs_shards_and_an_output_outside_them(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         shards.combine_comment_scores(spark, {"scored_comments": str(tmp_path)})

@@ -43,7 +43,7 @@ def group_by_header(spark: SparkSession, path: str) -> tuple[dict[Layout, list[s
     line = F.when(F.octet_length("value") <= MAX_HEADER_BYTES, F.try_validate_utf8("value"))
     heads = lines.select("_metadata.file_path", "_metadata.file_block_start", line.alias("line"))
     # No DataFrame operation stops reading a partition after its first row.
-    heads = session.createDataFrame(heads.rdd.mapPartitions(lambda rows: islice(rows, 1)), heads.schema)
+    heads = spark.createDataFrame(heads.rdd.mapPartitions(lambda rows: islice(rows, 1)), heads.schema)
     grouped = heads.where("file_block_start = 0").groupBy("line", F.hash("file_path") % _GROUPS_PER_HEADER)
 
     layout_of = {}

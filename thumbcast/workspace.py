@@ -1,7 +1,6 @@
 """The shared folder in which jobs keep what must outlive any one executor."""
 
 import io
-import os
 import threading
 import uuid
 import weakref
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from thumbcast import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-LOCAL_FOLDER_VARIABLE = "THUMBCAST_LOCAL_FOLDER"
 
 _preparing = threading.RLock()
 _supplied_contexts = weakref.WeakSet()
@@ -22,8 +20,7 @@ _supplied_contexts = weakref.WeakSet()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one disk, may leave the setting out. It then works in the folder
-    that ``THUMBCAST_LOCAL_FOLDER`` names, or else in its warehouse.
+    Only a local session, whose executors share one disk, may leave the setting out. It then works in its warehouse.
     """
     context = spark.sparkContext
     with _preparing:
@@ -73,4 +70,4 @@ def ship_package(spark: SparkSession) -> None:
 def _local_folder(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
