@@ -31,9 +31,11 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, plain_ids, text
 
 
 def test_a_full_cache_changes_no_id(tokenizer, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 500)
-    for text in map(prose, range(5)):
-        assert tokenizer.encode(pa.array([text])).to_pylist() == [plain_ids(text)]
+    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 100)
+    monkeypatch.setattr(tokenizing, "_MISSES_BEFORE_RENEWAL", 200)
+    encoder = tokenizing._Encoder(tokenizer.definition)
+    for text in map(prose, range(9)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [plain_ids(text)]
 
 
 def test_other_tokenizers_get_whole_texts():

@@ -4,12 +4,13 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import chain, count, repeat
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -18,11 +19,10 @@ from thumbcast.llm.batches import map_texts, pack_lists
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker's cache of words: its size, what an entry costs besides its ids, and the most bytes of ids worth keeping.
-_CACHE_BYTES = 192 << 20
-_ENTRY_BYTES = 140
-_LONGEST_ENTRY = 128
-
+# A worker remembers this many words of up to this many bytes, which takes about 100 MB.
+_CACHED_WORDS = 690_000
+_LONGEST_WORD = 32
+_MISSES_BEFORE_RENEWAL = 10 * _CACHED_WORDS
 _CALL_BYTES = 2048
 
 
@@ -78,8 +78,7 @@ class _Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_words = _encodes_words_apart(self._tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_words:
@@ -92,30 +91,35 @@ class _Encoder:
         ids = self._recall(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
 
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._word_ids, self._misses = pa.array([], pa.list_(pa.int32())), 0
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Frequent words turn up early, so a full cache gives up its latest ones."""
-        spelled = words.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, spelled, repeat(b"")), object, len(words))
-        sizes = np.fromiter(map(len, packed), np.int64, len(words))
-        new = np.flatnonzero(sizes == 0)
-        packed[new] = np.fromiter(self._encode_words(words.take(new)), object, len(new))
-        sizes[new] = list(map(len, packed[new]))
-
-        short = new[sizes[new] <= _LONGEST_ENTRY]
-        self._known.update(zip(spelled[short], packed[short]))
-        self._known_bytes += int(sizes[short].sum()) + _ENTRY_BYTES * len(short)
-        while self._known_bytes > _CACHE_BYTES:
-            self._known_bytes -= len(self._known.popitem()[1]) + _ENTRY_BYTES
-        return pack_lists(sizes // 4, np.frombuffer(b"".join(packed), np.int32))
-
-    def _encode_words(self, words: pa.Array) -> list[bytes]:
+        """The ids of distinct words. Frequent words turn up early, so a full cache admits no more until renewed."""
+        if self._misses > _MISSES_BEFORE_RENEWAL:
+            self._forget()
+        spelled, known = words.to_numpy(zero_copy_only=False), len(self._places)
+        places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        places[new] = known + np.arange(len(new))
+        encoded = self._encode_words(words.take(new))
+        ids = pa.concat_arrays([self._word_ids, encoded]).take(places)
+
+        self._misses += len(new)
+        admitted = np.flatnonzero(pc.binary_length(words).to_numpy()[new] <= _LONGEST_WORD)[: _CACHED_WORDS - known]
+        if len(admitted):
+            self._places.update(zip(spelled[new[admitted]], count(known)))
+            self._word_ids = pa.concat_arrays([self._word_ids, encoded.take(admitted)])
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words are encoded in runs wherever the tokenizer would cut between them anyway, which saves most calls."""
         content, offsets = _bytes_and_offsets(words)
         apart = ~_word_ends(content)[offsets] | (np.diff(offsets // _CALL_BYTES, prepend=0) > 0)
         runs = _pieces(content, offsets[apart]).to_numpy(zero_copy_only=False)
         ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.int32)
-        ends, packed = 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right"), ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+        return pack_lists(np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")), ids)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -148,7 +152,7 @@ def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.py_buffer(bounds.astype(np.int64))
+    offsets = pa.py_buffer(bounds.astype(np.int64, copy=False))
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(content))
 
 
