@@ -12,7 +12,7 @@ from thumbcast.llm.pseudo_likelihood import RARE, LanguageModel, Training, fit_a
 from thumbcast.llm.tables import read_table
 from thumbcast.llm.window_network import NetworkShape, WindowNetwork, lay_out
 
-TINY = NetworkShape(radius=2, embedding=3, hidden=5, radices=(4, 3, 2))
+TINY = NetworkShape(radius=2, embedding=4, hidden=5, radices=(4, 3, 2))
 TRAINING = Training(NetworkShape(radices=(16, 4)), steps=2, batch=64)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast import files
-from thumbcast.llm.batches import Batches, map_batches, map_texts, slices_by_weight, text_slices, whole_text
+from thumbcast.llm.batches import Batches, map_batches, map_texts, slices_by_weight, starts_of, text_slices, whole_text
 from thumbcast.llm.window_network import NetworkShape, WindowNetwork, lay_out
 from thumbcast.llm.words import MAX_WORD_LENGTH, look_up, split_words
 from thumbcast.workspace import fresh_folder, materialize
@@ -87,10 +87,10 @@ def fit_and_score(
     encoded = spark.read.schema(encoded.schema).parquet(folder)
 
     replicas = max(_LEAST_REPLICAS, math.ceil(model.counts.sum() / training.steps / training.replica_tokens))
+    replica = F.pmod(F.xxhash64("draw"), F.lit(replicas)).cast("int").alias("replica")
     schedule = list(product(range(training.epochs), range(training.steps)))
     for done, (_, step) in enumerate(schedule):
-        share = encoded.where(F.col("step") == step)
-        share = share.select(F.pmod(F.xxhash64("draw"), F.lit(replicas)).alias("replica"), "draw", "ids")
+        share = encoded.where(F.col("step") == step).select(replica, "draw", "ids").repartitionById(replicas, "replica")
         now = replace(training, rate=training.rate * (1 - done / len(schedule)), seed=training.seed + done)
         model = _train_step(share, model, now)
     return model, _score(encoded.select("doc_id", "ids"), model)
@@ -113,8 +113,9 @@ def score_documents(
 
 def _count_vocabulary(texts: DataFrame, training: Training) -> LanguageModel:
     shape = training.shape
-    counts = map_batches(texts, _count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("n"))
-    counts = materialize(counts, "word-counts")
+    # Batches arrive counted, so they are shuffled as they are rather than aggregated once more on the way.
+    counts = map_batches(texts, _count_words, "word string, count long").repartition("word")
+    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("n")), "word-counts")
     n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = counts.where(F.length("word") <= MAX_WORD_LENGTH).orderBy(F.desc("n"), "word")
     frequent = frequent.limit(shape.n_ids - _FIRST_WORD).withColumn("ending", F.reverse("word")).toArrow()
@@ -131,9 +132,8 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> LanguageModel:
 
 def _count_words(batches: Batches) -> Batches:
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            words, _ = split_words(batch["text"][part])
-            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+        words = [split_words(batch["text"][part])[0] for part in text_slices(batch["text"])]
+        yield pa.record_batch(pa.chunked_array(words, batch["text"].type).value_counts().flatten(), ["word", "count"])
 
 
 def _encode(docs: DataFrame, model: LanguageModel, id_column: str, text_column: str) -> DataFrame:
@@ -180,7 +180,7 @@ def _score_batches(batches: Batches, model: LanguageModel) -> Batches:
     for batch in batches:
         for rows in slices_by_weight(pc.binary_length(batch["ids"]).to_numpy(), _SCORING_BYTES):
             lengths, ids = _decode(batch["ids"][rows])
-            per_text = partial(np.bincount, np.repeat(np.arange(len(lengths)), lengths), minlength=len(lengths))
+            per_text = partial(_sum_runs, lengths=lengths)
             rare = per_text(ids == RARE)
             spelling = -math.log(model.n_rare_words) * rare
             in_context = per_text(network.log_probabilities(*lay_out(lengths, ids, model.shape.radius)))
@@ -190,6 +190,12 @@ def _score_batches(batches: Batches, model: LanguageModel) -> Batches:
                     "n_tokens": lengths.astype(np.int64),
                     "n_rare_tokens": rare.astype(np.int64),
                     "log_likelihood": in_context + spelling,
-                    "unigram_log_likelihood": per_text(unigram[ids]) + spelling,
+                    "unigram_log_likelihood": per_text(unigram.take(ids)) + spelling,
                 }
             )
+
+
+def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(lengths))
+    sums[lengths > 0] = np.add.reduceat(values, starts_of(lengths)[lengths > 0], dtype=np.float64)
+    return sums

@@ -15,6 +15,7 @@ import numpy as np
 BOUNDARY = 0
 
 _SCORING_ROWS = 1024
+_LARGEST_LOGIT = 80
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,8 @@ class NetworkShape:
     def __post_init__(self):
         if min(self.radius, self.embedding, self.hidden) < 1 or not 2 < self.n_ids <= 1 << 16:
             raise ValueError("a network needs positive sizes and from 3 to 65,536 ids")
+        if self.embedding % 2:
+            raise ValueError("embeddings need an even width")
 
     @property
     def n_ids(self) -> int:
@@ -37,10 +40,9 @@ class NetworkShape:
 
     @property
     def layers(self) -> list[tuple[int, int]]:
-        """The shapes of the embeddings, and of the weights and biases of the hidden and the output layer."""
-        inputs, outputs = 2 * self.radius * self.embedding, sum(self.radices)
-        dense = [(self.hidden, inputs), (self.hidden, 1), (outputs, self.hidden), (outputs, 1)]
-        return [(self.n_ids, self.embedding), *dense]
+        """The shapes of the embeddings, the hidden weights and biases, and the output weights with their biases."""
+        hidden = [(self.hidden, 2 * self.radius * self.embedding), (self.hidden, 1)]
+        return [(self.n_ids, self.embedding), *hidden, (sum(self.radices), self.hidden + 1)]
 
     def digit_ranks(self, ids: np.ndarray) -> np.ndarray:
         """The position of each id when they are sorted by their first digit, then their second, and so on."""
@@ -48,7 +50,7 @@ class NetworkShape:
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random embeddings and hidden weights, and zeros for the rest, as one vector."""
-        scales = (0.3, math.sqrt(2 / self.layers[1][1]), 0, 0, 0)
+        scales = (0.3, math.sqrt(2 / self.layers[1][1]), 0, 0)
         random = np.random.default_rng(seed)
         parts = [random.normal(0, scale, math.prod(layer)) for layer, scale in zip(self.layers, scales)]
         return np.concatenate(parts).astype(np.float32)
@@ -64,7 +66,7 @@ class WindowNetwork:
         self.weights = np.array(weights, np.float32)
         parts = np.split(self.weights, list(accumulate(map(math.prod, shape.layers)))[:-1])
         self._embeddings, *self._dense = (part.reshape(layer) for part, layer in zip(parts, shape.layers))
-        self._window = np.r_[-shape.radius : 0, 1 : shape.radius + 1]
+        self._window = np.r_[-shape.radius : 0, 1 : shape.radius + 1][:, None]
         self._shares = (counts + 1e-3) / (counts + 1e-3).sum()
         self._digit_rows = [slice(*bounds) for bounds in pairwise([0, *accumulate(shape.radices)])]
 
@@ -74,57 +76,74 @@ class WindowNetwork:
             priors.append(np.log(joint / joint.sum(axis=0))[:, ids % known])
             answers.append(rows.start + ids // known % radix)
             known *= radix
-        self._priors, self._answers = np.ascontiguousarray(np.vstack(priors).T, np.float32), np.array(answers)
+        self._answers = np.array(answers, np.uint16)
+        self._digit_of_row = np.repeat(np.eye(len(shape.radices), dtype=np.float32), shape.radices, axis=1)
+        # The first digit's prior is the same for every token, so it joins the biases.
+        priors = np.vstack(priors).astype(np.float32)
+        self._first_prior = np.zeros(shape.layers[-1], np.float32)
+        self._first_prior[: shape.radices[0], -1] = priors[: shape.radices[0], 0]
+        self._later_priors = np.ascontiguousarray(priors[shape.radices[0] :].T)
 
     def log_probabilities(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The natural log-probability of the token at each position, given its neighbours."""
-        result = np.empty(len(positions))
+        chances = np.empty(len(positions))
         for start in range(0, len(positions), _SCORING_ROWS):
-            *_, chances, answers = self._forward(stream, positions[start : start + _SCORING_ROWS])
-            result[start : start + _SCORING_ROWS] = np.log(chances.take(answers).prod(axis=0, dtype=np.float64))
-        return result
+            *_, odds, totals, answers = self._forward(stream, positions[start : start + _SCORING_ROWS])
+            chances[start : start + _SCORING_ROWS] = (odds.take(answers) / totals).prod(axis=0, dtype=np.float64)
+        return np.log(np.maximum(chances, np.finfo(float).tiny))
 
     def gradients(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the summed negative log-probability: the neighbours, their embeddings' gradients, and the other ones."""
-        neighbours, inputs, hidden, errors, answers = self._forward(stream, positions)
-        errors.ravel()[answers] -= 1
-        hidden_weights, _, output_weights, _ = self._dense
-        back = output_weights.T @ errors
-        back *= hidden > 0
-        dense = [back @ inputs, back.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)]
-        by_neighbour = (back.T @ hidden_weights).reshape(neighbours.size, -1)
-        return neighbours.ravel(), by_neighbour, np.concatenate([part.ravel() for part in dense])
+        neighbours, inputs, hidden, errors, totals, answers = self._forward(stream, positions)
+        for rows, scale in zip(self._digit_rows, 1 / totals):
+            errors[rows] *= scale
+        errors.put(answers, errors.take(answers) - 1)
+        hidden_weights, _, output_weights = self._dense
+        back = output_weights[:, :-1].T @ errors
+        back *= hidden[:-1] > 0
+        dense = np.concatenate([back @ inputs, back.sum(axis=1), errors @ hidden.T], axis=None)
+        return neighbours.ravel(), (back.T @ hidden_weights).reshape(neighbours.size, -1), dense
 
     def train(self, stream: np.ndarray, positions: np.ndarray, batch: int, rate: float) -> None:
         """One pass over the positions in order: Adam for the dense layers, plain descent for the embeddings.
 
         An embedding's step shrinks with the number of times that its token is expected in a batch.
         """
-        dense, width = self.weights[self._embeddings.size :], self._embeddings.shape[1]
+        dense = self.weights[self._embeddings.size :]
         mean, square = np.zeros_like(dense), np.zeros_like(dense)
-        steps = (-20 * rate / np.sqrt(1 + self._shares * batch * len(self._window))).astype(np.float32)
+        steps = -20 * rate / np.sqrt(1 + self._shares * batch * len(self._window))
+        steps = np.repeat(steps.astype(np.float32)[:, None], self._embeddings.shape[1], axis=1)
+        # Seen as complex numbers, the embeddings take two values with each scattered addition.
+        cells = self._embeddings.view(np.complex64).ravel()
+        cells_of = np.arange(len(cells)).reshape(len(steps), -1)
         for step, start in enumerate(range(0, len(positions), batch), start=1):
             neighbours, by_neighbour, gradient = self.gradients(stream, positions[start : start + batch])
-            by_neighbour *= steps.take(neighbours)[:, None]
-            np.add.at(self.weights, (neighbours[:, None] * width + np.arange(width)).ravel(), by_neighbour.ravel())
+            by_neighbour *= steps.take(neighbours, axis=0)
+            np.add.at(cells, cells_of.take(neighbours, axis=0).ravel(), by_neighbour.view(np.complex64).ravel())
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             dense -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
 
     def _forward(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Activations have one column per position, so that the small softmaxes run across long rows."""
-        hidden_weights, hidden_bias, output_weights, output_bias = self._dense
-        neighbours, targets = stream.take(positions[:, None] + self._window).astype(np.intp), stream.take(positions)
-        inputs = self._embeddings.take(neighbours, axis=0).reshape(len(positions), -1)
-        hidden = np.maximum(hidden_weights @ inputs.T + hidden_bias, 0)
-        chances = output_weights @ hidden
-        chances += output_bias
-        chances += self._priors.take(targets, axis=0).T
-        np.exp(np.clip(chances, -40, 40, out=chances), out=chances)
-        for rows in self._digit_rows:
-            chances[rows] *= 1 / chances[rows].sum(axis=0)
-        answers = self._answers.take(targets, axis=1) * len(positions) + np.arange(len(positions))
-        return neighbours, inputs, hidden, chances, answers
+        """Activations have one column per position, so that the small softmaxes run across long rows.
+
+        The last three results are every digit's odds, their total per softmax, and where the true digits' odds are.
+        """
+        hidden_weights, hidden_bias, output_weights = self._dense
+        neighbours = np.ascontiguousarray(stream.take(positions + self._window).T, np.intp)
+        targets, count = stream.take(positions).astype(np.intp), len(positions)
+        inputs = self._embeddings.take(neighbours, axis=0).reshape(count, -1)
+        hidden = np.empty((len(hidden_bias) + 1, count), np.float32)
+        np.matmul(hidden_weights, inputs.T, out=hidden[:-1])
+        hidden[:-1] += hidden_bias
+        hidden[-1] = 1
+        logits = (output_weights + self._first_prior) @ np.maximum(hidden, 0, out=hidden)
+        logits[self._digit_rows[0].stop :] += self._later_priors.take(targets, axis=0).T
+        if logits.max() > _LARGEST_LOGIT:
+            np.minimum(logits, _LARGEST_LOGIT, out=logits)
+        odds = np.exp(logits, out=logits)
+        answers = self._answers.take(targets, axis=1).astype(np.intp) * count + np.arange(count)
+        return neighbours, inputs, hidden, odds, self._digit_of_row @ odds, answers
 
 
 def lay_out(lengths: np.ndarray, ids: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
