@@ -109,7 +109,9 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[s
 def masked_sums(rows: DataFrame, origin: Sequence[float]) -> DataFrame:
     """Per column, over the rows that have it: every column's count, sum, sum of squares and sum of products with it."""
     shifted = ", ".join(f"row[{place}] - double('{value!r}')" for place, value in enumerate(origin))
-    values = rows.selectExpr(f"array({shifted}) AS row").select("row", F.posexplode("row").alias("place", "value"))
+    # For a plain explode Catalyst infers a filter on the array, and spends minutes pushing it through wide projections.
+    each_value = F.posexplode_outer("row").alias("place", "value")
+    values = rows.selectExpr(f"array({shifted}) AS row").select("row", each_value)
     terms = ("count(row[{0}])", "sum(row[{0}])", "sum(row[{0}] * row[{0}])", "sum(value * row[{0}])")
     per_term = (F.expr(f"array({', '.join(map(term.format, range(len(origin))))})") for term in terms)
     return values.where(F.col("value").isNotNull()).groupBy("place").agg(*per_term)
