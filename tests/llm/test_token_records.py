@@ -3,6 +3,7 @@
 import os
 import struct
 import zlib
+from functools import partial
 from itertools import accumulate
 from pathlib import Path
 
@@ -31,10 +32,10 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, plain_ids, text
 
 
 def test_a_full_cache_changes_no_id(tokenizer, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 100)
-    monkeypatch.setattr(tokenizing, "_MISSES_BEFORE_RENEWAL", 200)
+    monkeypatch.setattr(tokenizing, "WordCache", partial(tokenizing.WordCache, bits=6))
     encoder = tokenizing._Encoder(tokenizer.definition)
-    for text in map(prose, range(9)):
+    alike = " ".join(f"{'a' * length}{ending}" for length in range(19, 26) for ending in ("", "b", "\x00", "é" * 9))
+    for text in [*map(prose, range(9)), alike, alike]:
         assert encoder.encode(pa.array([text])).to_pylist() == [plain_ids(text)]
 
 

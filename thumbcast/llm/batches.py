@@ -17,7 +17,9 @@ from thumbcast.workspace import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 # Work on texts needs several times their size in temporary arrays, so it proceeds this many bytes at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -27,13 +29,13 @@ def whole_text(text: ColumnOrName) -> Column:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
 def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array | list], data_type: str) -> Column:
     """The column that ``function`` computes from arrays of texts, none of them null, with one value per text."""
-    ship_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def convert(values: pa.Array | list) -> pa.Array:
@@ -80,3 +82,10 @@ def pack_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 def unpack_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The lengths and the values of lists of numbers without nulls."""
     return lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen a size, keep batches of long texts small."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -8,7 +8,7 @@ import io
 import math
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import islice, product
 from typing import Self
 
 import numpy as np
@@ -28,6 +28,7 @@ RARE = 1
 _FIRST_WORD = 2
 _LEAST_REPLICAS = 2
 _SCORING_BYTES = 2 << 20
+_SLICES_PER_COUNT = 20
 
 
 @dataclass(frozen=True)
@@ -131,9 +132,10 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> LanguageModel:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in batches:
-        words = [split_words(batch["text"][part])[0] for part in text_slices(batch["text"])]
-        yield pa.record_batch(pa.chunked_array(words, batch["text"].type).value_counts().flatten(), ["word", "count"])
+    """Counts over many slices at a time, since every count repeats the common words."""
+    slices = (split_words(batch["text"][part])[0] for batch in batches for part in text_slices(batch["text"]))
+    while words := list(islice(slices, _SLICES_PER_COUNT)):
+        yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "count"])
 
 
 def _encode(docs: DataFrame, model: LanguageModel, id_column: str, text_column: str) -> DataFrame:

@@ -4,25 +4,21 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, count, repeat
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from thumbcast.functions.core import ColumnOrName
 from thumbcast.llm.batches import map_texts, pack_lists
+from thumbcast.llm.word_cache import WordCache, word_keys
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A worker remembers this many words of up to this many bytes, which takes about 100 MB.
-_CACHED_WORDS = 690_000
-_LONGEST_WORD = 32
-_MISSES_BEFORE_RENEWAL = 10 * _CACHED_WORDS
 _CALL_BYTES = 2048
 
 
@@ -78,7 +74,7 @@ class _Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_words = _encodes_words_apart(self._tokenizer)
-        self._forget()
+        self._cache = WordCache(len(self._token_bytes) - 1)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_words:
@@ -91,27 +87,16 @@ class _Encoder:
         ids = self._recall(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
 
-    def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._word_ids, self._misses = pa.array([], pa.list_(pa.int32())), 0
-
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Frequent words turn up early, so a full cache admits no more until renewed."""
-        if self._misses > _MISSES_BEFORE_RENEWAL:
-            self._forget()
-        spelled, known = words.to_numpy(zero_copy_only=False), len(self._places)
-        places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(places < 0)
-        places[new] = known + np.arange(len(new))
+        """The ids of distinct words, of which only those that the cache lacks are encoded."""
+        keys = word_keys(*_bytes_and_offsets(words))
+        remembered = self._cache.get(keys)
+        new = np.flatnonzero(remembered.value_lengths().to_numpy() == 0)
         encoded = self._encode_words(words.take(new))
-        ids = pa.concat_arrays([self._word_ids, encoded]).take(places)
-
-        self._misses += len(new)
-        admitted = np.flatnonzero(pc.binary_length(words).to_numpy()[new] <= _LONGEST_WORD)[: _CACHED_WORDS - known]
-        if len(admitted):
-            self._places.update(zip(spelled[new[admitted]], count(known)))
-            self._word_ids = pa.concat_arrays([self._word_ids, encoded.take(admitted)])
-        return ids
+        self._cache.put(keys[new], encoded)
+        places = np.arange(len(words))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([remembered, encoded]).take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words are encoded in runs wherever the tokenizer would cut between them anyway, which saves most calls."""
