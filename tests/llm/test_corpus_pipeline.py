@@ -4,6 +4,9 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, prose, words_of
+from tests.support import physical_plan, session_settings
+from thumbcast.llm.rows import fetch_rows, with_row_key
+from thumbcast.llm.tables import read_table
 from thumbcast.workspace import materialize
 
 
@@ -44,6 +47,13 @@ def test_every_stage_takes_odd_documents(spark, odd_docs):
     assert packed.select("item").distinct().count() == len(ODD_DOCUMENTS)
 
 
+def test_deduplication_shuffles_the_texts_once(spark, small_data):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keyed = with_row_key(read_table(spark, small_data))
+        plan = physical_plan(fetch_rows(keyed, materialize(keyed.select("key"), "keys")))
+    assert plan.count("Exchange") == 2
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

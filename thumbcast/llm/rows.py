@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thumbcast.columns import quoted
 
@@ -31,7 +32,9 @@ def with_row_key(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     values = [quoted(name) for name in df.columns]
     row, row_id = F.struct(*values), F.col(id_column)
     digest = F.xxhash64(*(part for name in df.columns for part in _hashable(row[name])))
-    key = F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), digest.alias("digest"))
+    # The cast makes every field nullable, as in a stored key, so that a join with one needs no second shuffle.
+    key_type = StructType().add("unnamed", "boolean").add("id", df.schema[id_column].dataType).add("digest", "long")
+    key = F.struct(row_id.isNull(), row_id, digest).cast(key_type)
     return df.select(key.alias("key"), row.alias("row"))
 
 
