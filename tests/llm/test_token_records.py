@@ -32,7 +32,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, plain_ids, text
 
 
 def test_a_full_cache_changes_no_id(tokenizer, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "WordCache", partial(tokenizing.WordCache, bits=6))
+    monkeypatch.setattr(tokenizing, "WordCache", partial(tokenizing.WordCache, slots=64))
     encoder = tokenizing._Encoder(tokenizer.definition)
     alike = " ".join(f"{'a' * length}{ending}" for length in range(19, 26) for ending in ("", "b", "\x00", "é" * 9))
     for text in [*map(prose, range(9)), alike, alike]:

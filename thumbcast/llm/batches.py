@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code on the batches of rows that Spark hands to a task."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -42,7 +44,9 @@ def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array | list
         return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert([]), *(convert(function(texts[part])) for part in text_slices(texts))])
+        results = [convert(function(texts[part])) for part in text_slices(texts)]
+        _release_freed_memory()
+        return pa.concat_arrays([convert([]), *results])
 
     return F.arrow_udf(over_slices, data_type)(whole_text(text))
 
@@ -89,3 +93,10 @@ def _prepare_workers(spark: SparkSession) -> None:
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and each allocator would otherwise hold on to the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -24,12 +24,11 @@ def word_keys(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """``2**bits`` slots, about 100 MB by default. A word takes the place of the one in its slot; keys are exact."""
+    """Slots that take about 70 MB by default. A word takes the place of the one in its slot; keys are exact."""
 
-    def __init__(self, largest_id: int, bits: int = 21):
-        self._shift = np.uint64(64 - bits)
-        self._keys = np.zeros((1 << bits, len(_MULTIPLIERS)), np.uint64)
-        self._counted_ids = np.zeros((1 << bits, 1 + _MOST_IDS), np.min_scalar_type(largest_id))
+    def __init__(self, largest_id: int, slots: int = 1_500_000):
+        self._keys = np.zeros((slots, len(_MULTIPLIERS)), np.uint64)
+        self._counted_ids = np.zeros((slots, 1 + _MOST_IDS), np.min_scalar_type(largest_id))
 
     def get(self, keys: np.ndarray) -> pa.ListArray:
         """The ids of each word; none for a word that is not remembered."""
@@ -50,4 +49,4 @@ class WordCache:
         self._keys[slots], self._counted_ids[slots] = keys[chosen], np.column_stack([counts[chosen], padded])
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys @ _MULTIPLIERS >> self._shift).astype(np.intp)
+        return (keys @ _MULTIPLIERS >> np.uint64(32)).astype(np.intp) * len(self._keys) >> 32
