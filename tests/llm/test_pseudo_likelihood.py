@@ -56,6 +56,26 @@ def test_gradients_match_finite_differences():
     assert list(np.r_[embeddings.ravel(), dense]) == pytest.approx(slopes, abs=0.01)
 
 
+def test_long_training_lets_no_softmax_drift_towards_underflow():
+    ids = np.random.default_rng(0).zipf(1.3, 100_000) % TINY.n_ids
+    network = WindowNetwork(TINY, np.bincount(ids), TINY.initial_weights(0))
+    network.train(*lay_out(np.array([len(ids)]), ids, TINY.radius), batch=32, rate=0.01)
+    output_weights = network.weights[-math.prod(TINY.layers[-1]) :].reshape(TINY.layers[-1])
+    for softmax in np.split(output_weights, np.cumsum(TINY.radices)[:-1]):
+        assert np.abs(softmax.mean(axis=0)).max() < 0.05
+
+
+def test_a_long_pass_beats_the_unigram_model_with_bounded_weights():
+    shape = NetworkShape(radices=(16, 8))
+    ids = np.random.default_rng(0).zipf(1.3, 600_000) % shape.n_ids
+    ids[1::2] = ids[::2] % 5
+    text = lay_out(np.array([len(ids)]), ids, shape.radius)
+    network = WindowNetwork(shape, np.bincount(ids), shape.initial_weights(0))
+    untrained = network.log_probabilities(*text).mean()
+    network.train(*text, batch=128, rate=0.02)
+    assert network.log_probabilities(*text).mean() > untrained and np.abs(network.weights).max() < 50
+
+
 def test_held_out_words_are_predicted_from_both_sides(spark, model):
     words = paired_text("held out").split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), "never seen before"]

@@ -15,6 +15,8 @@ import numpy as np
 BOUNDARY = 0
 
 _SCORING_ROWS = 1024
+_STEPS_PER_DECAY = 32
+_WEIGHT_DECAY = 0.1
 _LARGEST_LOGIT = 80
 
 
@@ -123,6 +125,19 @@ class WindowNetwork:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             dense -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+            if step % _STEPS_PER_DECAY == 0:
+                self._decay(math.exp(-rate * _WEIGHT_DECAY * _STEPS_PER_DECAY))
+
+    def _decay(self, factor: float) -> None:
+        """Shrink the dense weights and centre each softmax, without which a long pass diverges.
+
+        Under Adam the weights keep growing until the embeddings overshoot, and the logits of a softmax sink together
+        until their odds underflow.
+        """
+        for layer in self._dense:
+            layer *= factor
+        for softmax in (self._dense[-1][rows] for rows in self._digit_rows):
+            softmax -= softmax.mean(axis=0)
 
     def _forward(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Activations have one column per position, so that the small softmaxes run across long rows.
