@@ -2,11 +2,12 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_DOCUMENTS, documents
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from thumbcast.llm import queries
 from thumbcast.llm.pseudo_likelihood import RARE, LanguageModel, Training, fit_and_score, score_documents
 from thumbcast.llm.tables import read_table
@@ -96,6 +97,18 @@ def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model, output
     assert (row.n_tokens, row.n_rare_tokens) == (4, 1) and row.log_likelihood == pytest.approx(sum(each), rel=1e-4)
 
 
+def test_words_beyond_the_vocabulary_are_as_likely_as_their_counts(spark, output):
+    texts = [prose(number, 30 + number) for number in range(40)]
+    counts, docs = Counter(" ".join(texts).split()), documents(spark, [(None, text) for text in texts])
+    fitted, scores = fit_and_score(docs, Training(TINY, steps=1))
+    fitted.save(spark, output)
+    assert len(counts) > 10 * TINY.n_ids and dict(fitted.word_counts(spark).collect()) == counts
+
+    expected = [sum(math.log(counts[word] / (counts.total() + 1)) for word in text.split()) for text in texts]
+    for scored in (scores, score_documents(docs, LanguageModel.load(spark, output))):
+        assert [row.unigram_log_likelihood for row in scored.orderBy("n_tokens").collect()] == pytest.approx(expected)
+
+
 def test_the_model_covers_every_word_however_rows_are_stored(corpus, model):
     assert model.counts[2:].sum() == 200 * 200
     assert fit_and_score(corpus.repartition(5), TRAINING)[0].weights == pytest.approx(model.weights, abs=1e-5)

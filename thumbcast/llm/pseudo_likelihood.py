@@ -2,6 +2,9 @@
 
 The vocabulary is counted, and the network trained, on every word of the corpus. Training is data-parallel: the corpus
 is cut into steps, replicas train on their shares of a step from the same weights, and Spark averages the results.
+
+The network has an id for each common word and one for the class of all rarer words. Within that class a word is as
+likely as its corpus count says. The counts of all words stay in a table that grows with the corpus and is joined.
 """
 
 import io
@@ -18,7 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast import files
-from thumbcast.llm.batches import Batches, map_batches, map_texts, slices_by_weight, starts_of, text_slices, whole_text
+from thumbcast.llm.batches import (
+    Batches,
+    map_batches,
+    map_texts,
+    pack_lists,
+    slices_by_weight,
+    starts_of,
+    text_slices,
+    whole_text,
+)
 from thumbcast.llm.window_network import NetworkShape, WindowNetwork, lay_out
 from thumbcast.llm.words import MAX_WORD_LENGTH, look_up, split_words
 from thumbcast.workspace import fresh_folder, materialize
@@ -29,6 +41,7 @@ _FIRST_WORD = 2
 _LEAST_REPLICAS = 2
 _SCORING_BYTES = 2 << 20
 _SLICES_PER_COUNT = 20
+_WORD_COUNTS = "word string, n long"
 
 
 @dataclass(frozen=True)
@@ -46,20 +59,24 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vocabulary, the corpus count of each id, the number of distinct words outside it, and the network."""
+    """The vocabulary, the corpus count of each id, the Parquet folder of every word's count, and the network."""
 
     words: pa.Array
     counts: np.ndarray
-    n_rare_words: int
+    counts_folder: str
     shape: NetworkShape
     weights: np.ndarray
 
+    def word_counts(self, spark: SparkSession) -> DataFrame:
+        """Every ``word`` of the corpus, in the vocabulary or not, and the number ``n`` of times that it occurs."""
+        return spark.read.schema(_WORD_COUNTS).parquet(self.counts_folder)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
         np.savez(arrays := io.BytesIO(), counts=self.counts, weights=self.weights)
         files.write_bytes(spark, f"{folder}/arrays.npz", arrays.getvalue())
-        described = {"shape": asdict(self.shape), "n_rare_words": self.n_rare_words, "words": self.words.to_pylist()}
-        files.write_json(spark, f"{folder}/model.json", described)
+        self.word_counts(spark).write.parquet(f"{folder}/word-counts")
+        files.write_json(spark, f"{folder}/model.json", {"shape": asdict(self.shape), "words": self.words.to_pylist()})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -68,7 +85,7 @@ class LanguageModel:
         arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/arrays.npz")))
         shape = NetworkShape(**described["shape"] | {"radices": tuple(described["shape"]["radices"])})
         words = pa.array(described["words"], pa.string())
-        return cls(words, arrays["counts"], described["n_rare_words"], shape, arrays["weights"])
+        return cls(words, arrays["counts"], f"{folder}/word-counts", shape, arrays["weights"])
 
 
 def fit_and_score(
@@ -94,7 +111,7 @@ def fit_and_score(
         share = encoded.where(F.col("step") == step).select(replica, "draw", "ids").repartitionById(replicas, "replica")
         now = replace(training, rate=training.rate * (1 - done / len(schedule)), seed=training.seed + done)
         model = _train_step(share, model, now)
-    return model, _score(encoded.select("doc_id", "ids"), model)
+    return model, _score(encoded, model)
 
 
 def score_documents(
@@ -103,21 +120,23 @@ def score_documents(
     """Every row's ``doc_id``, ``n_tokens``, ``n_rare_tokens``, ``log_likelihood`` and ``perplexity``.
 
     ``log_likelihood`` adds up the natural log-probability of every word of the whole text given its neighbours on
-    both sides; words outside the vocabulary share their id's probability equally. ``unigram_log_likelihood`` is the
-    same without neighbours, and ``perplexity`` is ``exp(-log_likelihood / n_tokens)``.
+    both sides. Words outside the vocabulary share their id's probability by their corpus counts, and one that the
+    corpus lacks counts once. ``unigram_log_likelihood`` is the same without neighbours, and ``perplexity`` is
+    ``exp(-log_likelihood / n_tokens)``.
 
     A null or empty text has no tokens, likelihoods of 0 and a null perplexity. Repeated rows and null ids get their
     result like any other, an empty table gives an empty result, and other columns are ignored.
     """
-    return _score(_encode(docs, model, id_column, text_column), model)
+    return _score(materialize(_encode(docs, model, id_column, text_column), "encoded-words"), model)
 
 
 def _count_vocabulary(texts: DataFrame, training: Training) -> LanguageModel:
-    shape = training.shape
+    spark, shape, folder = texts.sparkSession, training.shape, fresh_folder(texts.sparkSession, "word-counts")
     # Batches arrive counted, so they are shuffled as they are rather than aggregated once more on the way.
     counts = map_batches(texts, _count_words, "word string, count long").repartition("word")
-    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("n")), "word-counts")
-    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    counts.groupBy("word").agg(F.sum("count").alias("n")).write.parquet(folder)
+    counts = spark.read.schema(_WORD_COUNTS).parquet(folder)
+    n_tokens = counts.agg(F.sum("n")).first()[0] or 0
     frequent = counts.where(F.length("word") <= MAX_WORD_LENGTH).orderBy(F.desc("n"), "word")
     frequent = frequent.limit(shape.n_ids - _FIRST_WORD).withColumn("ending", F.reverse("word")).toArrow()
     # Words that end alike turn up in like places, so they get ids with the same leading digits.
@@ -127,8 +146,7 @@ def _count_vocabulary(texts: DataFrame, training: Training) -> LanguageModel:
     by_id[_FIRST_WORD : _FIRST_WORD + len(frequent)] = frequent["n"].to_numpy()
     # One word is added to those seen, so that a model whose vocabulary holds them all still expects new ones.
     by_id[RARE] = n_tokens - by_id.sum() + 1
-    words = frequent["word"].combine_chunks()
-    return LanguageModel(words, by_id, n_words - len(words) + 1, shape, shape.initial_weights(training.seed))
+    return LanguageModel(frequent["word"].combine_chunks(), by_id, folder, shape, shape.initial_weights(training.seed))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -139,15 +157,23 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _encode(docs: DataFrame, model: LanguageModel, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id`` and ``ids``, a binary of little-endian 16-bit ids."""
+    """``doc_id``, ``ids`` as a binary of little-endian 16-bit ids, and the ``rare`` words; to be stored at once.
+
+    Ids may be null or repeated, so rows also get a ``row`` number, which holds only once they are stored.
+    """
     vocabulary = model.words
 
-    def encode(texts: pa.Array) -> list[bytes]:
+    def encode(texts: pa.Array) -> pa.StructArray:
         words, owners = split_words(texts)
         ids = (look_up(words, vocabulary) + _FIRST_WORD).astype("<u2")
-        return [part.tobytes() for part in np.split(ids, np.searchsorted(owners, np.arange(1, len(texts))))]
+        bounds = pa.py_buffer(ids.itemsize * np.searchsorted(owners, np.arange(len(texts) + 1)))
+        packed = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, bounds, pa.py_buffer(ids)])
+        rare = pack_lists(np.bincount(owners[ids == RARE], minlength=len(texts)), words.filter(ids == RARE))
+        return pa.StructArray.from_arrays([packed, rare], ["ids", "rare"])
 
-    return docs.select(F.col(id_column).alias("doc_id"), map_texts(text_column, encode, "binary").alias("ids"))
+    encoded = map_texts(text_column, encode, "struct<ids: binary, rare: array<string>>")
+    rows = docs.select(F.col(id_column).alias("doc_id"), encoded.alias("encoded"))
+    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "encoded.*")
 
 
 def _decode(encoded: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,9 +197,26 @@ def _train_step(share: DataFrame, model: LanguageModel, training: Training) -> L
 
 def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     figures = "n_tokens long, n_rare_tokens long, log_likelihood double, unigram_log_likelihood double"
-    schema = f"{encoded.select('doc_id').schema.toDDL()}, {figures}"
-    scored = map_batches(encoded, partial(_score_batches, model=model), schema)
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    schema = f"{encoded.select('row', 'doc_id').schema.toDDL()}, {figures}"
+    of_ids = map_batches(encoded.select("row", "doc_id", "ids"), partial(_score_batches, model=model), schema)
+    within_class = F.zeroifnull("log_counts") - F.col("n_rare_tokens") * math.log(model.counts[RARE])
+    return (
+        of_ids.join(_log_counts(encoded, model), "row", "left")
+        .withColumns({name: F.col(name) + within_class for name in ("log_likelihood", "unigram_log_likelihood")})
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        .drop("row", "log_counts")
+    )
+
+
+def _log_counts(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``row``, the summed logarithms of its rare words' counts, to which words seen at most once add nothing.
+
+    Words are joined by their 64-bit hashes. None is hot, since every word of the vocabulary is at least as common.
+    """
+    digest = F.xxhash64("word").alias("digest")
+    counts = model.word_counts(encoded.sparkSession).where("n > 1").select(digest, F.log("n").alias("log_count"))
+    uses = encoded.select("row", F.explode("rare").alias("word")).select("row", digest)
+    return uses.join(counts, "digest").groupBy("row").agg(F.sum("log_count").alias("log_counts"))
 
 
 def _score_batches(batches: Batches, model: LanguageModel) -> Batches:
@@ -183,16 +226,15 @@ def _score_batches(batches: Batches, model: LanguageModel) -> Batches:
         for rows in slices_by_weight(pc.binary_length(batch["ids"]).to_numpy(), _SCORING_BYTES):
             lengths, ids = _decode(batch["ids"][rows])
             per_text = partial(_sum_runs, lengths=lengths)
-            rare = per_text(ids == RARE)
-            spelling = -math.log(model.n_rare_words) * rare
             in_context = per_text(network.log_probabilities(*lay_out(lengths, ids, model.shape.radius)))
             yield pa.record_batch(
                 {
+                    "row": batch["row"][rows],
                     "doc_id": batch["doc_id"][rows],
                     "n_tokens": lengths.astype(np.int64),
-                    "n_rare_tokens": rare.astype(np.int64),
-                    "log_likelihood": in_context + spelling,
-                    "unigram_log_likelihood": per_text(unigram.take(ids)) + spelling,
+                    "n_rare_tokens": per_text(ids == RARE).astype(np.int64),
+                    "log_likelihood": in_context,
+                    "unigram_log_likelihood": per_text(unigram.take(ids)),
                 }
             )
 
