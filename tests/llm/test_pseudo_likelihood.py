@@ -44,6 +44,18 @@ def test_probabilities_of_all_tokens_add_up_to_one():
     assert np.exp(random_network().log_probabilities(stream, positions[2::5])).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_an_untrained_network_is_the_unigram_model():
+    counts, text = np.arange(1, TINY.n_ids + 1), lay_out(np.array([TINY.n_ids]), np.arange(TINY.n_ids), TINY.radius)
+    chances = np.exp(WindowNetwork(TINY, counts, TINY.initial_weights(0)).log_probabilities(*text))
+    assert chances == pytest.approx(counts / counts.sum(), rel=2e-3)
+
+
+def test_huge_weights_still_give_finite_scores_and_gradients():
+    text, network = lay_out(np.array([TINY.n_ids]), np.arange(TINY.n_ids), TINY.radius), random_network()
+    network.weights *= 100
+    assert all(np.isfinite(values).all() for values in (network.log_probabilities(*text), *network.gradients(*text)))
+
+
 def test_gradients_match_finite_differences():
     text, network = lay_out(np.array([4, 3]), np.array([5, 23, 5, 1, 7, 8, 12]), TINY.radius), random_network()
     neighbours, by_neighbour, dense = network.gradients(*text)

@@ -157,9 +157,9 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _encode(docs: DataFrame, model: LanguageModel, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id``, ``ids`` as a binary of little-endian 16-bit ids, and the ``rare`` words; to be stored at once.
+    """``doc_id``, ``ids`` as a binary of little-endian 16-bit ids, and the ``rare`` words joined by spaces.
 
-    Ids may be null or repeated, so rows also get a ``row`` number, which holds only once they are stored.
+    A ``doc_id`` may be null or repeated, so rows also get a ``row`` number, which holds only once they are stored.
     """
     vocabulary = model.words
 
@@ -169,9 +169,9 @@ def _encode(docs: DataFrame, model: LanguageModel, id_column: str, text_column:
         bounds = pa.py_buffer(ids.itemsize * np.searchsorted(owners, np.arange(len(texts) + 1)))
         packed = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, bounds, pa.py_buffer(ids)])
         rare = pack_lists(np.bincount(owners[ids == RARE], minlength=len(texts)), words.filter(ids == RARE))
-        return pa.StructArray.from_arrays([packed, rare], ["ids", "rare"])
+        return pa.StructArray.from_arrays([packed, pc.binary_join(rare, pa.scalar(" ", words.type))], ["ids", "rare"])
 
-    encoded = map_texts(text_column, encode, "struct<ids: binary, rare: array<string>>")
+    encoded = map_texts(text_column, encode, "struct<ids: binary, rare: string>")
     rows = docs.select(F.col(id_column).alias("doc_id"), encoded.alias("encoded"))
     return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "encoded.*")
 
@@ -215,7 +215,7 @@ def _log_counts(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """
     digest = F.xxhash64("word").alias("digest")
     counts = model.word_counts(encoded.sparkSession).where("n > 1").select(digest, F.log("n").alias("log_count"))
-    uses = encoded.select("row", F.explode("rare").alias("word")).select("row", digest)
+    uses = encoded.select("row", F.explode(F.split("rare", " ")).alias("word")).select("row", digest)
     return uses.join(counts, "digest").groupBy("row").agg(F.sum("log_count").alias("log_counts"))
 
 

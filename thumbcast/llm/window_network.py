@@ -17,7 +17,8 @@ BOUNDARY = 0
 _SCORING_ROWS = 1024
 _STEPS_PER_DECAY = 32
 _WEIGHT_DECAY = 0.1
-_LARGEST_LOGIT = 80
+_SQUARINGS = 4
+_LOGIT_UNIT = 6 << _SQUARINGS
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class WindowNetwork:
         priors = np.vstack(priors).astype(np.float32)
         self._first_prior = np.zeros(shape.layers[-1], np.float32)
         self._first_prior[: shape.radices[0], -1] = priors[: shape.radices[0], 0]
-        self._later_priors = np.ascontiguousarray(priors[shape.radices[0] :].T)
+        self._later_priors = np.ascontiguousarray(priors[shape.radices[0] :].T) / _LOGIT_UNIT
 
     def log_probabilities(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The natural log-probability of the token at each position, given its neighbours."""
@@ -152,11 +153,9 @@ class WindowNetwork:
         np.matmul(hidden_weights, inputs.T, out=hidden[:-1])
         hidden[:-1] += hidden_bias
         hidden[-1] = 1
-        logits = (output_weights + self._first_prior) @ np.maximum(hidden, 0, out=hidden)
+        logits = ((output_weights + self._first_prior) / _LOGIT_UNIT) @ np.maximum(hidden, 0, out=hidden)
         logits[self._digit_rows[0].stop :] += self._later_priors.take(targets, axis=0).T
-        if logits.max() > _LARGEST_LOGIT:
-            np.minimum(logits, _LARGEST_LOGIT, out=logits)
-        odds = np.exp(logits, out=logits)
+        odds = _exponential(logits)
         answers = self._answers.take(targets, axis=1).astype(np.intp) * count + np.arange(count)
         return neighbours, inputs, hidden, odds, self._digit_of_row @ odds, answers
 
@@ -167,3 +166,17 @@ def lay_out(lengths: np.ndarray, ids: np.ndarray, radius: int) -> tuple[np.ndarr
     stream = np.full(len(ids) + (len(lengths) + 1) * radius, BOUNDARY, np.uint16)
     stream[positions] = ids
     return stream, positions
+
+
+def _exponential(logits: np.ndarray) -> np.ndarray:
+    """``exp(logits * _LOGIT_UNIT)`` by scaling and squaring a Padé approximant; within 0.3% from exp(-10) to exp(10).
+
+    It can neither overflow nor reach 0, and unlike ``np.exp`` it is vectorised on every processor.
+    """
+    below = np.square(logits)
+    below += 1 / 3
+    odds = below + logits
+    odds /= np.subtract(below, logits, out=below)
+    for _ in range(_SQUARINGS):
+        np.square(odds, out=odds)
+    return odds
