@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbcast.llm.batches import Batches, map_batches
+from thumbcast.llm.batches import Batches, map_batches, pack_lists
 from thumbcast.llm.rows import join_salted
 from thumbcast.workspace import materialize
 
 EDGES = "a long, b long"
 
 _EDGES_IN_MEMORY = 500_000
+_STARS = "centre long, rank long, leaves array<long>"
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` holds pairs of vertices ``a`` and ``b``; the new column is ``component_id``. Each pass merges every
     vertex into the neighbour with the lowest random rank, which shrinks any graph by a constant factor. Passes are
-    written to the shared folder, and no component is ever gathered by key.
+    written to the shared folder. No component is ever gathered by key: a vertex with many edges joins once per star
+    of bounded size, and joins on a component's label are salted.
     """
     labelled = vertices.join(_labels(edges), "vertex", "left").withColumn("label", F.coalesce("label", "vertex"))
     labelled = materialize(labelled, "components")
@@ -50,18 +52,18 @@ def _labels(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``label``, some vertex of its component, for the vertices that have an edge."""
     merges = []
     for seed in count():
-        stars = map_batches(edges.where(F.col("a") != F.col("b")), partial(_stars, seed=seed), f"{EDGES}, rank long")
-        edges = materialize(stars, "stars")
-        if edges.isEmpty():
+        stars = map_batches(edges.where(F.col("a") != F.col("b")), partial(_stars, seed=seed), _STARS)
+        stars = materialize(stars, "stars")
+        if stars.isEmpty():
             break
-        offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), "b", "rank")
-        merges.append(materialize(offers.groupBy("vertex").agg(F.min_by("b", "rank").alias("label")), "merges"))
-        for end, other in ("ab", "ba"):
-            edges = edges.join(merges[-1], F.col(end) == F.col("vertex")).select(F.col("label").alias(end), other)
+        offers = stars.select(F.explode(F.array_append("leaves", F.col("centre"))).alias("vertex"), "centre", "rank")
+        merges.append(materialize(offers.groupBy("vertex").agg(F.min_by("centre", "rank").alias("label")), "merges"))
+        rays = stars.join(merges[-1].toDF("centre", "b"), "centre").select(F.explode("leaves").alias("leaf"), "b")
+        edges = rays.join(merges[-1].toDF("leaf", "a"), "leaf").select("a", "b")
 
-    labels = merges.pop() if merges else edges.drop("rank").toDF("vertex", "label")
+    labels = merges.pop() if merges else stars.drop("leaves").toDF("vertex", "label")
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("label", "later"), "label", "left")
+        followed = join_salted(earlier, labels.toDF("label", "later"), "label", "vertex")
         labels = followed.select("vertex", F.coalesce("later", "label").alias("label"))
     return labels
 
@@ -77,7 +79,9 @@ def _stars(batches: Batches, seed: int) -> Batches:
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         edges = pa.Table.from_batches(held)
         leaves, centres = spanning_stars(edges["a"].to_numpy() * to_rank, edges["b"].to_numpy() * to_rank)
-        return pa.record_batch({"a": leaves * to_vertex, "b": centres * to_vertex, "rank": centres})
+        ranks, sizes = np.unique(centres, return_counts=True)
+        by_centre = pack_lists(sizes, leaves[np.argsort(centres, kind="stable")] * to_vertex)
+        return pa.record_batch({"centre": ranks * to_vertex, "rank": ranks, "leaves": by_centre})
 
     held = []
     for batch in batches:
