@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, r_squared, read_records, run_sql
 from thumbcast import files
 from thumbcast.columns import LOG_COUNTERS, PUBLIC_COUNTERS
 from thumbcast.frames import local_frame
-from thumbcast.models import boosting, search
+from thumbcast.models import boosting, classifier, search
 from thumbcast.models.boosting import Boosting
 from thumbcast.models.importance import tree_importance, tree_nodes
 from thumbcast.models.scoring import load_model
@@ -73,6 +73,18 @@ def test_a_shared_fit_scores_candidates_as_their_own_fits_would(planted):
     assert [trial.loss for trial in trials] == pytest.approx(expected)
 
 
+def test_the_first_trees_of_a_classifier_vote_as_a_shorter_fit_would(planted):
+    examples = planted[1]
+    classes = replace(examples, rows=examples.rows.withColumn("label", F.pmod(F.floor(F.col("label") / 2), 3)))
+    short, long = (classifier.fit_per_class(classes, replace(FEW_ROUNDS, trees=rounds)) for rounds in (2, 4))
+    rows = classes.rows
+    for rounds, own_fit in ((2, short), (4, long)):
+        rows = classifier.with_class_after(rows, long, rounds, f"shared{rounds}")
+        rows = classifier.with_likeliest_class(rows, own_fit, f"own{rounds}")
+    guesses = rows.drop("features").toPandas()
+    assert list(guesses.shared2) == list(guesses.own2) != list(guesses.own4) == list(guesses.shared4)
+
+
 def test_each_tree_holds_the_mean_residuals_of_all_earlier_trees(planted):
     df, examples, _, _ = planted
     settings, y = Boosting(depth=2, learning_rate=0.3, row_share=1.0), df.toPandas().y

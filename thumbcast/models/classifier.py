@@ -1,15 +1,17 @@
 """A boosted classifier for any number of classes: one MLlib model per class against the rest."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast.frames import collect_small
+from thumbcast.functions.core import nested_literal
 from thumbcast.models.base import Model
 from thumbcast.models.boosting import Boosting
 from thumbcast.models.partitions import run_concurrently
@@ -89,6 +91,25 @@ def with_likeliest_class(rows: DataFrame, per_class: PerClass, name: str) -> Dat
     return scored.select(*rows.columns, F.array_min(F.array(*votes))["label"].alias(name))
 
 
+def with_class_after(rows: DataFrame, per_class: PerClass, rounds: int, name: str) -> DataFrame:
+    """As ``with_likeliest_class`` for models that end after ``rounds``, from the leaves that each row reaches."""
+    scored, votes = rows, []
+    for place, (label, model) in enumerate(per_class.items()):
+        scored = model.transform(scored, {model.leafCol: f"_leaves{place}"}).drop("_margins")
+        margin = _margin(model, rounds, vector_to_array(f"_leaves{place}"))
+        votes.append(F.struct((-margin).alias("against"), F.lit(label).alias("label")))
+    return scored.select(*rows.columns, F.array_min(F.array(*votes))["label"].alias(name))
+
+
+def _margin(model: GBTClassificationModel, rounds: int, leaves: Column) -> Column:
+    """The weighted sum of the first trees. A model's description lists leaves in the order that numbers them."""
+    trees = zip(model.toDebugString.split("\n  Tree ")[1 : rounds + 1], model.treeWeights)
+    values = [[weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree, weight in trees]
+    values = nested_literal(values, "array<array<double>>")
+    reached = F.transform(F.slice(leaves, 1, rounds), lambda leaf, tree: values[tree][leaf.cast("int")])
+    return F.aggregate(reached, F.lit(0.0), lambda total, value: total + value)
+
+
 def fit_classifier(
     train: DataFrame, features: Sequence[str], category: str, label: str, key: str, settings: Boosting = Boosting()
 ) -> TreeClassifier:
