@@ -82,3 +82,32 @@ def test_limits_depend_on_the_length(spark):
     assert limits == pytest.approx([0.4, 1.0, 0, 0.3, 0.8, 2, 0.2, 0.6, 6])
     with pytest.raises(ValueError, match="ascending"):
         QualityRules(bands=rules.bands[::-1])
+
+
+def labelled_verdicts(spark, folder):
+    result = queries.document_quality(spark, folder).where("NOT base_failed").toPandas()
+    return result.merge(pd.read_parquet(f"{folder}/labels.parquet"), on="doc_id")
+
+
+SHORT_JUNK_STAYS = pytest.mark.xfail(strict=True, reason="under 1 KB the ratios of junk and prose overlap")
+
+
+@pytest.mark.parametrize("tables", ["data", pytest.param("large_data", marks=SHORT_JUNK_STAYS)])
+def test_labelled_junk_is_rejected_and_clean_text_kept(spark, request, tables):
+    judged = labelled_verdicts(spark, request.getfixturevalue(tables))
+    assert judged.kept[judged.quality == 0].mean() < 0.3 and judged.kept[judged.quality == 1].mean() > 0.995
+
+
+def test_junk_of_a_chunk_or_more_is_told_from_clean_text(spark, large_data):
+    judged = labelled_verdicts(spark, large_data)
+    assert judged.kept[(judged.quality == 0) & (judged.n_chunks > 0)].mean() < 0.2
+    assert judged.kept[judged.quality == 1].all()
+
+
+def test_bands_follow_the_corpus_but_not_its_copies_and_spare_rare_lengths(spark):
+    clean = [*(prose(number, 400 + number) for number in range(100)), prose("short", 25), prose("long", 20_000)]
+    junk = prose("junk", 300).replace(" ", "### ")
+    docs = documents(spark, enumerate([*clean, *(f"{junk} {number % 150}" for number in range(300))]))
+    assert sorted(row.doc_id for row in keep_quality(docs).collect()) == list(range(len(clean)))
+    assert in_any_order(assess_quality(docs.repartition(7)).collect()) == in_any_order(assess_quality(docs).collect())
+    assert keep_quality(docs, QualityRules(spreads=None)).count() == docs.count()

@@ -1,7 +1,8 @@
 """Quality rules: word statistics, and zstandard compression ratios held against length-specific bands.
 
 A ratio is compressed bytes over UTF-8 bytes. Repetitive text falls below the band for its length, and encoded or
-random text above it. Fixed chunks catch documents whose good and bad parts average out.
+random text above it. The bands are fitted to the corpus. Fixed chunks catch documents whose good and bad parts
+average out.
 """
 
 from collections import Counter
@@ -15,15 +16,18 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from thumbcast.columns import quoted
 from thumbcast.functions.core import ColumnOrName, first_match
 from thumbcast.llm.batches import map_texts
+from thumbcast.llm.ratio_bands import Bands, chunk_bands, text_bands
+from thumbcast.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 8
 
-# Bytes, lowest ratio, highest ratio: limits that suit prose in alphabetic scripts at compression level 3.
+# Bytes, lowest ratio, highest ratio: the outer limits of any prose in alphabetic scripts at compression level 3.
 PROSE_BANDS = (
     (64, 0.45, 1.25),
     (128, 0.38, 1.10),
@@ -36,54 +40,94 @@ PROSE_BANDS = (
 )
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes", "compressed_bytes")
-_MEASURES = f"struct<{', '.join(f'{name}: long' for name in _COUNTS)}, compressed_chunks: array<int>>"
+_MEASURES = f"struct<{', '.join(f'{name}: long' for name in _COUNTS)}, compressed_chunks: array<int>, sketch: long>"
 _WHITE_SPACE_AND_CONTINUATIONS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. ``bands`` are interpolated over the logarithm of the length and stay flat beyond their ends."""
+    """The limits. ``bands`` are interpolated over the logarithm of the length and stay flat beyond their ends.
+
+    At every length that ``min_texts`` texts come near, they are narrowed to ``spreads`` robust standard deviations
+    below and above the corpus's median ratio. There is more room above, because a few names, numbers or keys raise
+    the ratio of sound prose. With ``spreads=None`` the bands apply as given.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     chunk_bytes: int = 1024
     max_bad_chunk_percent: int = 30
     level: int = 3
+    spreads: tuple[float, float] | None = (3.5, 6.0)
+    min_texts: int = 50
 
     def __post_init__(self):
         lengths = [band[0] for band in self.bands]
         if not lengths or lengths != sorted(set(lengths)) or min(lengths[0], self.chunk_bytes) < 1:
             raise ValueError("bands need positive lengths in ascending order, and chunks a positive size")
+        if self.min_texts < 1 or (self.spreads and min(self.spreads) <= 0):
+            raise ValueError("min_texts and spreads must be positive")
 
 
 def assess_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Every row's ``doc_id``, measurements and verdict, computed over its whole text without a shuffle.
+    """Every row's ``doc_id``, measurements and verdict, computed over its whole text. No text is shuffled.
 
     Words are split at ASCII white space. ``word_chars`` counts their code points, ``n_dup_lines`` the lines with a
     word that repeat an earlier line, and ``n_repeat_words`` the words inside any 8-word window that occurs twice.
     ``base_failed`` marks too few words or too many repeated ones. ``reason`` is the first rule that rejects the
     document, and null if it is ``kept``. A ratio exactly on a limit passes.
 
+    The bands are fitted to all texts that pass the word rules and the outer limits, copies and most near copies
+    counting once. A verdict thus depends on the rest of ``docs``, most of which is taken to be sound.
+
     Null and empty texts have counts of 0, no ratio, and too few words. Repeated rows and null ids get their result
     like any other, an empty table gives an empty result, and other columns are ignored.
     """
-    measured = docs.select(F.col(id_column).alias("doc_id"), _measure(text_column, rules).alias("measures"))
-    return _judge(measured.select("doc_id", "measures.*"), rules)
+    measured = materialize(_measurements(docs, F.col(id_column), text_column, rules), "quality-measures")
+    return _judge(measured, rules, *_fit_bands(measured, rules))
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text_column: str = "text") -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with all their columns, whatever their names."""
-    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), F.col(text_column).alias("text"))
-    return assess_quality(rows, rules, id_column="row").where("kept").select("doc_id.*")
+    """The rows that ``assess_quality`` keeps, with all their columns, whatever their names.
+
+    The texts are measured once for the bands and again for the verdict, which spares a copy of them on disk.
+    """
+    measured = _measurements(docs, F.struct(*map(quoted, docs.columns)), text_column, rules)
+    return _judge(measured, rules, *_fit_bands(measured, rules)).where("kept").select("doc_id.*")
+
+
+def _measurements(docs: DataFrame, key: Column, text_column: str, rules: QualityRules) -> DataFrame:
+    measured = docs.select(key.alias("doc_id"), _measure(text_column, rules).alias("measures"))
+    return measured.select("doc_id", "measures.*")
+
 
+def _fit_bands(measured: DataFrame, rules: QualityRules) -> tuple[Bands, Bands]:
+    """The bands for whole texts and for chunks."""
+    if rules.spreads is None:
+        return rules.bands, rules.bands
+    too_short, repeats = _word_rules(rules)
+    plausible = F.try_divide("compressed_bytes", "n_bytes").between(*_interpolate(F.col("n_bytes"), rules.bands))
+    # A filter at this point would make Spark measure each text twice.
+    sizes = F.when(plausible & ~too_short & ~repeats, F.struct("n_bytes", "compressed_bytes", "compressed_chunks"))
+    distinct = measured.groupBy("sketch").agg(F.min(sizes).alias("sizes")).where(F.col("sizes").isNotNull())
+    texts = materialize(distinct.select("sizes.*"), "quality-sizes")
+    fitting = rules.bands, rules.spreads, rules.min_texts
+    return text_bands(texts, *fitting), chunk_bands(texts, rules.chunk_bytes, *fitting)
 
-def _judge(measured: DataFrame, rules: QualityRules) -> DataFrame:
+
+def _word_rules(rules: QualityRules) -> tuple[Column, Column]:
+    """Whether a text has too few words, and whether too many of them are repeated."""
+    n_words = F.col("n_words")
+    return n_words < rules.min_words, 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+
+
+def _judge(measured: DataFrame, rules: QualityRules, for_texts: Bands, for_chunks: Bands) -> DataFrame:
     chunks, chunk_length = F.col("compressed_chunks"), F.lit(rules.chunk_bytes)
-    fewest, most = (limit * chunk_length for limit in _band(chunk_length, rules))
-    lowest, highest = _band(F.col("n_bytes"), rules)
+    fewest, most = (limit * chunk_length for limit in _band(chunk_length, for_chunks, rules.bands))
+    lowest, highest = _band(F.col("n_bytes"), for_texts, rules.bands)
     banded = measured.withColumns(
         {
             "ratio": F.try_divide("compressed_bytes", "n_bytes"),
@@ -94,8 +138,7 @@ def _judge(measured: DataFrame, rules: QualityRules) -> DataFrame:
             "n_incompressible_chunks": F.size(F.filter(chunks, lambda size: size > most)),
         }
     )
-    too_short = F.col("n_words") < rules.min_words
-    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    too_short, repeats = _word_rules(rules)
     tolerated_chunks = F.col("n_chunks") * rules.max_bad_chunk_percent
     reason = first_match(
         [
@@ -108,18 +151,22 @@ def _judge(measured: DataFrame, rules: QualityRules) -> DataFrame:
         ]
     )
     judged = banded.withColumns({"base_failed": too_short | repeats, "reason": reason})
-    return judged.withColumn("kept", F.col("reason").isNull()).drop("compressed_bytes", "compressed_chunks")
+    return judged.withColumn("kept", F.col("reason").isNull()).drop("compressed_bytes", "compressed_chunks", "sketch")
 
 
-def _band(length: Column, rules: QualityRules) -> tuple[Column, Column]:
+def _band(length: Column, fitted: Bands, outer: Bands) -> tuple[Column, Column]:
     """The lowest and the highest ratio for a text of this many bytes."""
+    lowest, highest = zip(_interpolate(length, fitted), _interpolate(length, outer))
+    return F.greatest(*lowest), F.least(*highest)
+
 
+def _interpolate(length: Column, bands: Bands) -> tuple[Column, Column]:
     def limit(side: int) -> Column:
-        cases = [(length <= rules.bands[0][0], float(rules.bands[0][side]))]
-        for left, right in pairwise(rules.bands):
+        cases = [(length <= bands[0][0], float(bands[0][side]))]
+        for left, right in pairwise(bands):
             share = F.log2(length / left[0]) / log2(right[0] / left[0])
             cases.append((length <= right[0], left[side] * (1 - share) + right[side] * share))
-        return first_match(cases, float(rules.bands[-1][side]))
+        return first_match(cases, float(bands[-1][side]))
 
     return limit(1), limit(2)
 
@@ -133,6 +180,7 @@ def _measure(text: ColumnOrName, rules: QualityRules) -> Column:
                 len(content),
                 len(shrink(content)),
                 [len(shrink(chunk)) for chunk in _chunks(content, rules.chunk_bytes)],
+                _sketch(content),
             )
             for content in texts.cast(pa.large_binary()).to_pylist()
         ]
@@ -158,6 +206,13 @@ def _word_statistics(content: bytes) -> tuple[int, ...]:
     )
 
 
+def _sketch(content: bytes) -> int:
+    """The least hash of any window of words, which a text shares with its copies and most of its near copies."""
+    words = content.split()
+    windows = zip(*(islice(words, skip, None) for skip in range(WINDOW_WORDS)))
+    return min(map(xxh3_64_intdigest, map(b" ".join, windows)), default=0) >> 1
+
+
 def _repeated_words(words: list[bytes]) -> int:
     """Only windows whose hashes collide are compared word by word, so a long text never holds all its windows."""
 
