@@ -75,6 +75,16 @@ def test_each_band_gives_its_reason(spark):
     assert result[0].ratio == len(zstandard.ZstdCompressor(write_content_size=False).compress(content)) / len(content)
 
 
+def test_both_kinds_of_bad_chunks_count_against_one_tolerance(spark):
+    def mixed(*sizes):
+        parts = prose(8, 20_000).encode("ascii", "ignore").decode(), template(1000), noise(9, 1000)
+        return "".join(part[: 1024 * size] for part, size in zip(parts, sizes))
+
+    result = assess_quality(documents(spark, enumerate([mixed(42, 29, 29), mixed(70, 15, 15)]))).orderBy("doc_id")
+    verdicts = result.select("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks", "reason").collect()
+    assert verdicts == [(100, 29, 29, "mixed_chunks"), (100, 15, 15, None)]
+
+
 def test_limits_depend_on_the_length(spark):
     rules = QualityRules(bands=((100, 0.4, 1.0), (400, 0.2, 0.6)), chunk_bytes=150)
     result = assess_quality(documents(spark, [(length, "x" * length) for length in (50, 200, 900)]), rules)

@@ -139,6 +139,7 @@ def _judge(measured: DataFrame, rules: QualityRules, for_texts: Bands, for_chunk
         }
     )
     too_short, repeats = _word_rules(rules)
+    bad_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     tolerated_chunks = F.col("n_chunks") * rules.max_bad_chunk_percent
     reason = first_match(
         [
@@ -148,6 +149,7 @@ def _judge(measured: DataFrame, rules: QualityRules, for_texts: Bands, for_chunk
             (F.col("ratio") > F.col("max_ratio"), "incompressible"),
             (100 * F.col("n_repetitive_chunks") > tolerated_chunks, "repetitive_chunks"),
             (100 * F.col("n_incompressible_chunks") > tolerated_chunks, "incompressible_chunks"),
+            (100 * bad_chunks > tolerated_chunks, "mixed_chunks"),
         ]
     )
     judged = banded.withColumns({"base_failed": too_short | repeats, "reason": reason})
