@@ -13,6 +13,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, in_any_order,
 from thumbcast.frames import local_frame
 from thumbcast.llm import queries
 from thumbcast.llm.block_max import BlockMaxIndex
+from thumbcast.llm.scan_index import ScanIndex
 from thumbcast.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
 
 INSULTS = ("zrog", "blarx", "snerk", "grimph")
@@ -51,6 +52,30 @@ def test_the_index_skips_blocks_and_still_finds_the_exact_neighbours(monkeypatch
     assert sum(len(scored) for scored, _ in opened) < 0.4 * np.count_nonzero(examples @ asked.T)
 
 
+def test_the_scan_finds_the_exact_neighbours_over_common_and_rare_terms():
+    examples, asked = (unit_vectors(np.random.default_rng(seed), count, 40) for seed, count in ((0, 90_000), (1, 50)))
+    examples[::2, :5] += 0.1
+    examples = (examples / np.linalg.norm(examples, axis=1, keepdims=True)).astype(np.float32)
+    rows, terms = np.nonzero(examples)
+    index = ScanIndex(np.bincount(rows), terms, examples[rows, terms], 40)
+    results = index.search_all([(np.flatnonzero(query), query[query > 0]) for query in asked], 7)
+    for products, (found, cosines) in zip((asked @ examples.T).round(12), results, strict=True):
+        assert list(found) == list(np.argsort(-products, kind="stable")[:7])
+        assert list(cosines) == pytest.approx(list(products[found]))
+
+
+def test_texts_without_a_term_are_searched_over_all_words(spark, planted):
+    # Each of these made-up insults occurs in two examples, too few for it to become a term.
+    rare = [",".join(f"vex{pair}{letter}" for letter in "abcdefgh") for pair in range(20)]
+    texts = [(number, f"{prose(number, 8)} {rare[number % 20]}") for number in range(1000, 1040)]
+    docs = planted["documents"].union(documents(spark, texts))
+    model = fit_toxicity(docs, planted["labels"].union(labels(spark, [(number, 1) for number, _ in texts])))
+    toxic, clean = sorted(score_toxicity(documents(spark, [(1, rare[0]), (2, prose("new", 60))]), model).collect())
+    assert {found.doc_id for found in toxic.evidence} == {1000, 1020} and len(clean.evidence) == 15
+    assert toxic.score > 0.5 and clean.score < 0.1
+    assert 1000 not in model.example_ids and model.fallback.curve != model.curve
+
+
 def test_evidence_is_the_brute_force_tf_idf_neighbourhood_over_all_words_of_the_examples(spark):
     texts = [prose(number, 25) for number in range(80)]
     docs, marks = documents(spark, enumerate(texts)), labels(spark, [(number, number % 2) for number in range(50)])

@@ -1,0 +1,67 @@
+"""Exact nearest neighbours of sparse vectors that share so many terms that no example can be skipped."""
+
+import numpy as np
+
+from thumbcast.llm.batches import concat_ranges, slices_by_weight, starts_of
+
+# Terms that at least this share of the examples hold go into a dense matrix.
+_DENSE_SHARE = 0.08
+_STEP_ENTRIES = 1 << 21
+_DECIMALS = 12
+
+
+class ScanIndex:
+    """Unit vectors with non-negative weights in single precision: common terms as a matrix, others as posting lists.
+
+    One matrix product serves many queries. Its rounding depends on their number, so it only proposes examples, and
+    these are scored again in double precision.
+    """
+
+    def __init__(self, lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
+        """Example ``i`` consists of the next ``lengths[i]`` terms and weights."""
+        holders = np.bincount(terms, minlength=n_terms)
+        common = holders >= _DENSE_SHARE * len(lengths)
+        self._columns = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        self._dense = np.zeros((len(lengths), common.sum()), np.float32)
+        self._lengths = np.where(common, 0, holders).astype(np.int32)
+        self._starts = starts_of(self._lengths)
+        self._examples, self._weights = (np.empty(self._lengths.sum(), kind) for kind in (np.int32, np.float32))
+
+        starts, free = starts_of(lengths), self._starts.copy()
+        for part in slices_by_weight(lengths, _STEP_ENTRIES // 8):
+            entries = concat_ranges(starts[part], lengths[part])
+            owners, dense = np.repeat(np.arange(part.start, part.stop), lengths[part]), common[terms[entries]]
+            self._dense[owners[dense], self._columns[terms[entries[dense]]]] = weights[entries[dense]]
+            rare = np.flatnonzero(~dense)[np.argsort(terms[entries[~dense]], kind="stable")]
+            held, counts = np.unique(terms[entries[rare]], return_counts=True)
+            postings = concat_ranges(free[held], counts)
+            self._examples[postings], self._weights[postings] = owners[rare], weights[entries[rare]]
+            free[held] += counts
+
+    def search_all(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query of terms and weights, the at most ``k`` examples with the largest positive inner products.
+
+        The products come with them, and earlier examples win ties.
+        """
+        results, step = [], max(_STEP_ENTRIES // max(*self._dense.shape, 1), 1)
+        for group in (queries[start : start + step] for start in range(0, len(queries), step)):
+            asked = np.zeros((len(group), self._dense.shape[1]))
+            for row, (terms, weights) in zip(asked, group):
+                columns = self._columns[terms]
+                row[columns[columns >= 0]] = weights[columns >= 0]
+            for row, rough, query in zip(asked, asked.astype(np.float32) @ self._dense.T, group):
+                results.append(self._best(row, rough, self._rare_products(*query), k))
+        return results
+
+    def _rare_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        postings = concat_ranges(self._starts[terms], self._lengths[terms])
+        products = np.repeat(weights, self._lengths[terms]) * self._weights[postings]
+        return np.bincount(self._examples[postings], products, len(self._dense))
+
+    def _best(self, asked: np.ndarray, rough: np.ndarray, rare: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        rough += rare
+        place, error = max(len(rough) - k, 0), 2 * (len(asked) + 2) * np.finfo(np.float32).eps
+        examples = np.flatnonzero(rough > max(np.partition(rough, place)[place] - error, 0))
+        products = ((self._dense[examples] * asked).sum(axis=1) + rare[examples]).round(_DECIMALS)
+        best = np.lexsort((examples, -products))[:k]
+        return examples[best], np.minimum(products[best], 1)

@@ -3,6 +3,8 @@
 A few words make a text toxic, and among all its other words they hardly move a cosine. The vectors therefore span
 the words that a likelihood-ratio test ties to the toxic label (Yang and Pedersen 1997). The nearest examples vote with
 weights that fall with their distance, and a logistic curve turns the vote into a probability (Platt 1999).
+
+A text without any of those words is compared, over all words, with the examples that have none either.
 """
 
 from dataclasses import dataclass, replace
@@ -10,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from thumbcast.llm.batches import (
     whole_text,
 )
 from thumbcast.llm.block_max import BlockMaxIndex
+from thumbcast.llm.scan_index import ScanIndex
 from thumbcast.llm.words import MAX_WORD_LENGTH, look_up, split_words
 from thumbcast.workspace import materialize
 
@@ -32,6 +36,7 @@ from thumbcast.workspace import materialize
 _PRIOR_CURVE = (8.0, -3.0)
 _PRIOR_PRECISION = 0.02
 _EVIDENCE = "array<struct<doc_id: long, label: int, cosine: double>>"
+_WORD_COUNTS = "word string, toxic long, clean long, postings long"
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,8 @@ class ToxicitySettings:
 
     The examples are a seeded sample of at most ``max_examples`` labelled rows. A word is a term if its G statistic
     reaches ``min_evidence`` and toxic examples hold it ``min_lift`` times as often as clean ones; 0 for both admits
-    every word. The strongest terms are taken up to ``max_terms`` and ``max_postings``, which bound the index.
+    every word. The strongest terms are taken up to ``max_terms`` and ``max_postings``, which bound their index.
+    The index of examples without a term holds all their words, and only ``max_examples`` limits its size.
     """
 
     neighbours: int = 15
@@ -55,15 +61,19 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms with their inverse document frequencies, the indexed examples, and the calibration curve."""
+    """The terms with their inverse document frequencies, the indexed examples, and the calibration curve.
+
+    ``fallback`` is the model over all words for texts without a term.
+    """
 
     terms: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
+    index: Broadcast[BlockMaxIndex | ScanIndex]
     example_ids: np.ndarray
     example_labels: np.ndarray
     neighbours: int
     curve: tuple[float, float] = _PRIOR_CURVE
+    fallback: "ToxicityModel | None" = None
 
 
 def fit_toxicity(
@@ -78,7 +88,8 @@ def fit_toxicity(
     """Index labelled examples. Document frequencies come from all of ``docs``, labelled or not.
 
     Copies and near copies with one label make a single example, so that a large group cannot outvote the rest. The
-    curve is fitted on examples that had no say in the choice of terms, each scored without itself.
+    curve is fitted on examples that had no say in the choice of terms, each scored without itself. The examples
+    without a term make up the fallback, which has a curve of its own.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored; an id labelled both ways is toxic.
     Without usable labels the model finds no evidence and gives every text the same low score.
@@ -87,16 +98,9 @@ def fit_toxicity(
     marks = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
     examples = materialize(_choose_examples(texts, marks, settings), "toxicity-examples")
     terms = _select_terms(examples, settings)
-    idf = _inverse_document_frequencies(texts, terms)
-
-    as_vector = map_texts("text", partial(_vectors, terms=terms, idf=idf), "struct<t: array<int>, w: array<double>>")
-    vectors = examples.select("doc_id", "label", as_vector.alias("vector")).select("doc_id", "label", "vector.*")
-    vectors = vectors.toArrow().sort_by("doc_id")
-    (lengths, held), (_, weights) = (unpack_lists(vectors[name].combine_chunks()) for name in "tw")
-    ids, marks = (vectors[name].to_numpy()[lengths > 0] for name in ("doc_id", "label"))
-    index = BlockMaxIndex(lengths[lengths > 0], held, weights, len(terms))
-    model = ToxicityModel(terms, idf, index, ids, marks, settings.neighbours)
-    return replace(model, curve=_calibrate(examples.where("calibrates"), model))
+    model = _fit(texts, examples, terms, BlockMaxIndex, "double", settings)
+    others = examples.where(map_texts("text", partial(_lacks_terms, terms=terms), "boolean"))
+    return replace(model, fallback=_fit(texts, others, _all_words(others), ScanIndex, "float", settings))
 
 
 def score_toxicity(
@@ -105,17 +109,33 @@ def score_toxicity(
     """Every row's ``doc_id``, its ``score`` from 0 to 1, the raw ``vote``, and the nearest examples as ``evidence``.
 
     The score depends on the whole text and on nothing else, and scoring needs no shuffle. Equally near examples are
-    taken in the order of their ids. A null or empty text, like any without a term, has no evidence, a vote of 0 and
-    the score of such texts among the examples. Repeated rows and null ids get their result like any other, an empty
-    table gives an empty result, and other columns are ignored.
+    taken in the order of their ids. Texts without a term are scored by the fallback. A null or empty text, like any
+    that shares no word with its examples, has no evidence and a vote of 0. Repeated rows and null ids get their result
+    like any other, an empty table gives an empty result, and other columns are ignored.
     """
-    evidence = _nearest(text_column, model, model.neighbours)
-    voted = docs.select(F.col(id_column).alias("doc_id"), evidence.alias("evidence")).withColumn("vote", _vote())
-    slope, intercept = model.curve
-    score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
+    found = docs.select(F.col(id_column).alias("doc_id"), _nearest(text_column, model, model.neighbours).alias("found"))
+    voted = found.select("doc_id", "found.*").withColumn("vote", _vote())
+    score = 1 / (1 + F.exp(-(F.col("slope") * F.col("vote") + F.col("intercept"))))
     return voted.select("doc_id", score.alias("score"), "vote", "evidence")
 
 
+def _fit(
+    texts: DataFrame, examples: DataFrame, terms: pa.Array, index_type: type, precision: str, settings: ToxicitySettings
+) -> ToxicityModel:
+    idf = _inverse_document_frequencies(texts, terms)
+    vector_type = f"struct<t: array<int>, w: array<{precision}>>"
+    as_vector = map_texts("text", partial(_vectors, terms=terms, idf=idf), vector_type)
+    vectors = examples.select("doc_id", "label", as_vector.alias("vector")).select("doc_id", "label", "vector.*")
+    vectors = vectors.toArrow().sort_by("doc_id")
+    (lengths, held), (_, weights) = (unpack_lists(vectors[name].combine_chunks()) for name in "tw")
+    ids, marks = (vectors[name].to_numpy()[lengths > 0] for name in ("doc_id", "label"))
+    del vectors
+    pa.default_memory_pool().release_unused()
+    index = texts.sparkSession.sparkContext.broadcast(index_type(lengths[lengths > 0], held, weights, len(terms)))
+    model = ToxicityModel(terms, idf, index, ids, marks, settings.neighbours)
+    return replace(model, curve=_calibrate(examples.where("calibrates"), model))
+
+
 def _choose_examples(texts: DataFrame, marks: DataFrame, settings: ToxicitySettings) -> DataFrame:
     marks = marks.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
@@ -137,7 +157,7 @@ def _choose_examples(texts: DataFrame, marks: DataFrame, settings: ToxicitySetti
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     deciding = examples.where(~F.col("calibrates"))
     n_toxic, n_clean = deciding.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    counts = map_batches(examples, _count_examples_per_word, "word string, toxic long, clean long, postings long")
+    counts = map_batches(examples, _count_examples_per_word, _WORD_COUNTS)
     counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "postings")))
 
     def log_likelihood(*cells: Column) -> Column:
@@ -154,6 +174,12 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     return strongest["word"][:fitting].combine_chunks()
 
 
+def _all_words(examples: DataFrame) -> pa.Array:
+    counts = map_batches(examples, _count_examples_per_word, _WORD_COUNTS)
+    words = counts.select("word").where(F.length("word") <= MAX_WORD_LENGTH).distinct()
+    return words.toArrow().sort_by("word")["word"].combine_chunks()
+
+
 def _count_examples_per_word(batches: Batches) -> Batches:
     for batch in batches:
         for part in (batch[rows] for rows in text_slices(batch["text"])):
@@ -180,6 +206,11 @@ def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarr
     return _count_pairs(owners[held >= 0], held[held >= 0], len(terms))
 
 
+def _lacks_terms(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    owners, _, _ = _term_counts(texts, terms)
+    return pa.array(np.bincount(owners, minlength=len(texts)) == 0)
+
+
 def _inverse_document_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:
     def distinct_terms(batch: pa.Array) -> pa.ListArray:
         owners, held, _ = _term_counts(batch, terms)
@@ -207,16 +238,23 @@ def _vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.StructArra
 
 
 def _nearest(text: ColumnOrName, model: ToxicityModel, count: int) -> Column:
-    def search(texts: pa.Array) -> list[list[tuple]]:
-        owners, held, weights = _weigh(texts, model.terms, model.idf)
-        evidence = [[] for _ in range(len(texts))]
-        for entries in runs_of(owners):
-            found, cosines = model.index.search(held[entries], weights[entries], count)
-            columns = model.example_ids[found], model.example_labels[found], cosines
-            evidence[owners[entries.start]] = list(zip(*(column.tolist() for column in columns)))
-        return evidence
+    """The ``evidence``, with the ``slope`` and ``intercept`` of the model that found it."""
+    search = partial(_search, model=model, count=count)
+    return map_texts(text, search, f"struct<evidence: {_EVIDENCE}, slope: double, intercept: double>")
+
 
-    return map_texts(text, search, _EVIDENCE)
+def _search(texts: pa.Array, model: ToxicityModel, count: int) -> list[tuple]:
+    owners, held, weights = _weigh(texts, model.terms, model.idf)
+    runs, results = runs_of(owners), [([], *model.curve)] * len(texts)
+    nearest = model.index.value.search_all([(held[entries], weights[entries]) for entries in runs], count)
+    for entries, (found, cosines) in zip(runs, nearest):
+        columns = model.example_ids[found], model.example_labels[found], cosines
+        results[owners[entries.start]] = list(zip(*(column.tolist() for column in columns))), *model.curve
+    others = np.setdiff1d(np.arange(len(texts)), owners)
+    if model.fallback and len(others):
+        for place, result in zip(others, _search(texts.take(others), model.fallback, count)):
+            results[place] = result
+    return results
 
 
 def _vote() -> Column:
@@ -230,8 +268,8 @@ def _vote() -> Column:
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]:
     """Slope and intercept of the logistic curve from vote to label, by Newton's method on counts per rounded vote."""
-    found = examples.select("doc_id", "label", _nearest("text", model, model.neighbours + 1).alias("evidence"))
-    others = F.filter("evidence", lambda example: example["doc_id"] != F.col("doc_id"))
+    found = examples.select("doc_id", "label", _nearest("text", model, model.neighbours + 1).alias("found"))
+    others = F.filter("found.evidence", lambda example: example["doc_id"] != F.col("doc_id"))
     votes = found.withColumn("evidence", F.slice(others, 1, model.neighbours)).groupBy(F.round(_vote(), 3))
     vote, rows, toxic = (column.to_numpy() for column in votes.agg(F.count("*"), F.sum("label")).toArrow().columns)
     inputs, curve = np.column_stack([vote, np.ones(len(vote))]), np.zeros(2)
