@@ -35,6 +35,17 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def count_below(ascending: list, value: Column, data_type: str) -> Column:
+    """How many of the constants lie below the value, by binary search; 0 for null."""
+    constants = nested_literal(ascending, f"array<{data_type}>")
+    steps = nested_literal([1 << bit for bit in reversed(range(len(ascending).bit_length()))], "array<int>")
+
+    def narrow(below: Column, step: Column) -> Column:
+        return F.when(F.get(constants, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), narrow)
+
+
 def nested_literal(value: list | dict, data_type: str) -> Column:
     """An array, map or struct constant. It is sent to the JVM in one piece and folded into a literal there."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
