@@ -2,7 +2,7 @@
 
 import ctypes
 import platform
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -51,6 +51,19 @@ def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array | list
     return F.arrow_udf(over_slices, data_type)(whole_text(text))
 
 
+def map_text_rows(texts: Sequence[ColumnOrName], function: Callable[..., list], data_type: str) -> Column:
+    """The column that ``function`` computes from one array per text column, none null, with one value per row."""
+    _prepare_workers(SparkSession.active())
+    arrow_type = to_arrow_type(DataType.fromDDL(data_type))
+
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        results = pa.array(function(*columns), arrow_type)
+        _release_freed_memory()
+        return results
+
+    return F.arrow_udf(over_batch, data_type)(*map(whole_text, texts))
+
+
 def text_slices(texts: pa.Array) -> list[slice]:
     """Runs of whole texts of about ``SLICE_BYTES`` each."""
     return slices_by_weight(pc.binary_length(texts).to_numpy(), SLICE_BYTES)

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast.frames import local_frame
+from thumbcast.llm.alignment import Alignment
 from thumbcast.llm.batches import whole_text
 from thumbcast.llm.embedding_dedup import embedding_groups
+from thumbcast.llm.hard_negatives import Mining, mine_hard_negatives
 from thumbcast.llm.mixing import Source, capped_targets, mix_sources, source_sizes
 from thumbcast.llm.packing import SequenceLengths, pack_sequences
+from thumbcast.llm.phrases import SIGNATURE_HASHES, phrase_fingerprints
+from thumbcast.llm.pieces import PieceModel
 from thumbcast.llm.pseudo_likelihood import Training, fit_and_score
 from thumbcast.llm.quality import QualityRules, assess_quality
 from thumbcast.llm.secrets import BASE_KINDS, scan_secrets
@@ -144,6 +148,27 @@ def secret_findings(spark: SparkSession, inputs: Inputs, *, threshold: float = 0
     )
 
 
+def token_alignment(
+    spark: SparkSession, inputs: Inputs, *, tokenizer: str | None = None, piece_model: str | None = None
+) -> DataFrame:
+    """Align every document under two tokenizers; give its token counts, how usual its links are, and a digest."""
+    alignment = Alignment(read_table(spark, inputs), TokenizerFile.read(tokenizer), PieceModel.read(piece_model))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.documents(alignment.pair_counts(), digest.alias("groups_sha256"))
+
+
+def hard_negatives(
+    spark: SparkSession, inputs: Inputs, *, anchor_step: int = 100, mining: Mining = Mining()
+) -> DataFrame:
+    """Mine positives and hard negatives among all embeddings for those whose id is a multiple of ``anchor_step``."""
+    return mine_hard_negatives(read_table(spark, inputs, "embeddings"), F.col("vec_id") % anchor_step == 0, mining)
+
+
+def document_fingerprints(spark: SparkSession, inputs: Inputs, *, hashes: int = SIGNATURE_HASHES) -> DataFrame:
+    """Give every document's Lempel-Ziv phrase fingerprint, from which the likeness of any two can be estimated."""
+    return phrase_fingerprints(read_table(spark, inputs), hashes=hashes)
+
+
 def word_count(text: Column | str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")

@@ -1,7 +1,7 @@
 """The corpus tables, all Parquet.
 
-``documents`` holds doc_id, text, lang, source and n_chars; ``embeddings`` vec_id and embedding; ``labels`` doc_id and
-toxic. ``inputs`` is the folder that holds them, or a mapping from table name to a path or a DataFrame.
+``documents`` holds doc_id, text, lang, source and n_chars; ``embeddings`` vec_id, embedding and label; ``labels``
+doc_id and toxic. ``inputs`` is the folder that holds them, or a mapping from table name to a path or a DataFrame.
 """
 
 from pyspark.sql import DataFrame, SparkSession
