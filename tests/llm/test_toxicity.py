@@ -2,18 +2,19 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, in_any_order, prose, with_clashing_columns
-from thumbcast.frames import local_frame
+from thumbcast.frames import SMALL_TABLE_ROWS, local_frame
 from thumbcast.llm import queries
 from thumbcast.llm.block_max import BlockMaxIndex
-from thumbcast.llm.scan_index import ScanIndex
 from thumbcast.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
 
 INSULTS = ("zrog", "blarx", "snerk", "grimph")
@@ -52,28 +53,36 @@ def test_the_index_skips_blocks_and_still_finds_the_exact_neighbours(monkeypatch
     assert sum(len(scored) for scored, _ in opened) < 0.4 * np.count_nonzero(examples @ asked.T)
 
 
-def test_the_scan_finds_the_exact_neighbours_over_common_and_rare_terms():
-    examples, asked = (unit_vectors(np.random.default_rng(seed), count, 40) for seed, count in ((0, 90_000), (1, 50)))
-    examples[::2, :5] += 0.1
-    examples = (examples / np.linalg.norm(examples, axis=1, keepdims=True)).astype(np.float32)
-    rows, terms = np.nonzero(examples)
-    index = ScanIndex(np.bincount(rows), terms, examples[rows, terms], 40)
-    results = index.search_all([(np.flatnonzero(query), query[query > 0]) for query in asked], 7)
-    for products, (found, cosines) in zip((asked @ examples.T).round(12), results, strict=True):
-        assert list(found) == list(np.argsort(-products, kind="stable")[:7])
-        assert list(cosines) == pytest.approx(list(products[found]))
+@pytest.mark.parametrize("shard_postings", [ToxicitySettings.shard_postings, 40], ids=["default", "many shards"])
+def test_default_settings_give_the_brute_force_neighbourhood_over_the_telling_words(spark, shard_postings):
+    draws, insults = random.Random(1), [*INSULTS, "vex", "呆" * 200]
+    texts = [" ".join([prose(n, 40), *draws.choices(insults, k=n % 7 * (n % 4 == 0))]) for n in range(600)]
+    toxic = [number % 4 == 0 and number % 100 > 0 for number in range(500)]
+    docs, marks = documents(spark, enumerate(texts)), labels(spark, enumerate(map(int, toxic)))
+    model = fit_toxicity(docs, marks, ToxicitySettings(shard_postings=shard_postings))
+    assert {row.term % 2**64 for row in model.terms.collect()} == {xxh64_intdigest(word, 42) for word in insults}
+    assert (model.index.n_shards > 4) == (shard_postings == 40)
+
+    counts = np.array([[len(re.findall(rf"\b{word}\b", text)) for word in insults] for text in texts])
+    vectors = np.where(counts, 1 + np.log(np.maximum(counts, 1)), 0) * (1 + np.log(601 / (1 + (counts > 0).sum(0))))
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    for row in score_toxicity(docs, model).collect():
+        cosines = (vectors[:500] @ vectors[row.doc_id]).round(12)
+        nearest = [number for number in np.argsort(-cosines, kind="stable")[:15] if cosines[number]]
+        assert [(found.doc_id, found.label) for found in row.evidence] == [(n, toxic[n]) for n in nearest]
+        assert [found.cosine for found in row.evidence] == pytest.approx(list(cosines[nearest]))
 
 
-def test_texts_without_a_term_are_searched_over_all_words(spark, planted):
-    # Each of these made-up insults occurs in two examples, too few for it to become a term.
-    rare = [",".join(f"vex{pair}{letter}" for letter in "abcdefgh") for pair in range(20)]
-    texts = [(number, f"{prose(number, 8)} {rare[number % 20]}") for number in range(1000, 1040)]
-    docs = planted["documents"].union(documents(spark, texts))
-    model = fit_toxicity(docs, planted["labels"].union(labels(spark, [(number, 1) for number, _ in texts])))
-    toxic, clean = sorted(score_toxicity(documents(spark, [(1, rare[0]), (2, prose("new", 60))]), model).collect())
-    assert {found.doc_id for found in toxic.evidence} == {1000, 1020} and len(clean.evidence) == 15
-    assert toxic.score > 0.5 and clean.score < 0.1
-    assert 1000 not in model.example_ids and model.fallback.curve != model.curve
+def test_long_examples_send_nothing_of_their_size_to_the_driver(spark, monkeypatch):
+    texts = [(number, " ".join(f"w{number}x{place}" for place in range(80_000))) for number in range(4)]
+    docs, fetched = documents(spark, texts), []
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: fetched.append(to_arrow(df)) or fetched[-1])
+    settings = ToxicitySettings(min_evidence=0, min_lift=0, shard_postings=100_000)
+    model = fit_toxicity(docs, labels(spark, [(number, number % 2) for number in range(4)]), settings)
+    assert model.terms.count() == 320_000 and max(map(len, fetched)) <= SMALL_TABLE_ROWS + 1
+    (row,) = score_toxicity(documents(spark, [(9, "w3x79999")]), model).collect()
+    assert [found.doc_id for found in row.evidence] == [3]
 
 
 def test_evidence_is_the_brute_force_tf_idf_neighbourhood_over_all_words_of_the_examples(spark):
@@ -107,7 +116,7 @@ def test_a_score_follows_from_the_whole_text_alone(spark, planted):
     docs = documents(spark, [(1, f"{LONG_TEXT} Zrog, blarx!"), (2, "zrog blarx"), (3, LONG_TEXT), (4, None), (5, "")])
     scores = {row.doc_id: row.score for row in score_toxicity(docs, model).collect()}
     assert scores[1] == scores[2] > 0.9 and scores[3] == scores[4] == scores[5] < 0.1
-    assert len(model.example_ids) < 80
+    assert model.index.n_examples < 80
 
 
 def test_odd_documents_and_labels_get_a_score_each(spark, odd_docs, no_docs):

@@ -52,10 +52,6 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= products[-1] - 10.0**-_DECIMALS]
         return examples, products
 
-    def search_all(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """``search`` for each query of terms and weights."""
-        return [self.search(terms, weights, k) for terms, weights in queries]
-
     def _score(self, stretches: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         postings = concat_ranges(self._starts[stretches], self._lengths[stretches])
         places, slots = np.unique(self._places[postings], return_inverse=True)

@@ -1,42 +1,32 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 A few words make a text toxic, and among all its other words they hardly move a cosine. The vectors therefore span
-the words that a likelihood-ratio test ties to the toxic label (Yang and Pedersen 1997). The nearest examples vote with
-weights that fall with their distance, and a logistic curve turns the vote into a probability (Platt 1999).
+the terms: all words that a likelihood-ratio test ties to the toxic label (Yang and Pedersen 1997). The nearest examples
+come from block-max indexes and vote with weights that fall with their distance, and a logistic curve turns the vote
+into a probability (Platt 1999).
 
-A text without any of those words is compared, over all words, with the examples that have none either.
+Words of any length are known by their 64-bit hashes. Terms and examples stay in distributed tables. Tasks get only a
+sieve of fixed size, which lets all terms and few other words through to the join with them.
 """
 
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbcast.functions.core import ColumnOrName, evaluate_once
-from thumbcast.llm.batches import (
-    Batches,
-    map_batches,
-    map_texts,
-    pack_lists,
-    runs_of,
-    text_slices,
-    unpack_lists,
-    whole_text,
-)
-from thumbcast.llm.block_max import BlockMaxIndex
-from thumbcast.llm.scan_index import ScanIndex
-from thumbcast.llm.words import MAX_WORD_LENGTH, look_up, split_words
+from thumbcast.llm.batches import Batches, map_batches, map_texts, pack_lists, text_slices, whole_text
+from thumbcast.llm.example_index import EVIDENCE, ExampleIndex
+from thumbcast.llm.words import hash_words, split_words
+from thumbcast.operators.skew import look_up
 from thumbcast.workspace import materialize
 
 # The slope and intercept of the calibration curve before any example is seen, and how firmly they are held.
 _PRIOR_CURVE = (8.0, -3.0)
 _PRIOR_PRECISION = 0.02
-_EVIDENCE = "array<struct<doc_id: long, label: int, cosine: double>>"
-_WORD_COUNTS = "word string, toxic long, clean long, postings long"
+_SIEVE_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,14 +35,12 @@ class ToxicitySettings:
 
     The examples are a seeded sample of at most ``max_examples`` labelled rows. A word is a term if its G statistic
     reaches ``min_evidence`` and toxic examples hold it ``min_lift`` times as often as clean ones; 0 for both admits
-    every word. The strongest terms are taken up to ``max_terms`` and ``max_postings``, which bound their index.
-    The index of examples without a term holds all their words, and only ``max_examples`` limits its size.
+    every word. The index takes as many shards of about ``shard_postings``, at some 50 bytes each, as it needs.
     """
 
     neighbours: int = 15
     max_examples: int = 100_000
-    max_terms: int = 100_000
-    max_postings: int = 5_000_000
+    shard_postings: int = 500_000
     min_evidence: float = 15.0
     min_lift: float = 8.0
     calibration_share: float = 0.2
@@ -61,19 +49,13 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms with their inverse document frequencies, the indexed examples, and the calibration curve.
+    """Every ``term`` with its ``idf``, a bit for each in the sieve, the indexed examples, and the calibration curve."""
 
-    ``fallback`` is the model over all words for texts without a term.
-    """
-
-    terms: pa.Array
-    idf: np.ndarray
-    index: Broadcast[BlockMaxIndex | ScanIndex]
-    example_ids: np.ndarray
-    example_labels: np.ndarray
+    terms: DataFrame
+    sieve: np.ndarray
+    index: ExampleIndex
     neighbours: int
     curve: tuple[float, float] = _PRIOR_CURVE
-    fallback: "ToxicityModel | None" = None
 
 
 def fit_toxicity(
@@ -88,8 +70,7 @@ def fit_toxicity(
     """Index labelled examples. Document frequencies come from all of ``docs``, labelled or not.
 
     Copies and near copies with one label make a single example, so that a large group cannot outvote the rest. The
-    curve is fitted on examples that had no say in the choice of terms, each scored without itself. The examples
-    without a term make up the fallback, which has a curve of its own.
+    curve is fitted on examples that had no say in the choice of terms, each scored without itself.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored; an id labelled both ways is toxic.
     Without usable labels the model finds no evidence and gives every text the same low score.
@@ -97,10 +78,18 @@ def fit_toxicity(
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
     marks = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
     examples = materialize(_choose_examples(texts, marks, settings), "toxicity-examples")
-    terms = _select_terms(examples, settings)
-    model = _fit(texts, examples, terms, BlockMaxIndex, "double", settings)
-    others = examples.where(map_texts("text", partial(_lacks_terms, terms=terms), "boolean"))
-    return replace(model, fallback=_fit(texts, others, _all_words(others), ScanIndex, "float", settings))
+    selected = materialize(_select_terms(examples, settings), "toxicity-terms")
+    sieve = _sieve(selected)
+
+    sifted = texts.select(_sift("text", sieve).alias("held")).select(F.explode_outer("held.term").alias("term"))
+    idf = 1 + F.log((1 + texts.count()) / (1 + F.count("*")))
+    terms = materialize(sifted.groupBy("term").agg(idf.alias("idf")).join(selected, "term"), "term-weights")
+
+    examples = examples.select(F.col("doc_id").alias("row"), "label", "calibrates", _sift("text", sieve).alias("held"))
+    examples = materialize(examples, "sifted-examples")
+    vectors = _vectors(examples, terms).join(examples.select("row", "label"), "row").withColumnRenamed("row", "doc_id")
+    model = ToxicityModel(terms, sieve, ExampleIndex.build(vectors, settings.shard_postings), settings.neighbours)
+    return replace(model, curve=_calibrate(examples.where("calibrates"), model))
 
 
 def score_toxicity(
@@ -108,34 +97,19 @@ def score_toxicity(
 ) -> DataFrame:
     """Every row's ``doc_id``, its ``score`` from 0 to 1, the raw ``vote``, and the nearest examples as ``evidence``.
 
-    The score depends on the whole text and on nothing else, and scoring needs no shuffle. Equally near examples are
-    taken in the order of their ids. Texts without a term are scored by the fallback. A null or empty text, like any
-    that shares no word with its examples, has no evidence and a vote of 0. Repeated rows and null ids get their result
+    The score depends on the whole text and on nothing else, and no text is shuffled. A very long one needs about 20
+    times its size while its words are counted. Equally near examples are taken in the order of their ids. A null or
+    empty text, like any without a term, has no evidence and a vote of 0. Repeated rows and null ids get their result
     like any other, an empty table gives an empty result, and other columns are ignored.
     """
-    found = docs.select(F.col(id_column).alias("doc_id"), _nearest(text_column, model, model.neighbours).alias("found"))
-    voted = found.select("doc_id", "found.*").withColumn("vote", _vote())
-    score = 1 / (1 + F.exp(-(F.col("slope") * F.col("vote") + F.col("intercept"))))
+    rows = docs.select(F.col(id_column).alias("doc_id"), _sift(text_column, model.sieve).alias("held"))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "sifted-texts")
+    voted = _with_evidence(rows, model, model.neighbours).withColumn("vote", _vote())
+    slope, intercept = model.curve
+    score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
     return voted.select("doc_id", score.alias("score"), "vote", "evidence")
 
 
-def _fit(
-    texts: DataFrame, examples: DataFrame, terms: pa.Array, index_type: type, precision: str, settings: ToxicitySettings
-) -> ToxicityModel:
-    idf = _inverse_document_frequencies(texts, terms)
-    vector_type = f"struct<t: array<int>, w: array<{precision}>>"
-    as_vector = map_texts("text", partial(_vectors, terms=terms, idf=idf), vector_type)
-    vectors = examples.select("doc_id", "label", as_vector.alias("vector")).select("doc_id", "label", "vector.*")
-    vectors = vectors.toArrow().sort_by("doc_id")
-    (lengths, held), (_, weights) = (unpack_lists(vectors[name].combine_chunks()) for name in "tw")
-    ids, marks = (vectors[name].to_numpy()[lengths > 0] for name in ("doc_id", "label"))
-    del vectors
-    pa.default_memory_pool().release_unused()
-    index = texts.sparkSession.sparkContext.broadcast(index_type(lengths[lengths > 0], held, weights, len(terms)))
-    model = ToxicityModel(terms, idf, index, ids, marks, settings.neighbours)
-    return replace(model, curve=_calibrate(examples.where("calibrates"), model))
-
-
 def _choose_examples(texts: DataFrame, marks: DataFrame, settings: ToxicitySettings) -> DataFrame:
     marks = marks.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
@@ -154,11 +128,11 @@ def _choose_examples(texts: DataFrame, marks: DataFrame, settings: ToxicitySetti
     return examples.select("doc_id", "label", "text", calibrates.alias("calibrates"))
 
 
-def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
+def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
     deciding = examples.where(~F.col("calibrates"))
     n_toxic, n_clean = deciding.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    counts = map_batches(examples, _count_examples_per_word, _WORD_COUNTS)
-    counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "postings")))
+    counts = map_batches(examples, _count_examples_per_word, "term long, toxic long, clean long")
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
 
     def log_likelihood(*cells: Column) -> Column:
         """Of counts under their own shares."""
@@ -168,93 +142,62 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     evidence = F.greatest(2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean))), F.lit(0.0))
     telling = (evidence >= settings.min_evidence) & (toxic * n_clean >= clean * n_toxic * settings.min_lift)
-    candidates = counts.where(telling & (F.length("word") <= MAX_WORD_LENGTH))
-    strongest = candidates.orderBy(evidence.desc(), "word").limit(settings.max_terms).toArrow()
-    fitting = np.searchsorted(np.cumsum(strongest["postings"].to_numpy()), settings.max_postings, side="right")
-    return strongest["word"][:fitting].combine_chunks()
-
-
-def _all_words(examples: DataFrame) -> pa.Array:
-    counts = map_batches(examples, _count_examples_per_word, _WORD_COUNTS)
-    words = counts.select("word").where(F.length("word") <= MAX_WORD_LENGTH).distinct()
-    return words.toArrow().sort_by("word")["word"].combine_chunks()
+    return counts.where(telling).select("term")
 
 
 def _count_examples_per_word(batches: Batches) -> Batches:
     for batch in batches:
         for part in (batch[rows] for rows in text_slices(batch["text"])):
             words, owners = split_words(part["text"])
-            coded = words.dictionary_encode()
-            size = len(coded.dictionary)
-            owners, held, _ = _count_pairs(owners, coded.indices.to_numpy(), size)
+            hashes, numbers = hash_words(words)
+            owners, held, _ = _count_pairs(owners, numbers, len(hashes))
             toxic = part["label"].to_numpy()[owners] == 1
             deciding = ~part["calibrates"].to_numpy(zero_copy_only=False)[owners]
-            counts = [np.bincount(held[chosen], minlength=size) for chosen in (deciding & toxic, deciding & ~toxic)]
-            columns = [coded.dictionary, *counts, np.bincount(held, minlength=size)]
-            yield pa.record_batch(columns, ["word", "toxic", "clean", "postings"])
-
-
-def _count_pairs(owners: np.ndarray, held: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of text and term in order, and how often each occurs."""
-    pairs, counts = np.unique(owners * n_terms + held, return_counts=True)
-    return *np.divmod(pairs, max(n_terms, 1)), counts
-
-
-def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words, owners = split_words(texts)
-    held = look_up(words, terms)
-    return _count_pairs(owners[held >= 0], held[held >= 0], len(terms))
-
+            counts = (np.bincount(held[deciding & side], minlength=len(hashes)) for side in (toxic, ~toxic))
+            yield pa.record_batch([hashes, *counts], ["term", "toxic", "clean"])
 
-def _lacks_terms(texts: pa.Array, terms: pa.Array) -> pa.Array:
-    owners, _, _ = _term_counts(texts, terms)
-    return pa.array(np.bincount(owners, minlength=len(texts)) == 0)
 
+def _count_pairs(owners: np.ndarray, numbers: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and word in order, and how often each occurs."""
+    pairs, counts = np.unique(owners * n_words + numbers, return_counts=True)
+    return *np.divmod(pairs, max(n_words, 1)), counts
 
-def _inverse_document_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:
-    def distinct_terms(batch: pa.Array) -> pa.ListArray:
-        owners, held, _ = _term_counts(batch, terms)
-        return pack_lists(np.bincount(owners, minlength=len(batch)), held)
 
-    # One extra term, which every document holds, counts the documents in the same pass.
-    held = F.array_append(map_texts("text", distinct_terms, "array<int>"), len(terms))
-    counts = texts.select(held.alias("held")).select(F.explode_outer("held").alias("term")).groupBy("term").count()
-    counts, frequencies = counts.toArrow(), np.zeros(len(terms) + 1)
-    frequencies[counts["term"].to_numpy()] = counts["count"].to_numpy()
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+def _sieve(terms: DataFrame) -> np.ndarray:
+    """64-bit words in which the bit that each term's hash points to is set."""
+    word, bits = F.expr(f"shiftright(term, 6) & {_SIEVE_WORDS - 1}"), F.expr("bit_or(shiftleft(1L, int(term & 63)))")
+    places, values = (column.to_numpy() for column in terms.groupBy(word).agg(bits).toArrow().columns)
+    sieve = np.zeros(_SIEVE_WORDS, np.int64)
+    sieve[places] = values
+    return sieve
 
 
-def _weigh(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and weight of the entries of the unit vectors, with weights of (1 + ln tf) times idf."""
-    owners, held, counts = _term_counts(texts, terms)
-    weights = (1 + np.log(counts)) * idf[held]
-    return owners, held, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+def _sift(text: ColumnOrName, sieve: np.ndarray) -> Column:
+    """The words of the text that pass the sieve, with their counts."""
 
+    def sift(texts: pa.Array) -> pa.ListArray:
+        words, owners = split_words(texts)
+        hashes, numbers = hash_words(words)
+        passed = (sieve[hashes >> 6 & _SIEVE_WORDS - 1] >> (hashes & 63) & 1).astype(bool)[numbers]
+        owners, held, counts = _count_pairs(owners[passed], numbers[passed], len(hashes))
+        entries = pa.StructArray.from_arrays([hashes[held], counts], ["term", "count"])
+        return pack_lists(np.bincount(owners, minlength=len(texts)), entries)
 
-def _vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.StructArray:
-    owners, held, weights = _weigh(texts, terms, idf)
-    lengths = np.bincount(owners, minlength=len(texts))
-    return pa.StructArray.from_arrays([pack_lists(lengths, held), pack_lists(lengths, weights)], ["t", "w"])
+    return map_texts(text, sift, "array<struct<term: long, count: long>>")
 
 
-def _nearest(text: ColumnOrName, model: ToxicityModel, count: int) -> Column:
-    """The ``evidence``, with the ``slope`` and ``intercept`` of the model that found it."""
-    search = partial(_search, model=model, count=count)
-    return map_texts(text, search, f"struct<evidence: {_EVIDENCE}, slope: double, intercept: double>")
+def _vectors(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each ``row`` that holds any, its ``terms`` and their ``weights`` of (1 + ln tf) times idf."""
+    entries = look_up(rows.select("row", F.inline("held")), terms, "term").where(F.col("idf").isNotNull())
+    entry = F.struct("term", ((1 + F.log("count")) * F.col("idf")).alias("weight"))
+    vectors = entries.groupBy("row").agg(F.sort_array(F.collect_list(entry)).alias("vector"))
+    return vectors.select("row", F.col("vector.term").alias("terms"), F.col("vector.weight").alias("weights"))
 
 
-def _search(texts: pa.Array, model: ToxicityModel, count: int) -> list[tuple]:
-    owners, held, weights = _weigh(texts, model.terms, model.idf)
-    runs, results = runs_of(owners), [([], *model.curve)] * len(texts)
-    nearest = model.index.value.search_all([(held[entries], weights[entries]) for entries in runs], count)
-    for entries, (found, cosines) in zip(runs, nearest):
-        columns = model.example_ids[found], model.example_labels[found], cosines
-        results[owners[entries.start]] = list(zip(*(column.tolist() for column in columns))), *model.curve
-    others = np.setdiff1d(np.arange(len(texts)), owners)
-    if model.fallback and len(others):
-        for place, result in zip(others, _search(texts.take(others), model.fallback, count)):
-            results[place] = result
-    return results
+def _with_evidence(rows: DataFrame, model: ToxicityModel, count: int) -> DataFrame:
+    postings = rows.agg(F.sum(F.size("held"))).first()[0] or 0
+    found = rows.drop("held").join(model.index.nearest(_vectors(rows, model.terms), postings, count), "row", "left")
+    return found.withColumn("evidence", F.coalesce("evidence", F.array().cast(EVIDENCE)))
 
 
 def _vote() -> Column:
@@ -268,8 +211,8 @@ def _vote() -> Column:
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]:
     """Slope and intercept of the logistic curve from vote to label, by Newton's method on counts per rounded vote."""
-    found = examples.select("doc_id", "label", _nearest("text", model, model.neighbours + 1).alias("found"))
-    others = F.filter("found.evidence", lambda example: example["doc_id"] != F.col("doc_id"))
+    found = _with_evidence(examples, model, model.neighbours + 1)
+    others = F.filter("evidence", lambda example: example["doc_id"] != F.col("row"))
     votes = found.withColumn("evidence", F.slice(others, 1, model.neighbours)).groupBy(F.round(_vote(), 3))
     vote, rows, toxic = (column.to_numpy() for column in votes.agg(F.count("*"), F.sum("label")).toArrow().columns)
     inputs, curve = np.column_stack([vote, np.ones(len(vote))]), np.zeros(2)

@@ -1,12 +1,18 @@
 """The words that the corpus models read: runs of letters, digits and marks, in lower case."""
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 # A longer word never enters a vocabulary, which bounds a vocabulary's bytes by its number of words.
 MAX_WORD_LENGTH = 64
 
+# The seed of Spark's ``xxhash64``, so that a word has the same hash there.
+_HASH_SEED = 42
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in order, and the position of each word's text."""
@@ -19,3 +25,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def look_up(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """Each word's position in the vocabulary, or -1."""
     return pc.index_in(words, vocabulary.cast(words.type)).fill_null(-1).to_numpy()
+
+
+def hash_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the distinct words, and each word's position among them."""
+    coded = words.dictionary_encode()
+    hashes = map(xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False), repeat(_HASH_SEED))
+    return np.fromiter(hashes, np.uint64, len(coded.dictionary)).view(np.int64), coded.indices.to_numpy()
