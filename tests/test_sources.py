@@ -15,7 +15,7 @@ from thumbcast import files
 from thumbcast.frames import SMALL_TABLE_ROWS, broadcast_if_small, local_frame
 from thumbcast.plans import engagement, shards
 from thumbcast.sources import problems, runs
-from thumbcast.sources.delimited import MULTI_LINE_SETTING, scan_csv, scan_headerless, scan_shards
+from thumbcast.sources.delimited import scan_csv, scan_headerless, scan_shards
 from thumbcast.sources.keyed import KeyedTable
 from thumbcast.sources.runs import Folder, Run, latest_run
 from thumbcast.sources.schemas import schema_of
@@ -159,14 +159,14 @@ def test_a_job_reports_skipped_files_and_damaged_rows_and_keeps_the_rest(spark,
         "sound.csv": header + b'k,"two\nlines, ""quoted""\n",1,0,0,1\n',
         "latin.csv": header + line * 500 + b"k,caf\xe9,1,0,0,1\n" + line * 500,
         "unclosed.csv": header + b'other,"oops,1,0,0,1\n' + line * 2,
-        "unclosed_last.csv": b'video_id,text\nother,"oops\nk,lost\n',
+        "unclosed_last.csv": b'video_id,text\nother,"oops\nk,saved\n',
         "short.csv": header + b"other,cut\n",
         "empty.csv": b"",
     }
     videos = table(spark, "videos", {"video_id": "k"})
     inputs = {"scored_comments": write_files(tmp_path / "in", contents), "videos": videos}
     problems.take()
-    assert engagement.build_feature_table(spark, inputs, output).first().comment_sample_size == 1002
+    assert engagement.build_feature_table(spark, inputs, output).first().comment_sample_size == 1005
     figures = latest_run(spark, output).figures
     assert [Path(file).name for file in figures["skipped_files"]] == ["empty.csv"]
     assert {Path(file).name: damage for file, damage in figures["damaged_files"].items()} == {
@@ -175,11 +175,16 @@ def test_a_job_reports_skipped_files_and_damaged_rows_and_keeps_the_rest(spark,
         "unclosed_last.csv": {"unclosed_quote": 1},
         "short.csv": {"wrong_field_count": 1},
     }
+    errors = spark.read.parquet(latest_run(spark, output).path("input_errors")).collect()
+    assert {(Path(row.file).name, row.line_no, row.raw) for row in errors if row.reason == "unclosed_quote"} == {
+        ("unclosed.csv", 2, 'other,"oops,1,0,0,1'),
+        ("unclosed_last.csv", 2, 'other,"oops'),
+    }
 
 
 def test_files_without_line_breaks_in_fields_are_split_and_parsed_once(spark, tmp_path):
     path = write_files(tmp_path, {"big.csv": "video_id\n" + "".join(f"k{number}\n" for number in range(3000))})
-    with session_settings(spark, {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         rows = scan_shards(spark, path, schema_of("videos")).rows
         numbered = load(spark, {"videos": path}, "videos", ["row_index", "video_id"]).collect()
     assert rows.select("file_order.block").distinct().count() > 1 and "csv" not in physical_plan(rows).split()

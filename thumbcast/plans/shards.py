@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thumbcast import files
 from thumbcast.columns import COUNTERS, resolve_column
@@ -13,7 +14,8 @@ from thumbcast.operators.cleaning import DROP_PRESETS, drop_columns
 from thumbcast.operators.comments import filter_by_keys
 from thumbcast.operators.engagement import VIDEO_IDENTIFIERS, clean_metadata, encode_metadata
 from thumbcast.operators.profile import approximate_distinct_counts, missing_by_shard
-from thumbcast.sources.delimited import SHARD, Shards, scan_csv, scan_headerless, shard_folder
+from thumbcast.sources.delimited import SHARD, Shards, scan_csv, scan_headerless, scan_lines, shard_folder
+from thumbcast.sources.headers import CSV_SUFFIXES
 from thumbcast.sources.runs import Folder, Run
 from thumbcast.sources.schemas import schema_of
 from thumbcast.sources.tables import Inputs, load, load_shards, locate
@@ -40,6 +42,28 @@ def read_mixed_shards(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return _as_metadata_lines(load_shards(spark, inputs, "metadata_shards", required=["video_id"]).rows)
 
 
+def salvage_damaged_shards(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, suffixes: Sequence[str] = CSV_SUFFIXES
+) -> DataFrame:
+    """Load damaged comment shards line by line, so that one bad line costs one row, and give every line's status.
+
+    It writes the sound ``comments``, the ``errors`` with their file, position, reason and raw text, and how many lines
+    of each of the ``shards`` were read, kept and quarantined. Files are those whose names end in one of ``suffixes``.
+    """
+    _check_outside(spark, inputs, "scored_comments", output)
+    schema = StructType([column for column in schema_of("scored_comments") if column.name != "source_file"])
+    with Run(spark, "salvaged-comments", output) as run:
+        shards = scan_lines(spark, locate(spark, inputs, "scored_comments"), schema, suffixes)
+        lines, sound = shards.rows.withColumnRenamed(SHARD, "source_file"), F.col("status") == "ok"
+        run.write("comments", lines.where(sound).select(schema_of("scored_comments").names))
+        run.write("errors", lines.where(~sound).selectExpr("source_file", "line_no", "status AS reason", "raw"))
+        listed = local_frame(spark, [(name, None) for name in shards.names], "source_file STRING, status STRING")
+        counts = {"lines_read": F.count("status"), "kept": F.count_if(sound), "quarantined": F.count_if(~sound)}
+        by_shard = lines.select(listed.columns).union(listed).groupBy("source_file")
+        run.write("shards", by_shard.agg(*(count.alias(name) for name, count in counts.items())), "csv")
+        return lines.drop("raw")
+
+
 def filter_comment_shards(
     spark: SparkSession,
     inputs: Inputs,

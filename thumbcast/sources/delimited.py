@@ -4,15 +4,13 @@ A plain multi-file read lines columns up by position and so silently swaps reord
 grouped by their header, and each group is scanned with its own columns. The files are parsed once, into Parquet in
 the shared folder, which any number of later passes read by column and in as many tasks as they like.
 
-A file whose fields may hold line breaks can only be parsed from its start, by one task. Where none does, set
-``spark.thumbcast.csv.multiLine`` to false, and large files are split among tasks.
+Large files are split among tasks even if their fields hold line breaks, and a stray quote costs only its own line.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,16 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from thumbcast.columns import find_column, quoted
-from thumbcast.functions.core import first_match
+from thumbcast.functions.core import first_match, nested_literal
 from thumbcast.functions.numbers import parse_double, parse_long
 from thumbcast.functions.text import NULL_TOKENS, extract, null_if_in
-from thumbcast.sources import problems
-from thumbcast.sources.headers import Layout, group_by_header
+from thumbcast.sources import problems, records
+from thumbcast.sources.headers import CSV_SUFFIXES, Layout, group_by_header
 from thumbcast.workspace import materialize
 
 # Quotes are doubled, a backslash is an ordinary character and padding is kept.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-MULTI_LINE_SETTING = "spark.thumbcast.csv.multiLine"
 SHARD = "shard"
 FILE_ORDER = "file_order"
 
@@ -37,7 +34,7 @@ FILE_ORDER = "file_order"
 READ_OPTIONS = {**DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True, "recursiveFileLookup": True}
 _NULL_MARK = "\x00absent\x00"
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_DAMAGE, _MALFORMED = "_damage", "_malformed"
+_DAMAGE, _RAW, _UNCLOSED = "_damage", "_raw", "unclosed_quote"
 
 
 @dataclass(frozen=True)
@@ -65,28 +62,36 @@ def scan_shards(
     """Read the ``wanted`` columns of every CSV file at or under ``path``; one that a file lacks is null in its rows.
 
     Columns of ``schema`` are found by their usual names and typed; other columns stay text. A file without a readable
-    header or a ``required`` column is skipped. A row is kept but counted as damaged if it has the wrong number of
-    fields, a quote that swallowed the lines after it, or bytes that are not UTF-8, which read as U+FFFD. Skipped files
-    and damaged rows are logged, and listed in the report of the job's run.
+    header or a ``required`` column is skipped. A line whose quote no later line closes as one whole record is left
+    out, and reading goes on with the next. A row with the wrong number of fields is kept, and so is one with bytes that
+    are not UTF-8, which read as U+FFFD. All three go to an error table, and the job's run reports them.
     """
-    layouts, unreadable = group_by_header(spark, path)
-    skipped, scans, names = dict.fromkeys(unreadable, "has no readable header"), [], set()
-    for layout, paths in layouts.items():
-        if absent := [name for name in required if not find_column(layout.header, name)]:
-            skipped |= dict.fromkeys(paths, f"lacks the columns: {', '.join(absent)}")
-        else:
-            scans.append(_scan_layout(spark, layout, paths, schema, na_values))
-            names.update(map(_shard_of, paths))
-    problems.note_skipped(skipped)
-    if not scans:
-        raise ValueError(f"no usable CSV file at {path}: {_describe(skipped)}")
+    layouts, skipped = _usable_layouts(spark, path, required)
+    width = _by_layout([len(layout.header) for layout in layouts])
+    cut = _with_fields(records.join_records(_lines(spark, layouts), width), list(layouts)).where("text != ''")
+    columns = [value.alias(name) for name, value in _columns(list(layouts), schema, na_values).items() if wanted(name)]
+    rows = _parse(cut, [*columns, _shard_name(F.col("file")).alias(SHARD)], width)
+    return Shards(rows, skipped, sorted({_shard_of(path) for paths in layouts.values() for path in paths}))
 
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
-    kept = [name for name in rows.columns if wanted(name) or name in (SHARD, FILE_ORDER, _DAMAGE)]
-    rows = materialize(rows.select(*map(quoted, kept)), "parsed-csv")
-    damage = rows.where(F.col(_DAMAGE).isNotNull()).groupBy(f"{FILE_ORDER}.file", _DAMAGE).count()
-    problems.note_damaged((unquote(file), reason, count) for file, reason, count in sorted(damage.collect()))
-    return Shards(rows.drop(_DAMAGE), skipped, sorted(names))
+
+def scan_lines(spark: SparkSession, path: str, schema: StructType, suffixes: Sequence[str] = CSV_SUFFIXES) -> Shards:
+    """Read files in which every line is one record, so that no line can affect another.
+
+    Each line after the header has its ``shard``, ``line_no`` and ``status``: ``bad_quotes`` for an odd number of
+    quotes, else ``bad_field_count`` if it has not as many fields as its header, else ``ok``. A bad line has its ``raw``
+    text, and an ok one the columns of ``schema``, of which those that its file lacks are null.
+    """
+    layouts, skipped = _usable_layouts(spark, path, (), suffixes)
+    wrong_count = F.size("fields") != _by_layout([len(layout.header) for layout in layouts])
+    faults = [(records.has_odd_quotes(F.col("text")), "bad_quotes"), (wrong_count, "bad_field_count")]
+    lines = _with_fields(_lines(spark, layouts), list(layouts)).withColumn("status", first_match(faults, "ok"))
+    found, sound = _columns(list(layouts), schema, ()), F.col("status") == "ok"
+    rows = lines.select(
+        *(_shard_name(F.col("file")).alias(SHARD), "line_no", "status", F.when(~sound, F.col("text")).alias("raw")),
+        *(F.when(sound, found.get(column.name)).cast(column.dataType).alias(column.name) for column in schema),
+    )
+    names = sorted({_shard_of(path) for paths in layouts.values() for path in paths})
+    return Shards(materialize(rows, "parsed-lines"), skipped, names)
 
 
 def scan_csv(
@@ -104,26 +109,30 @@ def scan_csv(
     return shards.rows.select(*map(quoted, columns))
 
 
-def scan_headerless(
-    spark: SparkSession, path: str, schema: StructType, key: str = "video_id", line_ending: str = "\n"
-) -> DataFrame:
+def scan_headerless(spark: SparkSession, path: str, schema: StructType, key: str = "video_id") -> DataFrame:
     """Read a spreadsheet export by column position.
 
     Lines that repeat the header, known by ``key`` holding its own name, are dropped. Error cells such as ``#NUM!``
-    and infinities become null.
+    and infinities become null. Damaged lines are treated as in :func:`scan_shards`.
     """
 
-    def cell(name: str, data_type: DataType) -> Column:
-        return parse_double(name) if isinstance(data_type, DoubleType) else _typed(F.col(name), data_type)
+    def cell(place: int, data_type: DataType) -> Column:
+        text = _field(F.lit(place), ())
+        return parse_double(text) if isinstance(data_type, DoubleType) else _typed(text, data_type)
 
-    lines = _scan_text(spark, [path], schema.names, header=False, lineSep=line_ending, multiLine=_multi_line(spark))
-    records = lines.where(~F.col(key).eqNullSafe(key))
-    return records.select(*(cell(column.name, column.dataType).alias(column.name) for column in schema))
+    layout, width = Layout(tuple(schema.names), "\r\n"), F.lit(len(schema))
+    lines = records.join_records(records.numbered_lines(_scan_lines(spark, [path], 0)), width)
+    cells = [cell(place, column.dataType).alias(column.name) for place, column in enumerate(schema)]
+    repeats_header = _field(F.lit(schema.names.index(key)), ()).eqNullSafe(key).alias("_header")
+    rows = _parse(_with_fields(lines, [layout]).where("text != ''"), [*cells, repeats_header], width)
+    return rows.where(~F.col("_header")).drop("_header", FILE_ORDER)
 
 
 def scan_written(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read back CSV that this library wrote, in which an empty string is quoted and so differs from null."""
-    fields = _scan_text(spark, paths, schema.names, header=True, lineSep="\n", nullValue=_NULL_MARK)
+    as_text = reduce(lambda struct, name: struct.add(name, StringType()), schema.names, StructType())
+    reader = spark.read.schema(as_text).options(**READ_OPTIONS, header=True, lineSep="\n", nullValue=_NULL_MARK)
+    fields = reader.csv(list(paths))
     return fields.select(*(F.col(quoted(column.name)).cast(column.dataType) for column in schema))
 
 
@@ -133,13 +142,50 @@ def shard_folder(name: str) -> str:
     return f"{SHARD}={escaped or _UNNAMED_PARTITION}"
 
 
-def _multi_line(spark: SparkSession) -> bool:
-    return spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+def _usable_layouts(
+    spark: SparkSession, path: str, required: Sequence[str], suffixes: Sequence[str] = CSV_SUFFIXES
+) -> tuple[dict[Layout, list[str]], dict[str, str]]:
+    """The files to read by their layout, and the reason for skipping each of the others."""
+    layouts, unreadable = group_by_header(spark, path, tuple(suffixes))
+    skipped = dict.fromkeys(unreadable, "has no readable header")
+    for layout in list(layouts):
+        if absent := [name for name in required if not find_column(layout.header, name)]:
+            skipped |= dict.fromkeys(layouts.pop(layout), f"lacks the columns: {', '.join(absent)}")
+    problems.note_skipped(skipped)
+    if not layouts:
+        raise ValueError(f"no usable CSV file at {path}: {_describe(skipped)}")
+    return layouts, skipped
+
+
+def _scan_lines(spark: SparkSession, paths: Sequence[str], layout: int) -> DataFrame:
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.lit(layout).alias("layout"),
+        F.make_valid_utf8("value").alias("text"),
+    )
+
+
+def _lines(spark: SparkSession, layouts: dict[Layout, list[str]]) -> DataFrame:
+    """The numbered lines after the headers, each with the number of its file's ``layout``."""
+    literal = ([re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths] for paths in layouts.values())
+    scans = (_scan_lines(spark, paths, number) for number, paths in enumerate(literal))
+    return records.numbered_lines(reduce(DataFrame.union, scans)).where("line_no > 1")
+
 
+def _by_layout(values: list[int | None]) -> Column:
+    same = len(set(values)) == 1
+    return F.lit(values[0]) if same else F.get(nested_literal(values, "array<int>"), "layout")
 
-def _scan_text(spark: SparkSession, paths: Sequence[str], names: Sequence[str], **options) -> DataFrame:
-    schema = reduce(lambda struct, name: struct.add(name, StringType()), names, StructType())
-    return spark.read.schema(schema).options(**READ_OPTIONS | options).csv(list(paths))
+
+def _with_fields(cut: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    crlf = _by_layout([len(layout.line_ending) for layout in layouts]) == 2
+    text = F.when(crlf, records.without_final_return(F.col("text"))).otherwise(F.col("text"))
+    return cut.withColumn("text", text).withColumn("fields", records.split_fields(F.col("text")))
+
+
+def _field(place: Column, na_values: Sequence[str]) -> Column:
+    return null_if_in(F.get("fields", place), ["", *na_values])
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
@@ -148,46 +194,34 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _scan_layout(
-    spark: SparkSession, layout: Layout, paths: Sequence[str], schema: StructType, na_values: Sequence[str]
-) -> DataFrame:
-    positions = [f"_c{position}" for position in range(len(layout.header))]
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    options = {"lineSep": layout.line_ending, "multiLine": _multi_line(spark), "columnNameOfCorruptRecord": _MALFORMED}
-    fields = _scan_text(spark, literal_paths, [*positions, _MALFORMED], header=True, **options)
-
-    declared = {find_column(layout.header, column.name): column for column in reversed(schema.fields)}
-    columns = {}
-    for position, name in zip(positions, layout.header):
-        value = null_if_in(position, na_values)
-        if name in declared:
-            name, value = declared[name].name, _typed(value, declared[name].dataType)
-        columns.setdefault(name.lower() or position, value.alias(name or position))
-    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    columns[SHARD] = _shard_name(file).alias(SHARD)
-    order = F.struct(file.alias("file"), block.alias("block"), F.monotonically_increasing_id().alias("line"))
-    return fields.select(*columns.values(), order.alias(FILE_ORDER), _damage(positions).alias(_DAMAGE))
-
-
-def _damage(positions: Sequence[str]) -> Column:
-    """Why a row cannot be trusted, or null.
-
-    A quote that is never closed leaves a field that holds a line with a whole record's commas. That field either
-    keeps its opening quote, having ended at some later one, or runs to the line break at the end of the file.
-    """
+def _columns(layouts: Sequence[Layout], schema: StructType, na_values: Sequence[str]) -> dict[str, Column]:
+    """Every column of any layout, taken from the place that it has in the layout of the row's file."""
+    types, names, places = {column.name: column.dataType for column in schema}, {}, {}
+    for number, layout in enumerate(layouts):
+        declared = {find_column(layout.header, name): name for name in reversed(schema.names)}
+        for place, found in enumerate(layout.header):
+            name = declared.get(found, found) or f"_c{place}"
+            places.setdefault(names.setdefault(name.lower(), name), {}).setdefault(number, place)
+    fields = {name: _field(_by_layout([*map(own.get, range(len(layouts)))]), na_values) for name, own in places.items()}
+    return {name: _typed(value, types.get(name, StringType())) for name, value in fields.items()}
 
-    def swallows_lines(value: Column) -> Column:
-        holds_record = value.rlike(rf"\n(?:[^,\n]*+,){{{len(positions) - 1}}}")
-        return (value.startswith('"') | value.endswith("\n")) & holds_record
 
-    values = list(map(F.col, positions))
-    return first_match(
+def _parse(cut: DataFrame, columns: Sequence[Column], width: Column) -> DataFrame:
+    """Store the columns and the ``file_order`` of the records, note the damaged ones, and return the kept ones."""
+    text, wrong_count = F.col("text"), F.size("fields") != width
+    damage = first_match(
         [
-            (reduce(or_, map(swallows_lines, values)), "unclosed_quote"),
-            (F.col(_MALFORMED).isNotNull(), "wrong_field_count"),
-            (reduce(or_, (value.contains("\N{REPLACEMENT CHARACTER}") for value in values)), "not_utf8"),
+            (records.has_unclosed_quote(text) & (wrong_count | records.has_odd_quotes(text)), _UNCLOSED),
+            (wrong_count, "wrong_field_count"),
+            (text.contains("\N{REPLACEMENT CHARACTER}"), "not_utf8"),
         ]
     )
+    order, damaged = F.struct("file", "block", "line_no").alias(FILE_ORDER), F.isnotnull(_DAMAGE)
+    rows = cut.withColumn(_DAMAGE, damage).select(*columns, order, _DAMAGE, F.when(damaged, text).alias(_RAW))
+    rows = materialize(rows, "parsed-csv")
+    errors = rows.where(damaged).select(f"{FILE_ORDER}.file", f"{FILE_ORDER}.line_no", _DAMAGE, _RAW)
+    problems.note_damaged(errors.toDF("file", "line_no", "reason", "raw"))
+    return rows.where(~F.col(_DAMAGE).eqNullSafe(_UNCLOSED)).drop(_DAMAGE, _RAW)
 
 
 def _shard_name(uri: Column) -> Column:

@@ -25,19 +25,21 @@ class Layout(NamedTuple):
     line_ending: str
 
 
-def group_by_header(spark: SparkSession, path: str) -> tuple[dict[Layout, list[str]], list[str]]:
+def group_by_header(
+    spark: SparkSession, path: str, suffixes: tuple[str, ...] = CSV_SUFFIXES
+) -> tuple[dict[Layout, list[str]], list[str]]:
     """The CSV files at or under ``path`` by layout, and those without a readable header.
 
     Executors read the first lines and group them; only the distinct headers and the file names come back.
     """
-    if not files.find_file(spark, path, CSV_SUFFIXES):
+    if not files.find_file(spark, path, suffixes):
         raise FileNotFoundError(f"no CSV file at {path}")
     session = spark.newSession()
     storage_settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith("fs.")}
     for name, value in (storage_settings | _ONE_FILE_PER_TASK).items():
         session.conf.set(name, value)
 
-    name_filter = "*{" + ",".join(CSV_SUFFIXES) + "}"
+    name_filter = "*{" + ",".join(suffixes) + "}"
     reader = session.read.options(recursiveFileLookup=True, pathGlobFilter=name_filter, ignoreCorruptFiles=True)
     lines = reader.text(path, lineSep="\n")
     line = F.when(F.octet_length("value") <= MAX_HEADER_BYTES, F.try_validate_utf8("value"))

@@ -1,8 +1,15 @@
 """What reading its inputs has cost a job. Readers note it here, and the job's run takes it into its report."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from contextvars import ContextVar
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from thumbcast.workspace import fresh_folder
+
+ERROR_TABLES = "error_tables"
 
 log = logging.getLogger(__name__)
 
@@ -16,15 +23,20 @@ def note_skipped(reasons: Mapping[str, str]) -> None:
         _section("skipped_files")[file] = reason
 
 
-def note_damaged(counts: Iterable[tuple[str, str, int]]) -> None:
-    """Log and remember how many rows of which file are damaged, and why."""
+def note_damaged(errors: DataFrame) -> None:
+    """Log and remember how many rows of which ``file`` are damaged for which ``reason``, and store those rows."""
+    counts = sorted(errors.groupBy("file", "reason").count().collect())
     for file, reason, rows in counts:
-        log.warning("%s has %d damaged rows: %s", file, rows, reason)
-        _section("damaged_files").setdefault(file, {})[reason] = rows
+        log.warning("%s has %d damaged rows: %s", unquote(file), rows, reason)
+        _section("damaged_files").setdefault(unquote(file), {})[reason] = rows
+    if counts:
+        errors.write.parquet(folder := fresh_folder(errors.sparkSession, "input-errors"))
+        log.warning("the damaged rows are listed in %s", folder)
+        _section(ERROR_TABLES)[folder] = sum(rows for *_, rows in counts)
 
 
 def take() -> dict[str, dict]:
-    """Any ``skipped_files`` and ``damaged_files`` that this thread has noted since the last call."""
+    """Any ``skipped_files``, ``damaged_files`` and ``error_tables`` that this thread has noted since the last call."""
     noted = _noted.get()
     _noted.set(None)
     return noted or {}

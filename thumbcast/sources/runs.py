@@ -131,7 +131,8 @@ class Folder:
 class Run(Folder):
     """One execution of a job. Leaving its ``with`` block logs the figures and writes them as ``report-<n>.json``.
 
-    The report also lists the input files that were skipped or damaged since the run before it ended.
+    The report also lists the input files that were skipped or damaged since the run before it ended, and the
+    table ``input_errors`` then holds the damaged lines.
     Without ``output`` the run goes to a fresh folder under ``spark.checkpoint.dir``. With ``resume`` it continues the
     newest run in ``output``, if there is one.
     """
@@ -149,7 +150,10 @@ class Run(Folder):
     def __exit__(self, error_type, error, traceback) -> None:
         self.figures |= problems.take()
         if error is None:
-            self.write_json(f"report-{len(_numbers(self.spark, self.root, 'report')) + 1}", self.figures)
+            number = len(_numbers(self.spark, self.root, "report")) + 1
+            if tables := self.figures.pop(problems.ERROR_TABLES, None):
+                write_table(self.spark.read.parquet(*tables).distinct(), self.path("input_errors"), mode="append")
+            self.write_json(f"report-{number}", self.figures)
             log.info("%s wrote %s: %s", self.job, self.root, self.figures)
 
 
