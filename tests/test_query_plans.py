@@ -7,7 +7,7 @@ import pytest
 from tests.support import physical_plan
 from thumbcast.models.partitions import partition_for_training
 from thumbcast.operators import ingestion
-from thumbcast.operators.moments import masked_sums
+from thumbcast.operators.moments import masked_moments
 from thumbcast.plans import collection, engagement, evaluation, preparation, serving
 from thumbcast.sources.tables import load
 
@@ -39,7 +39,7 @@ def test_no_table_is_gathered_in_one_task_or_joined_to_all_rows(spark, small_dat
 
 
 def test_correlations_make_a_row_per_column_and_not_per_pair(spark):
-    sums = masked_sums(spark.range(9).selectExpr("array(double(id), 1D, 2D, NULL) AS row"), [0.0] * 4)
+    sums = masked_moments(spark.range(9).selectExpr("array(double(id), 1D, 2D, NULL) AS row"), 4)
     assert physical_plan(sums).count("Generate") == 1 and sums.count() == 3
 
 

@@ -2,6 +2,7 @@
 
 One pass over the training rows gives the moments from which every penalty and every subset of inputs is solved.
 Unlike an iterative solver, this also has a definite answer, the shortest one, when features are dependent.
+Indicators are never expanded into columns: they enter a fit as sums per level, and a prediction as one look-up.
 """
 
 import math
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from thumbcast.functions.core import nested_literal
 from thumbcast.functions.statistics import fit_metrics
 from thumbcast.models.base import Model
+from thumbcast.operators.level_sums import LevelSums
 from thumbcast.operators.moments import compute_moments, solve_smallest_norm
 from thumbcast.operators.ordering import rank_by_score
-from thumbcast.operators.preparation import Preparation
+from thumbcast.operators.preparation import Preparation, level_number
 
 RIDGE_PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
 
@@ -35,8 +37,13 @@ class LinearModel(Model):
 
     def expression(self) -> Column:
         """The prediction as a plain column expression."""
-        inputs = self.preparation.inputs
-        return sum((inputs[name] * weight for name, weight in self.coefficients.items()), F.lit(self.intercept))
+        numeric, weights = replace(self.preparation, indicators={}).inputs, self.coefficients
+        terms = [value * weights[name] for name, value in numeric.items() if name in weights]
+        for column, levels in self.preparation.indicators.items():
+            names = Preparation({}, indicators={column: levels}).input_names
+            by_level = nested_literal([*(weights.get(name, 0.0) for name in names), 0.0], "array<double>")
+            terms.append(F.get(by_level, level_number(column, levels)))
+        return sum(terms, F.lit(self.intercept))
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         return df.withColumn(name, self.expression())
@@ -53,29 +60,58 @@ class LinearProblem:
     """The moments of prepared inputs and a finite target over the training rows."""
 
     def __init__(self, train: DataFrame, preparation: Preparation, target: str):
-        self.target = target
-        self.moments = compute_moments(train, {**preparation.inputs, target: F.col(target).cast("double")})
+        columns = {**replace(preparation, indicators={}).inputs, target: F.col(target).cast("double")}
+        self.target, self.moments = target, compute_moments(train, columns)
         if not self.moments.n:
             raise ValueError("there are no training rows")
         numeric = self.moments.select(list(preparation.fills))
         scaling = dict(zip(numeric.names, zip(numeric.mean.tolist(), numeric.scale.tolist())))
         self.preparation = replace(preparation, scaling=scaling)
 
+        centred = [value - mean for value, mean in zip(columns.values(), self.moments.mean.tolist())]
+        self._levels = LevelSums.of(train, preparation, centred)
+        names = (name for name in preparation.input_names if name not in columns)
+        self._level_of = {name: number for number, name in enumerate(names)}
+
     def best_inputs(self, count: int) -> list[str]:
         """The inputs with the highest squared correlation with the target; earlier ones win ties."""
-        correlations = self.moments.correlations_with(self.target)
+        correlations, n = self.moments.correlations_with(self.target), self.moments.n
+        spreads = np.sqrt(self._levels.counts * (n - self._levels.counts) * self.moments.covariance[-1, -1])
+        for name, total, spread in zip(self._level_of, self._levels.sums[:, -1].tolist(), spreads.tolist()):
+            correlations[name] = total / spread if spread else None
         order = {name: math.inf if r is None else -round(r * r, 14) for name, r in correlations.items()}
-        return sorted(order, key=order.get)[:count]
+        return sorted(self.preparation.input_names, key=order.get)[:count]
 
     def solve(self, alpha: float = 0.0, inputs: Sequence[str] | None = None) -> LinearModel:
-        """Minimise the sum of squared errors plus ``alpha`` times the sum of squared coefficients."""
-        names = list(inputs or self.preparation.input_names)
-        moments = self.moments.select([*names, self.target])
-        centre, scale = np.array([self.preparation.scaling.get(name, (0.0, 1.0)) for name in names]).T
-        gram = moments.covariance[:-1, :-1] / np.outer(scale, scale) + np.eye(len(names)) * alpha / moments.n
-        weights = solve_smallest_norm(gram, moments.covariance[:-1, -1] / scale)
-        intercept = moments.mean[-1] - weights @ ((moments.mean[:-1] - centre) / scale)
-        return LinearModel(self.preparation, dict(zip(names, weights.tolist())), float(intercept))
+        """Minimise the sum of squared errors plus ``alpha`` times the sum of squared coefficients.
+
+        Levels of one category never share a row, so their block of the Gram matrix is diagonal. That of the largest
+        category is eliminated first, and only the other inputs and the intercept make a dense system.
+        """
+        names, levels, n = list(inputs or self.preparation.input_names), self._levels, self.moments.n
+        chosen = np.array([self._level_of[name] for name in names if name in self._level_of], int)
+        largest = levels.category[chosen] == np.bincount(levels.category[chosen], minlength=1).argmax()
+        many, few = chosen[largest], chosen[~largest]
+        numeric = self.moments.select([*(name for name in names if name not in self._level_of), self.target])
+        centre, scale = np.array([self.preparation.scaling.get(name, (0.0, 1.0)) for name in numeric.names]).T
+        with_numeric = levels.sums[:, [self.moments.names.index(name) for name in numeric.names]] / scale
+
+        # The order is the intercept, the few indicators, the numeric inputs and the target, all but the first centred.
+        among_numeric = n * numeric.covariance / np.outer(scale, scale)
+        blocks = [[levels.centred_products(few, few, n), with_numeric[few]], [with_numeric[few].T, among_numeric]]
+        gram = np.pad(np.block(blocks) + alpha * np.eye(len(few) + len(scale)), (1, 0))
+        gram[0, 0] = n
+        cross = np.column_stack([levels.counts[many], levels.centred_products(many, few, n), with_numeric[many]])
+        per_row = cross / np.maximum(levels.counts[many] + alpha, 1)[:, None]
+        reduced = gram - cross.T @ per_row
+        weights = solve_smallest_norm(reduced[:-1, :-1], reduced[:-1, -1])
+
+        level_names = np.array(list(self._level_of), object)
+        found = dict(zip([*level_names[few], *numeric.names], weights[1:].tolist()))
+        found |= zip(level_names[many], (per_row[:, -1] - per_row[:, :-1] @ weights).tolist())
+        means = np.r_[levels.counts[few] / n, ((numeric.mean - centre) / scale)[:-1]]
+        intercept = numeric.mean[-1] + weights[0] - weights[1:] @ means
+        return LinearModel(self.preparation, {name: found[name] for name in names}, float(intercept))
 
 
 def fit_linear(

@@ -1,26 +1,29 @@
 """Means and covariances of many columns from a single pass.
 
 Least squares, ridge sweeps, principal components and variance inflation all follow from these, whose size depends
-only on the number of columns.
+only on the number of columns. Tasks keep running means and centred co-moments, which merge (Chan, Golub and LeVeque,
+1979), so large offsets cost no digits and no row is special.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thumbcast.frames import collect_small
+from thumbcast.functions.core import nested_literal
 from thumbcast.functions.numbers import finite_sql
 
 # Directions with less than this share of the largest variance are rounding noise from exactly dependent columns.
 RANK_TOLERANCE = 1e-12
 
-_ORIGIN_ROWS = 101
-
-# A spread under this share of the sum of squares is what rounding leaves of a constant.
-_CANCELLATION = 1e-12
+# With more columns than this to a group, the code for their co-moments grows too long to be compiled.
+_PARTNERS = 5
 
 
 @dataclass(frozen=True)
@@ -55,66 +58,81 @@ class Moments:
         places = [self.names.index(name) for name in names]
         return Moments(list(names), self.n, self.mean[places], self.covariance[np.ix_(places, places)])
 
+    def transformed(self, matrix: np.ndarray) -> "Moments":
+        """The moments after every row has been multiplied by a square matrix."""
+        return Moments(self.names, self.n, matrix @ self.mean, matrix @ self.covariance @ matrix.T)
+
+    def merge(self, other: "Moments") -> "Moments":
+        """The moments of the rows of both."""
+        share, gap = other.n / (self.n + other.n), other.mean - self.mean
+        covariance = (1 - share) * (self.covariance + share * np.outer(gap, gap)) + share * other.covariance
+        return Moments(self.names, self.n + other.n, self.mean + share * gap, covariance)
+
 
 def compute_moments(df: DataFrame, columns: Mapping[str, Column]) -> Moments:
     """The moments of named expressions, which must be finite doubles on every row."""
-    width, rows = len(columns), df.select(F.array(*columns.values()).alias("row"))
-    if not (leading := rows.take(_ORIGIN_ROWS)):
-        return Moments(list(columns), 0, np.zeros(width), np.zeros((width, width)))
-
-    # Measured from a typical value, plain sums of products keep their digits and are exactly 0 for a constant.
-    origin = np.quantile([entry.row for entry in leading], 0.5, axis=0, method="lower")
-    shifted = ", ".join(f"row[{place}] - double('{value!r}')" for place, value in enumerate(origin.tolist()))
-    products = ", ".join(f"sum(value * row[{other}])" for other in range(width))
+    nothing = Moments(list(columns), 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
+    return grouped_moments(df, columns, F.lit(0)).get(0, nothing)
+
+
+def grouped_moments(df: DataFrame, columns: Mapping[str, Column], group: Column) -> dict[Any, Moments]:
+    """:func:`compute_moments` for each of the few values of ``group``."""
+    rows = df.select(group.alias("group"), F.array(*columns.values()).alias("row"))
     # One group per matrix row keeps the generated code linear in the number of columns.
-    matrix_rows = (
-        rows.selectExpr(f"array({shifted}) AS row")
-        .select("row", F.posexplode("row").alias("place", "value"))
-        .groupBy("place")
-        .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.expr(f"array({products})").alias("products"))
-    )
-    found = sorted(matrix_rows.collect())
-    n = found[0].n
-    offset = np.array([entry.total for entry in found]) / n
-    covariance = np.array([entry.products for entry in found]) / n - np.outer(offset, offset)
-    return Moments(list(columns), n, origin + offset, (covariance + covariance.T) / 2)
+    lines = rows.select("*", F.posexplode_outer("row").alias("place", "value")).groupBy("group", "place")
+    figures = F.count("*"), F.avg("value"), F.min("value"), F.max("value")
+    lines = lines.agg(*figures, _per_column("covar_pop(value, row[{0}])", len(columns)))
+    found = defaultdict(dict)
+    for line in collect_small(lines.toDF("group", "place", "n", "mean", "min", "max", "with"), "groups and columns"):
+        found[line["group"]][line["place"]] = line
+
+    def assemble(lines: dict[int, dict]) -> Moments:
+        mean, least, greatest, covariance = (
+            np.array([lines[place][name] for place in sorted(lines)]) for name in ("mean", "min", "max", "with")
+        )
+        varying = least < greatest
+        covariance = (covariance + covariance.T) / 2 * np.outer(varying, varying)
+        return Moments(list(columns), lines[0]["n"], np.where(varying, mean, least), covariance)
+
+    return {name: assemble(lines) for name, lines in found.items()}
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], tuple[int, float | None]]:
     """For every ordered pair of columns, the number of rows where both are finite and Pearson's r over those rows.
 
-    A missing value is null and so drops out of exactly the sums that involve it. r is None where a column is constant.
+    Each pair is centred on its own rows. r is None where the least and greatest value of a column there are equal.
     """
     columns, width = list(dict.fromkeys(columns)), len(set(columns))
-    rows = df.selectExpr(f"array({', '.join(map(finite_sql, columns))}) AS row")
-    leading = np.array([entry.row for entry in rows.take(_ORIGIN_ROWS)], float).reshape(-1, width)
-    known = (values[np.isfinite(values)] for values in leading.T)
-    origin = [float(np.quantile(values, 0.5, method="lower")) if len(values) else 0.0 for values in known]
-
-    sums = np.zeros((width, 4, width))
-    for place, *figures in masked_sums(rows, origin).collect():
-        sums[place] = np.nan_to_num(np.array(figures, float))
-    n, totals, squares, products = sums.swapaxes(0, 1)
+    found = np.zeros((3, width, width + _PARTNERS))
+    arrays = df.selectExpr(f"array({', '.join(map(finite_sql, columns))}) AS row")
+    for place, first, *figures in masked_moments(arrays, width).collect():
+        found[:, place, first : first + _PARTNERS] = np.array(figures, float)
+    n, spreads, covariances = found[..., :width]
     with np.errstate(all="ignore"):
-        spreads = squares - totals * totals / n
-        lengths = np.sqrt(np.where(spreads > _CANCELLATION * squares, spreads, np.nan))
-        r = ((products + products.T) / 2 - totals * totals.T / n) / (lengths * lengths.T)
+        r = (covariances + covariances.T) / 2 / (spreads * spreads.T)
     r = np.where(np.abs(r) > 1 - 1e-14, np.sign(r), r)
+    np.fill_diagonal(r, np.sign(np.diag(r)))
     return {
         (columns[a], columns[b]): (int(n[a, b]), None if np.isnan(r[a, b]) else float(r[a, b]))
         for a, b in product(range(width), repeat=2)
     }
 
 
-def masked_sums(rows: DataFrame, origin: Sequence[float]) -> DataFrame:
-    """Per column, over the rows that have it: every column's count, sum, sum of squares and sum of products with it."""
-    shifted = ", ".join(f"row[{place}] - double('{value!r}')" for place, value in enumerate(origin))
-    # For a plain explode Catalyst infers a filter on the array, and spends minutes pushing it through wide projections.
-    each_value = F.posexplode_outer("row").alias("place", "value")
-    values = rows.selectExpr(f"array({shifted}) AS row").select("row", each_value)
-    terms = ("count(row[{0}])", "sum(row[{0}])", "sum(row[{0}] * row[{0}])", "sum(value * row[{0}])")
-    per_term = (F.expr(f"array({', '.join(map(term.format, range(len(origin))))})") for term in terms)
-    return values.where(F.col("value").isNotNull()).groupBy("place").agg(*per_term)
+def masked_moments(arrays: DataFrame, width: int) -> DataFrame:
+    """Per place, over the arrays that have it, figures for the few places from ``first`` on.
+
+    They are the count, the deviation unless that place is constant, and the covariance of the two.
+    """
+    runs = [{"place": place, "first": first} for place in range(width) for first in range(0, width, _PARTNERS)]
+    values = arrays.select("row", F.inline(nested_literal(runs, "array<struct<place: int, first: int>>")))
+    other = "get(row, first + {0})"
+    spread = f"if(min({other}) < max({other}), stddev_pop({other}), NULL)"
+    terms = (_per_column(term, _PARTNERS) for term in (f"count({other})", spread, f"covar_pop(row[place], {other})"))
+    return values.where("row[place] IS NOT NULL").groupBy("place", "first").agg(*terms)
+
+
+def _per_column(term: str, width: int) -> Column:
+    return F.expr(f"array({', '.join(map(term.format, range(width)))})")
 
 
 def solve_smallest_norm(gram: np.ndarray, right_side: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from thumbcast.columns import require_columns
 from thumbcast.frames import collect_small
-from thumbcast.functions.core import nested_literal
+from thumbcast.functions.core import count_below, evaluate_once, nested_literal
 from thumbcast.functions.numbers import finite, finite_or
 from thumbcast.functions.statistics import varies
 from thumbcast.operators.quantiles import column_medians
@@ -137,12 +137,21 @@ class Preparation:
         for name, levels in self.indicators.items():
             column = F.col(name).cast("string") if any(isinstance(level, str) for level in levels) else F.col(name)
             columns += [column.eqNullSafe(level).cast("double") for level in levels]
-        columns += [_level_number(name, levels).cast("double") for name, levels in self.categories.items()]
+        columns += [level_number(name, levels).cast("double") for name, levels in self.categories.items()]
         return dict(zip(self.input_names, columns, strict=True))
 
 
-def _level_number(name: str, levels: Sequence) -> Column:
-    """The value's place among the levels, of which only the last can be null; one past the end if it is not there."""
-    known = [str(level) for level in levels if level is not None]
-    place = F.array_position(nested_literal(known, "array<string>"), F.col(name).cast("string"))
-    return F.when(F.isnull(name), len(known)).when(place > 0, place - 1).otherwise(len(levels))
+def level_number(name: str, levels: Sequence) -> Column:
+    """The value's place among ascending levels, of which only the last can be null; one past the end if it is not one.
+
+    It is found by binary search, so thousands of levels cost a row little more than a few.
+    """
+    known = [int(level) if isinstance(level, bool) else level for level in levels if level is not None]
+    kind = {int: "long", float: "double"}.get(type(known[0]), "string") if known else "string"
+    known = list(map(str, known)) if kind == "string" else known
+    value, listed = F.col(name).try_cast(kind), nested_literal(known, f"array<{kind}>")
+
+    def if_present(place: Column) -> Column:
+        return F.when(F.get(listed, place) == value, place).otherwise(len(levels))
+
+    return F.when(F.isnull(name), len(known)).otherwise(evaluate_once(count_below(known, value, kind), if_present))

@@ -133,22 +133,19 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     present = [name for name in columns if name in df.columns]
     numeric = [name for name in present if isinstance(df.schema[name].dataType, NumericType)]
-    values = stack_columns(df, numeric)
-    described = values.groupBy(PLACE).agg(
-        F.count("*").alias("rows"),
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        F.try_divide(F.stddev_samp("value"), F.avg("value")).alias("variation"),
-    )
-    medians = exact_quantiles(values, "value", {"median": 0.5}, [PLACE]).drop("n")
-    described = name_places(described.join(medians, PLACE, "left"), numeric)
-    for name in (name for name in present if name not in numeric):
-        counted = df.agg(F.count("*").alias("rows"), F.count(name).alias("value_count"))
-        described = described.unionByName(counted.withColumn("column_name", F.lit(name)), allowMissingColumns=True)
-    return _for_each_column(columns, described).fillna({"rows": 0, "value_count": 0})
+    others = [name for name in present if name not in numeric]
+    rows, *counts = df.agg(F.count("*"), *map(F.count, others)).first()
+    described = {name: {"value_count": count} for name, count in zip(others, counts)}
+    shares = {"minimum": 0, "median": 0.5, "maximum": 1}
+    for found in exact_quantiles(stack_columns(df, numeric), "value", shares, [PLACE], moments=True).collect():
+        variation = found.std / found.mean if found.mean and found.std is not None else None
+        described[numeric[found[PLACE]]] = {**found.asDict(), "value_count": found.n, "variation": variation}
+    records = [
+        {"column_name": name, "rows": rows if name in present else 0, "value_count": 0, **described.get(name, {})}
+        for name in columns
+    ]
+    figures = ", ".join(f"{name} DOUBLE" for name in ("mean", "std", "minimum", "maximum", "variation", "median"))
+    return local_frame(df.sparkSession, records, f"column_name STRING, rows BIGINT, value_count BIGINT, {figures}")
 
 
 def percentile_table(

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +60,23 @@ def exact_quantiles(
     probabilities: Mapping[str, Share],
     by: Sequence[str] = (),
     max_cells: int = SMALL_TABLE_ROWS,
+    max_passes: float = math.inf,
+    moments: bool = False,
 ) -> DataFrame:
     """One row per group that has finite values: ``by``, their number ``n`` and a column per named probability.
 
     Quantiles are interpolated linearly at position ``p * (n - 1)``. If the groups need more than ``max_cells``
     cells, the values go through a distributed sort instead. ``df`` is read several times, so checkpoint it first
-    if it is costly or could come out differently.
+    if it is costly or could come out differently. A quantile that ``max_passes`` leave unsettled is the smallest value
+    of its cell, which still depends on all the values and not on their order. With ``moments``, the first pass also
+    gives the ``mean`` and the sample deviation ``std``.
     """
     values = df.where(is_finite(value)).select(*by, finite(value).alias("_value"))
-    first_pass = collect_if_small(_count_cells(values, by, _magnitude("_value")), max_cells)
+    extra = {"mean": F.avg("_value"), "std": F.stddev_samp("_value")} if moments else {}
+    figures = [figure.alias(name) for name, figure in extra.items()]
+    first_pass = collect_if_small(_count_cells(values, by, _magnitude("_value"), *figures), max_cells)
     if first_pass is None:
-        return _quantiles_by_sorting(values, probabilities, by)
+        return _quantiles_by_sorting(values, probabilities, by, *figures)
 
     groups = _histograms(first_pass, by)
     positions = {key: [exact(p) * (cells.size - 1) for p in probabilities.values()] for key, cells in groups.items()}
@@ -79,15 +86,20 @@ def exact_quantiles(
         for position in positions[key]
         for rank in (math.floor(position), math.ceil(position))
     }
-    while unsettled := {target: span for target, span in wanted.items() if span.low < span.high}:
+    passes = 1
+    while passes < max_passes and (unsettled := {at: span for at, span in wanted.items() if span.low < span.high}):
         wanted |= _narrow(values, by, unsettled, max_cells)
+        passes += 1
 
     def interpolate(key: tuple, position) -> float:
         below, above = wanted[key, math.floor(position)].low, wanted[key, math.ceil(position)].low
         return below + (above - below) * float(position % 1)
 
     rows = [(*key, groups[key].size, *(interpolate(key, position) for position in positions[key])) for key in groups]
-    results = ", ".join(["n BIGINT", *(f"`{name}` DOUBLE" for name in probabilities)])
+    if moments:
+        pooled = _pooled_moments(first_pass, by)
+        rows = [(*row, *pooled[row[: len(by)]]) for row in rows]
+    results = ", ".join(["n BIGINT", *(f"`{name}` DOUBLE" for name in (*probabilities, *extra))])
     return local_frame(df.sparkSession, rows, _with_keys(values, by, results))
 
 
@@ -109,9 +121,23 @@ def _magnitude(value: str) -> Column:
     return F.when(F.col(value) > 0, steps).when(F.col(value) < 0, -steps).otherwise(0)
 
 
-def _count_cells(values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
-    cells = values.groupBy(*by, cell.alias("_cell"))
-    return cells.agg(F.min("_value").alias("_min"), F.max("_value").alias("_max"), F.count("*").alias("_size"))
+def _count_cells(values: DataFrame, by: Sequence[str], cell: Column, *figures: Column) -> DataFrame:
+    extremes = F.min("_value").alias("_min"), F.max("_value").alias("_max")
+    return values.groupBy(*by, cell.alias("_cell")).agg(*extremes, F.count("*").alias("_size"), *figures)
+
+
+def _pooled_moments(cells: pa.Table, by: Sequence[str]) -> dict[tuple, tuple[float, float | None]]:
+    """Each group's mean and sample deviation from those of its cells."""
+    grouped, pooled = defaultdict(list), {}
+    for row in zip(*(cells[name].to_pylist() for name in ("mean", "std", "_size", *by))):
+        grouped[row[3:]].append((row[0], row[1] or 0.0, row[2]))
+    for key, members in grouped.items():
+        means, deviations, sizes = np.array(sorted(members)).T
+        with np.errstate(all="ignore"):
+            mean = means @ (sizes / sizes.sum())
+            squares = (sizes - 1) @ deviations**2 + sizes @ (means - mean) ** 2
+        pooled[key] = float(mean), math.sqrt(squares / (sizes.sum() - 1)) if sizes.sum() > 1 else None
+    return pooled
 
 
 def _histograms(cells: pa.Table, by: Sequence[str]) -> dict[tuple, _Histogram]:
@@ -148,7 +174,9 @@ def _narrow(
     }
 
 
-def _quantiles_by_sorting(values: DataFrame, probabilities: Mapping[str, Share], by: Sequence[str]) -> DataFrame:
+def _quantiles_by_sorting(
+    values: DataFrame, probabilities: Mapping[str, Share], by: Sequence[str], *figures: Column
+) -> DataFrame:
     last = F.col(GROUP_ROWS) - 1
 
     def value_at(rank: Column) -> Column:
@@ -161,4 +189,4 @@ def _quantiles_by_sorting(values: DataFrame, probabilities: Mapping[str, Share],
 
     quantiles = [quantile(p).alias(name) for name, p in probabilities.items()]
     groups = with_ordinal(values, ["_value"], by).groupBy(*by)
-    return groups.agg(F.count("*").alias("n"), *quantiles).where(F.col("n") > 0)
+    return groups.agg(F.count("*").alias("n"), *quantiles, *figures).where(F.col("n") > 0)
