@@ -1,5 +1,8 @@
 """The approval classifier on planted signals, and the evaluation of a saved one."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +35,28 @@ def test_the_classifier_learns_classes_from_hundreds_of_rare_channels(spark, tra
         approval.train_approval_classifier(spark, {"training_videos": table(spark, "training_videos", {"likes": -1})})
 
 
+def test_probabilities_come_from_channel_indicators_and_cover_rows_without_votes(spark, data, output):
+    channel = F.col("row_no") % 6
+    planted = load(spark, data, "training_videos").withColumns(
+        {
+            "likes": F.lit(100),
+            "dislikes": F.when(F.col("row_no") % 7 > 0, F.pow(10, channel % 3 + 1)).cast("long"),
+            "channel_id": F.when(channel > 0, channel.cast("string")),
+        }
+    )
+    settings = replace(approval.STANDARD_CLASSIFIER, trees=6, learning_rate=0.8)
+    result = approval.estimate_approval_probabilities(spark, {"training_videos": planted}, output, boosting=settings)
+    result = result.toPandas()
+    chances = result.filter(like="probability").to_numpy()
+    assert len(result) == planted.count() and chances.sum(axis=1) == pytest.approx(1) and not chances[:, [1, 3]].any()
+    assert list(result.predicted_class) == list(chances.argmax(axis=1)) == list(4 - 2 * (result.row_no % 3))
+    assert list(result.log_loss.isna()) == list(result.split == "unlabelled") == list(result.row_no % 7 == 0)
+    test = result[result.split == "test"]
+    assert test.log_loss.unique() == pytest.approx([-np.log(chances[test.index, test.predicted_class]).mean()])
+    with pytest.raises(ValueError, match="not dislikes"):
+        score_batch(planted, load_model(spark, latest_run(spark, output).path("model")))
+
+
 def test_a_training_row_never_sees_its_own_class_in_its_rates(spark):
     df = local_frame(spark, [(key, f"c{key}", key % 2) for key in range(20)], "key INT, channel STRING, label INT")
     rates = ClassRates.fit(df, "channel", "label", "key")

@@ -8,16 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, r_squared, read_records, run_sql
+from tests.support import assert_same_rows, r_squared, read_pandas, read_records, run_sql
 from thumbcast import files
-from thumbcast.columns import LOG_COUNTERS, PUBLIC_COUNTERS
+from thumbcast.columns import ALL_FEATURES, LOG_COUNTERS, PUBLIC_COUNTERS
 from thumbcast.frames import local_frame
-from thumbcast.models import boosting, classifier, search
-from thumbcast.models.boosting import Boosting
+from thumbcast.models import search
+from thumbcast.models.boosting import Boosting, fit_boosted
 from thumbcast.models.importance import tree_importance, tree_nodes
+from thumbcast.models.network import Network
 from thumbcast.models.scoring import load_model
 from thumbcast.models.shapley import shapley_values
-from thumbcast.models.trees import Examples, Forest, fit_forest
+from thumbcast.models.trees import Forest, fit_forest
 from thumbcast.operators.preparation import Preparation
 from thumbcast.plans import (
     approval,
@@ -46,68 +47,24 @@ def held_out_r2(predictions, actual="actual_log", predicted="predicted_log"):
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    """A small table with a known signal, its examples, and a boosted model of it with the folder it is saved in."""
+    """A small table with a known signal, and a boosted model of it with the folder it is saved in."""
     random = np.random.default_rng(3)
     a, b, c = random.normal(size=(3, 300))
     rows = [(key, *map(float, row), 1.0) for key, row in enumerate(zip(3 * a + 2 * (b > 0) * c, a, b, c))]
     rows[0] = (0, 0.0, None, math.nan, math.inf, 1.0)
     df = local_frame(spark, rows, "key INT, y DOUBLE, a DOUBLE, b DOUBLE, c DOUBLE, constant DOUBLE")
-    examples = Examples.of(df, Preparation.fit(df, df.columns[2:]), "y", "key")
-    model, path = boosting.fit_boosted(examples, FEW_ROUNDS), str(tmp_path_factory.mktemp("planted") / "model")
-    model.save(spark, path)
-    return df, examples, model, path
+    model = fit_boosted(df, Preparation.fit(df, df.columns[2:]), "y", "key", FEW_ROUNDS)
+    model.save(spark, path := str(tmp_path_factory.mktemp("planted") / "model"))
+    return df, model, path
 
 
 def test_a_reloaded_model_predicts_the_same(spark, planted):
-    df, _, model, path = planted
+    df, model, path = planted
     assert_same_rows(load_model(spark, path).predict(df), model.predict(df), tolerance=0)
 
 
-def test_a_shared_fit_scores_candidates_as_their_own_fits_would(planted):
-    df, examples, model, _ = planted
-    shorter = replace(FEW_ROUNDS, trees=2)
-    reordered = Examples.of(df.orderBy(F.desc("a")).repartition(3), examples.preparation, "y", "key")
-    own_fits = (boosting.fit_boosted(reordered, shorter), model)
-    expected = [fit.predict(df).agg(F.avg(F.pow(F.col("y") - F.col("prediction"), 2))).first()[0] for fit in own_fits]
-    trials = search.search([shorter, FEW_ROUNDS], [search.Fold(examples, examples)])
-    assert [trial.loss for trial in trials] == pytest.approx(expected)
-
-
-def test_the_first_trees_of_a_classifier_vote_as_a_shorter_fit_would(planted):
-    examples = planted[1]
-    classes = replace(examples, rows=examples.rows.withColumn("label", F.pmod(F.floor(F.col("label") / 2), 3)))
-    short, long = (classifier.fit_per_class(classes, replace(FEW_ROUNDS, trees=rounds)) for rounds in (2, 4))
-    rows = classes.rows
-    for rounds, own_fit in ((2, short), (4, long)):
-        rows = classifier.with_class_after(rows, long, rounds, f"shared{rounds}")
-        rows = classifier.with_likeliest_class(rows, own_fit, f"own{rounds}")
-    guesses = rows.drop("features").toPandas()
-    assert list(guesses.shared2) == list(guesses.own2) != list(guesses.own4) == list(guesses.shared4)
-
-
-def test_each_tree_holds_the_mean_residuals_of_all_earlier_trees(planted):
-    df, examples, _, _ = planted
-    settings, y = Boosting(depth=2, learning_rate=0.3, row_share=1.0), df.toPandas().y
-    fits = (boosting.fit_boosted(examples, replace(settings, trees=rounds)) for rounds in range(1, 5))
-    so_far = [y * 0, *(fit.predict(df).toPandas().prediction for fit in fits)]
-    for done in range(4):
-        added = (so_far[done + 1] - so_far[done]) / (settings.learning_rate if done else 1)
-        residuals = y - so_far[done]
-        assert added.round(9).nunique() > 1
-        assert list(added) == pytest.approx(list(residuals.groupby(added.round(9)).transform("mean")), abs=1e-6)
-
-
-def test_absolute_loss_boosting_does_not_depend_on_the_unit_of_the_target(planted):
-    df, examples, _, _ = planted
-    scaled = replace(examples, rows=examples.rows.withColumn("label", F.col("label") * 1024))
-    small, large = (boosting.fit_boosted(rows, replace(FEW_ROUNDS, loss="absolute")) for rows in (examples, scaled))
-    assert large.predict(small.predict(df, "small"), "large").where("abs(large - 1024 * small) > 1e-6").isEmpty()
-    losses = boosting.loss_per_round(large, scaled, "absolute")
-    assert losses == sorted(losses, reverse=True)
-
-
 def test_the_searches_try_all_their_candidates_by_default(spark, small_data, monkeypatch):
-    def count_candidates(candidates, folds, *measure):
+    def count_candidates(candidates, folds):
         raise StopIteration(len(set(candidates)), len(folds))
 
     monkeypatch.setattr(search, "search", count_candidates)
@@ -125,26 +82,40 @@ def test_the_searches_try_all_their_candidates_by_default(spark, small_data, mon
 
 
 def test_importance_finds_the_signal_and_ignores_a_constant(spark, planted):
-    ranking = tree_importance(spark, planted[3])
+    ranking = tree_importance(spark, planted[2])
     assert ranking[0]["feature"] == "a" and sum(entry["gain_share"] for entry in ranking) == pytest.approx(1)
     assert ranking[-1] == {"feature": "constant", "gain_share": 0, "split_count": 0, "gain_rank": 4, "split_rank": 4}
-    assert sum(entry["split_count"] for entry in ranking) == (planted[2].ensemble.totalNumNodes - FEW_ROUNDS.trees) / 2
+    assert sum(entry["split_count"] for entry in ranking) == (len(planted[1].nodes) - FEW_ROUNDS.trees) / 2
+
+
+@pytest.fixture(scope="module")
+def genre_forest(spark, tmp_path_factory):
+    """A table whose target depends on sets of genres, and a forest of it with the folder it is saved in."""
+    df = spark.range(400).selectExpr("id AS key", "sin(id) AS a", "cos(7 * id) AS b", "nullif(id % 9, 8) AS genre")
+    df = df.selectExpr("*", "string(key % 4) AS size", "pmod(hash(genre), 3) * (1 + a) + b * (key % 4) AS y")
+    preparation = Preparation.fit(df.where("key > 0"), ["a", "b"], categories=["genre", "size"])
+    model = fit_forest(df, preparation, "y", "key", Forest(trees=3, depth=5))
+    model.save(spark, path := str(tmp_path_factory.mktemp("forest") / "model"))
+    return df.withColumn("genre", F.expr("if(key = 0, 77, genre)")), model, path
 
 
 @pytest.mark.parametrize("rows", [3, 40], ids=["computed per row", "looked up"])
-def test_shapley_values_equal_the_sum_over_all_subsets(spark, planted, rows):
-    df, _, model, path = planted
+@pytest.mark.parametrize("ensemble", ["planted", "genre_forest"])
+def test_shapley_values_equal_the_sum_over_all_subsets(spark, request, ensemble, rows):
+    df, model, path = request.getfixturevalue(ensemble)
     nodes = {(node.tree, node.node): node for node in tree_nodes(spark, path).collect()}
+    assert any(node.left_levels for node in nodes.values()) == (ensemble == "genre_forest")
 
     def expected_output(node, x, known):
         if node.left < 0:
-            return node.prediction * node.weight
+            return node.value
         left, right = nodes[node.tree, node.left], nodes[node.tree, node.right]
-        share = float(x[node.input] <= node.threshold) if node.input in known else left.rows / (left.rows + right.rows)
+        goes_left = x[node.input] in node.left_levels if node.left_levels else x[node.input] <= node.threshold
+        share = float(goes_left) if node.input in known else left.rows / (left.rows + right.rows)
         return share * expected_output(left, x, known) + (1 - share) * expected_output(right, x, known)
 
     def worth(x, known):
-        return sum(expected_output(nodes[tree, 0], x, known) for tree in range(FEW_ROUNDS.trees))
+        return sum(expected_output(root, x, known) for (_, number), root in nodes.items() if number == 0)
 
     explained = shapley_values(df.where(F.col("key") < rows).coalesce(1), path, ["key"]).toPandas()
     assert len(explained) == 4 * rows
@@ -163,17 +134,12 @@ def test_shapley_values_equal_the_sum_over_all_subsets(spark, planted, rows):
         assert row.base_value.iloc[0] + row.contribution.sum() == pytest.approx(row.prediction.iloc[0], abs=1e-10)
 
 
-def test_patience_ends_the_search_for_a_better_round():
-    assert boosting.best_round([5, 3, 3, 4, 1], patience=2) == 2
-    assert boosting.best_round([5, 3, 3, 4, 1], patience=3) == 5
-
-
 def test_candidates_are_distinct_repeatable_and_checked():
     drawn = search.random_candidates(tuning.EXPLORATORY_SPACE, 20)
     assert len(set(drawn)) == 20 and drawn[:3] == search.random_candidates(tuning.EXPLORATORY_SPACE, 3)
     assert sorted(search.random_candidates(SMALL_SPACE, 99)) == search.grid_candidates(SMALL_SPACE)
-    with pytest.raises(ValueError, match="cannot search over l1"):
-        search.grid_candidates({"l1": (0, 1)})
+    with pytest.raises(ValueError, match="cannot search over dropout"):
+        search.grid_candidates({"dropout": (0, 1)})
 
 
 def test_boosting_learns_and_never_sees_held_out_rows(spark, odd_data, output):
@@ -199,7 +165,7 @@ def test_early_stopping_saves_the_best_round(spark, small_data, output):
     assert best.validation_rmse == curve.validation_rmse.min()
     assert list(curve.round_no) == list(range(1, best.round_no + 3))
     run = latest_run(spark, output)
-    assert load_model(spark, run.path("model")).ensemble.getNumTrees == best.round_no
+    assert len(load_model(spark, run.path("model")).nodes["tree"].unique()) == best.round_no
     assert run.figures["metrics"]["validation"]["rmse"] == pytest.approx(best.validation_rmse)
 
 
@@ -208,6 +174,50 @@ def test_screened_boosting_drops_the_raw_target(spark, data, output):
     assert read_records(spark, output, "dropped_leaks").to_numpy().tolist() == [["dislikes", "target_is_log"]]
 
 
+def test_exported_nodes_can_be_audited_from_the_rows(spark, odd_data):
+    settings = replace(tree_models.PENALISED, trees=20, learning_rate=0.5)
+    nodes = tree_models.export_boosted_trees(spark, odd_data, boosting=settings).toPandas()
+    rows = read_pandas(odd_data, "training_videos").dropna(subset=["log_dislikes", *ALL_FEATURES])
+    residuals = rows.log_dislikes.to_numpy() - rows.log_dislikes.mean()
+    assert list(nodes.base_score.unique()) == pytest.approx([rows.log_dislikes.mean()], abs=1e-9)
+    assert len(set(map(tuple, nodes.tree_features))) > 15 and 64 <= nodes.node_id.max() < 128
+
+    def value_and_score(mask):
+        total = np.sign(residuals[mask].sum()) * max(abs(residuals[mask].sum()) - 0.1, 0)
+        return 0.5 * total / (mask.sum() + 1.5), total**2 / (mask.sum() + 1.5)
+
+    for _, tree in nodes.sort_values("node_id").groupby("tree_no"):
+        reaching, added = {1: np.ones(len(rows), bool)}, np.zeros(len(rows))
+        for node in tree.itertuples():
+            mask = reaching.pop(node.node_id)
+            added[mask], score = value_and_score(mask)
+            assert node.node_rows == mask.sum() >= 3 and node.value == pytest.approx(added[mask][0], abs=1e-8)
+            if node.feature is not None:
+                below = rows[node.feature].to_numpy() < node.threshold
+                reaching[2 * node.node_id], reaching[2 * node.node_id + 1] = sides = mask & below, mask & ~below
+                assert 0.1 <= node.gain == pytest.approx(sum(value_and_score(side)[1] for side in sides) - score)
+                assert node.feature in node.tree_features and len(set(node.tree_features)) == 13
+        residuals -= added
+        assert not reaching
+
+
+def test_a_stack_combines_out_of_fold_predictions_and_reloads(spark, odd_data, output):
+    members = {"boosting": FEW_ROUNDS, "forest": replace(SMALL_FOREST, depth=10), "network": Network(max_epochs=8)}
+    result = tree_models.train_stacked_ensemble(spark, odd_data, output, folds=2, **members).toPandas()
+    train, test = result[result.split == "train"], result[result.split == "test"].set_index("row_no")
+    assert test.fold.isna().all() and np.ptp(train.fold.value_counts()) <= 1 and held_out_r2(result) > 0.7
+    assert r_squared(train.actual_log, train.forest_log) < held_out_r2(result, predicted="forest_log") + 0.04
+
+    inputs = result[["boosted_log", "forest_log", "network_log"]].assign(intercept=1)
+    weights = np.linalg.lstsq(inputs.loc[train.index], train.actual_log)[0]
+    assert list(result.predicted_log) == pytest.approx(list(inputs @ weights), abs=1e-7)
+    saved = load_model(spark, latest_run(spark, output).path("model"))
+    again = saved.predict(load(spark, odd_data, "training_videos")).toPandas().set_index("row_no")
+    assert list(again.prediction[test.index]) == pytest.approx(list(test.predicted_log))
+    metrics = read_records(spark, output, "metrics").set_index("model")
+    assert metrics.r2["ensemble"] == pytest.approx(held_out_r2(result))
+
+
 def test_forests_learn_each_target(spark, odd_data, output):
     logged = tree_models.train_forest_model(spark, odd_data, output, forest=SMALL_FOREST)
     assert held_out_r2(logged.toPandas()) > 0.6
@@ -246,7 +256,7 @@ def test_the_best_family_is_saved(spark, odd_data, output):
     ("job", "options"),
     [
         (tuning.tune_boosted_random, {"space": SMALL_SPACE, "candidates": 4}),
-        (tuning.tune_boosted_grid, {"grid": {**SMALL_SPACE, "row_share": (0.9,), "min_gain": (0.001,)}}),
+        (tuning.tune_boosted_grid, {"grid": {**SMALL_SPACE, "row_share": (0.9,), "min_gain": (0.001,), "l1": (0.1,)}}),
     ],
     ids=["random", "grid"],
 )
@@ -281,9 +291,10 @@ def test_a_forest_keeps_every_level_of_a_category_apart(spark):
     assert model.predict(df).where("abs(prediction - y) > 0.5").isEmpty()
 
 
-def test_the_whole_chain_restarts_and_its_model_serves_requests(spark, odd_data, output):
-    with pytest.raises(Exception, match="maxDepth"):
-        end_to_end.raw_to_predictions(spark, odd_data, output, boosting=replace(FEW_ROUNDS, depth=99))
+def test_the_whole_chain_restarts_and_its_model_serves_requests(spark, odd_data, output, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(end_to_end, "fit_boosted", lambda *arguments: 1 / 0)
+        end_to_end.raw_to_predictions(spark, odd_data, output)
     result = end_to_end.raw_to_predictions(spark, {}, output, resume=True, boosting=FEW_ROUNDS).toPandas()
 
     merged = run_sql(engagement_sql.MERGE_VIDEO_METADATA, odd_data).to_pandas()

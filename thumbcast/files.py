@@ -6,20 +6,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its file system's scheme, which means the same on every machine."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return str(system.makeQualified(location))
 
 
@@ -30,13 +31,13 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -44,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def find_file(spark: SparkSession, pattern: str, suffixes: tuple[str, ...]) -> str | None:
     """The name of one file at or under a path or glob that ends in one of ``suffixes``."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     for match in system.globStatus(location) or ():
         listing = system.listFiles(match.getPath(), True)
         while listing.hasNext():
@@ -56,22 +57,22 @@ def find_file(spark: SparkSession, pattern: str, suffixes: tuple[str, ...]) -> s
 
 def total_size(spark: SparkSession, pattern: str) -> int:
     """The bytes of all files at or under a path or glob."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or ())
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
-    system, location = _locate(spark, source)
+    system, location = locate(spark, source)
     if exists(spark, target):
         raise FileExistsError(target)
-    if not system.rename(location, _locate(spark, target)[1]):
+    if not system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(bytearray(content))
@@ -81,7 +82,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)

@@ -40,6 +40,12 @@ class Model(ABC):
         }
         files.write_json(spark, f"{path}/{DESCRIPTION_FILE}", description)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Model":
+        """A model of this kind that :meth:`save` wrote."""
+        description = files.read_json(spark, f"{path}/{DESCRIPTION_FILE}")
+        return cls.restore(spark, path, Preparation(**description["preparation"]), description["parameters"])
+
     @abstractmethod
     def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
         """Write any bulky parameters under ``path`` and return the rest."""

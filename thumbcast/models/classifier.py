@@ -1,118 +1,66 @@
-"""A boosted classifier for any number of classes: one MLlib model per class against the rest."""
+"""A boosted classifier that knows a category with many rare levels by how often each class occurs in them."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from thumbcast.frames import collect_small
-from thumbcast.functions.core import nested_literal
 from thumbcast.models.base import Model
-from thumbcast.models.boosting import Boosting
-from thumbcast.models.partitions import run_concurrently
-from thumbcast.models.trees import Examples, feature_vector
-from thumbcast.operators.class_rates import MAX_CLASSES, ClassRates
+from thumbcast.models.boosting import BoostedModel, Boosting, fit_boosted
+from thumbcast.operators.class_rates import ClassRates
 from thumbcast.operators.preparation import Preparation
-
-PerClass = Mapping[int, GBTClassificationModel]
+from thumbcast.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class TreeClassifier(Model):
-    """Predicts the class with the highest odds from numeric features and the class ``rates`` of one category."""
+    """Predicts the likeliest class from numeric features and the class ``rates`` of one category."""
 
     kind = "classifier"
     rates: ClassRates
-    per_class: PerClass
+    trees: BoostedModel
 
     @property
     def features(self) -> list[str]:
         return [*(name for name in self.preparation.features if name not in self.rates.names), self.rates.column]
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        assembled = self.rates.encode(df).select("*", feature_vector(self.preparation))
-        return with_likeliest_class(assembled, self.per_class, name).drop("features", *self.rates.names)
+        return self.trees.predict(self.rates.encode(df), name).drop(*self.rates.names)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the gain, averaged over the classes."""
+        """Each feature's share of the gain."""
         gains = dict.fromkeys(self.features, 0.0)
-        for model in self.per_class.values():
-            for name, gain in zip(self.preparation.input_names, model.featureImportances.toArray().tolist()):
-                gains[self.rates.column if name in self.rates.names else name] += gain
+        for name, (gain, _) in self.trees.gains().items():
+            gains[self.rates.column if name in self.rates.names else name] += gain
         whole = sum(gains.values()) or 1.0
         return {name: gain / whole for name, gain in gains.items()}
 
     def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
         self.rates.counts.write.parquet(f"{path}/class-counts")
-        run_concurrently(spark, lambda label: self.per_class[label].save(f"{path}/class-{label}"), self.per_class)
+        self.trees.save(spark, f"{path}/trees")
         return {"category": self.rates.column, "class_shares": list(self.rates.overall.items())}
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, preparation: Preparation, parameters: dict[str, Any]) -> Model:
-        shares = dict(parameters["class_shares"])
-        rates = ClassRates(parameters["category"], shares, spark.read.parquet(f"{path}/class-counts"))
-        models = run_concurrently(spark, lambda label: GBTClassificationModel.load(f"{path}/class-{label}"), shares)
-        return cls(preparation, rates, dict(zip(shares, models)))
+        counts = spark.read.parquet(f"{path}/class-counts")
+        rates = ClassRates(parameters["category"], dict(parameters["class_shares"]), counts)
+        return cls(preparation, rates, BoostedModel.load(spark, f"{path}/trees"))
 
 
-def class_examples(
+def with_class_rates(
     train: DataFrame, numeric: Preparation, category: str, label: str, key: str
-) -> tuple[Examples, ClassRates]:
-    """Training examples whose inputs are the ``numeric`` ones and the category's out-of-fold class rates."""
+) -> tuple[DataFrame, Preparation, ClassRates]:
+    """The rows with the category's out-of-fold class rates, the preparation that includes those, and the rates."""
     rates = ClassRates.fit(train, category, label, key)
     preparation = replace(numeric, fills=numeric.fills | dict(zip(rates.names, rates.overall.values())))
-    return Examples.of(rates.encode_out_of_fold(train, key), preparation, label, key), rates
-
-
-def fit_per_class(train: Examples, settings: Boosting) -> PerClass:
-    """For each integer class in the rows, boosted trees with the logistic loss that tell it from the others."""
-    labels = collect_small(train.for_training().select("label").distinct(), "classes", MAX_CLASSES)
-    classes = sorted(int(row["label"]) for row in labels)
-
-    def against_the_rest(label: int) -> GBTClassificationModel:
-        estimator = GBTClassifier(predictionCol="", **settings.estimator_parameters(train.preparation))
-        members = train.rows.withColumn("label", (F.col("label") == label).cast("double"))
-        return estimator.setRawPredictionCol("_margins").setProbabilityCol("").fit(members)
-
-    return dict(zip(classes, run_concurrently(train.rows.sparkSession, against_the_rest, classes)))
-
-
-def with_likeliest_class(rows: DataFrame, per_class: PerClass, name: str) -> DataFrame:
-    """Add the class with the highest odds, the smaller on ties, to rows that have their ``features`` vector."""
-    scored, votes = rows, []
-    for place, (label, model) in enumerate(per_class.items()):
-        scored = model.transform(scored).withColumnRenamed("_margins", f"_margins{place}")
-        votes.append(F.struct(vector_to_array(f"_margins{place}")[0].alias("against"), F.lit(label).alias("label")))
-    return scored.select(*rows.columns, F.array_min(F.array(*votes))["label"].alias(name))
-
-
-def with_class_after(rows: DataFrame, per_class: PerClass, rounds: int, name: str) -> DataFrame:
-    """As ``with_likeliest_class`` for models that end after ``rounds``, from the leaves that each row reaches."""
-    scored, votes = rows, []
-    for place, (label, model) in enumerate(per_class.items()):
-        scored = model.transform(scored, {model.leafCol: f"_leaves{place}"}).drop("_margins")
-        margin = _margin(model, rounds, vector_to_array(f"_leaves{place}"))
-        votes.append(F.struct((-margin).alias("against"), F.lit(label).alias("label")))
-    return scored.select(*rows.columns, F.array_min(F.array(*votes))["label"].alias(name))
-
-
-def _margin(model: GBTClassificationModel, rounds: int, leaves: Column) -> Column:
-    """The weighted sum of the first trees. A model's description lists leaves in the order that numbers them."""
-    trees = zip(model.toDebugString.split("\n  Tree ")[1 : rounds + 1], model.treeWeights)
-    values = [[weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree, weight in trees]
-    values = nested_literal(values, "array<array<double>>")
-    reached = F.transform(F.slice(leaves, 1, rounds), lambda leaf, tree: values[tree][leaf.cast("int")])
-    return F.aggregate(reached, F.lit(0.0), lambda total, value: total + value)
+    return checkpoint(rates.encode_out_of_fold(train, key)), preparation, rates
 
 
 def fit_classifier(
     train: DataFrame, features: Sequence[str], category: str, label: str, key: str, settings: Boosting = Boosting()
 ) -> TreeClassifier:
-    """A boosted classifier of the integer ``label``. Missing numbers take the training rows' medians."""
-    examples, rates = class_examples(train, Preparation.fit(train, features), category, label, key)
-    return TreeClassifier(examples.preparation, rates, fit_per_class(examples, settings))
+    """One softmax booster for all classes of the integer ``label``. Missing numbers take the training rows' medians."""
+    rows, preparation, rates = with_class_rates(train, Preparation.fit(train, features), category, label, key)
+    trees = fit_boosted(rows, preparation, label, key, replace(settings, loss="softmax"))
+    return TreeClassifier(preparation, rates, trees)

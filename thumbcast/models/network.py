@@ -37,6 +37,9 @@ DROPOUT_RANGE = (0.0, 0.5)
 LEARNING_RATE_RANGE = (1e-5, 1e-2)
 BATCH_SIZES = (64, 128, 256, 512)
 
+# One of this many folds of the train rows decides when to stop.
+STOPPING_FOLDS = 10
+
 _WEIGHTS_FILE = "weights.npy"
 
 

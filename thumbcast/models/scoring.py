@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from thumbcast import files
 from thumbcast.models.base import DESCRIPTION_FILE, Model
+from thumbcast.models.boosting import BoostedModel
 from thumbcast.models.classifier import TreeClassifier
 from thumbcast.models.linear import LinearModel
 from thumbcast.models.network import NetworkModel
+from thumbcast.models.stacking import StackedModel
 from thumbcast.models.trees import TreeModel
+from thumbcast.models.words import WordModel
 from thumbcast.operators.cleaning import align_features
-from thumbcast.operators.preparation import Preparation
 
-_MODEL_TYPES = {model_type.kind: model_type for model_type in (LinearModel, TreeModel, TreeClassifier, NetworkModel)}
+_MODEL_TYPES = {
+    model_type.kind: model_type
+    for model_type in (LinearModel, WordModel, TreeModel, BoostedModel, TreeClassifier, NetworkModel, StackedModel)
+}
 
 
 def read_description(spark: SparkSession, path: str) -> dict:
@@ -28,9 +33,7 @@ def read_description(spark: SparkSession, path: str) -> dict:
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Any model written by :meth:`Model.save`."""
-    description = read_description(spark, path)
-    preparation = Preparation(**description["preparation"])
-    return _MODEL_TYPES[description["kind"]].restore(spark, path, preparation, description["parameters"])
+    return _MODEL_TYPES[read_description(spark, path)["kind"]].load(spark, path)
 
 
 def align_to(df: DataFrame, model: Model) -> DataFrame:
@@ -38,9 +41,14 @@ def align_to(df: DataFrame, model: Model) -> DataFrame:
     return align_features(df, model.features, keep=df.columns)
 
 
+def is_classifier(model: Model) -> bool:
+    """Whether the model predicts classes."""
+    return isinstance(model, TreeClassifier) or (isinstance(model, BoostedModel) and bool(model.classes))
+
+
 def score_batch(df: DataFrame, model: Model) -> DataFrame:
     """Add a log-dislike model's ``predicted_log`` and the ``predicted_dislikes`` it stands for."""
-    if isinstance(model, TreeClassifier):
+    if is_classifier(model):
         raise ValueError("a classifier predicts approval classes, not dislikes; use evaluate_saved_classifier")
     predicted = model.predict(align_to(df, model), "predicted_log")
     return predicted.withColumn("predicted_dislikes", F.expm1("predicted_log"))

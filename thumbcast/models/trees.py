@@ -1,16 +1,15 @@
-"""Ensembles of regression trees grown by MLlib: their training rows, the fitted model, and random forests."""
+"""Random forests of regression trees, grown by MLlib."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast.models.base import Model
-from thumbcast.models.partitions import MIN_PARTITIONS, partition_for_training
+from thumbcast.models.partitions import partition_for_training
 from thumbcast.operators.preparation import Preparation
 from thumbcast.workspace import checkpoint
 
@@ -36,54 +35,17 @@ class Forest:
     seed: int = 42
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Prepared rows ``(features, label)``, checkpointed so that any number of fits can read them."""
-
-    preparation: Preparation
-    rows: DataFrame
-    count: int
-
-    @classmethod
-    def of(
-        cls,
-        df: DataFrame,
-        preparation: Preparation,
-        target: str,
-        key: str,
-        partitions: int = MIN_PARTITIONS,
-        keep: Sequence[str] = (),
-    ) -> "Examples":
-        """Assemble the rows of a table whose ``key`` is unique and whose ``target`` is finite."""
-        count = df.count()
-        placed = partition_for_training(df.select(key, target, *keep, *preparation.features), key, count, partitions)
-        rows = placed.select(feature_vector(preparation), F.col(target).cast("double").alias("label"), *keep)
-        return cls(preparation, checkpoint(rows), count)
-
-    @classmethod
-    def median_filled(cls, train: DataFrame, features: Sequence[str], target: str, key: str) -> "Examples":
-        """Training rows with numeric features, whose missing values take these rows' medians."""
-        return cls.of(train, Preparation.fit(train, features), target, key)
-
-    def for_training(self) -> DataFrame:
-        """The rows, which must not be empty."""
-        if not self.count:
-            raise ValueError("there are no training rows")
-        return self.rows
-
-
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A forest or boosted trees, whose output counts in multiples of ``unit``."""
+    """A forest, which predicts the mean of its trees."""
 
     kind = "trees"
-    ensemble: GBTRegressionModel | RandomForestRegressionModel
-    unit: float = 1.0
+    ensemble: RandomForestRegressionModel
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         assembled = df.drop(name).select("*", feature_vector(self.preparation))
         scored = self.ensemble.setPredictionCol("_trees").transform(assembled)
-        return scored.withColumn(name, F.col("_trees") * self.unit).drop("features", "_trees")
+        return scored.withColumnRenamed("_trees", name).drop("features")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the variance reduction, as MLlib measures it."""
@@ -91,14 +53,11 @@ class TreeModel(Model):
 
     def _save_parameters(self, spark: SparkSession, path: str) -> dict[str, Any]:
         self.ensemble.save(f"{path}/{TREES_FOLDER}")
-        boosted, weights = isinstance(self.ensemble, GBTRegressionModel), self.ensemble.treeWeights
-        factor = self.unit if boosted else self.unit / len(weights)
-        return {"boosted": boosted, "unit": self.unit, "tree_weights": [weight * factor for weight in weights]}
+        return {"trees": self.ensemble.getNumTrees}
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, preparation: Preparation, parameters: dict[str, Any]) -> Model:
-        ensemble_type = GBTRegressionModel if parameters["boosted"] else RandomForestRegressionModel
-        return cls(preparation, ensemble_type.load(f"{path}/{TREES_FOLDER}"), parameters["unit"])
+        return cls(preparation, RandomForestRegressionModel.load(f"{path}/{TREES_FOLDER}"))
 
 
 def fit_forest(
@@ -115,8 +74,11 @@ def fit_forest(
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    examples = Examples.of(train, preparation, target, key, _FOREST_PARTITIONS)
-    return TreeModel(preparation, forest.fit(examples.for_training()))
+    if not (count := train.count()):
+        raise ValueError("there are no training rows")
+    placed = partition_for_training(train.select(key, target, *preparation.features), key, count, _FOREST_PARTITIONS)
+    examples = placed.select(feature_vector(preparation), F.col(target).cast("double").alias("label"))
+    return TreeModel(preparation, forest.fit(checkpoint(examples)))
 
 
 def split_candidates(preparation: Preparation) -> int:

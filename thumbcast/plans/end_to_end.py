@@ -9,11 +9,11 @@ from thumbcast.columns import ALL_FEATURES, TARGET
 from thumbcast.frames import spread
 from thumbcast.models.boosting import Boosting, fit_boosted
 from thumbcast.models.scoring import load_model
-from thumbcast.models.trees import Examples
 from thumbcast.operators import engagement
 from thumbcast.operators.cleaning import filter_eligible
 from thumbcast.operators.features import log_features
 from thumbcast.operators.ingestion import distinct_first
+from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.splits import TRAIN, rows_in, split_random
 from thumbcast.plans.engagement import load_profiles, video_sentiment
 from thumbcast.plans.shards import write_genre_dictionary
@@ -55,8 +55,9 @@ def raw_to_predictions(
         return split_random(log_features(merged, ["view_like_ratio"]), "video_id", seed=boosting.seed)
 
     def train(part: Folder) -> None:
-        examples = Examples.median_filled(rows_in(rows, TRAIN), ALL_FEATURES, TARGET, "video_id")
-        fit_boosted(examples, boosting).save(spark, part.path("model"))
+        examples = rows_in(rows, TRAIN)
+        fitted = fit_boosted(examples, Preparation.fit(examples, ALL_FEATURES), TARGET, "video_id", boosting)
+        fitted.save(spark, part.path("model"))
         write_genre_dictionary(part, metadata.select("genre", "genre_id").distinct())
 
     def predict(part: Folder) -> None:

@@ -7,13 +7,16 @@ from statistics import fmean, pstdev
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbcast.columns import ALL_FEATURES, BASE_FEATURES, NUMERIC_COLUMNS, TARGET
+from thumbcast.columns import ALL_FEATURES, BASE_FEATURES, LOG_COUNTERS, NUMERIC_COLUMNS, PUBLIC_COUNTERS, TARGET
 from thumbcast.frames import local_frame
 from thumbcast.functions.statistics import fit_metrics
 from thumbcast.models import importance, linear
+from thumbcast.models.backtest import backtest_retraining
 from thumbcast.models.scoring import align_to, load_model
 from thumbcast.models.search import cross_validate
+from thumbcast.models.words import fit_word_model
 from thumbcast.operators.cleaning import drop_incomplete, tier_features
+from thumbcast.operators.features import log_features
 from thumbcast.operators.preparation import scaling_records
 from thumbcast.operators.splits import (
     SPLIT_80_20,
@@ -38,6 +41,10 @@ from thumbcast.plans.training import (
 from thumbcast.sources.runs import Run
 from thumbcast.sources.tables import Inputs, load
 
+BACKTEST_SCHEMA = """
+    month STRING, month_rows BIGINT, train_rows BIGINT, fresh_rmse DOUBLE, fresh_r2 DOUBLE, deployed_month STRING,
+    deployed_rmse DOUBLE, deployed_r2 DOUBLE, retrain BOOLEAN"""
+
 
 def train_linear_model(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, tier: str = "tier2_tree", seed: int = 42
@@ -96,6 +103,48 @@ def train_screened_ridge(
         return predictions
 
 
+def train_text_model(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, alpha: float = 10.0
+) -> DataFrame:
+    """Fit ridge regression on every word of title and description, the channel and the logged public counters.
+
+    The last fifth of the listed videos with known dislikes are the test rows. Words, channels, fills and coefficients
+    are saved as one model, from which the written predictions come.
+    """
+    texts, keys = ("title", "description"), ("row_index", "video_id")
+    videos = load(spark, inputs, "videos", [*keys, *texts, "channel_id", "dislikes", *PUBLIC_COUNTERS])
+    labelled = log_features(videos.where(F.col("dislikes") >= 0), ["dislikes", *PUBLIC_COUNTERS])
+    rows = split_chronological(labelled, ["row_index"], SPLIT_80_20)
+    with Run(spark, "text-model", output) as run:
+        model = fit_word_model(rows_in(rows, TRAIN), LOG_COUNTERS, texts, "channel_id", TARGET, "row_index", alpha)
+        predictions = write_predictions(run, save_and_reload(run, model), rows, keys)
+        write_metrics(run, predictions)
+        return predictions.drop("predicted_raw")
+
+
+def backtest_monthly_retraining(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    threshold: float = 0.8,
+    alpha: float = 100.0,
+    min_rows: int = 100,
+) -> DataFrame:
+    """Replay the ridge model month by month, retrained monthly or only after its R² has fallen below ``threshold``.
+
+    It writes one row per month of publication with at least ``min_rows`` labelled videos before it, and reports the
+    months that call for retraining.
+    """
+    table = dated(labelled_rows(spark, inputs, ["published_at", *BASE_FEATURES]))
+    rows = table.withColumn("month", F.date_format("published_at", "yyyy-MM")).where(F.isnotnull("month"))
+    options = {"alpha": alpha, "threshold": threshold, "min_rows": min_rows}
+    months = backtest_retraining(rows, BASE_FEATURES, TARGET, "month", **options)
+    with Run(spark, "monthly-backtest", output) as run:
+        run.report(retraining_months=[month["month"] for month in months if month["retrain"]])
+        return run.write("months", local_frame(spark, months, BACKTEST_SCHEMA))
+
+
 def cross_validate_ridge(spark: SparkSession, inputs: Inputs, *, folds: int = 5, alpha: float = 1.0) -> DataFrame:
     """Ridge regression's RMSE on contiguous folds, with fills and scaling learned anew inside each."""
     rows = assign_folds(labelled_rows(spark, inputs, ALL_FEATURES), ROW, folds, shuffle=False)

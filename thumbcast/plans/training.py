@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from thumbcast.columns import TARGET, require_columns, usable_features
 from thumbcast.functions.statistics import fit_metrics
 from thumbcast.models.base import Model
+from thumbcast.models.boosting import BinnedRows, Boosting, Fit, Fitted, boost
 from thumbcast.models.scoring import load_model
-from thumbcast.models.search import Trial, best_trial
-from thumbcast.models.trees import Examples
+from thumbcast.models.search import Fold, Trial, best_trial
 from thumbcast.operators.cleaning import drop_incomplete
 from thumbcast.operators.encoding import quantile_bins
 from thumbcast.operators.evaluation import regression_metrics
@@ -56,10 +56,19 @@ def split_by_decile(rows: DataFrame, column: str, seed: int) -> DataFrame:
     return split_stratified(binned, ROW, "decile", SPLIT_70_15_15, seed, lambda rest: quantile_bins(rest, column))
 
 
-def train_and_validation(rows: DataFrame, preparation: Preparation, target: str = TARGET) -> tuple[Examples, Examples]:
-    """The examples of the first two sets of a split."""
-    train, validation = (Examples.of(rows_in(rows, split), preparation, target, ROW) for split in (TRAIN, VALIDATION))
-    return train, validation
+def validation_fold(rows: DataFrame, preparation: Preparation, target: str = TARGET) -> Fold:
+    """The first two sets of a split, binned by the train rows alone, with the validation rows held out."""
+    both, is_validation = rows_in(rows, TRAIN, VALIDATION), F.col("split") == VALIDATION
+    return Fold(BinnedRows.of(both, preparation, target, ROW, fold=is_validation, unseen_fold=1), 1)
+
+
+def boost_with_validation(
+    rows: DataFrame, preparation: Preparation, settings: Boosting, patience: int | None = None
+) -> Fitted:
+    """Boost on the train rows and score the validation rows after each round; with ``patience``, stop early."""
+    fold = validation_fold(rows, preparation)
+    (fitted,) = boost(fold.rows, [Fit(settings, fold.held_out, patience)])
+    return fitted
 
 
 def screen_features(run: Folder, table: DataFrame, candidates: Sequence[str]) -> list[str]:

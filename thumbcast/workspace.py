@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from pathlib import Path
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from thumbcast import files
@@ -41,6 +42,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Free the cache of an RDD that an iterative job has moved past, and the checkpoint that the job wrote for it."""
+    rdd.unpersist()
+    if folder := rdd.getCheckpointFile():
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
