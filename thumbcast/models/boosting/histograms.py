@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,7 +30,8 @@ class Criterion:
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         gradient, curvature = self._penalised(sums)
-        return sum(gradient * gradient / curvature)
+        scores = np.square(gradient)
+        return reduce(np.add, np.divide(scores, curvature, out=scores))
 
     def worthwhile(self, gain: np.ndarray, score: np.ndarray) -> np.ndarray:
         """Whether nodes with these scores may be split for these gains."""
@@ -95,17 +97,19 @@ class BinSums(NamedTuple):
         return BinSums(self.losses + other.losses, self.totals + other.totals, held, sums)
 
     def best_splits(self, step: Step) -> Splits:
-        cells, totals = _set_bits(self.held), self.totals[:, step.open]
-        lines = cells // BINS
-        slots = lines // (step.allowed.shape[1] - 1)
+        totals, n_inputs, lines = self.totals[:, step.open], step.allowed.shape[1] - 1, self.held.reshape(-1, BINS // 8)
+        lengths = np.bitwise_count(lines.view(np.uint64)).sum(axis=1, dtype=int)
+        ends, used = np.cumsum(lengths), np.flatnonzero(lengths)
         # Each input's bins add up to their node's total. Starting from that total, what remains lies to the right.
-        right, firsts = -self.sums, np.flatnonzero(np.diff(lines, prepend=-1))
-        right[:, firsts] += totals[:, slots[firsts]]
+        right = -self.sums
+        right[:, (ends - lengths)[used]] += totals[:, used // n_inputs]
         np.cumsum(right, axis=1, out=right)
-        best, splits = _best_cells(step, slots, right, totals)
-        splits.input[slots[best]] = lines[best] % (step.allowed.shape[1] - 1)
+        slots, best, splits = _best_cells(step, lengths.reshape(-1, n_inputs).sum(axis=1), right, totals)
+
+        line = np.searchsorted(ends, best, side="right")
+        bins, at = _set_bits(lines[line]) % BINS, best - ends[line] + np.cumsum(lengths[line])
         # Of the bins that none of the node's rows fall in, half go to each side.
-        splits.bin[slots[best]] = (cells[best] + cells[best + 1] - 1) // 2 % BINS
+        splits.input[slots], splits.bin[slots] = line % n_inputs, (bins[at] + bins[at + 1] - 1) // 2
         return splits
 
 
@@ -122,8 +126,9 @@ class LevelSums(NamedTuple):
         return LevelSums(self.totals + other.totals, *_sum_by_level(*both))
 
     def best_splits(self, step: Step) -> Splits:
-        best, splits = _best_cells(step, self.slots, self.sums, self.totals)
-        splits.level[self.slots[best]] = self.levels[best]
+        sizes = np.bincount(self.slots, minlength=len(step.open))
+        slots, best, splits = _best_cells(step, sizes, self.sums, self.totals)
+        splits.level[slots] = self.levels[best]
         return splits
 
 
@@ -180,18 +185,20 @@ def _sum_by_level(slots: np.ndarray, levels: np.ndarray, sums: np.ndarray) -> tu
     return slots, keys[numbers], np.array([np.bincount(places, line, len(cells)) for line in sums], float)
 
 
-def _best_cells(step: Step, slots: np.ndarray, right: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, Splits]:
-    """Among candidates sorted by slot, each node's first best one, and splits that still lack their tests."""
-    left, count = totals.take(slots, axis=1) - right, len(step.open)
-    scores = step.criterion.score(left) + step.criterion.score(right)
-    scores *= np.minimum(left[0], right[0]) >= step.criterion.settings.min_leaf_rows
-    highest, firsts = np.zeros(count), np.flatnonzero(np.diff(slots, prepend=-1))
-    highest[slots[firsts]] = np.maximum.reduceat(scores, firsts)
-    best = np.flatnonzero(scores == np.where(highest > 0, highest, np.nan).take(slots))
-    best = best[np.diff(slots[best], prepend=-1) > 0]
+def _best_cells(step: Step, sizes: np.ndarray, right: np.ndarray, totals: np.ndarray) -> tuple:
+    """Of ``sizes`` candidates per open node: the nodes with a valid one, their first best, and splits without tests."""
+    left, count, starts = np.repeat(totals, sizes, axis=1), len(sizes), np.cumsum(sizes) - sizes
+    left -= right
+    scores = step.criterion.score(left)
+    scores += step.criterion.score(right)
+    scores[np.minimum(left[0], right[0]) < step.criterion.settings.min_leaf_rows] = 0
+    highest = np.zeros(count)
+    highest[sizes > 0] = np.maximum.reduceat(scores, starts[sizes > 0])
+    slots, at_highest = np.flatnonzero(highest), np.flatnonzero(scores == np.repeat(highest, sizes))
+    best = at_highest[np.searchsorted(at_highest, starts[slots])]
     splits = Splits(highest, np.zeros(count, int), np.full(count, BINS), np.zeros(count, int), np.zeros_like(totals))
-    splits.right[:, slots[best]] = right[:, best]
-    return best, splits
+    splits.right[:, slots] = right[:, best]
+    return slots, best, splits
 
 
 def _set_bits(packed: np.ndarray) -> np.ndarray:

@@ -12,11 +12,11 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast.frames import collect_small
-from thumbcast.models.partitions import partition_for_training, run_concurrently
+from thumbcast.models.partitions import MIN_PARTITIONS, partition_for_training, run_concurrently
 from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.quantiles import exact_quantiles
 from thumbcast.workspace import checkpoint, ship_package
@@ -84,8 +84,9 @@ class BinnedRows:
         jobs = (
             partial(_bin_edges, rows.where(~F.col("fold").eqNullSafe(unseen_fold)), len(preparation.input_names)),
             partial(collect_small, figures, "folds"),
+            partial(_start_python_workers, df.sparkSession),
         )
-        edges, described = run_concurrently(df.sparkSession, call, jobs)
+        edges, described, _ = run_concurrently(df.sparkSession, call, jobs)
         folds = {entry.pop("fold"): entry for entry in described}
         if not folds.keys() - {unseen_fold}:
             raise ValueError("there are no training rows")
@@ -111,6 +112,16 @@ def level_key(category: str | None) -> Column:
     return F.xxhash64(F.col(category).cast("string")).bitwiseOR(1) if category else F.lit(0).cast("long")
 
 
+def _start_python_workers(spark: SparkSession) -> None:
+    """Those for Arrow batches and those for RDDs each take seconds to start, which can pass while bins are found."""
+    nothing = spark.range(0, 1, 1, MIN_PARTITIONS).mapInArrow(_pass_on, "id long")
+    nothing.rdd.mapPartitions(_pass_on).count()
+
+
+def _pass_on(items: Iterator) -> Iterator:
+    yield from items
+
+
 def _bin_edges(rows: DataFrame, n_inputs: int) -> np.ndarray:
     """Per input, the numbers just under the midpoints of evenly spaced quantiles, padded with infinity."""
     values = rows.select(F.posexplode_outer("inputs").alias("input", "value"))

@@ -141,6 +141,7 @@ def _run_pass(scored: RDD, steps: Mapping[int, Step], small: bool) -> dict[int,
             reducers = min(width * n_keys, max(scored.getNumPartitions(), scored.context.defaultParallelism))
             sums = sums.map(_widen_group).reduceByKey(lambda first, second: first.merge(second), reducers)
         found = sums.map(lambda entry: _decide(steps, (entry[0][0], entry[1]))).collect()
+        sums.cleanShuffleDependencies()
 
     per_fit = {number: [] for number in steps}
     for (number, _), figures, splits in sorted(found, key=lambda entry: entry[0]):

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbcast.frames import SMALL_TABLE_ROWS, collect_small
+from thumbcast.frames import SMALL_ROW_BYTES, SMALL_TABLE_ROWS, collect_small
 from thumbcast.functions.core import ColumnOrName
 from thumbcast.functions.numbers import whole_division
 from thumbcast.functions.text import NULL_TOKENS, find_all, null_if_in
@@ -30,12 +30,12 @@ class LanguageProfiles:
 
     languages: list[str]
     patterns: DataFrame
-    size: int
+    fits_broadcast: bool
 
     def with_votes(self, df: DataFrame, name: str) -> DataFrame:
         """Add the votes of each row's ``pattern`` as the column ``name``; null for an unseen pattern."""
         patterns = self.patterns.withColumnRenamed("votes", name)
-        if self.size <= SMALL_TABLE_ROWS:
+        if self.fits_broadcast:
             return df.join(F.broadcast(patterns), "pattern", "left")
         return skew_join(df, patterns, "pattern", "left")
 
@@ -54,7 +54,9 @@ def learn_profiles(samples: DataFrame, label: str = "lang", text: str = "text")
     rated = occurrences.groupBy("pattern").agg(F.array(*rates).alias("rates"), sum(rates).alias("total"))
     votes = F.transform("rates", lambda rate: (_FULL_VOTE * rate / F.col("total")).cast("long"))
     patterns = checkpoint(rated.select("pattern", votes.alias("votes")))
-    return LanguageProfiles(list(sizes), patterns, patterns.count())
+    rows, size = patterns.agg(F.count("*"), F.sum(F.octet_length("pattern") + 8 * len(sizes))).first()
+    small = rows <= SMALL_TABLE_ROWS and size <= SMALL_TABLE_ROWS * SMALL_ROW_BYTES
+    return LanguageProfiles(list(sizes), patterns, small)
 
 
 def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles, name: str = "desc_lang") -> DataFrame:
