@@ -86,3 +86,8 @@ def test_a_whole_table_and_an_empty_one(spark, data):
     expected = brute_force(table.vec_id.tolist(), np.stack(table.embedding))
     assert in_any_order(queries.embedding_duplicates(spark, data).collect()) == expected
     assert embedding_groups(embeddings(spark, [])).isEmpty()
+
+
+def test_a_threshold_that_only_all_pairs_could_meet_is_refused():
+    with pytest.raises(ValueError, match="from chance"):
+        design_filters(64, 1_000, 0.05, 0.9999, seed=0)

@@ -20,6 +20,7 @@ PASSES_PER_CODE = 2
 _FEWEST_WORDS, _MOST_WORDS = 256, 4096
 _FILTERS_PER_VECTOR = 16
 _MAX_CODES = 160
+_MOST_CHANCE_MEETINGS = 0.25
 _TRIAL_CODES = 32
 _TRIAL_PAIRS = 512
 
@@ -56,7 +57,8 @@ def design_filters(dimension: int, n_vectors: int, threshold: float, recall: flo
 
     The rotations are random, so that probability is the same for all data and is measured on simulated pairs.
     A code has many more filters than there are vectors, so that few meet by chance; where that is too fine for the
-    dimension or threshold, coarser codes are taken.
+    dimension or threshold, coarser codes are taken. It is an error if only filters would do that most unrelated pairs
+    share too, since that would compare all pairs.
     """
     random = np.random.default_rng([seed, dimension])
     first = unit_rows(random.standard_normal((_TRIAL_PAIRS, dimension)))
@@ -75,9 +77,14 @@ def design_filters(dimension: int, n_vectors: int, threshold: float, recall: flo
         meetings = len(np.unique(filters // words**BLOCKS * _TRIAL_PAIRS + pairs))
         share = meetings / (_TRIAL_CODES * _TRIAL_PAIRS + 1)
         if share and (codes := math.ceil(math.log1p(-recall) / math.log1p(-share))) <= _MAX_CODES:
+            if codes * PASSES_PER_CODE**2 > _MOST_CHANCE_MEETINGS * words**BLOCKS:
+                break
             return replace(trial, codes=codes)
         words //= 2
-    return CapFilters(dimension, words=1, height=-math.inf, codes=1, seed=seed)
+    raise ValueError(
+        f"no filters tell a cosine of {threshold} from chance in {dimension} dimensions with a recall of {recall}; "
+        "raise the threshold or lower the recall"
+    )
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
