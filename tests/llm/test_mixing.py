@@ -1,14 +1,17 @@
 """Mixing: targets by hand, exact quotas, and the distribution of the splitting tree."""
 
+import math
 import random
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, in_any_order, with_clashing_columns, words_of
 from thumbcast.frames import local_frame
 from thumbcast.llm import queries
-from thumbcast.llm.mixing import capped_targets, deal_blocks, mix_sources, source_sizes
+from thumbcast.llm.mixing import capped_targets, deal_blocks, draw_hypergeometric, mix_sources, source_sizes
 
 TARGETS = {"hot": 9_000.4, "small": 5_000, None: 700, "absent": 50}
 
@@ -89,3 +92,34 @@ def test_the_standard_mix_of_odd_documents(spark, odd_docs, no_docs):
     for source, target in {(row.source, row.target) for row in mix}:
         assert sum(row.taken for row in mix if row.source == source) == round(target)
     assert queries.source_mix(spark, {"documents": no_docs}).isEmpty()
+
+
+def test_a_draw_is_as_likely_as_the_subsets_that_give_it():
+    draws, items = np.random.default_rng(0), [0] * 5 + [1] * 3 + [3] * 2
+    subsets = Counter(tuple(np.bincount(chosen, minlength=4)) for chosen in combinations(items, 4))
+    drawn = Counter(tuple(draw_hypergeometric(draws, np.bincount(items), 4)) for _ in range(20_000))
+    assert {kinds: count / 20_000 for kinds, count in drawn.items()} == pytest.approx(
+        {kinds: count / math.comb(10, 4) for kinds, count in subsets.items()}, abs=0.01
+    )
+
+
+@pytest.mark.parametrize("total", [10**4, 8 * 10**8, 10**9, 10**13])
+def test_draws_behave_alike_below_and_above_a_billion_blocks(total):
+    draws, quotas = np.random.default_rng(0), np.array([1, 3, 6]) * (total // 10)
+    drawn = np.array([draw_hypergeometric(draws, quotas, total // 2) for _ in range(2_000)])
+    scores = (drawn - quotas / 2) / np.sqrt(quotas * (1 - quotas / total) / 4)
+    assert (drawn.sum(axis=1) == total // 2).all()
+    assert scores.mean(axis=0) == pytest.approx(0, abs=0.1) and scores.std(axis=0) == pytest.approx(1, abs=0.06)
+
+
+def test_draws_equal_a_plain_walk_through_each_shuffled_source(corpus):
+    ranked = corpus.selectExpr("*", "explode(sequence(0, 9)) AS epoch")
+    ranked, expected = ranked.selectExpr("*", "xxhash64(42, epoch, doc_id, size) AS rank").collect(), []
+    for source, target in TARGETS.items():
+        own, room = [row for row in ranked if row.source == source], round(target)
+        for row in sorted(own, key=lambda row: (row.epoch, row.rank % math.isqrt(len(own) // 10), row.rank)):
+            if room > 0:
+                expected.append((row.doc_id, source, row.epoch, min(row.size, room)))
+            room -= row.size
+    draws = mix_sources(corpus, TARGETS, block_size=100, shard_blocks=8, whole_documents=False)
+    assert in_any_order(draws.drop("shard", "position").collect()) == in_any_order(expected)

@@ -21,8 +21,6 @@ from thumbcast.llm.batches import Batches, map_batches
 
 Source = str | None
 
-# NumPy draws from fewer than a billion items; a larger mix gets larger blocks.
-_MAX_BLOCKS = 900_000_000
 _LEVELS_PER_STAGE = 6
 _NODE = "shard long, n_shards long, firsts array<long>, quotas array<long>"
 
@@ -82,7 +80,6 @@ def mix_sources(
     spark = docs.sparkSession
     quotas = {source: round(targets[source]) for source in sorted(targets, key=_source_order)}
     quotas = {source: quota for source, quota in quotas.items() if quota > 0}
-    block_size = max(block_size, math.ceil(sum(quotas.values()) / _MAX_BLOCKS))
     blocks = [math.ceil(quota / block_size) for quota in quotas.values()]
 
     rows = docs.select(
@@ -122,6 +119,19 @@ def deal_blocks(spark: SparkSession, quotas: list[int], n_shards: int, seed: int
     return ranges.select("source_index", F.explode(slots).alias("slot"), "shard")
 
 
+def draw_hypergeometric(random: np.random.Generator, quotas: np.ndarray, size: int) -> np.ndarray:
+    """How many items of each kind a uniform draw of ``size`` holds. Unlike NumPy's, it takes over a billion items.
+
+    Items join or leave the draw by coin tosses that are expected to close the gap, which so shrinks to its square
+    root. No toss favours an item, so once the size is right, every set of that size is equally likely.
+    """
+    drawn = np.zeros_like(quotas)
+    while gap := size - int(drawn.sum()):
+        pool = quotas - drawn if gap > 0 else drawn
+        drawn = drawn + np.sign(gap) * random.binomial(pool, abs(gap) / pool.sum())
+    return drawn
+
+
 def _source_order(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
@@ -156,9 +166,9 @@ def _streams(rows: DataFrame, quotas: Mapping[Source, int], blocks: list[int], s
 
 
 def _permutation(count: int, seed: list[int]) -> tuple[int, int]:
-    """A random stride and shift with which ``(block * stride + shift) % count`` permutes the blocks."""
+    """A random stride and shift with which ``(block * stride + shift) % count`` permutes the blocks in 64 bits."""
     random = np.random.default_rng(seed)
-    while math.gcd(stride := int(random.integers(1, count + 1)), count) != 1:
+    while math.gcd(stride := int(random.integers(1, min(count, 2**62 // count) + 1)), count) != 1:
         continue
     return stride, int(random.integers(count))
 
@@ -169,7 +179,7 @@ def _split_nodes(batches: Batches, seed: int) -> Batches:
             return [(shard, n_shards, firsts, quotas)]
         half, total = n_shards // 2, int(quotas.sum())
         random = np.random.default_rng([seed, shard, n_shards])
-        left = random.multivariate_hypergeometric(quotas, total * half // n_shards) if total else quotas
+        left = draw_hypergeometric(random, quotas, total * half // n_shards)
         return [
             *split(shard, half, firsts, left, levels - 1),
             *split(shard + half, n_shards - half, firsts + left, quotas - left, levels - 1),
