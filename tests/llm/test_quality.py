@@ -4,14 +4,17 @@ import base64
 import random
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 import zstandard
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, prose, words_of
 from tests.support import physical_plan
+from thumbcast.frames import local_frame
 from thumbcast.llm import queries
 from thumbcast.llm.quality import QualityRules, assess_quality, keep_quality
+from thumbcast.llm.ratio_bands import chunk_bands, text_bands
 
 
 def plain_statistics(doc_id, text):
@@ -121,3 +124,15 @@ def test_bands_follow_the_corpus_but_not_its_copies_and_spare_rare_lengths(spark
     assert sorted(row.doc_id for row in keep_quality(docs).collect()) == list(range(len(clean)))
     assert in_any_order(assess_quality(docs.repartition(7)).collect()) == in_any_order(assess_quality(docs).collect())
     assert keep_quality(docs, QualityRules(spreads=None)).count() == docs.count()
+
+
+@pytest.mark.parametrize("count", [5, 49, 51, 301])
+def test_bands_move_from_the_outer_limits_to_plain_medians_as_texts_are_added(spark, count):
+    sizes, outer = np.random.default_rng(0).integers(470, 530, count), ((1024, 0.2, 0.8),)
+    rows = [(1024, size, [size]) for size in sizes.tolist()]
+    texts = local_frame(spark, rows, "n_bytes LONG, compressed_bytes LONG, compressed_chunks ARRAY<INT>")
+    median = np.median(sizes / 1024)
+    spread, trust = 1.4826 * np.median(abs(sizes / 1024 - median)) * (1 + 1.17 / count**0.5), min(count / 50, 1)
+    expected = trust * (median + spread * np.array([-3.5, 6])) + (1 - trust) * np.array([0.2, 0.8])
+    for bands in (text_bands(texts, outer, (3.5, 6), 50), chunk_bands(texts, 1024, outer, (3.5, 6), 50)):
+        assert [band[1:] for band in bands if band[0] == 1024] == [pytest.approx(tuple(expected), abs=0.01)]

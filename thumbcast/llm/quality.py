@@ -49,8 +49,8 @@ class QualityRules:
     """The limits. ``bands`` are interpolated over the logarithm of the length and stay flat beyond their ends.
 
     At every length that ``min_texts`` texts come near, they are narrowed to ``spreads`` robust standard deviations
-    below and above the corpus's median ratio. There is more room above, because a few names, numbers or keys raise
-    the ratio of sound prose. With ``spreads=None`` the bands apply as given.
+    below and above the corpus's median ratio, and with fewer texts part of the way. There is more room above, because
+    a few names, numbers or keys raise the ratio of sound prose. With ``spreads=None`` the bands apply as given.
     """
 
     min_words: int = 20

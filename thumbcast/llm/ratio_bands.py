@@ -25,7 +25,7 @@ def text_bands(texts: DataFrame, outer: Bands, spreads: tuple[float, float], min
     """Limits for ``compressed_bytes`` over ``n_bytes``, fitted in two bins per doubling of the length.
 
     A bin with fewer than ``min_texts`` texts borrows those of its neighbours. Where these are too few as well, the
-    limits widen to ``outer``.
+    limits widen toward ``outer`` in proportion to the texts that are lacking.
     """
     step = F.round(F.log2("n_bytes") * _STEPS_PER_DOUBLING)
     cells = texts.groupBy(step, F.round(F.col("compressed_bytes") / F.col("n_bytes"), 3)).count()
@@ -35,8 +35,8 @@ def text_bands(texts: DataFrame, outer: Bands, spreads: tuple[float, float], min
     for middle in np.unique(bins):
         for reach in range(_MOST_BINS_BORROWED + 1):
             if counts[near := np.abs(bins - middle) <= reach].sum() >= min_texts:
-                members[_median(steps[near], counts[near])] = near
                 break
+        members[_median(steps[near], counts[near])] = near
     if not members:
         return outer
 
@@ -47,13 +47,14 @@ def text_bands(texts: DataFrame, outer: Bands, spreads: tuple[float, float], min
         # A spread needs more texts than a median, so it always borrows. Deviations fall with the root of the length.
         near = members[place] | (np.abs(bins - place // _STEPS_PER_BIN) <= _MOST_BINS_BORROWED)
         scaled = deviations[near] * np.sqrt(2 ** ((steps[near] - place) / _STEPS_PER_DOUBLING))
-        fitted.append((2 ** (place / _STEPS_PER_DOUBLING), *_limits(median, scaled, counts[near], spreads)))
+        limits, trust = _limits(median, scaled, counts[near], spreads), counts[members[place]].sum() / min_texts
+        fitted.append(_blend(2 ** (place / _STEPS_PER_DOUBLING), limits, outer, trust))
     unseen = [2**power for power in range(33) if not any(0.5 < band[0] / 2**power < 2 for band in fitted)]
     return tuple(sorted([*fitted, *_at_lengths(outer, unseen)]))
 
 
 def chunk_bands(texts: DataFrame, size: int, outer: Bands, spreads: tuple[float, float], min_texts: int) -> Bands:
-    """Limits for ``compressed_chunks`` of ``size`` bytes, or ``outer`` if fewer than ``min_texts`` texts have any.
+    """Limits for ``compressed_chunks`` of ``size`` bytes, widened toward ``outer`` if under ``min_texts`` have any.
 
     The chunks of a text share one weight, so that a huge text cannot set the limits for all.
     """
@@ -61,10 +62,16 @@ def chunk_bands(texts: DataFrame, size: int, outer: Bands, spreads: tuple[float,
     cells = chunks.groupBy("bytes").agg(F.sum(F.ceil(_TEXT_WEIGHT / F.col("n_chunks"))))
     sizes, weights = (column.to_numpy() for column in cells.toArrow().columns)
     ratios, counts = sizes / size, weights / _TEXT_WEIGHT
-    if counts.sum() < min_texts:
+    if not len(counts):
         return outer
     median = _median(ratios, counts)
-    return ((size, *_limits(median, ratios - median, counts, spreads)),)
+    return (_blend(size, _limits(median, ratios - median, counts, spreads), outer, counts.sum() / min_texts),)
+
+
+def _blend(length: float, limits: tuple[float, float], outer: Bands, trust: float) -> tuple[float, float, float]:
+    """The band that lies the share ``trust``, at most 1, of the way from the outer limits to the fitted ones."""
+    ((_, *widest),), share = _at_lengths(outer, [length]), min(float(trust), 1.0)
+    return length, *(share * own + (1 - share) * wide for own, wide in zip(limits, widest))
 
 
 def _limits(median: float, deviations: np.ndarray, counts: np.ndarray, spreads: Sequence[float]) -> tuple[float, float]:
@@ -78,6 +85,6 @@ def _median(values: np.ndarray, counts: np.ndarray) -> float:
     return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
 
 
-def _at_lengths(bands: Bands, lengths: list[int]) -> Bands:
+def _at_lengths(bands: Bands, lengths: list[float]) -> Bands:
     known, *sides = zip(*bands)
     return tuple(zip(lengths, *(np.interp(np.log2(lengths), np.log2(known), side).tolist() for side in sides)))
