@@ -30,6 +30,18 @@ LITERALS = {
     "tool --pass=fake0012 -v": ["fake0012"],
     'password = "fake00@and-more"': ["fake00@and-more"],
     "é😀 $secret_word => 'fake\\'0013'": ["fake\\'0013"],
+    "db:\n  password:\n    fake!0018\n  host: example0.org": ["fake!0018"],
+    "passwords:\r\n- fake0019\r\n- 'fake 0020'\r\nother: plain0021": ["fake0019", "fake 0020"],
+    "tls:\n  private_key: |\n    fake0022\n\n    more0023\n  port: 844300": ["fake0022\n\n    more0023"],
+    "script: |\n  export PWD='made up 24'\n  run plain0025": ["made up 24"],
+    'user, password = "someone26", "fake@0027"': ["fake@0027"],
+    'x = 1\n  pwd, user = ("fake@0028", "someone29")': ["fake@0028"],
+    'passwords = [\n  "fake@0030",\n  "fake@0031",\n]': ["fake@0030", "fake@0031"],
+    'get(url, auth=("me", "fake@0032"))': ["fake@0032"],
+    'password = os.getenv("DB2_PASSWORD", "fake@0033")': ["fake@0033"],
+    'pwd = os.environ.get("DB2_PASSWORD") or "fake@0034"': ["fake@0034"],
+    'users = [{"pwd": "made up 35"}]; link = connect(pwd="made up 36")': ["made up 35", "made up 36"],
+    "The secret:\n  you need 20 years of patience\n": [],
     f'token = "{HEX}"': [],
     'name = "fake0014"; password_file = "/etc/fake0015"; public_key = "fake0016fake0016"': [],
     'pwd = "<your password>"; pwd = "${UNSET}"; pwd = "xxxxxxxx"; pwd = None; pwd = "ab1"': [],
@@ -83,6 +95,7 @@ def test_literals_are_found_by_the_names_they_reach(spark):
 def test_hostile_texts_take_linear_time(spark):
     doubling = 'v0 = "fake0001"\n' + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(20_000)) + "pwd = v20000"
     repeats = ["a=", 'a="', "a:", "<a>", "a.", "-", 'a="""x', "token ", "a=( ", "pwd=x9;", "a=$", "set("]
+    repeats += ["a=[", "a,", "pwd:\n ", "pwd: |\n", "a=get(b,"]
     texts = [doubling, *(f"x={piece * 100_000}" for piece in repeats), "pwd=" + "a.b" * 100_000 + "!9"]
     spans = dict(scan_secrets(documents(spark, enumerate(texts))).collect())
     assert [(span.name, span.start, span.end) for span in spans[0]] == [("pwd", 6, 14)]

@@ -3,6 +3,8 @@
 It reads ``name = value`` with ``=``, ``:``, ``:=`` or ``=>``, quoted keys, subscripts, type annotations, command-line
 options, calls such as ``define("NAME", value)`` and ``setName(value)``, XML elements, and key and value attributes.
 A value is a chain of literals and names; names that were given a constant earlier in the text stand for it.
+A name may also get the items of a list or tuple, its own item of an unpacked one, the default of a look-up such as
+``getenv("NAME", default)``, or the indented lines below a YAML key.
 """
 
 import re
@@ -42,6 +44,13 @@ _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?+(?=[ \t]*+["'$])|\|\|)\s*+|[ \t]++(?
 _INTERPOLATION = re.compile(rf"\$?\{{\{{?+ *+({_NAME}) *+\}}\}}?+|\$([A-Za-z_]\w*+)", re.ASCII)
 _OWNER = re.compile(r"^(?:self|this|cls)\.")
 _MAY_ASSIGN = re.compile(r"[=:(<]")
+_SEQUENCE = re.compile(r"(?:\[|(?P<look_up>(?:\w++\.)*+(?i:getenv|get|env|fetch|getProperty|getOrDefault))?\()\s*+")
+_AFTER_ITEM = re.compile(r"\s*+(?P<comma>,)\s*+|\s*+[)\]]|[ \t\r]*+(?:[;#]|$)", re.MULTILINE)
+_OTHERWISE = re.compile(r"[ \t]*+(?:or\b|\|\||\?\?)[ \t]*+")
+_EARLIER_NAMES = re.compile(rf"[ \t]*+(?:{_NAME}[ \t]*+,[ \t]*+)++", re.ASCII)
+_KEY_MARGIN = re.compile(r"""( *+(?:- ++)?)["']?""")
+_KEY_ALONE = re.compile(r"(?P<block>[|>][+-]?)?[ \t\r]*+\n")
+_INDENTED_LINE = re.compile(r"(?P<margin> *+)(?P<dash>- ++)?(?P<content>[^\r\n]*+)\r?(?:\n|\Z)")
 
 
 class Literal(NamedTuple):
@@ -69,7 +78,7 @@ class _Value:
 
 def name_literal_pairs(text: str, weight: Callable[[str], float]) -> Iterator[Pair]:
     """Each literal that reaches a name of positive ``weight``, once, with the heaviest name that it reaches."""
-    weighted = [(weight(name), name, value) for name, value in _assignments(text)]
+    weighted = [(weight(name), name, value) for name, value in _assignments(text, weight)]
     visited = set()
     for _, name, whole in sorted((entry for entry in weighted if entry[0] > 0), key=lambda entry: -entry[0]):
         pending = [whole]
@@ -80,19 +89,84 @@ def name_literal_pairs(text: str, weight: Callable[[str], float]) -> Iterator[Pa
                 yield from (Pair(name, literal, whole.length) for literal in value.literals)
 
 
-def _assignments(text: str) -> Iterator[tuple[str, _Value]]:
+def _assignments(text: str, weight: Callable[[str], float]) -> Iterator[tuple[str, _Value]]:
     constants: dict[str, _Value] = {}
-    reached = 0
+    reached = previous = below = 0
     for target in _TARGET.finditer(text) if _MAY_ASSIGN.search(text) else ():
+        name, position = target[target.lastgroup], target.end()
+        # What precedes the first target of a line is its margin, or the other names of an unpacking.
+        line = text.rfind("\n", previous, target.start()) + 1
+        lead, previous = text[line : target.start()] if line or not previous else "=", position
         # Inside another value, as in a connection string or a query string, a value ends at the next field.
-        nested = target.start() < reached
-        value, end = _read_field(text, target.end()) if nested else _read_value(text, target.end(), constants)
-        name, reached = target[target.lastgroup], max(reached, end)
-        own = sum(literal.end - literal.start for literal in value.literals)
-        value.length = min(own + sum(constant.length for constant in value.constants), len(text))
-        if not nested:
-            constants[_OWNER.sub("", name)] = value
-        yield name, value
+        if nested := target.start() < reached:
+            value, end = _read_field(text, position)
+            pairs = [(name, value)]
+        elif (alone := _KEY_ALONE.match(text, position)) and (margin := _KEY_MARGIN.fullmatch(lead)):
+            pairs, end = [(name, _Value())], position
+            if weight(name) > 0 and position >= below:
+                values, below = _read_lines_below(text, alone, len(margin[1]), constants)
+                pairs += [(name, value) for value in values]
+        else:
+            names = [*re.findall(_NAME, lead), name] if _EARLIER_NAMES.fullmatch(lead) else [name]
+            pairs, end = _read_assigned(text, position, names, constants)
+        reached = max(reached, end)
+        for name, value in pairs:
+            own = sum(literal.end - literal.start for literal in value.literals)
+            value.length = min(own + sum(constant.length for constant in value.constants), len(text))
+            if not nested:
+                constants[_OWNER.sub("", name)] = value
+            yield name, value
+
+
+def _read_assigned(
+    text: str, position: int, names: list[str], constants: dict[str, _Value]
+) -> tuple[list[tuple[str, _Value]], int]:
+    """Each name with a value that it gets. Unless there are as many items as names, all go to the last name."""
+    opened = _SEQUENCE.match(text, position)
+    if opened or len(names) > 1:
+        items, end = _read_items(text, opened.end() if opened else position, constants)
+        if items and opened and opened["look_up"]:
+            if otherwise := _OTHERWISE.match(text, end):
+                default, end = _read_value(text, otherwise.end(), constants)
+                items.append(default)
+            return [(names[-1], item) for item in items[1:] or [_Value()]], end
+        if len(items) == len(names):
+            return list(zip(names, items)), end
+        if items and opened:
+            return [(names[-1], item) for item in items], end
+    value, end = _read_value(text, position, constants)
+    return [(names[-1], value)], end
+
+
+def _read_items(text: str, position: int, constants: dict[str, _Value]) -> tuple[list[_Value], int]:
+    """Values between commas, up to a closing bracket, the end of the line or anything that is not a plain value."""
+    items, more = [], True
+    while more and not _TARGET.match(text, position):
+        value, end = _read_value(text, position, constants)
+        if end == position or not (after := _AFTER_ITEM.match(text, end)):
+            break
+        items.append(value)
+        position, more = after.end(), after["comma"]
+    return items, position
+
+
+def _read_lines_below(text: str, key: re.Match, margin: int, constants: dict[str, _Value]) -> tuple[list[_Value], int]:
+    """A YAML key's block as one value, or else its scalar or list items, and where they end."""
+    values, spans, position = [], [], key.end()
+    while position < len(text) and (line := _INDENTED_LINE.match(text, position)):
+        start, end = line.start("content"), line.start("content") + len(line["content"].rstrip())
+        if start < end:
+            if len(line["margin"]) + bool(line["dash"] and not key["block"]) <= margin:
+                break
+            if key["block"]:
+                spans.append((line.end("margin"), end))
+            else:
+                value, read_to = _read_value(text, start, constants)
+                if read_to != end or text[end - 1] == ":":
+                    break
+                values.append(value)
+        position = line.end()
+    return [_Value([Literal(spans[0][0], spans[-1][1], quoted=True)])] if spans else values, position
 
 
 def _read_field(text: str, position: int) -> tuple[_Value, int]:

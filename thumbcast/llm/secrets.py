@@ -27,6 +27,7 @@ LITERAL = "literal"
 NAME_WEIGHTS = {
     **dict.fromkeys(("password", "passwd", "passphrase", "secret", "credential", "credentials"), 1.0),
     **dict.fromkeys(("apikey", "accesskey", "privatekey", "signingkey", "encryptionkey", "masterkey"), 1.0),
+    **dict.fromkeys(("passwords", "secrets", "apikeys"), 0.9),
     **dict.fromkeys(("token", "pwd", "authorization", "bearer"), 0.9),
     **dict.fromkeys(("pass", "pw", "auth"), 0.7),
     **dict.fromkeys(("key", "salt"), 0.5),
