@@ -20,7 +20,7 @@ class Tree:
     def __init__(self, number: int, criterion: Criterion, n_inputs: int, has_category: bool):
         draws = np.random.default_rng([criterion.settings.seed % 2**64, number])
         offered = n_inputs + has_category
-        drawn = max(1, math.floor(criterion.settings.column_share * offered + 1e-9))
+        drawn = max(2, math.floor(criterion.settings.column_share * offered + 1e-9))
         self.allowed = np.zeros(n_inputs + 1, bool)
         self.allowed[draws.permutation(offered)[:drawn]] = True
         self.multiplier = draws.bit_generator.random_raw() | 1
@@ -30,33 +30,28 @@ class Tree:
         self.split_nodes: list[np.ndarray] = []
         self._criterion = criterion
 
-    def grow(self, totals: np.ndarray, splits: Splits) -> None:
-        """Add a level, given the sums of the present leaves and the best splits of the open ones."""
-        score = self._criterion.score(totals[:, self.open])
-        chosen = np.flatnonzero(self._criterion.worthwhile(splits.score - score, score))
-        parents, right = self.open[chosen], splits.right[:, chosen]
-        children = self.tests.shape[1] + np.arange(2 * len(chosen))
+    def grow(self, totals: np.ndarray, chosen: np.ndarray, tests: np.ndarray, below: np.ndarray) -> None:
+        """Split the ``chosen`` open leaves by ``tests``, given the sums of all present leaves and of the new ones."""
+        parents, children = self.open[chosen], self.tests.shape[1] + np.arange(below.shape[1])
         self.tests = np.concatenate([self.tests, _leaves(children)], axis=1)
-        self.tests[:, parents] = children[::2], splits.input[chosen], splits.bin[chosen], splits.level[chosen]
+        self.tests[0, parents], self.tests[1:, parents] = children[::2], tests
         self.split_nodes.append(parents)
-
-        sums = np.concatenate([totals, np.repeat(right, 2, axis=1)], axis=1)
-        sums[:, children[::2]] = totals[:, parents] - right
-        self.open = children[sums[0, children] >= 2 * self._criterion.settings.min_leaf_rows]
+        self.open = children[below[0] >= 2 * self._criterion.settings.min_leaf_rows]
+        sums = np.concatenate([totals, below], axis=1)
         if len(self.split_nodes) == self._criterion.settings.depth:
             sums = self._finish(sums)
         self.value = self._criterion.value(sums)
 
     def _finish(self, sums: np.ndarray) -> np.ndarray:
         """Judge all splits by the last pass's sums, and cut off those that no longer earn their place."""
-        left = self.tests[0]
+        left, end = self.tests[0], sums.shape[1]
         for parents in reversed(self.split_nodes):
-            sums[:, parents] = sums[:, left[parents]] + sums[:, left[parents] + 1]
-        score = self._criterion.score(sums)
+            start = end - 2 * len(parents)
+            sums[:, parents], end = sums[:, start:end:2] + sums[:, start + 1 : end : 2], start
+        score, inner = self._criterion.score(sums), left != np.arange(len(left))
         gain = score[left] + score.take(left + 1, mode="clip") - score
-        splits = self._criterion.worthwhile(gain, score) & (left != np.arange(len(left)))
-        kept = np.ones(len(left), bool)
-        for parents in self.split_nodes:
+        splits, kept = self._criterion.worthwhile(gain, score) & inner, np.ones(len(left), bool)
+        for parents in self.split_nodes if (splits != inner).any() else ():
             kept[left[parents]] = kept[left[parents] + 1] = kept[parents] & splits[parents]
 
         places = np.cumsum(kept) - 1
@@ -110,10 +105,16 @@ class Growth:
             self._record(*(losses / self._sizes).tolist())
         if self.done:
             return
-        first_slot = 0
+        whole = totals.take(step.open, axis=1)
+        score = self.criterion.score(whole)
+        chosen = self.criterion.worthwhile(splits.score - score, score)
+        tests = np.array([splits.input, splits.bin, splits.level])[:, chosen]
+        below = np.stack([whole - splits.right, splits.right], axis=2)[:, chosen].reshape(len(totals), -1)
         for tree, root in zip(self._growing, step.trees.roots[step.finished :]):
-            slots = slice(first_slot, first_slot := first_slot + len(tree.open))
-            tree.grow(totals[:, root : root + tree.tests.shape[1]], Splits(*(part[..., slots] for part in splits)))
+            own, chosen = chosen[: len(tree.open)], chosen[len(tree.open) :]
+            count = np.count_nonzero(own)
+            tree.grow(totals[:, root : root + tree.tests.shape[1]], own, tests[:, :count], below[:, : 2 * count])
+            tests, below = tests[:, count:], below[:, 2 * count :]
 
         settings, started = self.fit.settings, len(self.finished) + len(self._growing)
         if started < settings.trees and len(self._growing[-1].split_nodes) == min(settings.stagger, settings.depth):

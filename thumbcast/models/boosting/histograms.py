@@ -1,9 +1,10 @@
 """What a pass learns from the rows: sums per node and bin, which add up over blocks, and the best splits in them."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -79,21 +80,22 @@ class BinSums(NamedTuple):
     """The train and held-out loss after the finished trees, the sums of every growing leaf, and those per bin.
 
     Deep nodes leave most bins empty, so ``sums`` covers only the cells (open node, input, bin) whose bit is ``held``.
+    Its first line, the numbers of rows, travels in the smallest type that holds them.
     """
 
     losses: np.ndarray
     totals: np.ndarray
     held: np.ndarray
-    sums: np.ndarray
+    sums: Sequence[np.ndarray]
 
     def merge(self, other: "BinSums") -> "BinSums":
         held = self.held | other.held
         cells = _set_bits(held)
+        ours, theirs = (np.flatnonzero(np.unpackbits(part.held).view(bool)[cells]) for part in (self, other))
         sums = np.zeros((len(self.sums), len(cells)))
-        for part in (self, other):
-            places = np.flatnonzero(np.unpackbits(part.held).view(bool).take(cells))
-            for line, added in zip(sums, part.sums):
-                line[places] += added
+        for line, own, added in zip(sums, self.sums, other.sums):
+            line[ours] = own.astype(float, copy=False)
+            np.add.at(line, theirs, added.astype(float))
         return BinSums(self.losses + other.losses, self.totals + other.totals, held, sums)
 
     def best_splits(self, step: Step) -> Splits:
@@ -101,7 +103,7 @@ class BinSums(NamedTuple):
         lengths = np.bitwise_count(lines.view(np.uint64)).sum(axis=1, dtype=int)
         ends, used = np.cumsum(lengths), np.flatnonzero(lengths)
         # Each input's bins add up to their node's total. Starting from that total, what remains lies to the right.
-        right = -self.sums
+        right = np.negative(self.sums)
         right[:, (ends - lengths)[used]] += totals[:, used // n_inputs]
         np.cumsum(right, axis=1, out=right)
         slots, best, splits = _best_cells(step, lengths.reshape(-1, n_inputs).sum(axis=1), right, totals)
@@ -167,14 +169,22 @@ def measure(block: Block, scores: np.ndarray, step: Step) -> Iterator[BinSums |
             yield LevelSums(totals[:, step.open], slots[own], levels[own], sums[:, own])
 
 
-def _sum_by_bin(step: Step, slots: np.ndarray, bins: np.ndarray, derivatives: np.ndarray) -> tuple[np.ndarray, ...]:
-    sums, firsts = np.empty((1 + len(derivatives), len(step.open), len(bins), BINS)), slots * BINS
-    for place, own_bins in enumerate(bins):
-        cells = firsts + own_bins
-        for line, weights in zip(sums, (None, *derivatives)):
-            line[:, place] = np.bincount(cells, weights, len(step.open) * BINS).reshape(-1, BINS)
-    held = (sums[0] > 0) & step.allowed[:, :-1, None]
-    return np.packbits(held), sums.reshape(len(sums), -1).take(np.flatnonzero(held), axis=1)
+def _sum_by_bin(step: Step, slots: np.ndarray, bins: np.ndarray, derivatives: np.ndarray) -> tuple:
+    """The ``held`` bits and the ``sums`` of a :class:`BinSums`."""
+    shape, lines = (len(step.open), len(bins), BINS), [np.ones(len(slots)), *derivatives]
+    firsts, sums = slots * (len(bins) * BINS), []
+    # As the two parts of complex numbers, two lines take one scattered addition.
+    for real, imaginary in zip_longest(lines[::2], lines[1::2], fillvalue=0):
+        weights, cells = np.empty(len(slots), complex), np.zeros(math.prod(shape), complex)
+        weights.real, weights.imag = real, imaginary
+        for place, own_bins in enumerate(bins):
+            np.add.at(cells[place * BINS :], firsts + own_bins, weights)
+        if not sums:
+            held = (cells.real > 0).reshape(shape) & step.allowed[:, :-1, None]
+            places = np.flatnonzero(held)
+        found = cells[places]
+        sums += [found.real.copy(), found.imag.copy()]
+    return np.packbits(held), [sums[0].astype(np.min_scalar_type(len(slots))), *sums[1 : len(lines)]]
 
 
 def _sum_by_level(slots: np.ndarray, levels: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:

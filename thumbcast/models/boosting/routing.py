@@ -1,9 +1,13 @@
 """Finding the leaves that rows reach, for many trees at once."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+# All indices are in range, and not checking that halves the time.
+_take = partial(np.ndarray.take, mode="wrap")
+
 
 class Trees(NamedTuple):
     """The nodes of several trees end to end, with a line of values per output.
@@ -27,14 +31,14 @@ class Trees(NamedTuple):
         reached = np.repeat(self.roots[chosen, None], n_rows, axis=1)
         for step in range(depths.max(initial=0)):
             nodes = reached[: np.flatnonzero(depths > step)[-1] + 1]
-            right = inputs.take(starts.take(nodes) + rows) > self.threshold.take(nodes)
+            right = _take(inputs, _take(starts, nodes) + rows) > _take(self.threshold, nodes)
             if self.level is not None:
-                right |= self.level.take(nodes) == level
-            np.add(left.take(nodes), right, out=nodes)
+                right |= _take(self.level, nodes) == level
+            np.add(_take(left, nodes), right, out=nodes)
         return reached
 
     def add_values(self, scores: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """Scores after the trees of ``leaves``. One tree is added at a time, so rounding never depends on batches."""
         for nodes in leaves:
-            scores = scores + self.value.take(nodes, axis=1)
+            scores = scores + _take(self.value, nodes, axis=1)
         return scores

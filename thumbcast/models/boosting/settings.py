@@ -10,7 +10,10 @@ PATIENCE = 50
 
 @dataclass(frozen=True, order=True)
 class Boosting:
-    """Settings of a boosted model. Each tree draws its own share of the rows and of the inputs.
+    """Settings of a boosted model.
+
+    Each tree draws its own share of the rows and of the inputs. The inputs are rounded down, but never below two, since
+    a tree of one input could learn no interaction.
 
     With G the sum of a node's gradients, moved toward 0 by ``l1``, and H the sum of their curvatures, the node's value
     is ``learning_rate * G / (H + l2)`` and its score ``G² / (H + l2)``. For the squared loss, G adds up residuals and H

@@ -84,6 +84,7 @@ def boost(rows: BinnedRows, fits: Sequence[Fit]) -> list[Fitted]:
     """
     if any(fit.patience is not None and fit.held_out not in rows.folds for fit in fits):
         raise ValueError("early stopping needs validation rows")
+    _keep_freed_memory()
     objective = cache(partial(objective_for, rows))
     growths = [Growth(fit, rows, objective(fit.settings.loss, fit.held_out)) for fit in fits]
 
@@ -151,6 +152,7 @@ def _run_pass(scored: RDD, steps: Mapping[int, Step], small: bool) -> dict[int,
 
 def _measure_partition(steps: Mapping[int, Step], partition: int, blocks: Iterable[Scored]) -> Iterator[tuple]:
     _freeze_imported_objects()
+    _keep_freed_memory()
     parts = (
         ((number, place), part)
         for block, scores in blocks
@@ -166,6 +168,12 @@ def _freeze_imported_objects() -> None:
     gc.freeze()
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Once it has freed a large array, glibc stops handing the pages of each pass's temporaries back to the system."""
+    np.empty(30 << 20, np.uint8)
+
+
 def _add_up(parts: Iterable[tuple[tuple, Sums]]) -> dict[tuple, Sums]:
     totals = {}
     for key, part in parts:
