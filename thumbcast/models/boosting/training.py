@@ -7,6 +7,7 @@ scores still lack travel with the job.
 
 import gc
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, partial, reduce
@@ -36,6 +37,10 @@ _FAN_IN = 32
 Scored = tuple[Block, dict[int, np.ndarray]]
 Sums = BinSums | LevelSums
 
+# Groups take turns at their many short NumPy calls. Together they would only fight over the interpreter, and then all
+# wait for their jobs at the same time.
+_turn = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Fitted:
@@ -101,16 +106,21 @@ def _grow_together(rows: BinnedRows, group: Sequence[Growth]) -> None:
     spark, partitions = rows.labels.sparkSession, rows.blocks.getNumPartitions()
     bases = {number: np.array(growth.criterion.objective.base)[:, None] for number, growth in enumerate(group)}
     versions = [rows.blocks.map(lambda block: (block, bases)).persist(StorageLevel.MEMORY_AND_DISK)]
+    steps = {number: growth.step() for number, growth in enumerate(group)}
     try:
-        while live := {number: growth for number, growth in enumerate(group) if not growth.done}:
-            steps = {number: growth.step() for number, growth in live.items()}
-            small = sum(growth.most_bytes(partitions) for growth in live.values()) <= DRIVER_BYTES
-            for number, outcome in _run_pass(versions[-1], steps, small and partitions <= _FAN_IN).items():
-                live[number].advance(steps[number], *outcome)
+        while steps:
+            small = sum(group[number].most_bytes(partitions) for number in steps) <= DRIVER_BYTES
+            outcomes = _run_pass(versions[-1], steps, small and partitions <= _FAN_IN)
+            due = max(step.finished for step in steps.values()) >= _ROUNDS_PER_CHECKPOINT
+            with _turn:
+                for number, outcome in outcomes.items():
+                    group[number].advance(steps[number], *outcome)
+                live = {number: group[number] for number in steps if not group[number].done}
+                trees = {number: growth.take_unstored() for number, growth in live.items() if due}
+                steps = {number: growth.step() for number, growth in live.items()}
             if len(versions) > 1:
                 release_checkpoint(spark, versions.pop(0))
-            if max(step.finished for step in steps.values()) + 1 >= _ROUNDS_PER_CHECKPOINT:
-                trees = {number: growth.take_unstored() for number, growth in live.items() if not growth.done}
+            if trees:
                 versions.append(versions[-1].map(partial(_add_trees, trees)).persist(StorageLevel.MEMORY_AND_DISK))
                 versions[-1].checkpoint()
     finally:
@@ -134,7 +144,9 @@ def _run_pass(scored: RDD, steps: Mapping[int, Step], small: bool) -> dict[int,
     """
     sums = scored.mapPartitionsWithIndex(partial(_measure_partition, steps))
     if small:
-        found = [_decide(steps, entry) for entry in _add_up((key, part) for (key, _), part in sums.collect()).items()]
+        parts = [(key, part) for (key, _), part in sums.collect()]
+        with _turn:
+            found = [_decide(steps, entry) for entry in _add_up(parts).items()]
     else:
         width, n_keys = scored.getNumPartitions(), sum(1 + step.slices for step in steps.values())
         while width > 1:
