@@ -6,6 +6,7 @@ links of irregular groups become rows of id pairs, which a task adds up before t
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 
@@ -25,8 +26,12 @@ from thumbcast.workspace import materialize
 # The most pairs whose counts are broadcast, at 16 bytes each.
 FREQUENT_PAIRS = 1_000_000
 
-_SLICE_BYTES = 1 << 18
-_PENDING_PAIRS = 1 << 20
+# A worker holds two tokenizers, so it remembers fewer words and takes smaller slices than it would with one.
+_CACHED_WORDS = 500_000
+_TEXT_BYTES = 1 << 20
+_ID_BYTES = 1 << 17
+_PENDING_PAIRS = 1 << 19
+
 _COUNTS = "a_id int, b_id int, documents long"
 _FIGURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 
@@ -44,7 +49,7 @@ class Alignment:
         self, docs: DataFrame, a: TokenizerFile, b: PieceModel, *, id_column: str = "doc_id", text_column: str = "text"
     ):
         self.vocabularies = Vocabularies.of(a, b)
-        encode = partial(self.vocabularies.encode, a=a, b=b)
+        encode = partial(_encode, vocabularies=self.vocabularies, a=replace(a, cached_words=_CACHED_WORDS), b=b)
         ids = map_texts(text_column, encode, "struct<a_ids: binary, b_ids: binary>")
         encoded = docs.select(F.col(id_column).alias("doc_id"), ids.alias("ids")).select("doc_id", "ids.*")
         self._encoded = materialize(encoded, "encoded-twice")
@@ -108,9 +113,14 @@ def _least_class(counts: DataFrame, room: int) -> float:
     return min((size for (size, _), pairs in zip(classes, running) if pairs <= room), default=float("inf"))
 
 
+def _encode(texts: pa.Array, vocabularies: Vocabularies, a: TokenizerFile, b: PieceModel) -> pa.StructArray:
+    parts = slices_by_weight(pc.binary_length(texts).to_numpy(), _TEXT_BYTES)
+    return pa.concat_arrays([vocabularies.encode(texts[part], a, b) for part in parts])
+
+
 def _linked_slices(batches: Batches, vocabularies: Vocabularies) -> Iterator[tuple[pa.RecordBatch, Links]]:
     for batch in batches:
-        for rows in slices_by_weight(pc.binary_length(batch["a_ids"]).to_numpy(), _SLICE_BYTES):
+        for rows in slices_by_weight(pc.binary_length(batch["a_ids"]).to_numpy(), _ID_BYTES):
             yield batch[rows], vocabularies.links(batch["a_ids"][rows], batch["b_ids"][rows])
 
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from thumbcast.functions.core import ColumnOrName
 from thumbcast.llm.batches import map_texts, pack_lists
-from thumbcast.llm.word_cache import WordCache, word_keys
+from thumbcast.llm.word_cache import SLOTS, WordCache, word_keys
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -24,10 +24,14 @@ _CALL_BYTES = 2048
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file."""
+    """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file.
+
+    Each Python worker remembers the ids of up to ``cached_words`` words.
+    """
 
     name: str
     definition: str = field(repr=False)
+    cached_words: int = SLOTS
 
     @classmethod
     def read(cls, path: str | None = None) -> Self:
@@ -44,7 +48,7 @@ class TokenizerFile:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids. No special token is added, and one that is spelled out in a text is ordinary text."""
-        return _encoder(self.definition).encode(texts)
+        return _encoder(self.definition, self.cached_words).encode(texts)
 
 
 def token_ids(text: ColumnOrName, tokenizer: TokenizerFile) -> Column:
@@ -63,7 +67,7 @@ class _Encoder:
     Other kinds of tokenizer are given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -74,7 +78,7 @@ class _Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_words = _encodes_words_apart(self._tokenizer)
-        self._cache = WordCache(len(self._token_bytes) - 1)
+        self._cache = WordCache(len(self._token_bytes) - 1, cached_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_words:
@@ -111,8 +115,8 @@ class _Encoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: str, cached_words: int) -> _Encoder:
+    return _Encoder(definition, cached_words)
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:

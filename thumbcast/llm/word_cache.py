@@ -6,6 +6,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from thumbcast.llm.batches import concat_ranges, pack_lists, starts_of, unpack_lists
 
+SLOTS = 1_500_000
+
 _KEY_BYTES = 24
 _MOST_IDS = 11
 
@@ -26,7 +28,7 @@ def word_keys(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordCache:
     """Slots that take about 70 MB by default. A word takes the place of the one in its slot; keys are exact."""
 
-    def __init__(self, largest_id: int, slots: int = 1_500_000):
+    def __init__(self, largest_id: int, slots: int = SLOTS):
         self._keys = np.zeros((slots, len(_MULTIPLIERS)), np.uint64)
         self._counted_ids = np.zeros((slots, 1 + _MOST_IDS), np.min_scalar_type(largest_id))
 
