@@ -1,14 +1,17 @@
 """Models with their default settings reach their accuracy goals on 25,000 training rows.
 
-Those marked ``slow`` take from minutes to an hour each, and run only with ``-m slow``.
+Those marked ``slow`` take minutes each, and run only with ``-m slow``.
 """
 
+import numpy as np
 import pytest
 
 from tests.support import r_squared, read_pandas
+from thumbcast.models.stacking import MEMBERS
 from thumbcast.operators.classification import classification_report
 from thumbcast.operators.features import APPROVAL_CLASSES
 from thumbcast.plans import approval, end_to_end, networks, tree_models, tuning
+from thumbcast.sources.runs import latest_run
 
 
 def slow(job, *values):
@@ -20,10 +23,10 @@ def slow(job, *values):
     [
         (tree_models.train_boosted_model, "log", 0.8),
         (networks.train_network_model, "log", 0.7),
-        slow(tree_models.train_screened_boosted, "log", 0.8),
+        (tree_models.train_screened_boosted, "log", 0.8),
+        (end_to_end.raw_to_predictions, "log", 0.5),
         slow(tree_models.train_forest_model, "log", 0.8),
         slow(tree_models.train_forest_percentage, "log_pct", 0.5),
-        slow(end_to_end.raw_to_predictions, "log", 0.5),
         slow(tuning.train_final_model, "log", 0.8),
     ],
 )
@@ -38,7 +41,6 @@ def test_the_best_candidate_explains_the_test_rows(spark, large_data, job):
     assert job(spark, large_data).where("is_best").first().test_r2 > 0.8
 
 
-@pytest.mark.slow
 def test_early_stopping_halves_the_spread_of_the_target(spark, large_data):
     best = tree_models.train_boosted_early_stopping(spark, large_data).where("is_best").first()
     assert best.validation_rmse < read_pandas(large_data, "training_videos").log_dislikes.std() / 2
@@ -60,3 +62,36 @@ def test_the_standard_classifier_finds_rare_classes_among_other_videos(spark, la
 def test_the_tuned_classifier_finds_rare_classes(spark, large_data):
     test = approval.train_approval_classifier(spark, large_data).where("split = 'test'")
     assert classification_report(test, APPROVAL_CLASSES).where("label = 'macro'").first().f1_score > 0.25
+
+
+def test_exported_trees_explain_their_rows(spark, large_data, output):
+    tree_models.export_boosted_trees(spark, large_data, output)
+    assert latest_run(spark, output).figures["r2"] > 0.88
+
+
+@pytest.mark.slow
+def test_class_probabilities_are_calibrated_and_beat_the_class_shares(spark, large_data):
+    result = approval.estimate_approval_probabilities(spark, large_data).toPandas()
+    train, test = (result[result.split == name] for name in ("train", "test"))
+    shares = train.actual_class.value_counts(normalize=True).sort_index()
+    assert np.abs(train.filter(like="probability").mean().to_numpy() - shares).max() < 0.01
+    assert test.log_loss.iloc[0] < 0.8 * -np.log(test.actual_class.map(shares)).mean()
+
+
+@pytest.mark.slow
+def test_the_stack_is_as_good_as_its_best_member(spark, large_data):
+    test = tree_models.train_stacked_ensemble(spark, large_data).where("split = 'test'").toPandas()
+    best = max(r_squared(test.actual_log, test[f"{name}_log"]) for name in MEMBERS)
+    assert r_squared(test.actual_log, test.predicted_log) > max(0.8, best - 0.01)
+
+
+@pytest.mark.slow
+def test_both_tree_families_explain_the_validation_rows(spark, large_data):
+    families = tree_models.compare_model_families(spark, large_data).toPandas().set_index("model")
+    assert families.validation_r2["forest"] > 0.8
+    assert families.validation_r2["boosted"] > 0.8
+
+
+@pytest.mark.slow
+def test_the_best_network_explains_the_test_rows(spark, large_data):
+    assert networks.tune_network_model(spark, large_data).where("is_best").first().test_r2 > 0.7
