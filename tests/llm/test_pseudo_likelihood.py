@@ -1,20 +1,23 @@
-"""The masked word model: a proper distribution, exact gradients, and held-out scores on a made-up grammar."""
+"""The masked token model: a proper distribution, exact gradients, and held-out scores on a made-up grammar."""
 
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from thumbcast.llm import queries
-from thumbcast.llm.pseudo_likelihood import RARE, LanguageModel, Training, fit_and_score, score_documents
+from thumbcast.llm.open_vocabulary import OpenVocabulary
+from thumbcast.llm.pseudo_likelihood import LanguageModel, Training, fit_and_score, score_documents, word_counts
 from thumbcast.llm.tables import read_table
 from thumbcast.llm.window_network import NetworkShape, WindowNetwork, lay_out
 
 TINY = NetworkShape(radius=2, embedding=4, hidden=5, radices=(4, 3, 2))
-TRAINING = Training(NetworkShape(radices=(16, 4)), steps=2, batch=64)
+TRAINING = Training(steps=2, batch=64)
 
 
 def random_network(change=0):
@@ -34,8 +37,26 @@ def corpus(spark):
 
 
 @pytest.fixture(scope="module")
-def model(corpus):
-    return fit_and_score(corpus, TRAINING)[0]
+def model(corpus, tokenizer):
+    return fit_and_score(corpus, tokenizer, TRAINING)[0]
+
+
+def plain_spelling(vocabulary, words, plain_ids):
+    whole = dict(zip(vocabulary.words.to_pylist(), zip(vocabulary.word_ids)))
+    return [int(token) for word in words for token in whole.get(word) or vocabulary.piece_ids[plain_ids(f" {word}")]]
+
+
+def plain_log_probability(model, neighbours, token):
+    """The network written out for one token, with true exponentials and each prior counted anew."""
+    parts = np.split(model.weights.astype(float), np.cumsum([math.prod(layer) for layer in model.shape.layers])[:-1])
+    embeddings, hidden_weights, bias, output_weights = map(np.reshape, parts, model.shape.layers)
+    hidden = np.maximum(hidden_weights @ embeddings[neighbours].ravel() + bias[:, 0], 0)
+    ids, unit, total = np.arange(model.shape.n_ids), 1, 0.0
+    for logits in np.split(output_weights @ np.append(hidden, 1), np.cumsum(model.shape.radices)[:-1]):
+        digits, own = ids // unit % len(logits), token // unit % len(logits)
+        odds = np.exp(logits) * np.bincount(digits, model.counts[ids] + 1e-3)
+        ids, unit, total = ids[digits == own], unit * len(logits), total + math.log(odds[own] / odds.sum())
+    return total
 
 
 def test_probabilities_of_all_tokens_add_up_to_one():
@@ -98,46 +119,65 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
     assert math.exp(-fluent.unigram_log_likelihood / fluent.n_tokens) == pytest.approx(14, rel=0.02)
 
 
-def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model, output):
+def test_a_score_is_the_sum_over_tokens_masked_one_at_a_time(spark, model, tokenizer, plain_ids, output):
     model.save(spark, output)
-    docs = documents(spark, [(1, "Open3, close3 odd open1.")])
-    (row,) = score_documents(docs, LanguageModel.load(spark, output)).collect()
-    number = {word: place + 2 for place, word in enumerate(model.words.to_pylist())}
-    padded = np.array([0, 0, number["open3"], number["close3"], RARE, number["open1"], 0, 0])
-    network = WindowNetwork(model.shape, model.counts, model.weights)
-    each = [network.log_probabilities(padded[start : start + 5], np.array([2]))[0] for start in range(4)]
-    assert (row.n_tokens, row.n_rare_tokens) == (4, 1) and row.log_likelihood == pytest.approx(sum(each), rel=1e-4)
+    docs = documents(spark, [(1, "Open3, close3 oddlyspelt open1.")])
+    (row,) = score_documents(docs, LanguageModel.load(spark, output, tokenizer)).collect()
+    ids = plain_spelling(model.vocabulary, ["open3", "close3", "oddlyspelt", "open1"], plain_ids)
+    windows = np.lib.stride_tricks.sliding_window_view([0, 0, *ids, 0, 0], 5)
+    each = [plain_log_probability(model, np.delete(window, 2), window[2]) for window in windows]
+    assert (row.n_words, row.n_tokens) == (4, len(ids)) and len(ids) > 4
+    assert row.log_likelihood == pytest.approx(sum(each), rel=1e-3)
+    shares = (model.counts + 1e-3) / (model.counts + 1e-3).sum()
+    assert row.unigram_log_likelihood == pytest.approx(np.log(shares[ids]).sum())
+    with pytest.raises(ValueError, match="was trained with"):
+        LanguageModel.load(spark, output, replace(tokenizer, definition="{}"))
+
+
+def test_words_beyond_the_common_ones_are_spelled_and_counted_in_full(spark, tokenizer, plain_ids):
+    texts = [*(prose(number, 30 + number) for number in range(40)), "长句" * 50 + " " + "x" * 500]
+    counts, docs = Counter(" ".join(texts).split()), documents(spark, [(None, text) for text in texts])
+    fitted, scores = fit_and_score(docs, tokenizer, Training(NetworkShape(radices=(120, 419)), steps=1))
+    assert dict(word_counts(docs).collect()) == counts and len(counts) > 10 * len(fitted.vocabulary.words) > 0
 
+    spelled = [plain_spelling(fitted.vocabulary, text.split(), plain_ids) for text in texts]
+    encoded = fitted.vocabulary.encode(pa.array(texts)).field("ids").to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == spelled
+    assert len({tuple(plain_spelling(fitted.vocabulary, [word], plain_ids)) for word in counts}) == len(counts)
+    assert (fitted.counts == np.bincount(np.concatenate(spelled), minlength=fitted.shape.n_ids)).all()
+    assert sorted(row.n_tokens for row in scores.collect()) == sorted(map(len, spelled))
 
-def test_words_beyond_the_vocabulary_are_as_likely_as_their_counts(spark, output):
-    texts = [prose(number, 30 + number) for number in range(40)]
-    counts, docs = Counter(" ".join(texts).split()), documents(spark, [(None, text) for text in texts])
-    fitted, scores = fit_and_score(docs, Training(TINY, steps=1))
-    fitted.save(spark, output)
-    assert len(counts) > 10 * TINY.n_ids and dict(fitted.word_counts(spark).collect()) == counts
 
-    expected = [sum(math.log(counts[word] / (counts.total() + 1)) for word in text.split()) for text in texts]
-    for scored in (scores, score_documents(docs, LanguageModel.load(spark, output))):
-        assert [row.unigram_log_likelihood for row in scored.orderBy("n_tokens").collect()] == pytest.approx(expected)
+def test_a_network_too_small_for_the_pieces_is_refused(corpus, tokenizer):
+    with pytest.raises(ValueError, match="cannot hold"):
+        OpenVocabulary.of(word_counts(corpus), tokenizer, TINY)
 
 
-def test_the_model_covers_every_word_however_rows_are_stored(corpus, model):
-    assert model.counts[2:].sum() == 200 * 200
-    assert fit_and_score(corpus.repartition(5), TRAINING)[0].weights == pytest.approx(model.weights, abs=1e-5)
+def test_the_model_covers_every_word_however_rows_are_stored(corpus, model, tokenizer):
+    assert model.counts.sum() == 200 * 200
+    assert np.abs(fit_and_score(corpus.repartition(5), tokenizer, TRAINING)[0].weights - model.weights).max() < 1e-5
 
 
 def test_odd_documents_get_a_score_each(spark, odd_docs, no_docs):
     scores = queries.language_model_scores(spark, {"documents": odd_docs}).collect()
     by_id = {row.doc_id: row for row in scores}
     assert len(scores) == len(ODD_DOCUMENTS) and by_id[6].n_tokens == 150_000
-    assert all(by_id[number][1:] == (0, 0, 0, 0, None) for number in (3, 4, 5))
+    assert all(by_id[number][1:] == (0, 0, 0, 0, None, None) for number in (3, 4, 5))
     assert by_id[1].log_likelihood == pytest.approx(by_id[7].log_likelihood)
     assert all(1 < row.perplexity < math.inf for row in scores if row.n_tokens)
     assert queries.language_model_scores(spark, {"documents": no_docs}).isEmpty()
 
 
-def test_context_beats_word_counts_on_held_out_documents(spark, data):
+def test_context_beats_token_counts_and_tells_held_out_documents_from_shuffled_ones(spark, data, tokenizer):
     docs = read_table(spark, data)
-    fitted, _ = fit_and_score(docs.where("crc32(text) % 5 != 0"))
-    scores = score_documents(docs.where("crc32(text) % 5 = 0"), fitted).toPandas()
+    fitted, _ = fit_and_score(docs.where("crc32(text) % 5 != 0"), tokenizer)
+    held_out = docs.where("crc32(text) % 5 = 0")
+    scores = score_documents(held_out, fitted).toPandas().set_index("doc_id").sort_index()
     assert (scores.log_likelihood - scores.unigram_log_likelihood).sum() > 0.1 * scores.n_tokens.sum()
+
+    words = {row.doc_id: row.text.split() for row in held_out.collect()}
+    shuffled = documents(spark, [(key, " ".join(random.Random(0).sample(own, len(own)))) for key, own in words.items()])
+    disordered = score_documents(shuffled, fitted).toPandas().set_index("doc_id").sort_index()
+    told_apart = (scores.log_likelihood > disordered.log_likelihood)[scores.n_words >= 20]
+    # A model that is blind to order gets half right, with a standard error of 0.5 / sqrt(n).
+    assert told_apart.mean() > 0.5 + 5 * 0.5 / math.sqrt(len(told_apart))

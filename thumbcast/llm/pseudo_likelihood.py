@@ -1,14 +1,15 @@
-"""Masked pseudo-likelihood (Salazar et al. 2020): how well a text's words follow from the words around them.
+"""Masked pseudo-likelihood (Salazar et al. 2020): how well a text's tokens follow from the tokens around them.
 
-The vocabulary is counted, and the network trained, on every word of the corpus. Training is data-parallel: the corpus
-is cut into steps, replicas train on their shares of a step from the same weights, and Spark averages the results.
+All words of the corpus are counted. The common ones become tokens and the others are spelled in subword pieces, so the
+network predicts every part of every word, and nothing is scored as merely unknown.
 
-The network has an id for each common word and one for the class of all rarer words. Within that class a word is as
-likely as its corpus count says. The counts of all words stay in a table that grows with the corpus and is joined.
+The network is trained on every token. Training is data-parallel: the corpus is cut into steps, replicas train on their
+shares of a step from the same weights, and Spark averages the results.
 """
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import islice, product
@@ -21,27 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast import files
-from thumbcast.llm.batches import (
-    Batches,
-    map_batches,
-    map_texts,
-    pack_lists,
-    slices_by_weight,
-    starts_of,
-    text_slices,
-    whole_text,
-)
-from thumbcast.llm.window_network import NetworkShape, WindowNetwork, lay_out
-from thumbcast.llm.words import MAX_WORD_LENGTH, look_up, split_words
+from thumbcast.llm.batches import Batches, map_batches, map_texts, slices_by_weight, starts_of, text_slices, whole_text
+from thumbcast.llm.open_vocabulary import OpenVocabulary
+from thumbcast.llm.tokenizer import TokenizerFile
+from thumbcast.llm.window_network import NetworkShape, WindowNetwork, lay_out, token_shares
+from thumbcast.llm.words import split_words
 from thumbcast.workspace import fresh_folder, materialize
 
-# Id 0 marks the ends of a text and id 1 any word outside the vocabulary.
-RARE = 1
-_FIRST_WORD = 2
 _LEAST_REPLICAS = 2
 _SCORING_BYTES = 2 << 20
 _SLICES_PER_COUNT = 20
-_WORD_COUNTS = "word string, n long"
 
 
 @dataclass(frozen=True)
@@ -59,50 +49,56 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vocabulary, the corpus count of each id, the Parquet folder of every word's count, and the network."""
+    """The vocabulary, the corpus count of each id, and the network."""
 
-    words: pa.Array
+    vocabulary: OpenVocabulary
     counts: np.ndarray
-    counts_folder: str
     shape: NetworkShape
     weights: np.ndarray
 
-    def word_counts(self, spark: SparkSession) -> DataFrame:
-        """Every ``word`` of the corpus, in the vocabulary or not, and the number ``n`` of times that it occurs."""
-        return spark.read.schema(_WORD_COUNTS).parquet(self.counts_folder)
-
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new folder."""
-        np.savez(arrays := io.BytesIO(), counts=self.counts, weights=self.weights)
+        """Write the model to a new folder. Of the tokenizer, only the version is written."""
+        vocabulary = self.vocabulary
+        ids = {"word_ids": vocabulary.word_ids, "piece_ids": vocabulary.piece_ids}
+        np.savez(arrays := io.BytesIO(), counts=self.counts, weights=self.weights, **ids)
         files.write_bytes(spark, f"{folder}/arrays.npz", arrays.getvalue())
-        self.word_counts(spark).write.parquet(f"{folder}/word-counts")
-        files.write_json(spark, f"{folder}/model.json", {"shape": asdict(self.shape), "words": self.words.to_pylist()})
+        described = {"shape": asdict(self.shape), "tokenizer": vocabulary.tokenizer.version}
+        files.write_json(spark, f"{folder}/model.json", described | {"words": vocabulary.words.to_pylist()})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model that ``save`` wrote."""
+    def load(cls, spark: SparkSession, folder: str, tokenizer: TokenizerFile) -> Self:
+        """The model that ``save`` wrote, which needs the tokenizer that it was trained with."""
         described = files.read_json(spark, f"{folder}/model.json")
+        if described["tokenizer"] != tokenizer.version:
+            raise ValueError(f"the model was trained with {described['tokenizer']}, not {tokenizer.version}")
         arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/arrays.npz")))
         shape = NetworkShape(**described["shape"] | {"radices": tuple(described["shape"]["radices"])})
         words = pa.array(described["words"], pa.string())
-        return cls(words, arrays["counts"], f"{folder}/word-counts", shape, arrays["weights"])
+        vocabulary = OpenVocabulary(words, arrays["word_ids"], arrays["piece_ids"], tokenizer)
+        return cls(vocabulary, arrays["counts"], shape, arrays["weights"])
 
 
 def fit_and_score(
-    docs: DataFrame, training: Training = Training(), *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    training: Training = Training(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> tuple[LanguageModel, DataFrame]:
     """A model trained on all of ``docs``, and ``score_documents`` of them, from one encoding of the texts.
 
     A document's step and replica follow from its id and words, so the model does not depend on how rows are stored.
     A corpus without words gives an untrained model.
     """
-    spark = docs.sparkSession
-    model = _count_vocabulary(docs.select(whole_text(text_column).alias("text")), training)
-    encoded = _encode(docs, model, id_column, text_column)
+    spark, shape = docs.sparkSession, training.shape
+    vocabulary = OpenVocabulary.of(word_counts(docs, text_column=text_column), tokenizer, shape)
+    encoded = _encode(docs, vocabulary, id_column, text_column)
     encoded = encoded.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id", "ids"))
     encoded = encoded.withColumn("step", F.pmod("draw", F.lit(training.steps)))
     encoded.write.partitionBy("step").parquet(folder := fresh_folder(spark, "encoded-words"))
     encoded = spark.read.schema(encoded.schema).parquet(folder)
+    model = LanguageModel(vocabulary, _count_ids(encoded, shape.n_ids), shape, shape.initial_weights(training.seed))
 
     replicas = max(_LEAST_REPLICAS, math.ceil(model.counts.sum() / training.steps / training.replica_tokens))
     replica = F.pmod(F.xxhash64("draw"), F.lit(replicas)).cast("int").alias("replica")
@@ -110,43 +106,32 @@ def fit_and_score(
     for done, (_, step) in enumerate(schedule):
         share = encoded.where(F.col("step") == step).select(replica, "draw", "ids").repartitionById(replicas, "replica")
         now = replace(training, rate=training.rate * (1 - done / len(schedule)), seed=training.seed + done)
-        model = _train_step(share, model, now)
+        model = replace(model, weights=_train_step(share, model.counts, model.weights, now))
     return model, _score(encoded, model)
 
 
 def score_documents(
     docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Every row's ``doc_id``, ``n_tokens``, ``n_rare_tokens``, ``log_likelihood`` and ``perplexity``.
+    """Every row's ``doc_id``, ``n_words``, ``n_tokens``, ``log_likelihood`` and ``perplexity``.
 
-    ``log_likelihood`` adds up the natural log-probability of every word of the whole text given its neighbours on
-    both sides. Words outside the vocabulary share their id's probability by their corpus counts, and one that the
-    corpus lacks counts once. ``unigram_log_likelihood`` is the same without neighbours, and ``perplexity`` is
-    ``exp(-log_likelihood / n_tokens)``.
+    ``log_likelihood`` adds up the natural log-probability of every token of the whole text given its neighbours on
+    both sides. ``unigram_log_likelihood`` is the same without neighbours, ``perplexity`` is
+    ``exp(-log_likelihood / n_tokens)``, and ``context_gain`` is what the neighbours add per token. The gain is high
+    for fluent text and low for words in no order, whether those words are common or rare.
 
-    A null or empty text has no tokens, likelihoods of 0 and a null perplexity. Repeated rows and null ids get their
-    result like any other, an empty table gives an empty result, and other columns are ignored.
+    A null or empty text has no tokens, likelihoods of 0 and neither perplexity nor gain. A very long one is encoded and
+    scored whole, with temporary arrays of some 20 times its size. Repeated rows and null ids get their result like any
+    other, an empty table gives an empty result, and other columns are ignored.
     """
-    return _score(materialize(_encode(docs, model, id_column, text_column), "encoded-words"), model)
+    return _score(materialize(_encode(docs, model.vocabulary, id_column, text_column), "encoded-words"), model)
 
 
-def _count_vocabulary(texts: DataFrame, training: Training) -> LanguageModel:
-    spark, shape, folder = texts.sparkSession, training.shape, fresh_folder(texts.sparkSession, "word-counts")
+def word_counts(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+    """Every ``word`` of the corpus, and the number ``n`` of times that it occurs."""
+    counts = map_batches(docs.select(whole_text(text_column).alias("text")), _count_words, "word string, count long")
     # Batches arrive counted, so they are shuffled as they are rather than aggregated once more on the way.
-    counts = map_batches(texts, _count_words, "word string, count long").repartition("word")
-    counts.groupBy("word").agg(F.sum("count").alias("n")).write.parquet(folder)
-    counts = spark.read.schema(_WORD_COUNTS).parquet(folder)
-    n_tokens = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.length("word") <= MAX_WORD_LENGTH).orderBy(F.desc("n"), "word")
-    frequent = frequent.limit(shape.n_ids - _FIRST_WORD).withColumn("ending", F.reverse("word")).toArrow()
-    # Words that end alike turn up in like places, so they get ids with the same leading digits.
-    frequent = frequent.sort_by("ending").take(shape.digit_ranks(np.arange(len(frequent)) + _FIRST_WORD))
-
-    by_id = np.zeros(shape.n_ids, np.int64)
-    by_id[_FIRST_WORD : _FIRST_WORD + len(frequent)] = frequent["n"].to_numpy()
-    # One word is added to those seen, so that a model whose vocabulary holds them all still expects new ones.
-    by_id[RARE] = n_tokens - by_id.sum() + 1
-    return LanguageModel(frequent["word"].combine_chunks(), by_id, folder, shape, shape.initial_weights(training.seed))
+    return counts.repartition("word").groupBy("word").agg(F.sum("count").alias("n"))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -156,87 +141,77 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "count"])
 
 
-def _encode(docs: DataFrame, model: LanguageModel, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id``, ``ids`` as a binary of little-endian 16-bit ids, and the ``rare`` words joined by spaces.
+def _encode(docs: DataFrame, vocabulary: OpenVocabulary, id_column: str, text_column: str) -> DataFrame:
+    encoded = map_texts(text_column, vocabulary.encode, "struct<n_words: long, ids: binary>")
+    return docs.select(F.col(id_column).alias("doc_id"), encoded.alias("encoded")).select("doc_id", "encoded.*")
 
-    A ``doc_id`` may be null or repeated, so rows also get a ``row`` number, which holds only once they are stored.
-    """
-    vocabulary = model.words
 
-    def encode(texts: pa.Array) -> pa.StructArray:
-        words, owners = split_words(texts)
-        ids = (look_up(words, vocabulary) + _FIRST_WORD).astype("<u2")
-        bounds = pa.py_buffer(ids.itemsize * np.searchsorted(owners, np.arange(len(texts) + 1)))
-        packed = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, bounds, pa.py_buffer(ids)])
-        rare = pack_lists(np.bincount(owners[ids == RARE], minlength=len(texts)), words.filter(ids == RARE))
-        return pa.StructArray.from_arrays([packed, pc.binary_join(rare, pa.scalar(" ", words.type))], ["ids", "rare"])
+def _decode(encoded: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return pc.binary_length(encoded).to_numpy() // 2, np.frombuffer(b"".join(encoded.to_pylist()), "<u2")
+
 
-    encoded = map_texts(text_column, encode, "struct<ids: binary, rare: string>")
-    rows = docs.select(F.col(id_column).alias("doc_id"), encoded.alias("encoded"))
-    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "encoded.*")
+def _decoded_slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for rows in slices_by_weight(pc.binary_length(batch["ids"]).to_numpy(), _SCORING_BYTES):
+            yield batch[rows], *_decode(batch["ids"][rows])
 
 
-def _decode(encoded: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    return pc.binary_length(encoded).to_numpy() // 2, np.frombuffer(b"".join(encoded.to_pylist()), "<u2")
+def _count_ids(encoded: DataFrame, n_ids: int) -> np.ndarray:
+    def count(batches: Batches) -> Batches:
+        counts = (np.bincount(ids, minlength=n_ids) for *_, ids in _decoded_slices(batches))
+        yield _sparse(sum(counts, np.zeros(n_ids, np.int64)))
+
+    return _vector_sum(map_batches(encoded.select("ids"), count, "place int, value long"), n_ids).astype(np.int64)
 
 
-def _train_step(share: DataFrame, model: LanguageModel, training: Training) -> LanguageModel:
+def _train_step(share: DataFrame, counts: np.ndarray, weights: np.ndarray, training: Training) -> np.ndarray:
+    """The replicas' mean weights. Each sends its number of tokens and, times that number, the changes that it made."""
+
     def train(rows: pa.Table) -> pa.Table:
-        stream, positions = lay_out(*_decode(rows.sort_by("draw")["ids"]), model.shape.radius)
+        stream, positions = lay_out(*_decode(rows.sort_by("draw")["ids"]), training.shape.radius)
         np.random.default_rng([training.seed, rows["replica"][0].as_py()]).shuffle(positions)
-        network = WindowNetwork(model.shape, model.counts, model.weights)
+        network = WindowNetwork(training.shape, counts, weights)
         network.train(stream, positions, training.batch, training.rate)
-        return pa.table({"tokens": [len(positions)], "weights": [network.weights]})
+        return pa.table(_sparse(len(positions) * np.insert(network.weights - weights, 0, 1)))
 
-    trained = share.groupBy("replica").applyInArrow(train, "tokens long, weights array<float>")
-    weights = trained.where("tokens > 0").select("tokens", F.posexplode("weights").alias("place", "weight"))
-    mean = F.sum(F.col("tokens").cast("double") * F.col("weight")) / F.sum("tokens")
-    averaged = weights.groupBy("place").agg(mean.cast("float").alias("weight")).toArrow().sort_by("place")
-    return replace(model, weights=averaged["weight"].to_numpy()) if len(averaged) else model
+    sums = _vector_sum(share.groupBy("replica").applyInArrow(train, "place int, value float"), len(weights) + 1)
+    return (weights + sums[1:] / max(sums[0], 1)).astype(np.float32)
 
 
-def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    figures = "n_tokens long, n_rare_tokens long, log_likelihood double, unigram_log_likelihood double"
-    schema = f"{encoded.select('row', 'doc_id').schema.toDDL()}, {figures}"
-    of_ids = map_batches(encoded.select("row", "doc_id", "ids"), partial(_score_batches, model=model), schema)
-    within_class = F.zeroifnull("log_counts") - F.col("n_rare_tokens") * math.log(model.counts[RARE])
-    return (
-        of_ids.join(_log_counts(encoded, model), "row", "left")
-        .withColumns({name: F.col(name) + within_class for name in ("log_likelihood", "unigram_log_likelihood")})
-        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
-        .drop("row", "log_counts")
-    )
+def _sparse(vector: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(vector).astype(np.int32)
+    return pa.record_batch({"place": places, "value": vector[places]})
 
 
-def _log_counts(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per ``row``, the summed logarithms of its rare words' counts, to which words seen at most once add nothing.
+def _vector_sum(entries: DataFrame, length: int) -> np.ndarray:
+    sums = entries.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), length)
 
-    Words are joined by their 64-bit hashes. None is hot, since every word of the vocabulary is at least as common.
-    """
-    digest = F.xxhash64("word").alias("digest")
-    counts = model.word_counts(encoded.sparkSession).where("n > 1").select(digest, F.log("n").alias("log_count"))
-    uses = encoded.select("row", F.explode(F.split("rare", " ")).alias("word")).select("row", digest)
-    return uses.join(counts, "digest").groupBy("row").agg(F.sum("log_count").alias("log_counts"))
 
+def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    figures = "n_words long, n_tokens long, log_likelihood double, unigram_log_likelihood double"
+    schema = f"{encoded.select('doc_id').schema.toDDL()}, {figures}"
+    score = partial(_score_batches, shape=model.shape, counts=model.counts, weights=model.weights)
+    return map_batches(encoded.select("doc_id", "n_words", "ids"), score, schema).withColumns(
+        {
+            "perplexity": F.exp(-F.try_divide("log_likelihood", "n_tokens")),
+            "context_gain": F.try_divide(F.col("log_likelihood") - F.col("unigram_log_likelihood"), "n_tokens"),
+        }
+    )
 
-def _score_batches(batches: Batches, model: LanguageModel) -> Batches:
-    network = WindowNetwork(model.shape, model.counts, model.weights)
-    unigram = np.log(np.maximum(model.counts, 1) / model.counts.sum())
-    for batch in batches:
-        for rows in slices_by_weight(pc.binary_length(batch["ids"]).to_numpy(), _SCORING_BYTES):
-            lengths, ids = _decode(batch["ids"][rows])
-            per_text = partial(_sum_runs, lengths=lengths)
-            in_context = per_text(network.log_probabilities(*lay_out(lengths, ids, model.shape.radius)))
-            yield pa.record_batch(
-                {
-                    "row": batch["row"][rows],
-                    "doc_id": batch["doc_id"][rows],
-                    "n_tokens": lengths.astype(np.int64),
-                    "n_rare_tokens": per_text(ids == RARE).astype(np.int64),
-                    "log_likelihood": in_context,
-                    "unigram_log_likelihood": per_text(unigram.take(ids)),
-                }
-            )
+
+def _score_batches(batches: Batches, shape: NetworkShape, counts: np.ndarray, weights: np.ndarray) -> Batches:
+    network, unigram = WindowNetwork(shape, counts, weights), np.log(token_shares(counts))
+    for rows, lengths, ids in _decoded_slices(batches):
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "n_words": rows["n_words"],
+                "n_tokens": lengths.astype(np.int64),
+                "log_likelihood": _sum_runs(network.log_probabilities(*lay_out(lengths, ids, shape.radius)), lengths),
+                "unigram_log_likelihood": _sum_runs(unigram.take(ids), lengths),
+            }
+        )
 
 
 def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -101,9 +101,11 @@ def document_quality(spark: SparkSession, inputs: Inputs, *, rules: QualityRules
     return assessed.select(*leading, *(name for name in assessed.columns if name not in leading))
 
 
-def language_model_scores(spark: SparkSession, inputs: Inputs, *, training: Training = Training()) -> DataFrame:
-    """Train a masked word model on the corpus, and give every document's pseudo-log-likelihood and perplexity."""
-    _, scores = fit_and_score(read_table(spark, inputs), training)
+def language_model_scores(
+    spark: SparkSession, inputs: Inputs, *, training: Training = Training(), tokenizer: str | None = None
+) -> DataFrame:
+    """Train a masked token model on the corpus, and give every document's pseudo-log-likelihood and perplexity."""
+    _, scores = fit_and_score(read_table(spark, inputs), TokenizerFile.read(tokenizer), training)
     return scores
 
 

@@ -28,7 +28,7 @@ class NetworkShape:
     radius: int = 2
     embedding: int = 8
     hidden: int = 32
-    radices: tuple[int, ...] = (32, 8, 8, 8)
+    radices: tuple[int, ...] = (4, 32, 8, 8, 8)
 
     def __post_init__(self):
         if min(self.radius, self.embedding, self.hidden) < 1 or not 2 < self.n_ids <= 1 << 16:
@@ -47,9 +47,9 @@ class NetworkShape:
         hidden = [(self.hidden, 2 * self.radius * self.embedding), (self.hidden, 1)]
         return [(self.n_ids, self.embedding), *hidden, (sum(self.radices), self.hidden + 1)]
 
-    def digit_ranks(self, ids: np.ndarray) -> np.ndarray:
-        """The position of each id when they are sorted by their first digit, then their second, and so on."""
-        return np.argsort(np.lexsort(np.unravel_index(ids, self.radices[::-1])))
+    def ids_by_leading_digits(self) -> list[int]:
+        """All ids, sorted by their first digit, then their second, and so on. The boundary comes first."""
+        return np.arange(self.n_ids).reshape(self.radices[::-1]).T.ravel().tolist()
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random embeddings and hidden weights, and zeros for the rest, as one vector."""
@@ -70,19 +70,19 @@ class WindowNetwork:
         parts = np.split(self.weights, list(accumulate(map(math.prod, shape.layers)))[:-1])
         self._embeddings, *self._dense = (part.reshape(layer) for part, layer in zip(parts, shape.layers))
         self._window = np.r_[-shape.radius : 0, 1 : shape.radius + 1][:, None]
-        self._shares = (counts + 1e-3) / (counts + 1e-3).sum()
+        self._shares = token_shares(counts)
         self._digit_rows = [slice(*bounds) for bounds in pairwise([0, *accumulate(shape.radices)])]
 
         ids, known, priors, answers = np.arange(shape.n_ids), 1, [], []
         for radix, rows in zip(shape.radices, self._digit_rows):
             joint = np.bincount(ids % (known * radix), self._shares).reshape(radix, known)
-            priors.append(np.log(joint / joint.sum(axis=0))[:, ids % known])
+            priors.append(np.log(joint / joint.sum(axis=0)).astype(np.float32)[:, ids % known])
             answers.append(rows.start + ids // known % radix)
             known *= radix
         self._answers = np.array(answers, np.uint16)
         self._digit_of_row = np.repeat(np.eye(len(shape.radices), dtype=np.float32), shape.radices, axis=1)
         # The first digit's prior is the same for every token, so it joins the biases.
-        priors = np.vstack(priors).astype(np.float32)
+        priors = np.vstack(priors)
         self._first_prior = np.zeros(shape.layers[-1], np.float32)
         self._first_prior[: shape.radices[0], -1] = priors[: shape.radices[0], 0]
         self._later_priors = np.ascontiguousarray(priors[shape.radices[0] :].T) / _LOGIT_UNIT
@@ -160,6 +160,11 @@ class WindowNetwork:
         return neighbours, inputs, hidden, odds, self._digit_of_row @ odds, answers
 
 
+def token_shares(counts: np.ndarray) -> np.ndarray:
+    """The unigram model, which leaves a little for the ids that the corpus lacks."""
+    return (counts + 1e-3) / (counts + 1e-3).sum()
+
+
 def lay_out(lengths: np.ndarray, ids: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """The stream of texts of the given lengths, and the position in it of each of their ids."""
     positions = np.arange(len(ids)) + np.repeat(np.arange(1, len(lengths) + 1) * radius, lengths)

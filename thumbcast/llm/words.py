@@ -7,9 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-# A longer word never enters a vocabulary, which bounds a vocabulary's bytes by its number of words.
-MAX_WORD_LENGTH = 64
-
 # The seed of Spark's ``xxhash64``, so that a word has the same hash there.
 _HASH_SEED = 42
 
