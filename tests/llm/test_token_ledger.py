@@ -10,7 +10,8 @@ import pytest
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order
 from thumbcast import files
 from thumbcast.frames import local_frame
-from thumbcast.llm import queries
+from thumbcast.llm import queries, token_ledger
+from thumbcast.llm.batches import map_texts
 from thumbcast.llm.token_ledger import TokenLedger
 
 
@@ -64,6 +65,21 @@ def test_the_ledger_follows_a_changing_corpus_under_two_tokenizers(spark, odd_do
     assert queries.token_totals(spark, {"documents": no_docs}, output).isEmpty()
 
 
+def test_only_changed_documents_are_tokenized_again(spark, tokenizer, plain_ids, output, monkeypatch):
+    ledger, rows = TokenLedger(spark, output), [(number, f"text {number}", "en", "web") for number in range(20)]
+    ledger.synchronize(0, documents(spark, [*rows, rows[3], (4, "a namesake", "en", "web")]), tokenizer)
+    revised = [(1, "edited", "en", "web"), (2, "text 2", "en", None), *rows[3:5], (None, None, None, None)]
+
+    def marked_count(text, _):
+        return map_texts(text, lambda texts: [1000] * len(texts), "long")
+
+    monkeypatch.setattr(token_ledger, "token_count", marked_count)
+    assert ledger.synchronize(1, documents(spark, [*revised, *rows[5:]]), tokenizer)
+    expected = [*((row[0], 1000) for row in revised), *((row[0], len(plain_ids(row[1]))) for row in rows[5:])]
+    assert in_any_order(ledger.documents().select("doc_id", "n_tokens").collect()) == in_any_order(expected)
+    assert not ledger.synchronize(1, documents(spark, rows), tokenizer)
+
+
 def test_every_level_of_a_whole_table_adds_up(spark, data, plain_ids):
     docs = pd.read_parquet(f"{data}/documents.parquet")
     docs["n_tokens"] = [len(plain_ids(text)) for text in docs.text]

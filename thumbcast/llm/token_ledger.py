@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from thumbcast import files
 from thumbcast.frames import local_frame
 from thumbcast.llm.tokenizer import TokenizerFile, token_count
+from thumbcast.workspace import materialize
 
 GROUP = ("source", "lang", "tokenizer")
 
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
-_ENTRIES = f"doc_id long, {_TOTALS}"
+_ENTRIES = f"doc_id long, text_hash long, {_TOTALS}"
+_ENTRY_KEY = ("doc_id", "text_hash", *GROUP)
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,15 @@ class _Commit:
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Each document's ``doc_id``, ``source``, ``lang``, ``tokenizer`` version and ``n_tokens`` in its whole text."""
-    version, n_tokens = F.lit(tokenizer.version), token_count("text", tokenizer)
-    return docs.select("doc_id", "source", "lang", version.alias("tokenizer"), n_tokens.alias("n_tokens"))
+    """Each document's ``doc_id``, ``source``, ``lang``, ``tokenizer`` version, ``text_hash`` and ``n_tokens``."""
+    return docs.select(
+        "doc_id",
+        "source",
+        "lang",
+        F.lit(tokenizer.version).alias("tokenizer"),
+        F.xxhash64("text").alias("text_hash"),
+        token_count("text", tokenizer).alias("n_tokens"),
+    )
 
 
 class TokenLedger:
@@ -70,7 +78,7 @@ class TokenLedger:
         changes = self._read(head.totals, _TOTALS).unionByName(self._read([delta], _TOTALS))
         totals, entries = self._write(_net(changes, GROUP), f"{batch}/totals"), [*head.entries, delta]
         if len(entries) > self._fold_every:
-            entries = [self._write(_net(self._read(entries, _ENTRIES), ("doc_id", *GROUP)), f"{batch}/folded")]
+            entries = [self._write(_net(self._read(entries, _ENTRIES), _ENTRY_KEY), f"{batch}/folded")]
 
         draft = f"{self._folder}/{batch}/commit.json"
         files.write_json(self._spark, draft, asdict(_Commit(head.version + 1, batch_id, entries, [totals])))
@@ -79,9 +87,21 @@ class TokenLedger:
         return True
 
     def synchronize(self, batch_id: int, docs: DataFrame, tokenizer: TokenizerFile) -> bool:
-        """Commit the inserts, revisions and deletes that make the ledger describe exactly the corpus ``docs``."""
-        gone = _matching(self.documents(), docs, ["doc_id"], "left_anti")
-        return self.commit(batch_id, count_tokens(docs, tokenizer), gone)
+        """Commit the inserts, revisions and deletes that make the ledger describe exactly the corpus ``docs``.
+
+        Every text is hashed, but only documents that differ from what is stored are tokenized; counts that came
+        without a ``text_hash`` differ. If most do, all are tokenized where they lie, which spares joining the texts.
+        """
+        if 0 <= batch_id < self.next_batch_id():
+            return False
+        stored = self.documents()
+        gone = _matching(stored, docs, ["doc_id"], "left_anti")
+        present = _as_entries(count_tokens(docs, tokenizer).withColumn("n_tokens", F.lit(0)))
+        known = _negated(stored.where(F.col("tokenizer") == tokenizer.version).withColumn("n_tokens", F.lit(0)))
+        changed = _net(present.unionByName(known), _ENTRY_KEY).select("doc_id").distinct()
+        changed = materialize(changed, "changed-documents")
+        revised = docs if 2 * changed.count() > docs.count() else _matching(docs, changed, ["doc_id"])
+        return self.commit(batch_id, count_tokens(revised, tokenizer), gone)
 
     def next_batch_id(self) -> int:
         """The smallest id that is not a replay."""
@@ -100,7 +120,7 @@ class TokenLedger:
 
     def documents(self) -> DataFrame:
         """What is stored for each document."""
-        return _net(self._read(self._head().entries, _ENTRIES), ("doc_id", *GROUP))
+        return _net(self._read(self._head().entries, _ENTRIES), _ENTRY_KEY)
 
     def _head(self) -> _Commit:
         """The newest commit. Versions have no gaps, so it is found by bisection, without listing them."""
@@ -129,17 +149,25 @@ class TokenLedger:
 def _signed_entries(stored: DataFrame, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
     """The new counts, less what is stored for the documents that the batch touches; unchanged ones cancel out."""
     nothing = local_frame(stored.sparkSession, [], _ENTRIES)
-    added = (nothing if counts is None else counts).select(
+    added = _as_entries(nothing if counts is None else counts)
+    deleted = nothing if deleted is None else deleted
+    remaining = _matching(stored, deleted, ["doc_id"], "left_anti")
+    outdated = _matching(stored, deleted, ["doc_id"]).unionByName(_matching(remaining, added, ["doc_id", "tokenizer"]))
+    return _net(added.unionByName(_negated(outdated)), _ENTRY_KEY)
+
+
+def _as_entries(counts: DataFrame) -> DataFrame:
+    return counts.select(
         F.col("doc_id").cast("long"),
+        (F.col("text_hash") if "text_hash" in counts.columns else F.lit(None)).try_cast("long").alias("text_hash"),
         *(F.col(name).cast("string") for name in GROUP),
         F.lit(1).cast("long").alias("n_documents"),
         F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens"),
     )
-    deleted = nothing if deleted is None else deleted
-    remaining = _matching(stored, deleted, ["doc_id"], "left_anti")
-    outdated = _matching(stored, deleted, ["doc_id"]).unionByName(_matching(remaining, added, ["doc_id", "tokenizer"]))
-    retracted = outdated.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")})
-    return _net(added.unionByName(retracted), ("doc_id", *GROUP))
+
+
+def _negated(entries: DataFrame) -> DataFrame:
+    return entries.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")})
 
 
 def _matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
