@@ -156,12 +156,23 @@ def _fetch_records(batches: Batches, folder: str, packed: bool) -> Batches:
             yield pa.record_batch([pa.array(doc_ids, pa.int64()), entries["start"], ids], ["doc_id", "start", "ids"])
 
 
-def _read_entries(store: FileSystem, path: str, entries: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
-    shard, offset, length = (entries[name].to_numpy() for name in ("shard", "offset", "length"))
-    for adjacent in runs_of(shard, offset - starts_of(length)):
+def _read_entries(store: FileSystem, path: str, entries: pa.RecordBatch) -> list[tuple[int | None, np.ndarray]]:
+    """The entries' records in their order. Each shard is opened once and read from front to back."""
+    order = np.lexsort((entries["offset"], entries["shard"]))
+    shard, offset, length = (entries[name].to_numpy()[order] for name in ("shard", "offset", "length"))
+    records = []
+    for own in runs_of(shard):
+        with store.open_input_file(f"{path}/{_shard_name(shard[own.start])}") as source:
+            records += _read_frames(source, offset[own], length[own])
+    if len(records) != len(entries):
+        raise CorruptRecord("the records are not those that the index names")
+    return [records[place] for place in np.argsort(order)]
+
+
+def _read_frames(source: pa.NativeFile, offset: np.ndarray, length: np.ndarray) -> Iterator[tuple]:
+    for adjacent in runs_of(offset - starts_of(length)):
         size = length[adjacent].sum()
-        with store.open_input_file(f"{path}/{_shard_name(shard[adjacent.start])}") as source:
-            content = source.read_at(size, offset[adjacent.start])
+        content = source.read_at(size, offset[adjacent.start])
         if len(content) < size:
             raise CorruptRecord("a shard is cut short")
         yield from decode_frames(content)
