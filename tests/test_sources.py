@@ -19,7 +19,7 @@ from thumbcast.sources.delimited import scan_csv, scan_headerless, scan_shards
 from thumbcast.sources.keyed import KeyedTable
 from thumbcast.sources.runs import Folder, Run, latest_run
 from thumbcast.sources.schemas import schema_of
-from thumbcast.sources.sinks import read_back, write_table
+from thumbcast.sources.sinks import read_back, recover_table, write_table
 from thumbcast.sources.tables import load
 from thumbcast.workspace import shared_folder
 
@@ -264,3 +264,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_replacement_that_dies_between_its_renames_is_completed_by_the_next_append(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "table"), files.rename
+    assert not recover_table(spark, path)
+    write_table(spark.range(3), path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "rename", lambda *given: 1 / 0 if given[-1] == path else rename(*given))
+        write_table(spark.range(5, 7), path, mode="replace")
+    assert not files.exists(spark, path)
+    write_table(spark.range(9, 10), path, mode="append")
+    assert sorted(row.id for row in spark.read.parquet(path).collect()) == [5, 6, 9] and not recover_table(spark, path)

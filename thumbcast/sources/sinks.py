@@ -25,14 +25,17 @@ def write_table(
     """Write a new table, add to one or replace one, with a sub-folder for each value of the ``by`` columns.
 
     A replacement is written beside the table and takes its place only once it is complete, so it may be computed from
-    the table itself, and a failure leaves the table whole. Nothing is deleted: the earlier version stays beside it
-    as ``_<name>.before-<time>``, which Spark's readers pass over.
+    the table itself, and a failure while writing leaves the table whole. Nothing is deleted: the earlier version stays
+    beside it as ``_<name>.before-<time>``, which Spark's readers pass over. The exchange takes two renames; if a job
+    dies between them, :func:`recover_table` or the next append or replacement completes it.
     """
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(_WRITE_OPTIONS)}")
     if mode not in ("create", "append", "replace"):
         raise ValueError(f"unknown mode {mode!r}; choose create, append or replace")
     spark = df.sparkSession
+    if mode != "create":
+        recover_table(spark, path)
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*by)
     if mode != "replace" or not files.exists(spark, path):
         writer.save(path, mode="append" if mode == "append" else "errorifexists")
@@ -44,6 +47,22 @@ def write_table(
     files.rename(spark, draft, path)
 
 
+def recover_table(spark: SparkSession, path: str) -> bool:
+    """Complete a replacement that was stopped after the earlier version had made way, and say whether there was one.
+
+    The earlier version is set aside only for a finished draft, so one that has the same time is safe to put in place.
+    """
+    if files.exists(spark, path):
+        return False
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    names, earlier = files.list_names(spark, parent), f"_{name}.before-"
+    moments = [found.removeprefix(earlier) for found in names if found.startswith(earlier)]
+    if not moments or (draft := f"_{name}.draft-{max(moments)}") not in names:
+        return False
+    files.rename(spark, f"{parent}/{draft}", path)
+    return True
+
+
 def read_back(spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The rows of tables written by :func:`write_table`, without any ``by`` columns."""
     if not paths:
