@@ -74,18 +74,19 @@ class WindowNetwork:
         self._digit_rows = [slice(*bounds) for bounds in pairwise([0, *accumulate(shape.radices)])]
 
         ids, known, priors, answers = np.arange(shape.n_ids), 1, [], []
+        prefixes = ids[: max(shape.n_ids // shape.radices[-1], shape.radices[0])]
         for radix, rows in zip(shape.radices, self._digit_rows):
             joint = np.bincount(ids % (known * radix), self._shares).reshape(radix, known)
-            priors.append(np.log(joint / joint.sum(axis=0)).astype(np.float32)[:, ids % known])
+            priors.append(np.log(joint / joint.sum(axis=0))[:, prefixes % known])
             answers.append(rows.start + ids // known % radix)
             known *= radix
-        self._answers = np.array(answers, np.uint16)
-        self._digit_of_row = np.repeat(np.eye(len(shape.radices), dtype=np.float32), shape.radices, axis=1)
-        # The first digit's prior is the same for every token, so it joins the biases.
-        priors = np.vstack(priors)
-        self._first_prior = np.zeros(shape.layers[-1], np.float32)
-        self._first_prior[: shape.radices[0], -1] = priors[: shape.radices[0], 0]
-        self._later_priors = np.ascontiguousarray(priors[shape.radices[0] :].T) / _LOGIT_UNIT
+        self._answers = np.array(answers, np.uint16).T.copy()
+        # The first digit settles the priors of the first two, so they enter the output layer through its indicators.
+        priors, self._n_early = (np.vstack(priors) / _LOGIT_UNIT).astype(np.float32), sum(shape.radices[:2])
+        self._later_priors = priors[self._n_early :].T.copy()
+        self._early_priors = priors[:, : shape.radices[0]].copy()
+        self._early_priors[self._n_early :] = 0
+        self._first_digits = np.arange(shape.radices[0])[:, None]
 
     def log_probabilities(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The natural log-probability of the token at each position, given its neighbours."""
@@ -149,15 +150,20 @@ class WindowNetwork:
         neighbours = np.ascontiguousarray(stream.take(positions + self._window).T, np.intp)
         targets, count = stream.take(positions).astype(np.intp), len(positions)
         inputs = self._embeddings.take(neighbours, axis=0).reshape(count, -1)
-        hidden = np.empty((len(hidden_bias) + 1, count), np.float32)
+        answers = np.ascontiguousarray(self._answers.take(targets, axis=0).T, np.intp)
+        units = np.empty((len(hidden_bias) + 1 + len(self._first_digits), count), np.float32)
+        hidden = units[: len(hidden_bias) + 1]
         np.matmul(hidden_weights, inputs.T, out=hidden[:-1])
         hidden[:-1] += hidden_bias
         hidden[-1] = 1
-        logits = ((output_weights + self._first_prior) / _LOGIT_UNIT) @ np.maximum(hidden, 0, out=hidden)
-        logits[self._digit_rows[0].stop :] += self._later_priors.take(targets, axis=0).T
+        # Against an array, unlike a number, the maximum is vectorised.
+        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
+        units[len(hidden) :] = answers[0] == self._first_digits
+        logits = np.concatenate([output_weights / _LOGIT_UNIT, self._early_priors], axis=1) @ units
+        logits[self._n_early :] += self._later_priors.take(targets, axis=0, mode="wrap").T
         odds = _exponential(logits)
-        answers = self._answers.take(targets, axis=1).astype(np.intp) * count + np.arange(count)
-        return neighbours, inputs, hidden, odds, self._digit_of_row @ odds, answers
+        totals = np.array([np.add.reduce(odds[rows]) for rows in self._digit_rows])
+        return neighbours, inputs, hidden, odds, totals, answers * count + np.arange(count)
 
 
 def token_shares(counts: np.ndarray) -> np.ndarray:
