@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import in_any_order, smallest_reachable, with_clashing_columns
 from tests.support import session_settings
 from thumbcast.frames import local_frame
-from thumbcast.llm import queries
+from thumbcast.llm import embedding_dedup, queries
 from thumbcast.llm.cap_filters import CapFilters, design_filters, unit_rows
 from thumbcast.llm.embedding_dedup import embedding_groups
 
@@ -70,6 +70,15 @@ def test_planted_pairs_chains_and_crowds_match_brute_force(spark, tile_rows):
     assert in_any_order(result) == brute_force(ids, vectors)
 
 
+def test_a_crowd_of_near_copies_is_not_shuffled_to_each_of_its_filters(spark, monkeypatch):
+    random, made, make_tiles = np.random.default_rng(2), [], embedding_dedup._tiles
+    crowd = at_cosine(np.repeat(unit_rows(random.normal(size=(1, 64))), 1000, axis=0), 0.995, random)
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: made.append(make_tiles(*given)) or made[-1])
+    result = embedding_groups(embeddings(spark, enumerate(crowd.tolist())), tile_rows=250).collect()
+    assert in_any_order(result) == brute_force(list(range(1000)), crowd)
+    assert made[0].count() <= 4 * len(crowd)
+
+
 @pytest.mark.parametrize("element", ["FLOAT", "DOUBLE"])
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark, element):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]

@@ -38,7 +38,8 @@ def embedding_groups(
     That holds at every size, since a larger table gets finer filters and as many more of them as the recall needs.
 
     Equal vectors are compared once. A crowded filter is cut into tiles of about ``tile_rows`` by ``tile_rows``, which
-    return link counts and spanning stars, never pairs. A pair is counted in the first filter that it shares.
+    return link counts and spanning stars, never pairs. A pair is counted in the fullest filter that it shares, so a
+    crowd of near copies that all pass one filter is not sent to its other filters as well.
 
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing, nor do vectors of
     different lengths. Repeated rows link to each other, and each gets a result row. A row with a null id links too,
@@ -84,31 +85,60 @@ def _usable_vector(embeddings: DataFrame, name: str) -> Column:
 
 
 def _tiles(distinct: DataFrame, designs: Mapping[int, CapFilters], tile_rows: int) -> DataFrame:
-    """Each vector once per tile of each filter that it shares, with its ``earlier`` filters, sorted by tile."""
-    vectors = spread_out(distinct.select("vertex", "vector"), "vertex")
-    decoded = map_batches(vectors, partial(_decode, designs=designs), "vertex long, filters array<long>")
-    passed = materialize(decoded, "passed-filters").select("vertex", F.explode("filters").alias("filter"))
-    sizes = passed.groupBy("filter").count().where(F.col("count") > 1)
-    shared = materialize(sizes.select("filter", F.ceil(F.col("count") / tile_rows).alias("strips")), "shared-filters")
-    lists = passed.join(shared, "filter").groupBy("vertex")
-    lists = lists.agg(F.sort_array(F.collect_list(F.struct("filter", "strips"))).alias("shared"))
-
-    members = distinct.join(lists, "vertex").withColumn("filters", F.col("shared.filter"))
-    members = members.select("vertex", "copies", "vector", "filters", F.posexplode("shared").alias("place", "own"))
-    members = members.select(
+    """Each vector once per tile in which it may have a pair to count, with its ``earlier`` filters, sorted by tile."""
+    lists = _shared_filters(distinct, designs)
+    members = distinct.join(lists, "vertex").join(_visits(lists, tile_rows), "vertex")
+    members = members.select("vertex", "copies", "vector", "filters", F.inline("visits")).select(
         "vertex",
         "copies",
         "vector",
         F.slice("filters", 1, F.col("place")).alias("earlier"),
-        "own.filter",
-        F.pmod(F.xxhash64("vertex"), "own.strips").alias("strip"),
-        F.explode(F.sequence(F.lit(0), F.col("own.strips") - 1)).alias("partner"),
+        "filter",
+        "strip",
+        F.explode(F.sequence(F.lit(0), F.col("partners") - 1)).alias("partner"),
     )
     tiles = members.withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
     tile = ["filter", "low", "high"]
     return tiles.drop("partner").repartition(*tile).sortWithinPartitions(*tile)
 
 
+def _shared_filters(distinct: DataFrame, designs: Mapping[int, CapFilters]) -> DataFrame:
+    """Per ``vertex``, the ``filters`` that it passes together with another one, the fullest first."""
+    vectors = spread_out(distinct.select("vertex", "vector"), "vertex")
+    decoded = map_batches(vectors, partial(_decode, designs=designs), "vertex long, filters array<long>")
+    passed = materialize(decoded, "passed-filters").select("vertex", F.explode("filters").alias("filter"))
+    shared = materialize(passed.groupBy("filter").count().where(F.col("count") > 1), "shared-filters")
+    by_size = F.sort_array(F.collect_list(F.struct(-F.col("count"), "filter")))
+    lists = passed.join(shared, "filter").groupBy("vertex").agg(by_size["filter"].alias("filters"))
+    return materialize(lists, "filter-lists")
+
+
+def _visits(lists: DataFrame, tile_rows: int) -> DataFrame:
+    """Per ``vertex``, its ``visits``: a filter, its place in the list, a strip, and how many strips that one meets.
+
+    A vertex's home is its first filter. The largest group in a filter whose common home lies elsewhere is settled: its
+    pairs are counted at home. The others fill the first strips and meet all strips, while the settled meet only those
+    first ones, and stay away if there are none. All of this is decided on ids, before any vector moves.
+    """
+    home = F.col("filters")[0].alias("home")
+    members = lists.select("vertex", home, F.posexplode("filters").alias("place", "filter"))
+    away = F.when(F.col("home") != F.col("filter"), F.struct("count", "home"))
+    groups = members.groupBy("filter", "home").count().groupBy("filter")
+    groups = groups.agg(F.sum("count").alias("size"), F.max(away).alias("settled"))
+    n_settled = F.zeroifnull("settled.count")
+    layouts = groups.where(F.col("size") > n_settled).select(
+        "filter",
+        F.col("settled.home").alias("settled_home"),
+        F.ceil((F.col("size") - n_settled) / tile_rows).alias("open_strips"),
+        F.ceil(n_settled / tile_rows).alias("settled_strips"),
+    )
+    settled, draw, opened = F.col("home") == F.col("settled_home"), F.xxhash64("vertex"), F.col("open_strips")
+    strip = F.when(settled, opened + F.pmod(draw, "settled_strips")).otherwise(F.pmod(draw, opened))
+    partners = F.when(settled, opened).otherwise(opened + F.col("settled_strips"))
+    visit = F.struct("filter", "place", strip.alias("strip"), partners.alias("partners"))
+    return members.join(layouts, "filter").groupBy("vertex").agg(F.collect_list(visit).alias("visits"))
+
+
 def _decode(batches: Batches, designs: Mapping[int, CapFilters]) -> Batches:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
