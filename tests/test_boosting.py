@@ -141,6 +141,14 @@ def test_a_search_shares_its_passes_and_scores_as_separate_fits_would(table, row
         assert trial.fold_losses[fold] == pytest.approx(alone.selectExpr("avg(pow(y - prediction, 2))").first()[0])
 
 
+def test_folds_with_rows_of_their_own_share_the_cores_and_keep_their_candidates_together(spark, rows, passes):
+    count = spark.sparkContext.defaultParallelism // rows.blocks.getNumPartitions() + 1
+    candidates = [replace(SAMPLED, trees=2, l1=l1) for l1 in (0.0, 1.0, 2.0)]
+    trials = search.search(candidates, [search.Fold(replace(rows), 0) for _ in range(count)])
+    assert passes == [len(candidates)] * count * (2 + SAMPLED.depth)
+    assert all(len(set(trial.fold_losses)) == 1 for trial in trials)
+
+
 def test_the_first_trees_of_a_classifier_vote_as_a_shorter_fit_would(table):
     classes, settings = binned(table, "class", fold=F.col("key") % 3), replace(SAMPLED, loss="softmax")
     short, long = boost(classes, [Fit(replace(settings, trees=2), 0), Fit(settings, 0)])

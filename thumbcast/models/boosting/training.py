@@ -81,11 +81,11 @@ def fit_boosted(
     return fitted.model
 
 
-def boost(rows: BinnedRows, fits: Sequence[Fit]) -> list[Fitted]:
+def boost(rows: BinnedRows, fits: Sequence[Fit], core_share: float = 1.0) -> list[Fitted]:
     """Train all the fits, each exactly as if it were alone.
 
     They are dealt into as few groups as the tasks' memory allows, or into more if cores would stand idle, and the
-    fits of a group share their passes.
+    fits of a group share their passes. Calls that run side by side each name their ``core_share`` of the cluster.
     """
     if any(fit.patience is not None and fit.held_out not in rows.folds for fit in fits):
         raise ValueError("early stopping needs validation rows")
@@ -94,7 +94,8 @@ def boost(rows: BinnedRows, fits: Sequence[Fit]) -> list[Fitted]:
     growths = [Growth(fit, rows, objective(fit.settings.loss, fit.held_out)) for fit in fits]
 
     for_memory = math.ceil(sum(growth.most_bytes() for growth in growths) / TASK_BYTES)
-    for_cores = min(rows.blocks.context.defaultParallelism // rows.blocks.getNumPartitions(), CONCURRENT_FITS)
+    cores = core_share * rows.blocks.context.defaultParallelism
+    for_cores = min(math.floor(cores / rows.blocks.getNumPartitions()), CONCURRENT_FITS)
     count = min(max(for_memory, for_cores), len(fits))
     by_cost = sorted(growths, key=lambda growth: (growth.fit.settings.depth, growth.fit.settings.trees))
     groups = [by_cost[start::count] for start in range(count)]
