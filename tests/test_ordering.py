@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, session_settings
 from thumbcast.frames import local_frame
-from thumbcast.operators import splits
+from thumbcast.operators import skew, splits
 from thumbcast.operators.ordering import row_range, sample_n, top_k, with_ordinal, with_running_totals
 from thumbcast.operators.quantiles import exact_quantiles
 from thumbcast.operators.skew import skew_join
@@ -104,6 +104,13 @@ def test_a_key_is_salted_by_the_product_of_its_sides_even_within_one_partition(s
         assert largest_task_share(skew_join(left, right.select("key").distinct(), "key", "left", hot_rows=10)) < 0.35
 
 
+def test_thousands_of_hot_keys_are_all_salted_by_their_own_size(spark):
+    left = spark.range(30_000).selectExpr("id", "if(id < 25000, id % 2500, if(id < 29000, -1, id)) AS key")
+    _, repeated, _ = skew._salt(left, left.select("key").distinct(), "key", hot_rows=10)
+    salts = dict(repeated.groupBy("key").count().collect())
+    assert salts == {-1: 800} | dict.fromkeys(range(2_500), 2) | dict.fromkeys(range(29_000, 30_000), 1)
+
+
 def test_running_totals_of_a_hot_group_span_tasks(spark):
     rows = [(key, [None, "hot", "hot", f"g{key % 7}"][key % 4], key % 5 or None) for key in range(400)]
     df = local_frame(spark, rows, "key INT, name STRING, v BIGINT")

@@ -1,16 +1,12 @@
 """Joins that stay balanced when a few keys, or the null key, hold much of a table."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbcast.columns import quoted
-from thumbcast.frames import broadcast_if_small
+from thumbcast.frames import SMALL_TABLE_ROWS, broadcast_if_small
 
 HOT_KEY_ROWS = 500_000
-MAX_SALTED_KEYS = 1_000
-MAX_SALTS = 4_096
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -39,19 +35,27 @@ def look_up(df: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
 
 
 def _salt(divided: DataFrame, repeated: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Add a salt column to both sides if ``divided`` has hot keys. The sample only shapes the plan, not the result."""
+    """Add a salt column to both sides if ``divided`` has hot keys. The sample only shapes the plan, not the result.
+
+    Each key gets salts in proportion to its own rows. The list is broadcast, so it ends at the size of a small table; a
+    key beyond that holds less than one part in as many of all rows.
+    """
     fingerprint = _fingerprint(divided, key)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = divided.select(fingerprint).sample(fraction, seed=0)
     sizes = sampled.groupBy("_fingerprint").agg((F.count("*") / fraction).alias("rows"))
-    hot = sizes.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).take(MAX_SALTED_KEYS)
-    if not hot:
+    hot = sizes.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).limit(SMALL_TABLE_ROWS)
+    listed = hot.select("_fingerprint", (2 * F.ceil(F.col("rows") / hot_rows)).alias("_salt")).toArrow()
+    if not listed.num_rows:
         return divided, repeated, []
+    counts = F.broadcast(divided.sparkSession.createDataFrame(listed))
+
+    def place(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.select("*", fingerprint).join(counts, "_fingerprint", "left")
+        return sized.withColumn("_salt", salt).drop("_fingerprint")
 
-    is_hot = fingerprint.isin([row["_fingerprint"] for row in hot])
-    salts = F.when(is_hot, min(MAX_SALTS, 2 * math.ceil(hot[0].rows / hot_rows))).otherwise(1)
-    divided = divided.withColumn("_salt", _one_salt(divided, salts))
-    return divided, repeated.withColumn("_salt", _every_salt(salts)), ["_salt"]
+    salts = F.coalesce("_salt", F.lit(1))
+    return place(divided, _one_salt(divided, salts)), place(repeated, _every_salt(salts)), ["_salt"]
 
 
 def _tile(left: DataFrame, right: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
