@@ -12,7 +12,7 @@ import zstandard
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, prose, words_of
 from tests.support import physical_plan
 from thumbcast.frames import local_frame
-from thumbcast.llm import queries
+from thumbcast.llm import quality, queries
 from thumbcast.llm.quality import QualityRules, assess_quality, keep_quality
 from thumbcast.llm.ratio_bands import chunk_bands, text_bands
 
@@ -62,6 +62,12 @@ def test_odd_documents_are_measured_and_keep_their_columns(spark, odd_docs, no_d
     assert keep_quality(no_docs).isEmpty()
 
 
+def test_repeats_are_counted_exactly_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(quality, "xxh3_64_intdigest", lambda word: 1)
+    for text in (prose(1, 7), prose(1, 8), prose(1, 200), f"{prose(1, 9)} {prose(2, 40)} {prose(1, 9)}"):
+        assert quality._word_statistics(text.encode())[:5] == plain_statistics(0, text)[1:6]
+
+
 def test_each_band_gives_its_reason(spark):
     texts = {
         None: prose(1, 2000),

@@ -42,6 +42,7 @@ PROSE_BANDS = (
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes", "compressed_bytes")
 _MEASURES = f"struct<{', '.join(f'{name}: long' for name in _COUNTS)}, compressed_chunks: array<int>, sketch: long>"
 _WHITE_SPACE_AND_CONTINUATIONS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
+_PLACE_WEIGHTS = np.array([xxh3_64_intdigest(bytes([place])) | 1 for place in range(WINDOW_WORDS)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,8 @@ def assess_quality(
     counting once. A verdict thus depends on the rest of ``docs``, most of which is taken to be sound.
 
     Null and empty texts have counts of 0, no ratio, and too few words. Repeated rows and null ids get their result
-    like any other, an empty table gives an empty result, and other columns are ignored.
+    like any other, an empty table gives an empty result, and other columns are ignored. A worker holds the words of one
+    text at a time, at about 70 bytes each.
     """
     measured = materialize(_measurements(docs, F.col(id_column), text_column, rules), "quality-measures")
     return _judge(measured, rules, *_fit_bands(measured, rules))
@@ -175,17 +177,12 @@ def _interpolate(length: Column, bands: Bands) -> tuple[Column, Column]:
 
 def _measure(text: ColumnOrName, rules: QualityRules) -> Column:
     def measure(texts: pa.Array) -> list[tuple]:
-        shrink = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
-        return [
-            (
-                *_word_statistics(content),
-                len(content),
-                len(shrink(content)),
-                [len(shrink(chunk)) for chunk in _chunks(content, rules.chunk_bytes)],
-                _sketch(content),
-            )
-            for content in texts.cast(pa.large_binary()).to_pylist()
-        ]
+        shrink, rows = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress, []
+        for content in texts.cast(pa.large_binary()).to_pylist():
+            *counts, sketch = _word_statistics(content)
+            chunks = [len(shrink(chunk)) for chunk in _chunks(content, rules.chunk_bytes)]
+            rows.append((*counts, len(content), len(shrink(content)), chunks, sketch))
+        return rows
 
     return map_texts(text, measure, _MEASURES)
 
@@ -197,33 +194,36 @@ def _chunks(content: bytes, size: int) -> list[memoryview]:
 
 
 def _word_statistics(content: bytes) -> tuple[int, ...]:
+    """The five counts, and a sketch that copies and most near copies share: the least hash of any window of words."""
     words = content.split()
-    lines = [line for line in content.split(b"\n") if line.strip()]
+    lines, hashes = [line for line in content.split(b"\n") if line.strip()], _window_hashes(words)
     return (
         len(words),
         len(content.translate(None, _WHITE_SPACE_AND_CONTINUATIONS)),
         len(content) - len(content.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
-        _repeated_words(words),
+        _repeated_words(words, hashes),
+        int(hashes.min()) >> 1 if len(hashes) else 0,
     )
 
 
-def _sketch(content: bytes) -> int:
-    """The least hash of any window of words, which a text shares with its copies and most of its near copies."""
-    words = content.split()
-    windows = zip(*(islice(words, skip, None) for skip in range(WINDOW_WORDS)))
-    return min(map(xxh3_64_intdigest, map(b" ".join, windows)), default=0) >> 1
+def _window_hashes(words: list[bytes]) -> np.ndarray:
+    """Each word is hashed once, and a window's hash weighs those of its words by their place."""
+    if len(words) < WINDOW_WORDS:
+        return np.empty(0, np.uint64)
+    return np.correlate(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), _PLACE_WEIGHTS)
 
 
-def _repeated_words(words: list[bytes]) -> int:
+def _repeated_words(words: list[bytes], hashes: np.ndarray) -> int:
     """Only windows whose hashes collide are compared word by word, so a long text never holds all its windows."""
 
     def windows() -> Iterator[tuple[bytes, ...]]:
         return zip(*(islice(words, skip, None) for skip in range(WINDOW_WORDS)))
 
-    _, kinds, counts = np.unique(np.fromiter(map(hash, windows()), np.int64), return_inverse=True, return_counts=True)
-    if not (suspect := counts[kinds] > 1).any():
+    ordered = np.sort(hashes)
+    if not len(colliding := ordered[1:][ordered[1:] == ordered[:-1]]):
         return 0
+    suspect = np.isin(hashes, colliding)
     seen = Counter(compress(windows(), suspect))
     starts = np.flatnonzero(suspect)[[seen[window] > 1 for window in compress(windows(), suspect)]]
     return int(np.minimum(np.diff(starts, prepend=-WINDOW_WORDS), WINDOW_WORDS).sum())
