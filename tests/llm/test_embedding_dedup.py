@@ -1,6 +1,7 @@
 """Spherical-cap filters and embedding groups against brute force."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ def brute_force(ids, vectors):
 def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     filters = CapFilters(dimension=10, words=9, height=0.6, codes=2, seed=1)
     units, expected = unit_rows(np.random.default_rng(0).normal(size=(50, 10))), set()
-    for code, words in enumerate(filters.directions()):
-        first, second, third = words.T.reshape(3, 9, 10)
+    for code in range(filters.codes):
+        first, second, third = filters.directions(code).T.reshape(3, 9, 10)
         directions = (first[:, None, None] + second[:, None] + third).reshape(-1, 10)
         expected |= {(row, code * 9**3 + number) for row, number in np.argwhere(units @ directions.T >= 0.6).tolist()}
     assert expected and set(zip(*(found.tolist() for found in filters.decode(units)))) == expected
@@ -54,6 +55,24 @@ def test_pairs_at_the_threshold_share_a_filter_in_any_dimension(dimension, n_vec
     assert dimension < 64 or share_meeting(unit_rows(random.normal(size=units.shape))) <= 0.002
 
 
+def test_vectors_along_the_axes_are_found_as_surely_as_any():
+    filters, axes = design_filters(64, 10, 0.95, 0.9999, seed=42), np.eye(64)
+    first, second = np.nonzero(axes == 0)
+    sides = axes[first], 0.95 * axes[first] + math.sqrt(1 - 0.95**2) * axes[second]
+    passed = [set(zip(*(found.tolist() for found in filters.decode(side)))) for side in sides]
+    assert len({row for row, _ in passed[0] & passed[1]}) >= 0.999 * len(first)
+
+
+def test_decoding_wide_vectors_for_a_large_table_needs_little_memory():
+    filters = CapFilters(dimension=768, words=1170, height=0.2135, codes=80, seed=7)
+    units = unit_rows(np.random.default_rng(0).normal(size=(embedding_dedup._DECODE_ROWS, 768)))
+    tracemalloc.start()
+    rows, _ = filters.decode(units)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(np.unique(rows)) == len(units) and peak < 100 << 20
+
+
 @pytest.mark.parametrize("tile_rows", [1024, 16], ids=["whole filters", "tiled"])
 def test_planted_pairs_chains_and_crowds_match_brute_force(spark, tile_rows):
     random = np.random.default_rng(1)

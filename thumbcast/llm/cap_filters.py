@@ -4,11 +4,15 @@ A filter is a direction; a unit vector passes it when their inner product reache
 space at random, cuts it into three blocks and holds a few hundred random words per block. Every choice of one word per
 block is a filter, so the code has millions of them, yet those that a vector passes can be listed from three short
 rows of inner products. Near vectors pass many of the same filters, and unrelated ones hardly any.
+
+A code's rotation is a signed permutation of its own between the two dense rotations of a codebook. Codes take turns at
+as many codebooks as fit in a fixed amount of memory, so a worker's needs do not grow with their number.
 """
 
 import math
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,14 +24,22 @@ PASSES_PER_CODE = 2
 _FEWEST_WORDS, _MOST_WORDS = 256, 4096
 _FILTERS_PER_VECTOR = 16
 _MAX_CODES = 160
+_CODEBOOK_BYTES = 16 << 20
 _MOST_CHANCE_MEETINGS = 0.25
 _TRIAL_CODES = 32
 _TRIAL_PAIRS = 512
 
 
+class _Codebook(NamedTuple):
+    """The first rotation, and as columns the words, block after block, as they lie before the second one."""
+
+    rotation: np.ndarray
+    words: np.ndarray
+
+
 @dataclass(frozen=True)
 class CapFilters:
-    """``codes`` independent product codes with ``words`` words per block, and the ``height`` of their caps."""
+    """``codes`` differently rotated product codes with ``words`` words per block, and their caps' ``height``."""
 
     dimension: int
     words: int
@@ -37,19 +49,27 @@ class CapFilters:
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and filter numbers of every filter that each of the unit vectors passes, ordered by row."""
-        rows, filters = [], []
-        for code, directions in enumerate(self.directions()):
-            scores = (units.astype(np.float32) @ directions).reshape(len(units), BLOCKS, self.words)
-            row, word = _list_decode(scores, self.height)
-            rows.append(row)
-            filters.append(word + code * self.words**BLOCKS)
+        codebooks, rows, filters = _codebooks(self.dimension, self.words, self.codes, self.seed), [], []
+        for first, codebook in enumerate(codebooks):
+            rotated = units.astype(np.float32) @ codebook.rotation
+            for code in range(first, self.codes, len(codebooks)):
+                scores = (self._permuted(rotated, code) @ codebook.words).reshape(len(units), BLOCKS, self.words)
+                row, word = _list_decode(scores, self.height)
+                rows.append(row)
+                filters.append(word + code * self.words**BLOCKS)
         rows, filters = np.concatenate(rows), np.concatenate(filters)
         order = np.argsort(rows, kind="stable")
         return rows[order], filters[order]
 
-    def directions(self) -> list[np.ndarray]:
-        """Per code, its words as columns, block after block. A filter is the sum of one word of each block."""
-        return _directions(self.dimension, self.words, self.codes, self.seed)
+    def directions(self, code: int) -> np.ndarray:
+        """A code's words as columns, block after block. A filter is the sum of one word of each block."""
+        codebooks = _codebooks(self.dimension, self.words, self.codes, self.seed)
+        rotation, words = codebooks[code % len(codebooks)]
+        return self._permuted(rotation, code) @ words
+
+    def _permuted(self, vectors: np.ndarray, code: int) -> np.ndarray:
+        random, size = np.random.default_rng([self.seed, self.dimension, self.words, code, 1]), vectors.shape[1]
+        return vectors.take(random.permutation(size), axis=1) * random.choice(np.float32([-1, 1]), size)
 
 
 def design_filters(dimension: int, n_vectors: int, threshold: float, recall: float, seed: int) -> CapFilters:
@@ -105,15 +125,22 @@ def _cap_height(dimension: int, share: float) -> float:
 
 
 @lru_cache(maxsize=4)
-def _directions(dimension: int, words: int, codes: int, seed: int) -> list[np.ndarray]:
-    width, matrices = _block_width(dimension), []
-    for code in range(codes):
-        random = np.random.default_rng([seed, dimension, words, code])
-        rotation, triangle = np.linalg.qr(random.standard_normal((BLOCKS * width, dimension)))
-        rotation = (rotation * np.sign(np.diag(triangle))).reshape(BLOCKS, width, dimension)
-        codebooks = unit_rows(random.standard_normal((BLOCKS, words, width))) / math.sqrt(BLOCKS)
-        matrices.append((codebooks @ rotation).reshape(BLOCKS * words, dimension).T.astype(np.float32))
-    return matrices
+def _codebooks(dimension: int, words: int, codes: int, seed: int) -> list[_Codebook]:
+    size = 4 * BLOCKS * _block_width(dimension) * (dimension + BLOCKS * words)
+    numbers = range(min(codes, max(1, _CODEBOOK_BYTES // size)))
+    return [_codebook(dimension, words, np.random.default_rng([seed, dimension, words, number])) for number in numbers]
+
+
+def _codebook(dimension: int, words: int, random: np.random.Generator) -> _Codebook:
+    width = _block_width(dimension)
+
+    def rotation(columns: int) -> np.ndarray:
+        orthogonal, triangle = np.linalg.qr(random.standard_normal((BLOCKS * width, columns)))
+        return orthogonal * np.sign(np.diag(triangle))
+
+    blocks = unit_rows(random.standard_normal((BLOCKS, words, width))) / math.sqrt(BLOCKS)
+    turned = (blocks @ rotation(BLOCKS * width).reshape(BLOCKS, width, -1)).reshape(BLOCKS * words, -1)
+    return _Codebook(rotation(dimension).T.astype(np.float32), turned.T.astype(np.float32))
 
 
 def _list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +154,7 @@ def _list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndar
     rows = np.flatnonzero(slack >= 0)
     choices, spare = np.zeros(len(rows), np.int64), slack[rows]
     for block in range(BLOCKS):
-        owners, usable = np.nonzero(scores[:, block] >= (best[:, block] - slack)[:, None])
+        owners, usable = np.divmod(np.flatnonzero(scores[:, block] >= (best[:, block] - slack)[:, None]), words)
         options = np.bincount(owners, minlength=count)
         word = usable[concat_ranges(starts_of(options)[rows], options[rows])]
         rows, choices, spare = [np.repeat(values, options[rows]) for values in (rows, choices, spare)]
