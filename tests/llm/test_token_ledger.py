@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order
+from tests.support import physical_plan
 from thumbcast import files
 from thumbcast.frames import local_frame
 from thumbcast.llm import queries, token_ledger
@@ -52,6 +53,19 @@ def test_replays_and_failed_attempts_change_nothing(spark, output, monkeypatch):
     assert ledger.commit(3, deleted=first) and ledger.totals().isEmpty() and ledger.next_batch_id() == 4
 
 
+def test_a_batch_looks_up_only_the_ranges_of_ids_that_it_touches(spark, output, monkeypatch):
+    ledger, seen, sign = TokenLedger(spark, output), [], token_ledger._signed_entries
+    ledger.commit(0, counts(spark, [(number, "web", "en", "v1", 1) for number in (*range(5000), -(2**63), 2**63 - 1)]))
+    monkeypatch.setattr(token_ledger, "_signed_entries", lambda *given: seen.append(given[0]) or sign(*given))
+    revised = counts(spark, [(number, "web", "en", "v1", 11) for number in (10, 11, 4000)])
+    ledger.commit(1, revised, local_frame(spark, [(2500,)], "doc_id INT"))
+    assert sorted(row.doc_id for row in seen[0].collect()) == [10, 11, 2500, 4000]
+    assert "PushedFilters: [Or(" in physical_plan(seen[0])
+
+    ledger.commit(2, deleted=local_frame(spark, [(-(2**63),), (2**63 - 1,)], "doc_id BIGINT"))
+    assert ledger.totals().collect() == [("web", "en", "v1", 4999, 5029)]
+
+
 def test_the_ledger_follows_a_changing_corpus_under_two_tokenizers(spark, odd_docs, no_docs, plain_ids, output):
     totals = queries.token_totals(spark, {"documents": odd_docs}, output).where("level = 'source_lang'")
     expected = recount((doc_id, source, lang, len(plain_ids(text))) for doc_id, text, lang, source in ODD_DOCUMENTS)

@@ -4,13 +4,17 @@
     batches/<name>/entries   signed documents and tokens per document: what the batch took back and what it added
     batches/<name>/totals    the earlier totals plus those entries
     batches/<name>/folded    now and then, the sum of all entries so far, which later batches read instead of them
+
+Entries are stored in order of id, so that Parquet's statistics let a batch skip those far from the ids it touches.
 """
 
 import uuid
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbcast import files
@@ -23,6 +27,7 @@ GROUP = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 _ENTRIES = f"doc_id long, text_hash long, {_TOTALS}"
 _ENTRY_KEY = ("doc_id", "text_hash", *GROUP)
+_ID_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class TokenLedger:
     """The ledger in ``folder``, which need not exist yet. It takes one writer at a time and deletes nothing.
 
     A batch never reads a text that it does not bring, and never adds the corpus up again: it looks up the stored
-    counts of the documents it touches, and adds the differences to the totals.
+    counts in the ranges of ids that it touches, and adds the differences to the totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, fold_every: int = 32):
@@ -74,11 +79,15 @@ class TokenLedger:
             return False
 
         batch = f"batches/{batch_id}-{uuid.uuid4().hex[:8]}"
-        delta = self._write(_signed_entries(self._read(head.entries, _ENTRIES), counts, deleted), f"{batch}/entries")
+        nothing = local_frame(self._spark, [], _ENTRIES)
+        added = nothing if counts is None else materialize(_as_entries(counts), "added-counts")
+        gone = nothing if deleted is None else materialize(deleted.select(F.col("doc_id").cast("long")), "deleted-ids")
+        stored = self._read(head.entries, _ENTRIES).where(_near(added.select("doc_id").union(gone.select("doc_id"))))
+        delta = self._write(_in_id_order(_signed_entries(stored, added, gone)), f"{batch}/entries")
         changes = self._read(head.totals, _TOTALS).unionByName(self._read([delta], _TOTALS))
         totals, entries = self._write(_net(changes, GROUP), f"{batch}/totals"), [*head.entries, delta]
         if len(entries) > self._fold_every:
-            entries = [self._write(_net(self._read(entries, _ENTRIES), _ENTRY_KEY), f"{batch}/folded")]
+            entries = [self._write(_in_id_order(_net(self._read(entries, _ENTRIES), _ENTRY_KEY)), f"{batch}/folded")]
 
         draft = f"{self._folder}/{batch}/commit.json"
         files.write_json(self._spark, draft, asdict(_Commit(head.version + 1, batch_id, entries, [totals])))
@@ -146,11 +155,23 @@ class TokenLedger:
         return table
 
 
-def _signed_entries(stored: DataFrame, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
+def _in_id_order(entries: DataFrame) -> DataFrame:
+    return entries.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+
+
+def _near(ids: DataFrame) -> Column:
+    """A filter of a few tight ranges that every one of these ids passes."""
+    doc_id = F.col("doc_id")
+    low, high = ids.agg(F.min(doc_id), F.max(doc_id)).first()
+    if low is None:
+        return doc_id.isNull()
+    cells = ids.dropna().groupBy(F.expr(f"doc_id div {(high - low) // _ID_RANGES + 1}"))
+    ranges = cells.agg(F.min(doc_id), F.max(doc_id)).collect()
+    return reduce(or_, (doc_id.between(first, last) for _, first, last in ranges), doc_id.isNull())
+
+
+def _signed_entries(stored: DataFrame, added: DataFrame, deleted: DataFrame) -> DataFrame:
     """The new counts, less what is stored for the documents that the batch touches; unchanged ones cancel out."""
-    nothing = local_frame(stored.sparkSession, [], _ENTRIES)
-    added = _as_entries(nothing if counts is None else counts)
-    deleted = nothing if deleted is None else deleted
     remaining = _matching(stored, deleted, ["doc_id"], "left_anti")
     outdated = _matching(stored, deleted, ["doc_id"]).unionByName(_matching(remaining, added, ["doc_id", "tokenizer"]))
     return _net(added.unionByName(_negated(outdated)), _ENTRY_KEY)
