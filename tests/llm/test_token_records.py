@@ -3,7 +3,6 @@
 import os
 import struct
 import zlib
-from functools import partial
 from itertools import accumulate
 from pathlib import Path
 
@@ -31,9 +30,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, plain_ids, text
     assert tokenizer.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(plain_ids, texts))
 
 
-def test_a_full_cache_changes_no_id(tokenizer, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "WordCache", partial(tokenizing.WordCache, slots=64))
-    encoder = tokenizing._Encoder(tokenizer.definition)
+def test_a_full_cache_changes_no_id(tokenizer, plain_ids):
+    encoder = tokenizing._Encoder(tokenizer.definition, cached_words=64)
     alike = " ".join(f"{'a' * length}{ending}" for length in range(19, 26) for ending in ("", "b", "\x00", "é" * 9))
     for text in [*map(prose, range(9)), alike, alike]:
         assert encoder.encode(pa.array([text])).to_pylist() == [plain_ids(text)]
