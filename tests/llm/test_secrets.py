@@ -53,7 +53,7 @@ LITERALS = {
 def plain_findings(doc_id, text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
-        "assign": [m.span(2) for m in re.finditer(assign, text or "", re.IGNORECASE | re.ASCII) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(assign, text or "", re.IGNORECASE | re.ASCII) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24],
     }
@@ -85,6 +85,15 @@ def test_patterns_on_odd_documents_and_at_their_limits(spark, no_docs):
     assert queries.secret_findings(spark, {"documents": no_docs}).isEmpty()
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_only_its_value_is_masked(spark):
+    docs = documents(spark, enumerate(['é😀 Token = "abcxyz"', f"{HEX}api_key={HEX}", 'pwd = "token=abcxyz #1"']))
+    found = sorted(queries.secret_findings(spark, {"documents": docs}).collect())
+    expected = ["assign:3:18", "hex:0:25,assign:24:56,hex:32:56", "assign:7:19,literal:7:22"]
+    assert [row.spans for row in found] == expected
+    assert found[2].base_sha256 == hashlib.sha256(b"assign:7:19").hexdigest()
+    assert redact_secrets(docs).where("doc_id = 0").first().text == 'é😀 Token = "[REDACTED]"'
+
+
 def test_literals_are_found_by_the_names_they_reach(spark):
     texts, found = list(LITERALS), {}
     for doc_id, spans in scan_secrets(documents(spark, enumerate(texts))).collect():

@@ -45,8 +45,8 @@ PLACEHOLDER = (
 _IDENTIFIER = r"^(?:[\p{L}_.-]+\p{Punct}*|[A-Za-z_]\w*(?:\.[a-z_]+\d?)++)$"
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CANDIDATES = (
-    "array<struct<kind: string, start: int, end: int, name: string, weight: double, content: string, "
-    "quoted: boolean, length: int>>"
+    "array<struct<kind: string, start: int, end: int, match_start: int, name: string, weight: double, "
+    "content: string, quoted: boolean, length: int>>"
 )
 
 
@@ -60,6 +60,8 @@ def scan_secrets(
     when it reaches a sensitive name, directly or through constants, scores at least ``threshold`` and lies inside no
     pattern's span. The whole text is scanned, in time linear in its length and without a shuffle.
 
+    A span's ``match_start`` is where its whole match begins: at the keyword of an assignment, and else at its start.
+
     Null and empty texts have no spans. Repeated rows and null ids get their result like any other, an empty table
     gives an empty result, and other columns are ignored.
     """
@@ -100,7 +102,9 @@ def name_weight(name: str) -> float:
 def _spans(candidates: Column, threshold: float) -> Column:
     def scored(found: Column) -> Column:
         score = F.when(found["kind"] == LITERAL, found["weight"] * _plausibility(found)).otherwise(1.0)
-        return F.struct(*(found[name].alias(name) for name in ("kind", "start", "end", "name")), score.alias("score"))
+        copied = (found[name].alias(name) for name in ("kind", "start", "end", "name"))
+        match_start = F.coalesce(found["match_start"], found["start"])
+        return F.struct(*copied, score.alias("score"), match_start.alias("match_start"))
 
     return F.filter(F.transform(candidates, scored), lambda span: span["score"] >= threshold)
 
@@ -127,7 +131,7 @@ def _candidates(text: ColumnOrName) -> Column:
 
 def _find_candidates(text: str) -> list[dict]:
     found = [
-        {"kind": kind, "start": match.start(match.lastindex), "end": match.end()}
+        {"kind": kind, "start": match.start(match.lastindex), "end": match.end(), "match_start": match.start()}
         for kind, pattern, least in BASE_PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
