@@ -1,11 +1,14 @@
 """Neural networks: gradients against finite differences, and held-out accuracy when trained across partitions."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tests.support import r_squared, read_records
 from thumbcast.models import backprop, partitions
-from thumbcast.models.network import Network, random_networks
+from thumbcast.models.network import Network, NetworkTrainer, random_networks
 from thumbcast.models.scoring import load_model
 from thumbcast.plans import networks
 from thumbcast.sources.runs import latest_run
@@ -53,3 +56,23 @@ def test_the_search_retrains_its_best_network_until_patience_runs_out(spark, dat
     losses = read_records(spark, output, "losses").held_out_loss
     assert len(losses) == min(losses.idxmin() + 2, 40)
     assert latest_run(spark, output).figures["importances_rows"] == len(networks.TUNED_FEATURES)
+
+
+def test_only_the_best_weights_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_PARTITION_ROWS", 100)
+    monkeypatch.setattr("thumbcast.models.network._FAN_IN", 2, raising=False)
+    monkeypatch.setattr("thumbcast.models.network._TASK_STATE_BYTES", 1, raising=False)
+    df = spark.range(300).selectExpr("id", "sin(id) AS x", "3 * sin(id) AS y", "int(id % 2) AS fold")
+    received, collect = [], RDD.collect
+
+    def collect_and_weigh(rdd):
+        received.append(len(pickle.dumps(found := collect(rdd))))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", collect_and_weigh)
+    with NetworkTrainer(df, ["x"], ["y"], "id") as trainer:
+        fits = trainer.fit(Network(units=(128, 128), max_epochs=3), [("y", 0), ("y", 1)])
+    assert sum(received) < 1.1 * sum(fit.model.weights.nbytes for fit in fits)
+    for fold, fit in enumerate(fits):
+        held_out = fit.model.predict(df.where(f"fold = {fold}"))
+        assert held_out.selectExpr("avg(pow(y - prediction, 2))").first()[0] == pytest.approx(fit.loss, rel=1e-3)
