@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thumbcast.frames import local_frame
 from thumbcast.models import search
 from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, training
+from thumbcast.models.partitions import histogram_partitions
 from thumbcast.operators.preparation import Preparation
 
 ALL_ROWS = Boosting(trees=6, depth=3, learning_rate=0.4, row_share=1.0, column_share=1.0, min_leaf_rows=8)
@@ -221,3 +222,32 @@ def test_impossible_requests_fail_clearly(table, rows):
         boost(rows, [Fit(SAMPLED, 7, patience=5)])
     with pytest.raises(ValueError, match="depth runs from 1"):
         Boosting(depth=99)
+
+
+@pytest.fixture(scope="module")
+def many_channels(spark):
+    """Enough rows to count inputs in pairs: one common channel, and 2,000 rare ones of which some stand out."""
+    df = spark.range(60_000).selectExpr("id AS key", "sin(id) AS a", "cos(3 * id) AS b", "double(id % 7) AS c")
+    df = df.withColumn("channel", F.expr("if(key % 3 = 0, NULL, key % 2000)"))
+    return df.withColumn("y", F.expr("a + b * c / 4 + if(channel % 500 = 1, 90, 0)"))
+
+
+def test_rare_levels_are_judged_where_their_rows_lie_and_give_the_same_model(many_channels, monkeypatch):
+    rows, fit, asked = binned(many_channels), Fit(replace(ALL_ROWS, trees=2)), []
+    expected, with_totals = boost(rows, [fit])[0].model.nodes, training._with_totals
+
+    def count_level_sums(scored, steps):
+        steps = with_totals(scored, steps)
+        _, *slices = (part for _, part in training._measure_partition(steps, 0, scored.collect()))
+        asked.append(sum(len(part.levels) for part in slices) / max(len(steps[0].open), 1))
+        return steps
+
+    monkeypatch.setattr(training, "DRIVER_BYTES", 0)
+    monkeypatch.setattr(training, "_with_totals", count_level_sums)
+    assert boost(rows, [fit])[0].model.nodes.equals(expected) and expected["level"].null_count < len(expected)
+    assert 0 < max(asked) <= 1 + rows.blocks.count()
+
+
+def test_histograms_do_not_multiply_with_the_rows_until_partitions_are_full():
+    counts = [histogram_partitions(rows, cores=12) for rows in (10, 2_000_000, 12_000_000, 12_000_001)]
+    assert counts == [2, 12, 12, 24]

@@ -82,6 +82,11 @@ class Growth:
         cells = sum(min(partitions * possible, filled) for possible, filled in self._most_cells)
         return 8 * self.criterion.objective.n_sums * cells
 
+    def task_bytes(self) -> int:
+        """A bound on the sums per bin that a task holds during one pass, empty ones included."""
+        depth = self.fit.settings.depth
+        return 8 * self.criterion.objective.n_sums * min(2**depth, int(self._sizes[0]) * depth) * BINS * self._shape[0]
+
     def step(self) -> Step:
         """What the next pass has to measure."""
         pending = self.finished[self._stored :]
@@ -105,12 +110,12 @@ class Growth:
             self._record(*(losses / self._sizes).tolist())
         if self.done:
             return
-        whole = totals.take(step.open, axis=1)
+        whole = totals.take(step.open - step.first_growing, axis=1)
         score = self.criterion.score(whole)
         chosen = self.criterion.worthwhile(splits.score - score, score)
         tests = np.array([splits.input, splits.bin, splits.level])[:, chosen]
         below = np.stack([whole - splits.right, splits.right], axis=2)[:, chosen].reshape(len(totals), -1)
-        for tree, root in zip(self._growing, step.trees.roots[step.finished :]):
+        for tree, root in zip(self._growing, step.trees.roots[step.finished :] - step.first_growing):
             own, chosen = chosen[: len(tree.open)], chosen[len(tree.open) :]
             count = np.count_nonzero(own)
             tree.grow(totals[:, root : root + tree.tests.shape[1]], own, tests[:, :count], below[:, : 2 * count])

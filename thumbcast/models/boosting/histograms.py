@@ -1,10 +1,9 @@
 """What a pass learns from the rows: sums per node and bin, which add up over blocks, and the best splits in them."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise, zip_longest
+from functools import partial, reduce
+from itertools import pairwise, starmap, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +16,8 @@ from thumbcast.models.boosting.settings import Boosting
 # A gain under this share of its node's score is rounding noise.
 _NOISE = 1e-12
 
+_take = partial(np.ndarray.take, mode="wrap")
+
 
 @dataclass(frozen=True)
 class Criterion:
@@ -50,7 +51,8 @@ class Step(NamedTuple):
 
     The first ``finished`` of the ``trees`` are complete but not yet in the stored scores, and the others are growing.
     Each of those samples rows with its own multiplier. The ``open`` nodes may be split on their ``allowed`` inputs, of
-    which the last stands for the category. Its levels are dealt into ``slices`` that are searched apart.
+    which the last stands for the category. Its levels are dealt into ``slices`` that are searched apart. Given
+    the open nodes' ``totals`` over all rows, a block judges on its own the levels of which it holds every row.
     """
 
     criterion: Criterion
@@ -61,6 +63,12 @@ class Step(NamedTuple):
     open: np.ndarray
     allowed: np.ndarray
     slices: int
+    totals: np.ndarray | None = None
+
+    @property
+    def first_growing(self) -> int:
+        """The number of nodes in the finished trees. Sums of growing nodes are counted from here."""
+        return self.trees.roots[self.finished] if len(self.multipliers) else len(self.trees.left)
 
 
 class Splits(NamedTuple):
@@ -99,7 +107,8 @@ class BinSums(NamedTuple):
         return BinSums(self.losses + other.losses, self.totals + other.totals, held, sums)
 
     def best_splits(self, step: Step) -> Splits:
-        totals, n_inputs, lines = self.totals[:, step.open], step.allowed.shape[1] - 1, self.held.reshape(-1, BINS // 8)
+        totals = self.totals[:, step.open - step.first_growing]
+        n_inputs, lines = step.allowed.shape[1] - 1, self.held.reshape(-1, BINS // 8)
         lengths = np.bitwise_count(lines.view(np.uint64)).sum(axis=1, dtype=int)
         ends, used = np.cumsum(lengths), np.flatnonzero(lengths)
         # Each input's bins add up to their node's total. Starting from that total, what remains lies to the right.
@@ -134,57 +143,131 @@ class LevelSums(NamedTuple):
         return splits
 
 
-def measure(block: Block, scores: np.ndarray, step: Step) -> Iterator[BinSums | LevelSums]:
-    """A block's sums for the numeric inputs, and then for each slice of the category."""
-    objective, trees, n_rows = step.criterion.objective, step.trees, len(block.label)
-    leaves = trees.leaves(block.bins, block.level)
-    scores, growing = trees.add_values(scores, leaves[: step.finished]), leaves[step.finished :]
-    held_out = block.fold == (-1 if step.held_out is None else step.held_out)
-    losses = np.bincount(held_out, objective.losses(block.label, scores), 2)
-
-    before = np.empty((len(scores), *growing.shape))
-    for place, nodes in enumerate(growing):
-        before[:, place], scores = scores, trees.add_values(scores, [nodes])
-    drawn = (step.multipliers[:, None] * block.draw >> np.uint64(32)) < round(step.criterion.settings.row_share * 2**32)
-    pairs = np.flatnonzero(drawn & ~held_out)
-    rows, nodes = pairs % n_rows, growing.take(pairs)
-    derivatives = objective.derivatives(block.label.take(rows), before.reshape(len(scores), -1).take(pairs, axis=1))
-    totals = np.array([np.bincount(nodes, weights, len(trees.left)) for weights in (None, *derivatives)], float)
-
-    slot_of = np.full(len(trees.left), -1)
-    slot_of[step.open] = np.arange(len(step.open))
-    slots = slot_of.take(nodes)
-    still_open = np.flatnonzero(slots >= 0)
-    rows, slots, derivatives = rows.take(still_open), slots.take(still_open), derivatives.take(still_open, axis=1)
-    yield BinSums(losses, totals, *_sum_by_bin(step, slots, block.bins.take(rows, axis=1), derivatives))
-
-    if block.level is not None:
-        usable, sums = step.allowed[slots, -1], np.vstack([np.ones(len(rows)), derivatives])
-        slots, levels, sums = _sum_by_level(slots[usable], block.level[rows[usable]], sums[:, usable])
-        # Slices are ranges of keys, so the smallest key wins a tie however many there are.
-        slice_of = ((levels >> 33) + 2**30) * step.slices >> 31
-        order = np.argsort(slice_of, kind="stable")
-        for start, end in pairwise(np.searchsorted(slice_of[order], np.arange(step.slices + 1))):
-            own = order[start:end]
-            yield LevelSums(totals[:, step.open], slots[own], levels[own], sums[:, own])
-
-
-def _sum_by_bin(step: Step, slots: np.ndarray, bins: np.ndarray, derivatives: np.ndarray) -> tuple:
-    """The ``held`` bits and the ``sums`` of a :class:`BinSums`."""
-    shape, lines = (len(step.open), len(bins), BINS), [np.ones(len(slots)), *derivatives]
-    firsts, sums = slots * (len(bins) * BINS), []
-    # As the two parts of complex numbers, two lines take one scattered addition.
-    for real, imaginary in zip_longest(lines[::2], lines[1::2], fillvalue=0):
-        weights, cells = np.empty(len(slots), complex), np.zeros(math.prod(shape), complex)
-        weights.real, weights.imag = real, imaginary
-        for place, own_bins in enumerate(bins):
-            np.add.at(cells[place * BINS :], firsts + own_bins, weights)
-        if not sums:
-            held = (cells.real > 0).reshape(shape) & step.allowed[:, :-1, None]
-            places = np.flatnonzero(held)
-        found = cells[places]
-        sums += [found.real.copy(), found.imag.copy()]
-    return np.packbits(held), [sums[0].astype(np.min_scalar_type(len(slots))), *sums[1 : len(lines)]]
+class Tally:
+    """One fit's sums over the blocks of a partition."""
+
+    def __init__(self, step: Step):
+        self._step, self._objective = step, step.criterion.objective
+        n_sums = self._objective.n_sums
+        self._losses, self._totals = np.zeros(2), np.zeros((n_sums, len(step.trees.left) - step.first_growing))
+        n_weights = len(self._weights(np.zeros((n_sums - 1, 0))))
+        self._cells = np.zeros((n_weights, len(step.open), step.allowed.shape[1] - 1, BINS), complex)
+        self._levels = [(np.arange(0), np.arange(0), np.zeros((n_sums, 0)))]
+        self._slot_of = np.full(self._totals.shape[1], -1)
+        self._slot_of[step.open - step.first_growing] = np.arange(len(step.open))
+
+    def add(self, block: Block, scores: np.ndarray) -> None:
+        """Count a block in, given its stored scores."""
+        step, scores = self._step, _after_finished(block, scores, self._step)
+        self._losses += np.bincount(_held_out(block, step), self._objective.losses(block.label, scores), 2)
+        levels = None if block.level is None else _number_levels(block)
+        bounds = pairwise([*np.searchsorted(step.open, step.trees.roots[step.finished :]), len(step.open)])
+        for (first, end), (rows, nodes, derivatives) in zip(bounds, _samples(block, scores, step)):
+            self._totals += _sum_by(nodes, derivatives, self._totals.shape[1])
+            slots = _take(self._slot_of, nodes)
+            if slots.min(initial=0) < 0:
+                still_open = np.flatnonzero(slots >= 0)
+                rows, slots, derivatives = (_take(part, still_open, -1) for part in (rows, slots, derivatives))
+            if len(rows):
+                cells, inputs = self._cells[:, first:end], np.flatnonzero(step.allowed[first, :-1]).tolist()
+                _add_by_bin(cells, inputs, block.bins, rows, slots - first, self._weights(derivatives))
+                if step.allowed[first, -1]:
+                    self._levels.append(_sum_block_levels(step, levels, rows, slots, derivatives))
+
+    def sums(self) -> Iterator[BinSums | LevelSums]:
+        """The sums for the numeric inputs, and then for each slice of the category."""
+        step, held = self._step, self._cells[0].real != 0
+        found = _take(self._cells.reshape(len(self._cells), -1), np.flatnonzero(held), 1)
+        rows, *others = self._objective.unpack([part.copy() for line in found for part in (line.real, line.imag)])
+        rows = rows.astype(np.min_scalar_type(int(rows.max(initial=0))))
+        yield BinSums(self._losses, self._totals, np.packbits(held), [rows, *others])
+
+        if step.trees.level is not None:
+            slots, levels, sums = _sum_by_level(*(np.concatenate(parts, axis=-1) for parts in zip(*self._levels)))
+            # Slices are ranges of keys, so the smallest key wins a tie however many there are.
+            slice_of = ((levels >> 33) + 2**30) * step.slices >> 31
+            order, totals = np.argsort(slice_of, kind="stable"), self._totals[:, step.open - step.first_growing]
+            for start, end in pairwise(np.searchsorted(slice_of[order], np.arange(step.slices + 1))):
+                own = order[start:end]
+                yield LevelSums(totals, slots[own], levels[own], sums[:, own])
+
+    def _weights(self, derivatives: np.ndarray) -> list[np.ndarray]:
+        """As the two parts of complex numbers, two lines take one scattered addition."""
+        lines = self._objective.pack(derivatives)
+        return list(starmap(_as_complex, zip_longest(lines[::2], lines[1::2], fillvalue=0)))
+
+
+def open_totals(block: Block, scores: np.ndarray, step: Step) -> np.ndarray:
+    """A block's sums per open node."""
+    totals = np.zeros((step.criterion.objective.n_sums, len(step.trees.left) - step.first_growing))
+    for _, nodes, derivatives in _samples(block, _after_finished(block, scores, step), step):
+        totals += _sum_by(nodes, derivatives, totals.shape[1])
+    return totals[:, step.open - step.first_growing]
+
+
+def _after_finished(block: Block, scores: np.ndarray, step: Step) -> np.ndarray:
+    for place in range(step.finished):
+        scores = step.trees.add_values(scores, step.trees.leaves(block.bins, block.level, slice(place, place + 1)))
+    return np.broadcast_to(scores, (len(scores), len(block.label)))
+
+
+def _held_out(block: Block, step: Step) -> np.ndarray:
+    return block.fold == (-1 if step.held_out is None else step.held_out)
+
+
+def _samples(block: Block, scores: np.ndarray, step: Step) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per growing tree: the rows that it draws, their leaves, and their derivatives after the trees before it."""
+    trained, limit = ~_held_out(block, step), round(step.criterion.settings.row_share * 2**32)
+    leaves = ()
+    for place, multiplier in enumerate(step.multipliers, start=step.finished):
+        scores = step.trees.add_values(scores, leaves)
+        leaves = step.trees.leaves(block.bins, block.level, slice(place, place + 1))
+        rows = np.flatnonzero((multiplier * block.draw <= (limit << 32) - 1) & trained)
+        derivatives = step.criterion.objective.derivatives(_take(block.label, rows), _take(scores, rows, 1))
+        yield rows, _take(leaves, rows) - step.first_growing, derivatives
+
+
+def _add_by_bin(
+    cells: np.ndarray, inputs: list[int], bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, weights: list
+) -> None:
+    """Add each line of the rows' ``weights`` to its ``cells`` of slot, input and bin."""
+    _, n_slots, n_inputs, _ = cells.shape
+    firsts, lines = slots * (n_inputs * BINS), [line.reshape(-1) for line in cells]
+    for place in inputs:
+        places = firsts + _take(bins[place], rows)
+        for line, own in zip(lines, weights):
+            np.add.at(line[place * BINS :], places, own)
+
+
+def _as_complex(real: np.ndarray, imaginary: np.ndarray | float) -> np.ndarray:
+    both = np.empty(len(real), complex)
+    both.real, both.imag = real, imaginary
+    return both
+
+
+def _sum_by(places: np.ndarray, derivatives: np.ndarray, count: int) -> np.ndarray:
+    return np.array([np.bincount(places, weights, count) for weights in (None, *derivatives)], float)
+
+
+def _number_levels(block: Block) -> tuple[np.ndarray, ...]:
+    """The block's levels in order, each row's place among them, and whether the block holds all rows of each."""
+    keys, numbers, sizes = np.unique(block.level, return_inverse=True, return_counts=True)
+    whole = np.zeros(len(keys), bool)
+    whole[numbers] = sizes[numbers] == block.level_rows
+    return keys, numbers, whole
+
+
+def _sum_block_levels(step: Step, levels: tuple, rows: np.ndarray, slots: np.ndarray, derivatives: np.ndarray) -> tuple:
+    """Sums per slot and level. With the step's totals, only each slot's best is kept of the levels that are whole."""
+    keys, numbers, whole = levels
+    cells, places = np.unique(slots * len(keys) + _take(numbers, rows), return_inverse=True)
+    (slots, numbers), sums = np.divmod(cells, len(keys)), _sum_by(places, derivatives, len(cells))
+    if step.totals is None:
+        return slots, keys[numbers], sums
+    kept, judged = ~whole[numbers], np.flatnonzero(whole[numbers])
+    sizes = np.bincount(slots[judged], minlength=len(step.open))
+    kept[judged[_best_cells(step, sizes, _take(sums, judged, 1), step.totals)[1]]] = True
+    return slots[kept], keys[numbers[kept]], sums[:, kept]
 
 
 def _sum_by_level(slots: np.ndarray, levels: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -206,7 +289,8 @@ def _best_cells(step: Step, sizes: np.ndarray, right: np.ndarray, totals: np.nda
     highest[sizes > 0] = np.maximum.reduceat(scores, starts[sizes > 0])
     slots, at_highest = np.flatnonzero(highest), np.flatnonzero(scores == np.repeat(highest, sizes))
     best = at_highest[np.searchsorted(at_highest, starts[slots])]
-    splits = Splits(highest, np.zeros(count, int), np.full(count, BINS), np.zeros(count, int), np.zeros_like(totals))
+    inputs, bins = np.zeros(count, step.trees.input.dtype), np.full(count, BINS, np.uint8)
+    splits = Splits(highest, inputs, bins, np.zeros(count, int), np.zeros_like(totals))
     splits.right[:, slots] = right[:, best]
     return slots, best, splits
 

@@ -38,6 +38,14 @@ class Objective(ABC):
         """Per output the downhill gradient, and then the curvature unless that is always 1."""
         return np.rint(self._derivatives(label, scores) / self.grid) * self.grid
 
+    def pack(self, derivatives: np.ndarray) -> list[np.ndarray]:
+        """As few lines as possible from whose sums within a partition :meth:`unpack` gets all ``n_sums``."""
+        return [np.ones(derivatives.shape[1]), *derivatives]
+
+    def unpack(self, sums: list[np.ndarray]) -> list[np.ndarray]:
+        """The number of rows and the sums of their derivatives."""
+        return sums[: self.n_sums]
+
     @abstractmethod
     def losses(self, label: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """What a learning curve averages over the rows."""

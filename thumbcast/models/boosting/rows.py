@@ -12,11 +12,11 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thumbcast.frames import collect_small
-from thumbcast.models.partitions import MIN_PARTITIONS, partition_for_training, run_concurrently
+from thumbcast.models.partitions import MIN_PARTITIONS, histogram_partitions, run_concurrently
 from thumbcast.operators.preparation import Preparation
 from thumbcast.operators.quantiles import exact_quantiles
 from thumbcast.workspace import checkpoint, ship_package
@@ -25,16 +25,22 @@ BINS = 64
 
 _BATCHES_PER_BLOCK = 4
 _CELLS_PER_INPUT = 4096
+# A level with more than this share of a partition's rows is spread over all partitions.
+_COMMON_SHARE = 1 / 16
 
 
 class Block(NamedTuple):
-    """Some rows: a line of bins per input, the key of their level if there is a category, and a hash to sample by."""
+    """Some rows: a line of bins per input, the key of their level if there is a category, and a hash to sample by.
+
+    ``level_rows`` is how many rows of the whole table have the row's level, or 0 for a level that is spread out.
+    """
 
     bins: np.ndarray
     level: np.ndarray | None
     label: np.ndarray
     fold: np.ndarray
     draw: np.ndarray
+    level_rows: np.ndarray | None
 
 
 @dataclass(frozen=True)
@@ -98,7 +104,7 @@ class BinnedRows:
         def load(stored: Row) -> Block:
             return pickle.loads(stored.block)
 
-        placed = partition_for_training(rows, "draw", sum(entry["rows"] for entry in folds.values()))
+        placed = _place(rows, sum(entry["rows"] for entry in folds.values()), category)
         blocks = checkpoint(placed.mapInArrow(to_blocks, "block binary")).rdd.map(load)
         return cls(preparation, category, edges, folds, rows.select("fold", "label"), blocks)
 
@@ -112,6 +118,19 @@ def level_key(category: str | None) -> Column:
     return F.xxhash64(F.col(category).cast("string")).bitwiseOR(1) if category else F.lit(0).cast("long")
 
 
+def _place(rows: DataFrame, count: int, category: str | None) -> DataFrame:
+    """The rows in even partitions. Those of a level lie together, unless it is common."""
+    partitions = histogram_partitions(count, rows.sparkSession.sparkContext.defaultParallelism)
+    if not category:
+        return rows.repartition(partitions, "draw").sortWithinPartitions("draw")
+    common = rows.groupBy("level").count().where(F.col("count") > _COMMON_SHARE * count / partitions)
+    marked, rare = rows.join(F.broadcast(common), "level", "left"), F.isnull("count")
+    homed = marked.withColumn("home", F.when(rare, F.col("level")).otherwise(F.col("draw")))
+    level_rows = F.when(rare, F.count("*").over(Window.partitionBy("home", "level"))).otherwise(0).cast("int")
+    placed = homed.repartition(partitions, "home").withColumn("level_rows", level_rows)
+    return placed.sortWithinPartitions("home", "draw").drop("home", "count")
+
+
 def _start_python_workers(spark: SparkSession) -> None:
     """Those for Arrow batches and those for RDDs each take seconds to start, which can pass while bins are found."""
     nothing = spark.range(0, 1, 1, MIN_PARTITIONS).mapInArrow(_pass_on, "id long")
@@ -139,4 +158,5 @@ def _to_block(rows: pa.RecordBatch, edges: np.ndarray, category: str | None) ->
     inputs = rows["inputs"].flatten().to_numpy().reshape(len(rows), len(edges))
     bins = np.array([np.searchsorted(own, values) for own, values in zip(edges, inputs.T)], np.uint8)
     level, label, fold, draw = (rows[name].to_numpy() for name in ("level", "label", "fold", "draw"))
-    return Block(bins, level if category else None, label, fold, draw.view(np.uint64))
+    level_rows = rows["level_rows"].to_numpy() if category else None
+    return Block(bins, level if category else None, label, fold, draw.view(np.uint64), level_rows)

@@ -1,6 +1,7 @@
 """Training any number of boosted models in shared passes over the same rows.
 
-A pass is one Spark job. It serves every candidate, fold and class, and grows each of their unfinished trees by a level.
+A pass serves every candidate, fold and class, and grows each of their unfinished trees by a level. It is one Spark job,
+or two for a large table with a category.
 Tasks keep nothing between passes: the rows' running scores are a cached and checkpointed RDD, and the trees that those
 scores still lack travel with the job.
 """
@@ -14,10 +15,10 @@ from functools import cache, cached_property, partial, reduce
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from thumbcast.models.boosting.growth import Growth
-from thumbcast.models.boosting.histograms import BinSums, LevelSums, Splits, Step, measure
+from thumbcast.models.boosting.histograms import BinSums, LevelSums, Splits, Step, Tally, open_totals
 from thumbcast.models.boosting.model import BoostedModel
 from thumbcast.models.boosting.objectives import objective_for
 from thumbcast.models.boosting.routing import Trees
@@ -93,25 +94,27 @@ def boost(rows: BinnedRows, fits: Sequence[Fit], core_share: float = 1.0) -> lis
     objective = cache(partial(objective_for, rows))
     growths = [Growth(fit, rows, objective(fit.settings.loss, fit.held_out)) for fit in fits]
 
-    for_memory = math.ceil(sum(growth.most_bytes() for growth in growths) / TASK_BYTES)
-    cores = core_share * rows.blocks.context.defaultParallelism
-    for_cores = min(math.floor(cores / rows.blocks.getNumPartitions()), CONCURRENT_FITS)
-    count = min(max(for_memory, for_cores), len(fits))
+    cores, blocks = core_share * rows.blocks.context.defaultParallelism, rows.blocks
+    partitions = blocks.getNumPartitions()
+    sent = sum(growth.most_bytes(partitions) for growth in growths)
+    small = sent <= DRIVER_BYTES and partitions <= _FAN_IN
+
+    for_memory = math.ceil(sum(growth.task_bytes() for growth in growths) / TASK_BYTES)
+    for_cores = min(math.ceil(cores / partitions), CONCURRENT_FITS)
+    count = min(for_cores * math.ceil(for_memory / for_cores), len(fits))
     by_cost = sorted(growths, key=lambda growth: (growth.fit.settings.depth, growth.fit.settings.trees))
     groups = [by_cost[start::count] for start in range(count)]
-    run_concurrently(rows.labels.sparkSession, partial(_grow_together, rows), groups)
+    run_concurrently(rows.labels.sparkSession, partial(_grow_together, rows.labels.sparkSession, blocks, small), groups)
     return [Fitted(growth, rows) for growth in growths]
 
 
-def _grow_together(rows: BinnedRows, group: Sequence[Growth]) -> None:
-    spark, partitions = rows.labels.sparkSession, rows.blocks.getNumPartitions()
+def _grow_together(spark: SparkSession, blocks: RDD, small: bool, group: Sequence[Growth]) -> None:
     bases = {number: np.array(growth.criterion.objective.base)[:, None] for number, growth in enumerate(group)}
-    versions = [rows.blocks.map(lambda block: (block, bases)).persist(StorageLevel.MEMORY_AND_DISK)]
+    versions = [blocks.map(lambda block: (block, bases)).persist(StorageLevel.MEMORY_AND_DISK)]
     steps = {number: growth.step() for number, growth in enumerate(group)}
     try:
         while steps:
-            small = sum(group[number].most_bytes(partitions) for number in steps) <= DRIVER_BYTES
-            outcomes = _run_pass(versions[-1], steps, small and partitions <= _FAN_IN)
+            outcomes = _run_pass(versions[-1], steps, small)
             due = max(step.finished for step in steps.values()) >= _ROUNDS_PER_CHECKPOINT
             with _turn:
                 for number, outcome in outcomes.items():
@@ -142,17 +145,22 @@ def _run_pass(scored: RDD, steps: Mapping[int, Step], small: bool) -> dict[int,
 
     If the partitions' sums are ``small``, they are collected. Otherwise reducers add them up, a few partitions at a
     time, and send back only the splits. Sums are exact, so the result is the same.
+
+    Sums per level would be about as many as the rows. So the nodes' totals are found first, with which each block
+    picks the best of its own levels.
     """
+    if not small and any(step.allowed[:, -1].any() for step in steps.values()):
+        steps = _with_totals(scored, steps)
     sums = scored.mapPartitionsWithIndex(partial(_measure_partition, steps))
     if small:
         parts = [(key, part) for (key, _), part in sums.collect()]
         with _turn:
             found = [_decide(steps, entry) for entry in _add_up(parts).items()]
     else:
-        width, n_keys = scored.getNumPartitions(), sum(1 + step.slices for step in steps.values())
+        width, n_keys = scored.getNumPartitions(), sum(step.slices for step in steps.values())
         while width > 1:
             width = math.ceil(width / _FAN_IN)
-            reducers = min(width * n_keys, max(scored.getNumPartitions(), scored.context.defaultParallelism))
+            reducers = min(width * n_keys, scored.getNumPartitions())
             sums = sums.map(_widen_group).reduceByKey(lambda first, second: first.merge(second), reducers)
         found = sums.map(lambda entry: _decide(steps, (entry[0][0], entry[1]))).collect()
         sums.cleanShuffleDependencies()
@@ -163,16 +171,28 @@ def _run_pass(scored: RDD, steps: Mapping[int, Step], small: bool) -> dict[int,
     return {number: (*parts[:2], reduce(Splits.or_better, parts[2:])) for number, parts in per_fit.items()}
 
 
+def _with_totals(scored: RDD, steps: Mapping[int, Step]) -> dict[int, Step]:
+    def of_block(entry: Scored) -> list[np.ndarray]:
+        return [open_totals(entry[0], entry[1][number], step) for number, step in steps.items()]
+
+    slices = math.ceil(scored.getNumPartitions() / _FAN_IN)
+    totals = scored.map(of_block).treeReduce(lambda *both: list(map(np.add, *both)), depth=min(slices, 2))
+    return {
+        number: step._replace(totals=own, slices=min(step.slices, slices))
+        for (number, step), own in zip(steps.items(), totals)
+    }
+
+
 def _measure_partition(steps: Mapping[int, Step], partition: int, blocks: Iterable[Scored]) -> Iterator[tuple]:
     _freeze_imported_objects()
     _keep_freed_memory()
-    parts = (
-        ((number, place), part)
-        for block, scores in blocks
-        for number, step in steps.items()
-        for place, part in enumerate(measure(block, scores[number], step))
-    )
-    return (((key, partition), part) for key, part in _add_up(parts).items())
+    tallies = {number: Tally(step) for number, step in steps.items()}
+    for block, scores in blocks:
+        for number, tally in tallies.items():
+            tally.add(block, scores[number])
+    for number in steps:
+        for place, part in enumerate(tallies.pop(number).sums()):
+            yield ((number, place), partition), part
 
 
 @cache

@@ -21,8 +21,20 @@ def partition_for_training(df: DataFrame, key: str, rows: int, at_least: int = M
     Every iteration pays for each task, so the number of partitions grows with the square root of ``rows`` until
     partitions reach their largest size. There are always several, so a fit works the same way on any table.
     """
-    count = max(at_least, math.ceil(math.sqrt(rows) / 50), math.ceil(rows / MAX_PARTITION_ROWS))
-    return df.repartition(count, key).sortWithinPartitions(key)
+    return df.repartition(max(at_least, _worthwhile_partitions(rows)), key).sortWithinPartitions(key)
+
+
+def histogram_partitions(rows: int, cores: int) -> int:
+    """How many partitions suit a fit whose result does not depend on them.
+
+    Each one sends a whole histogram in every pass, so there is one per core unless that would make them too large.
+    """
+    turns = math.ceil(rows / (cores * MAX_PARTITION_ROWS))
+    return max(MIN_PARTITIONS, min(_worthwhile_partitions(rows), turns * cores))
+
+
+def _worthwhile_partitions(rows: int) -> int:
+    return max(MIN_PARTITIONS, math.ceil(math.sqrt(rows) / 50), math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 def run_concurrently(
