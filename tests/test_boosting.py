@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from thumbcast.frames import local_frame
 from thumbcast.models import search
-from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, training
+from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, histograms, training
 from thumbcast.models.partitions import histogram_partitions
 from thumbcast.operators.preparation import Preparation
 
@@ -248,6 +248,21 @@ def test_rare_levels_are_judged_where_their_rows_lie_and_give_the_same_model(man
     assert 0 < max(asked) <= 1 + rows.blocks.count()
 
 
+@pytest.mark.parametrize("loss", ["squared", "absolute"])
+def test_large_blocks_give_the_model_of_small_ones(many_channels, loss):
+    rows, fit = binned(many_channels), Fit(replace(ALL_ROWS, trees=2, loss=loss))
+    pieces = rows.blocks.flatMap(lambda b: [type(b)(*(part[..., first::70] for part in b)) for first in range(70)])
+    assert boost(rows, [fit])[0].model.nodes.equals(boost(replace(rows, blocks=pieces), [fit])[0].model.nodes)
+
+
 def test_histograms_do_not_multiply_with_the_rows_until_partitions_are_full():
     counts = [histogram_partitions(rows, cores=12) for rows in (10, 2_000_000, 12_000_000, 12_000_001)]
     assert counts == [2, 12, 12, 24]
+
+
+def test_two_inputs_of_a_large_node_are_counted_in_one_go(monkeypatch):
+    bins, rows = np.random.default_rng(0).integers(64, size=(4, 20_000), dtype=np.uint8), np.arange(20_000)
+    cells, gathered = np.zeros((1, 1, 4, 64), complex), []
+    monkeypatch.setattr(histograms, "_take", lambda line, places: gathered.append(1) or line[places])
+    histograms._add_by_bin(cells, [0, 1, 2, 3], bins, rows, 0 * rows, [rows + 0j])
+    assert len(gathered) == 2 and (cells[0, 0] == [np.bincount(line, rows) for line in bins]).all()
