@@ -255,6 +255,30 @@ def test_large_blocks_give_the_model_of_small_ones(many_channels, loss):
     assert boost(rows, [fit])[0].model.nodes.equals(boost(replace(rows, blocks=pieces), [fit])[0].model.nodes)
 
 
+@pytest.fixture
+def first_pass(monkeypatch):
+    """A function from rows and fits to the partitions of their first pass, and whether it would collect its sums."""
+
+    def stop(scored, steps, small):
+        raise InterruptedError(scored.getNumPartitions(), small)
+
+    def start(rows, fits, **options):
+        with pytest.raises(InterruptedError) as stopped:
+            boost(rows, fits, **options)
+        return stopped.value.args
+
+    monkeypatch.setattr(training, "_run_pass", stop)
+    return start
+
+
+def test_many_fits_take_the_rows_in_few_partitions(spark, rows, first_pass):
+    folds = {fold: {**figures, "rows": 100_000} for fold, figures in rows.folds.items()}
+    spread = replace(rows, folds=folds, blocks=rows.blocks.repartition(8))
+    share = 8 / spark.sparkContext.defaultParallelism
+    assert first_pass(spread, [Fit(SAMPLED)], core_share=share)[0] == 8
+    assert first_pass(spread, [Fit(SAMPLED)] * 20, core_share=share)[0] == 2
+
+
 def test_histograms_do_not_multiply_with_the_rows_until_partitions_are_full():
     counts = [histogram_partitions(rows, cores=12) for rows in (10, 2_000_000, 12_000_000, 12_000_001)]
     assert counts == [2, 12, 12, 24]
