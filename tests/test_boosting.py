@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thumbcast.frames import local_frame
 from thumbcast.models import search
 from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, histograms, training
+from thumbcast.models.boosting.objectives import Absolute
 from thumbcast.models.partitions import histogram_partitions
 from thumbcast.operators.preparation import Preparation
 
@@ -290,3 +291,9 @@ def test_two_inputs_of_a_large_node_are_counted_in_one_go(monkeypatch):
     monkeypatch.setattr(histograms, "_take", lambda line, places: gathered.append(1) or line[places])
     histograms._add_by_bin(cells, [0, 1, 2, 3], bins, rows, 0 * rows, [rows + 0j])
     assert len(gathered) == 2 and (cells[0, 0] == [np.bincount(line, rows) for line in bins]).all()
+
+
+def test_rows_and_signs_of_the_absolute_loss_share_one_exact_sum():
+    objective, derivatives = Absolute((0.0,), 2.0**-20), np.array([[-1, -1, 0, 1, -1], [0.5, 4, 4, 0.25, 1]])
+    lines = objective.pack(derivatives)
+    assert len(lines) == 2 and objective.unpack([line.sum() for line in lines]) == [5, -2, 9.75]
