@@ -272,6 +272,12 @@ def first_pass(monkeypatch):
     return start
 
 
+def test_sums_are_collected_only_if_those_of_all_passes_together_are_small(rows, first_pass):
+    assert first_pass(rows, [Fit(SAMPLED)]) == (2, True)
+    assert first_pass(rows, [Fit(replace(SAMPLED, trees=100_000))]) == (2, False)
+    assert first_pass(rows, [Fit(replace(SAMPLED, trees=1000))] * 100) == (2, False)
+
+
 def test_many_fits_take_the_rows_in_few_partitions(spark, rows, first_pass):
     folds = {fold: {**figures, "rows": 100_000} for fold, figures in rows.folds.items()}
     spread = replace(rows, folds=folds, blocks=rows.blocks.repartition(8))

@@ -87,6 +87,11 @@ class Growth:
         depth = self.fit.settings.depth
         return 8 * self.criterion.objective.n_sums * min(2**depth, int(self._sizes[0]) * depth) * BINS * self._shape[0]
 
+    def most_passes(self) -> int:
+        """A bound on the passes that the fit takes."""
+        settings = self.fit.settings
+        return settings.trees * min(settings.stagger, settings.depth) + settings.depth
+
     def step(self) -> Step:
         """What the next pass has to measure."""
         pending = self.finished[self._stored :]

@@ -28,9 +28,9 @@ from thumbcast.models.partitions import CONCURRENT_FITS, histogram_partitions, r
 from thumbcast.operators.preparation import Preparation
 from thumbcast.workspace import release_checkpoint
 
-# Bounds on the sums that a task holds in one pass, and on those that the driver may add up without a shuffle.
+# Bounds on the sums that a task holds in one pass, and on those that the driver may add up over all passes together.
 TASK_BYTES = 96 << 20
-DRIVER_BYTES = 96 << 20
+DRIVER_BYTES = 448 << 20
 
 _ROUNDS_PER_CHECKPOINT = 12
 _FAN_IN = 32
@@ -99,8 +99,8 @@ def boost(rows: BinnedRows, fits: Sequence[Fit], core_share: float = 1.0) -> lis
     needed = histogram_partitions(rows.total("rows"), math.ceil(cores / min(len(fits) or 1, CONCURRENT_FITS)))
     blocks = rows.blocks.coalesce(math.ceil(stored / (stored // needed))) if stored >= 2 * needed else rows.blocks
     partitions = blocks.getNumPartitions()
-    sent = sum(growth.most_bytes(partitions) for growth in growths)
-    small = sent <= DRIVER_BYTES and partitions <= _FAN_IN
+    sent = sum(growth.most_bytes(partitions) * growth.most_passes() for growth in growths)
+    small = sent <= core_share * DRIVER_BYTES and partitions <= _FAN_IN
 
     for_memory = math.ceil(sum(growth.task_bytes() for growth in growths) / TASK_BYTES)
     for_cores = min(math.ceil(cores / partitions), CONCURRENT_FITS)
