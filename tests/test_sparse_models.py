@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import r_squared, read_pandas
 from thumbcast.columns import BASE_FEATURES, PUBLIC_COUNTERS
 from thumbcast.frames import local_frame
+from thumbcast.models import sparse_ridge
 from thumbcast.models.linear import fit_linear
 from thumbcast.models.scoring import load_model
 from thumbcast.operators.moments import compute_moments, pairwise_correlations
@@ -123,3 +124,22 @@ def test_the_backtest_matches_a_refit_for_every_month(spark, odd_data, output):
     assert list(map(tuple, result.collect())) == [pytest.approx(row) for row in expected]
     calls = latest_run(spark, output).figures["retraining_months"]
     assert calls == [row[0] for row in expected if row[-1]] and 0 < len(calls) < len(expected)
+
+
+def test_an_iteration_of_the_sparse_fit_does_not_shuffle_the_rows(spark, monkeypatch):
+    entries = spark.range(600).selectExpr("id div 3 AS row", "id % 50 AS feature", "sin(id) AS value", "1d AS target")
+    plans, with_product = [], sparse_ridge._with_product
+
+    def explain_two(*asked):
+        state = with_product(*asked)
+        state.collect()
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        if len(plans) == 2:
+            raise InterruptedError
+        return state
+
+    monkeypatch.setattr(sparse_ridge, "_with_product", explain_two)
+    with pytest.raises(InterruptedError):
+        sparse_ridge.fit_sparse_ridge(entries, alpha=1.0)
+    from_join_to_rows = regex.search(r"(?s)Join.*?InMemoryTableScan", plans[-1])[0]
+    assert "Exchange" not in from_join_to_rows

@@ -19,6 +19,7 @@ from thumbcast.workspace import materialize, ship_package
 INTERCEPT = 0
 
 _BLOCK_ENTRIES = 1_000_000
+_MAX_BLOCK_ENTRIES = 3_000_000
 _LEAST_BLOCKS = 4
 _MAX_ITERATIONS = 5_000
 
@@ -34,7 +35,9 @@ def fit_sparse_ridge(entries: DataFrame, alpha: float, tolerance: float = 5e-5)
         raise ValueError("the penalty must be positive")
     ship_package(entries.sparkSession)
     entries = materialize(entries, "sparse-entries")
-    n_blocks = max(_LEAST_BLOCKS, math.ceil(entries.count() / _BLOCK_ENTRIES))
+    # A common feature travels to every block, so once all cores have one, blocks grow before their number does.
+    count, cores = entries.count(), entries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(_LEAST_BLOCKS, min(math.ceil(count / _BLOCK_ENTRIES), cores), math.ceil(count / _MAX_BLOCK_ENTRIES))
     entries = entries.withColumn("block", F.pmod(F.hash("row"), F.lit(n_blocks)))
     layout = "block int, rows array<int>, columns array<int>, values array<double>"
     blocks = entries.groupBy("block").applyInArrow(_pack, layout).repartition(n_blocks, "block").cache()
@@ -50,7 +53,7 @@ def fit_sparse_ridge(entries: DataFrame, alpha: float, tolerance: float = 5e-5)
     sums = {"length": F.pow("residual", 2), "now": scaled * F.col("residual"), "bend": scaled * F.col("product")}
     try:
         for _ in range(_MAX_ITERATIONS):
-            state = _with_product(_advance(state, step, turn).withColumn("product", penalty * scaled), blocks)
+            state = _with_product(_advance(state, step, turn).withColumn("product", penalty * scaled), blocks, n_blocks)
             observed = state.observe(seen := Observation(), *(F.sum(term).alias(name) for name, term in sums.items()))
             state = materialize(observed, "ridge-state")
             length, now, bend = (seen.get[name] or 0.0 for name in sums)
@@ -71,11 +74,14 @@ def _advance(state: DataFrame, step: float, turn: float) -> DataFrame:
     return state.withColumns({"direction": direction, "moved": moved, "weight": weight, "residual": residual})
 
 
-def _with_product(state: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add the rows' Gram matrix times the scaled residual to ``product``."""
+def _with_product(state: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Add the rows' Gram matrix times the scaled residual to ``product``.
+
+    The values are dealt into the blocks' own partitions; with any other number the join would shuffle all rows again.
+    """
     scaled = F.struct("feature", (F.col("residual") / F.col("diagonal")).alias("scaled"))
     sent = state.select(F.explode("blocks").alias("block"), scaled.alias("entry"))
-    given = sent.groupBy("block").agg(F.collect_list("entry").alias("given"))
+    given = sent.repartition(n_blocks, "block").groupBy("block").agg(F.collect_list("entry").alias("given"))
     returned = blocks.join(given.hint("shuffle_hash"), "block").mapInArrow(_multiply, "feature long, product double")
     carried = (F.max(name).alias(name) for name in state.columns if name not in ("feature", "product"))
     both = state.unionByName(returned, allowMissingColumns=True)
