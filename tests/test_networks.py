@@ -58,6 +58,33 @@ def test_the_search_retrains_its_best_network_until_patience_runs_out(spark, dat
     assert latest_run(spark, output).figures["importances_rows"] == len(networks.TUNED_FEATURES)
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+def test_replicas_share_their_steps_and_end_as_they_would_alone(dropout, monkeypatch):
+    widths, options = (3, 8, 4, 1), {"learning_rate": 0.01, "batch_size": 16, "dropout": dropout}
+    state, calls, gradient = backprop.initial_state(widths, np.random.default_rng(0)), [], backprop.loss_gradient
+
+    def run(*sizes):
+        draws = zip(sizes, map(np.random.default_rng, sizes))
+        replicas = [backprop.Replica(r.random((n, 3), "f"), r.random(n, "f"), r.permutation(n), r) for n, r in draws]
+        return backprop.run_epoch(state, 5.0, widths, replicas, **options)
+
+    alone = [run(size)[0] for size in (160, 165, 180)]
+    np.testing.assert_equal(run(0, 160), [(state, 5.0, 0.0), alone[0]])
+    monkeypatch.setattr(backprop, "loss_gradient", lambda *asked: calls.append(1) or gradient(*asked))
+    np.testing.assert_equal(run(160, 165, 180), alone)
+    assert [steps for _, steps, _ in alone] == [15, 16, 17] and len(calls) == 10 + 1 + 2
+
+
+def test_a_smaller_share_of_the_cores_takes_fewer_tasks_for_the_same_network(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_PARTITION_ROWS", 100)
+    df = spark.range(600).selectExpr("id", "sin(id) AS x", "3 * sin(id) AS y", "int(id % 5) AS fold")
+    settings, core = Network(units=(8, 4), batch_size=16, max_epochs=2), 1 / spark.sparkContext.defaultParallelism
+    with NetworkTrainer(df, ["x"], ["y"], "id") as trainer:
+        assert [trainer._task_shares((1, 8, 4, 1), 16, cores * core).getNumPartitions() for cores in (6, 1)] == [6, 2]
+        (apart,), (together,) = (trainer.fit(settings, [("y", 0)], cores * core) for cores in (6, 1))
+    assert together.history == apart.history and (together.model.weights == apart.model.weights).all()
+
+
 def test_only_the_best_weights_reach_the_driver(spark, monkeypatch):
     monkeypatch.setattr(partitions, "MAX_PARTITION_ROWS", 100)
     monkeypatch.setattr("thumbcast.models.network._FAN_IN", 2, raising=False)
