@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from thumbcast.frames import local_frame
 from thumbcast.models import search
-from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, histograms, training
+from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, histograms, routing, training
 from thumbcast.models.boosting.objectives import Absolute
 from thumbcast.models.partitions import histogram_partitions
 from thumbcast.operators.preparation import Preparation
@@ -303,3 +303,24 @@ def test_rows_and_signs_of_the_absolute_loss_share_one_exact_sum():
     objective, derivatives = Absolute((0.0,), 2.0**-20), np.array([[-1, -1, 0, 1, -1], [0.5, 4, 4, 0.25, 1]])
     lines = objective.pack(derivatives)
     assert len(lines) == 2 and objective.unpack([line.sum() for line in lines]) == [5, -2, 9.75]
+
+
+def test_rows_are_routed_by_bits_to_the_leaves_that_comparisons_find(many_channels, monkeypatch):
+    rows = BinnedRows.of(many_channels, Preparation(dict.fromkeys(FEATURES, 0.0)), "y", "key")
+    (fitted,) = boost(rows, [Fit(replace(SAMPLED, trees=3, depth=10, min_leaf_rows=50))])
+    trees, bins = fitted.growth._packed(fitted.growth.finished), rows.blocks.first().bins[:, :10_003]
+    above, expected = routing.bits_above(bins, 64), trees.leaves(bins, None)
+    assert (np.unpackbits(above, axis=2, count=10_003) == (bins[:, None] > np.arange(65)[:, None])).all()
+    monkeypatch.delattr(routing.Trees, "_sweep")
+    assert (trees.leaves(bins, None, above=above) == expected).all()
+    monkeypatch.undo()
+    error = fitted.model.predict(many_channels).selectExpr("avg(pow(y - prediction, 2))").first()[0]
+    assert fitted.growth.losses[-1][0] == pytest.approx(error)
+
+
+def test_the_totals_of_open_nodes_take_no_sums_of_their_own(rows, monkeypatch):
+    block, objective = rows.blocks.first()._replace(level=None), Absolute((0.0,), 2.0**-20)
+    step, scores = growth.Growth(Fit(ALL_ROWS), replace(rows, category=None), objective).step(), np.zeros((1, 1))
+    monkeypatch.delattr(histograms, "_sum_by")
+    ((_, sums),) = training._measure_partition({0: step}, 0, [(block, {0: scores})])
+    assert list(sums.totals[:, 0]) == [len(block.label), *objective.derivatives(block.label, scores).sum(axis=1)]
