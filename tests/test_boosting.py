@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from thumbcast.frames import local_frame
 from thumbcast.models import search
 from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, histograms, routing, training
-from thumbcast.models.boosting.objectives import Absolute
+from thumbcast.models.boosting.objectives import Absolute, Softmax
 from thumbcast.models.partitions import histogram_partitions
 from thumbcast.operators.preparation import Preparation
 
@@ -324,3 +324,13 @@ def test_the_totals_of_open_nodes_take_no_sums_of_their_own(rows, monkeypatch):
     monkeypatch.delattr(histograms, "_sum_by")
     ((_, sums),) = training._measure_partition({0: step}, 0, [(block, {0: scores})])
     assert list(sums.totals[:, 0]) == [len(block.label), *objective.derivatives(block.label, scores).sum(axis=1)]
+
+
+@pytest.mark.parametrize("classes", [1, 2, 5])
+def test_rows_and_one_gradient_of_a_classifier_share_one_exact_sum(classes):
+    objective, random = Softmax((0.0,) * classes, 2.0**-43, classes=tuple(range(classes))), np.random.default_rng(0)
+    derivatives = objective.derivatives(random.integers(classes, size=1000), random.normal(0, 4, (classes, 1000)))
+    lines = objective.pack(derivatives)
+    assert len(lines) == 2 * classes
+    expected = [np.arange(1, 1001), *derivatives.cumsum(axis=1)]
+    np.testing.assert_equal(objective.unpack([line.cumsum() for line in lines]), expected)

@@ -38,7 +38,9 @@ class Objective(ABC):
 
     def derivatives(self, label: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Per output the downhill gradient, and then the curvature unless that is always 1."""
-        return np.rint(self._derivatives(label, scores) / self.grid) * self.grid
+        lines = self._derivatives(label, scores)
+        lines /= self.grid
+        return np.multiply(np.rint(lines, out=lines), self.grid, out=lines)
 
     def pack(self, derivatives: np.ndarray) -> list[np.ndarray]:
         """As few lines as possible from whose sums within a partition :meth:`unpack` gets all ``n_sums``."""
@@ -89,19 +91,34 @@ class Absolute(Objective):
 class Softmax(Objective):
     """The log loss of all classes together, whose curve shows the share of rows that get the wrong class."""
 
+    def pack(self, derivatives: np.ndarray) -> list[np.ndarray]:
+        """A row's gradients add up to a few steps of the grid. Those share a line with its count, and replace one."""
+        rounding = derivatives[: len(self.base)].sum(axis=0)
+        return [1 + _SIGN_PLACE / self.grid * rounding, *derivatives[1:]]
+
+    def unpack(self, sums: list[np.ndarray]) -> list[np.ndarray]:
+        rounding = np.floor(sums[0] / _SIGN_PLACE)
+        first = rounding * self.grid - sum(sums[1 : len(self.base)])
+        return [sums[0] - _SIGN_PLACE * rounding, first, *sums[1 : self.n_sums - 1]]
+
     def losses(self, label: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.take(self.classes, scores.argmax(axis=0)) != label
 
     def _derivatives(self, label: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        chances = softmax(scores)
+        chances, lines = softmax(scores), np.empty((2 * len(scores), len(label)))
+        gradients, curvatures = np.split(lines, 2)
+        np.subtract(label == np.reshape(self.classes, (-1, 1)), chances, out=gradients)
+        np.subtract(1, chances, out=curvatures)
         # Twice the diagonal bounds the whole matrix of second derivatives.
-        return np.concatenate([(label == np.reshape(self.classes, (-1, 1))) - chances, 2 * chances * (1 - chances)])
+        curvatures *= np.add(chances, chances, out=chances)
+        return lines
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """The probabilities of classes that lie along the first axis."""
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    odds = scores - scores.max(axis=0)
+    np.exp(odds, out=odds)
+    return np.divide(odds, odds.sum(axis=0), out=odds)
 
 
 def objective_for(rows: BinnedRows, loss: str, held_out: int | None) -> Objective:
