@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from thumbcast import files
 from thumbcast.frames import local_frame
 from thumbcast.models import search
 from thumbcast.models.boosting import BinnedRows, Boosting, Fit, boost, growth, histograms, routing, training
@@ -334,3 +335,19 @@ def test_rows_and_one_gradient_of_a_classifier_share_one_exact_sum(classes):
     assert len(lines) == 2 * classes
     expected = [np.arange(1, 1001), *derivatives.cumsum(axis=1)]
     np.testing.assert_equal(objective.unpack([line.cumsum() for line in lines]), expected)
+
+
+def test_few_versions_of_the_scores_are_written_and_the_others_follow_from_them(spark, rows, monkeypatch):
+    expected, run_pass, seen = boost(rows, [Fit(SAMPLED)])[0].model.nodes, training._run_pass, set()
+
+    def run_and_lose_the_cache(scored, *asked):
+        found = run_pass(scored, *asked)
+        seen.add(scored.unpersist(blocking=True).persist())
+        return found
+
+    monkeypatch.setattr(training, "_ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(training, "_run_pass", run_and_lose_the_cache)
+    assert boost(rows, [Fit(SAMPLED)])[0].model.nodes.equals(expected)
+    folders = [scored.getCheckpointFile() for scored in seen if scored.isCheckpointed()]
+    assert (len(seen), len(folders)) == (8, 2)
+    assert not any(files.exists(spark, folder) for folder in folders) and not any(scored.is_cached for scored in seen)

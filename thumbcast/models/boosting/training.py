@@ -32,7 +32,9 @@ from thumbcast.workspace import release_checkpoint
 TASK_BYTES = 96 << 20
 DRIVER_BYTES = 448 << 20
 
-_ROUNDS_PER_CHECKPOINT = 12
+# Scores are brought up to date after this many rounds. Only one in so many versions is also written to files, from
+# which the later ones can be worked out again.
+_ROUNDS_PER_CHECKPOINT, _VERSIONS_PER_FILE = 12, 5
 _FAN_IN = 32
 # From this many rows, and nodes per input, it pays to work out every possible test once for all trees of a pass.
 _SIFTED_ROWS, _SIFTED_NODES = 4096, 32
@@ -120,6 +122,7 @@ def _grow_together(spark: SparkSession, blocks: RDD, small: bool, group: Sequenc
     bases = {number: np.array(growth.criterion.objective.base)[:, None] for number, growth in enumerate(group)}
     versions = [blocks.map(lambda block: (block, bases)).persist(_STORAGE)]
     steps = {number: growth.step() for number, growth in enumerate(group)}
+    written, updates = [], 0
     try:
         while steps:
             outcomes = _run_pass(versions[-1], steps, small)
@@ -131,12 +134,17 @@ def _grow_together(spark: SparkSession, blocks: RDD, small: bool, group: Sequenc
                 trees = {number: growth.take_unstored() for number, growth in live.items() if due}
                 steps = {number: growth.step() for number, growth in live.items()}
             if len(versions) > 1:
-                release_checkpoint(spark, versions.pop(0))
+                versions.pop(0).unpersist()
+            if len(written) > 1:
+                release_checkpoint(spark, written.pop(0))
             if trees:
-                versions.append(versions[-1].map(partial(_add_trees, trees)).persist(StorageLevel.MEMORY_AND_DISK))
-                versions[-1].checkpoint()
+                versions.append(versions[-1].map(partial(_add_trees, trees)).persist(_STORAGE))
+                if updates % _VERSIONS_PER_FILE == 0:
+                    versions[-1].checkpoint()
+                    written.append(versions[-1])
+                updates += 1
     finally:
-        for version in versions:
+        for version in {*versions, *written}:
             release_checkpoint(spark, version)
 
 
